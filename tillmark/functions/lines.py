@@ -41,7 +41,9 @@ def line_amount() -> Column:
 
 
 def is_cancellation() -> Column:
-    return F.coalesce(F.col("invoice_no").rlike(r"(?U)\A\s*[Cc]"), F.lit(False))
+    """The number starts with C or c after any white space. Most start with a digit and skip the pattern."""
+    unusual = F.expr("invoice_no IS NOT NULL AND (invoice_no < '0' OR invoice_no >= 'C')")
+    return unusual & F.col("invoice_no").rlike(r"(?U)\A\s*[Cc]")
 
 
 def is_negative_quantity() -> Column:

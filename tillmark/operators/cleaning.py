@@ -97,19 +97,15 @@ def quality_audit(lines: DataFrame) -> DataFrame:
 
 def duplicate_lines(lines: DataFrame) -> DataFrame:
     """The lines that came more than once, and the revenue that their copies would add."""
-    # Spark counts distinct values by shuffling twice. Most lines come once and need neither shuffle
-    # in full: the narrow keys find the repeated ones first.
-    keyed = lines.withColumns(line_key())
-    repeated = keyed.groupBy(*LINE_KEY).count().where("count > 1")
     return (
-        keyed.join(repeated, list(LINE_KEY), "left_semi")
-        .groupBy(*LINE_COLUMNS)
+        lines.groupBy(*LINE_COLUMNS)
         .agg(
             F.count("*").alias("copies"),
             F.count_distinct("received_at").alias("deliveries"),
             F.min("received_at").alias("first_received_at"),
             F.max("received_at").alias("last_received_at"),
         )
+        .where("copies > 1")
         .withColumn("surplus_amount", ((F.col("copies") - 1) * line_amount()).cast("double"))
     )
 

@@ -8,6 +8,10 @@ _AXIS_SPAN = 32.0
 _ROWS_PER_STRIP = 48
 _COLUMNS_PER_STRIP = 2048
 
+# A matrix product leaves noise where the squared distance is 0, which the root would magnify. This
+# factor pushes such noise below 0, where it is cut off.
+_JUST_UNDER_ONE = 1 - 4 * np.finfo(float).eps
+
 
 def squared_distances(points: np.ndarray, center: np.ndarray) -> np.ndarray:
     offsets = points - center[:, None]
@@ -100,15 +104,15 @@ def distance_sums(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.n
     """
     origin = np.median(right[:3], axis=1, keepdims=True)
     near, far = left[:3] - origin, right[:3] - origin
-    rows = np.column_stack([*near, np.square(near).sum(axis=0) + left[4], np.ones(left.shape[1])])
-    columns = np.vstack([-2 * far, np.ones(right.shape[1]), np.square(far).sum(axis=0) + right[4]])
+    rows = np.column_stack([*near, _JUST_UNDER_ONE * np.square(near).sum(axis=0) + left[4], np.ones(left.shape[1])])
+    columns = np.vstack([-2 * far, np.ones(right.shape[1]), _JUST_UNDER_ONE * np.square(far).sum(axis=0) + right[4]])
     left_sums, right_sums = np.zeros(left.shape[1]), np.zeros(right.shape[1])
     for first_column in range(0, right.shape[1], _COLUMNS_PER_STRIP):
         across = slice(first_column, first_column + _COLUMNS_PER_STRIP)
         for first_row in range(0, left.shape[1], _ROWS_PER_STRIP):
             down = slice(first_row, first_row + _ROWS_PER_STRIP)
             strip = rows[down] @ columns[:, across]
-            np.sqrt(np.abs(strip, out=strip), out=strip)
+            np.sqrt(np.maximum(strip, 0.0, out=strip), out=strip)
             left_sums[down] += strip @ right[3, across]
             right_sums[across] += left[3, down] @ strip
     return left_sums, right_sums

@@ -1,12 +1,20 @@
 """Points, their stored labels, and their assignment to the nearest centre."""
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from itertools import groupby
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tillmark.functions.numbers import is_finite
-from tillmark.operators.relational import fetch_if_small, with_summary
+from tillmark.operators.clustering import kernels
+from tillmark.operators.relational import fetch_if_small
 from tillmark.operators.scaling import FEATURES
 
 MODEL = ("candidate", "k")
@@ -31,8 +39,14 @@ def primary_labels(labels: DataFrame) -> DataFrame:
 
 
 def labelled_points(labels: DataFrame, features: DataFrame) -> DataFrame:
-    """One row per stored fit and point that it labels. Copies go first, so no join key is hot."""
-    return labels.distinct().join(usable_points(features), ["candidate", "customer_id"])
+    """One row per stored fit and point that it labels.
+
+    Both sides are gathered by point. That one shuffle drops the copies and serves the join as well.
+    """
+    point = ["candidate", "customer_id"]
+    labelled = labels.groupBy(*point).agg(F.collect_set(F.struct("k", "random_state", "cluster_id")).alias("labels"))
+    located = features.where(is_finite(*FEATURES)).groupBy(*point).agg(*(F.max(name).alias(name) for name in FEATURES))
+    return labelled.join(located, point).select(*point, *FEATURES, F.inline("labels"))
 
 
 def squared_distance(center: str) -> str:
@@ -41,25 +55,47 @@ def squared_distance(center: str) -> str:
 
 
 def assign_nearest(points: DataFrame, centers: DataFrame, keys: Sequence[str] = MODEL) -> DataFrame:
-    """One row per point and model of its candidate, with `cluster_id`, `center` and `squared_distance`.
+    """One row per point and model of its candidate, with `cluster_id` and `squared_distance`.
 
     `keys` name a model within `centers`. Ties go to the lowest cluster id, and centres that are not
-    finite are ignored. The comparison is unrolled, because Spark generates no code for lambdas.
+    finite are ignored. Centres that prove few travel with the tasks; more than that are joined.
     """
-    models = fetch_if_small(
-        centers.where(is_finite(*FEATURES))
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_set(F.struct("cluster_id", *FEATURES))).alias("centers"))
+    centers = fetch_if_small(centers.where(is_finite(*FEATURES)).select(*keys, "cluster_id", *FEATURES))
+    assign = _assign_in_tasks if centers.isLocal() else _assign_by_join
+    return assign(points, centers, [name for name in keys if name != "candidate"])
+
+
+def _assign_in_tasks(points: DataFrame, centers: DataFrame, model_columns: list[str]) -> DataFrame:
+    """NumPy compares a whole batch with a centre at once, where Spark would interpret a lambda per row."""
+    clusters = defaultdict(list)
+    for candidate, *model, cluster_id, x, y, z in sorted(centers.collect()):
+        clusters[candidate, *model].append((cluster_id, (x, y, z)))
+    models = {key: tuple(map(np.array, zip(*found))) for key, found in clusters.items()}
+    added = [*(centers.schema[name] for name in (*model_columns, "cluster_id")), StructField("squared_distance", DoubleType())]
+    schema = StructType([*points.schema, *added]).toNullable()
+    arrow_schema = to_arrow_schema(schema)
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for candidate, keys in groupby(models, lambda key: key[0]):
+                own = batch.filter(pc.equal(batch["candidate"], candidate))
+                coordinates = np.array([own[name].to_numpy() for name in FEATURES])
+                for key in keys if len(own) else ():
+                    cluster_ids, model_centers = models[key]
+                    labels, distances = kernels.nearest(coordinates, model_centers)
+                    columns = [*(np.full(len(own), value) for value in key[1:]), cluster_ids[labels], distances]
+                    yield pa.record_batch([*own.columns, *columns], schema=arrow_schema)
+
+    return points.mapInArrow(assign, schema)
+
+
+def _assign_by_join(points: DataFrame, centers: DataFrame, model_columns: list[str]) -> DataFrame:
+    models = centers.groupBy("candidate", *model_columns).agg(
+        F.collect_set(F.struct("cluster_id", *FEATURES)).alias("centers")
     )
-    most_centers = models.agg(F.max(F.size("centers"))).first()[0] or 1
-    distances = ", ".join(squared_distance(f"get(centers, {index})") for index in range(most_centers))
+    nearest = f"array_min(transform(centers, c -> struct({squared_distance('c')} AS squared_distance, c.cluster_id)))"
     return (
-        with_summary(points, models, ["candidate"])
-        .withColumn("distances", F.expr(f"array({distances})"))
-        .withColumn("squared_distance", F.array_min("distances"))
-        .withColumn("nearest", F.expr("element_at(centers, int(array_position(distances, squared_distance)))"))
-        .withColumns(
-            {"cluster_id": F.col("nearest.cluster_id"), "center": F.array(*(f"nearest.{name}" for name in FEATURES))}
-        )
-        .drop("centers", "distances", "nearest")
+        points.join(models, "candidate")
+        .withColumn("nearest", F.expr(nearest))
+        .select(*points.columns, *model_columns, "nearest.cluster_id", "nearest.squared_distance")
     )

@@ -26,9 +26,12 @@ def cluster_moments(points: DataFrame) -> DataFrame:
     )
 
 
-def cluster_geometry(points: DataFrame) -> DataFrame:
-    """`cluster_moments` with `spread`, the mean distance to the centre. Makes two passes when called."""
-    moments = fetch_if_small(cluster_moments(points))
+def cluster_geometry(points: DataFrame, moments: DataFrame | None = None) -> DataFrame:
+    """`cluster_moments` with `spread`, the mean distance to the centre.
+
+    Makes a pass over the points when called, and one more unless the moments are given.
+    """
+    moments = fetch_if_small(cluster_moments(points) if moments is None else moments)
     spreads = (
         with_summary(points.select(*CLUSTER, *FEATURES), moments, CLUSTER)
         .groupBy(*CLUSTER)

@@ -3,27 +3,43 @@
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillmark.operators.clustering import kernels
 from tillmark.operators.clustering.kmeans import Fit, KMeansTrainer, centers_table, fits_table
 from tillmark.operators.clustering.points import FIT, assign_nearest
-from tillmark.operators.clustering.quality import CLUSTER, cluster_geometry, davies_bouldin, variance_metrics
+from tillmark.operators.clustering.quality import cluster_geometry, davies_bouldin, variance_metrics
 from tillmark.operators.clustering.segments import with_balance
 from tillmark.operators.clustering.silhouette import approx_silhouette
 from tillmark.operators.clustering.stability import RANDOM_STATES, agreement_matrix
 from tillmark.operators.relational import fetch_if_small
 from tillmark.operators.scaling import FEATURES
+from tillmark.sources.tables import local_table
+
+
+def _known_moments(spark: SparkSession, fits: Sequence[Fit]) -> DataFrame:
+    """`cluster_moments` from the sums that training has measured."""
+    rows = []
+    for fit in fits:
+        means = kernels.moved_centers(fit.centers, fit.sums)
+        scatter = np.maximum(fit.sums[:, -1] - fit.sums[:, 0] * np.square(means - fit.centers).sum(axis=1), 0)
+        clusters = zip(fit.cluster_ids, fit.sizes, map(tuple, means.tolist()), scatter.tolist())
+        rows += [(*fit.key, *cluster) for cluster in clusters]
+    center = ", ".join(f"{name}: double" for name in FEATURES)
+    schema = f"candidate string, k int, random_state int, cluster_id int, size bigint, center struct<{center}>, scatter double"
+    return local_table(spark, rows, schema)
 
 
 def score_fits(points: DataFrame, fits: Sequence[Fit]) -> DataFrame:
     """One row per fit with its centres, sizes, balance and quality indices.
 
-    All fits share three passes over the points, and their labels are never stored or shuffled.
+    All fits share two passes over the points, and their labels are never stored or shuffled.
     """
     spark = points.sparkSession
-    labelled = assign_nearest(points, centers_table(spark, fits), FIT).select(*CLUSTER, *FEATURES)
-    geometry = cluster_geometry(labelled)
+    labelled = assign_nearest(points.select("candidate", *FEATURES), centers_table(spark, fits), FIT)
+    geometry = cluster_geometry(labelled, _known_moments(spark, fits))
     indices = {
         "silhouette": approx_silhouette(labelled, geometry),
         "davies_bouldin": davies_bouldin(geometry),

@@ -58,16 +58,19 @@ def approx_silhouette(points: DataFrame, geometry: DataFrame) -> DataFrame:
     the cluster then has a small relative error, whatever its scale or tails. No point is more than n
     spreads away, so a cluster has at most 512 cells in each of log2(n) rings, and only cells are compared.
     """
-    radius = f"spread * pow(2, ceil(log2(greatest(1, try_divide(sqrt({squared_distance('center')}), spread)))))"
-    steps = (f"floor(try_divide({name} - center.{name}, radius * {CELL_SIDE}D)) AS {name}_step" for name in FEATURES)
+    offsets = {name: f"({name} - center.{name})" for name in FEATURES}
+    ring = "spread * shiftleft(1L, int(ceil(log2(greatest(1, try_divide(sqrt(squared), spread))))))"
+    variance = f"avg(squared) - {' - '.join(f'pow(avg({offset}), 2)' for offset in offsets.values())}"
     cells = (
         with_summary(points.select(*CLUSTER, *FEATURES), geometry, CLUSTER)
-        .withColumn("radius", F.expr(radius))
-        .groupBy(*CLUSTER, "radius", *map(F.expr, steps))
+        .withColumn("squared", F.expr(squared_distance("center")))
+        .withColumn("side", CELL_SIDE * F.expr(ring))
+        .groupBy(*CLUSTER, "side", *(F.expr(f"floor(try_divide({offset}, side))") for offset in offsets.values()))
         .agg(
-            *(F.avg(name).alias(name) for name in FEATURES),
+            # Means are taken around the centre, so that equal points keep their exact coordinates.
+            *(F.expr(f"first(center.{name}) + avg({offset}) AS {name}") for name, offset in offsets.items()),
             F.count("*").alias("weight"),
-            F.expr(f"{CELL_BLUR}D * ({' + '.join(f'var_pop({name})' for name in FEATURES)}) AS blur"),
+            F.expr(f"{CELL_BLUR}D * greatest({variance}, 0) AS blur"),
         )
         .select(*CLUSTER, *FEATURES, "weight", "blur")
     )

@@ -7,6 +7,7 @@ of a band and the number of bands depend on how large the values are and not on
 """
 
 from collections.abc import Mapping, Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,8 +18,9 @@ from tillmark.operators.relational import broadcast_if_small, fetch_if_small, wi
 QUARTILES = {"q1": 0.25, "median_value": 0.5, "q3": 0.75}
 FENCE_WIDTH = 1.5
 
-# Rises with the value; one band spans about a thousandth of its values' magnitude.
-_BAND = "floor(signum(value) * log1p(abs(value)) * 1024)"
+# Rises with the value; one band spans about a 256th of its values' magnitude. Were it nullable, the
+# join on it would add a filter to one level only, and the two could no longer share their shuffle.
+_BAND = "coalesce(floor(signum(value) * log1p(abs(value)) * 256), 0)"
 
 
 def unpivot_values(frame: DataFrame, measures: Mapping[str, str], *keep: str) -> DataFrame:
@@ -61,9 +63,10 @@ def cumulate(counts: DataFrame) -> DataFrame:
 
 def quantile(fraction: float) -> Column:
     """Aggregate over `cumulate`: the value at sorted position q(n-1), interpolated linearly."""
-    position = f"{fraction}BD * (total - 1)"
-    low, high = (f"max(if(below <= {whole}({position}), value, NULL))" for whole in ("floor", "ceil"))
-    return F.expr(f"{low} + max(double({position} - floor({position}))) * ({high} - {low})")
+    parts, whole = Fraction(str(fraction)).as_integer_ratio()
+    scaled = f"{parts} * (total - 1)"
+    low, high = (f"max(if(below <= {scaled} div {whole} + {step}, value, NULL))" for step in (0, 1))
+    return F.expr(f"{low} + max({scaled} % {whole}) / {whole} * ({high} - {low})")
 
 
 def quantiles(counts: DataFrame, fractions: Mapping[str, float] = QUARTILES) -> DataFrame:

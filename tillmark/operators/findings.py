@@ -1,16 +1,52 @@
 """Findings in words. Each sentence is formatted from computed values and claims no cause."""
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.dates import month_label
 from tillmark.functions.lines import is_attributable, is_clean
-from tillmark.functions.numbers import percent
 from tillmark.operators.relational import as_rows, union_all
 
 
+class _Headline(NamedTuple):
+    table: str
+    sentence: str
+    subject: str
+    value: str
+    decimals: int = 2
+
+
+_HEADLINES = {
+    "Q01-I1": _Headline(
+        "monthly_trends", "Revenue is highest in %s, at %s.", "month.highest.subject", "-month.highest.negated"
+    ),
+    "Q01-I2": _Headline(
+        "monthly_trends", "Revenue is lowest in %s, at %s.", "month.lowest.subject", "month.lowest.revenue"
+    ),
+    "Q02-I1": _Headline(
+        "country_contribution",
+        "The largest market is %s, with %s percent of the revenue that names a country.",
+        "country.highest.subject",
+        "100 * double(-country.highest.negated) / country.revenue",
+    ),
+    "Q02-I2": _Headline(
+        "country_contribution", "Valid purchases come from %2$s %1$s.", "'countries'", "nvl(country.subjects, 0)", 0
+    ),
+    "Q04-I1": _Headline(
+        "exception_monthly_profile", "The %s table has %s lines.", "'exceptions'", "nvl(exceptions.line_rows, 0)", 0
+    ),
+    "Q06-I2": _Headline(
+        "monetary_concentration",
+        "Customer %s has spent the most, %s in total.",
+        "customer.highest.subject",
+        "-customer.highest.negated",
+    ),
+}
+
+
 def headline_findings(lines: DataFrame) -> DataFrame:
     """Six headline figures from all distinct lines, in one pass, each with the table that shows it."""
     clean = F.col("clean")
@@ -37,49 +73,14 @@ def headline_findings(lines: DataFrame) -> DataFrame:
         .agg(ranking.alias("ranking"))
         .selectExpr(*(f"max(if(view = '{view}', ranking, NULL)) AS {view}" for view in subjects))
     )
-
-    def point(table: str, subject: str, value: Column, sentence: str) -> dict[str, Column]:
-        return {
+    points = {
+        point: {
             "subject": F.expr(subject),
-            "finding_value": value.cast("double"),
-            "wording": F.format_string(sentence, F.expr(subject), value.cast("double")),
+            "finding_value": F.expr(f"double({value})"),
+            "wording": F.format_string(sentence, F.expr(subject), F.expr(value).cast(f"decimal(38,{decimals})")),
             "source_table": F.lit(table),
         }
-
-    points = {
-        "Q01-I1": point(
-            "monthly_trends",
-            "month.highest.subject",
-            -F.col("month.highest.negated"),
-            "Revenue is highest in %s, at %.2f.",
-        ),
-        "Q01-I2": point(
-            "monthly_trends", "month.lowest.subject", F.col("month.lowest.revenue"), "Revenue is lowest in %s, at %.2f."
-        ),
-        "Q02-I1": point(
-            "country_contribution",
-            "country.highest.subject",
-            percent(-F.col("country.highest.negated"), F.col("country.revenue")),
-            "The largest market is %s, with %.2f percent of the revenue that names a country.",
-        ),
-        "Q02-I2": point(
-            "country_contribution",
-            "'countries'",
-            F.zeroifnull("country.subjects"),
-            "Valid purchases come from %2$.0f %1$s.",
-        ),
-        "Q04-I1": point(
-            "exception_monthly_profile",
-            "'exceptions'",
-            F.zeroifnull("exceptions.line_rows"),
-            "The %s table holds %.0f distinct lines.",
-        ),
-        "Q06-I2": point(
-            "monetary_concentration",
-            "customer.highest.subject",
-            -F.col("customer.highest.negated"),
-            "Customer %s has spent the most, %.2f in total.",
-        ),
+        for point, (table, sentence, subject, value, decimals) in _HEADLINES.items()
     }
     return views.select(as_rows("point_id", points)).where("subject IS NOT NULL")
 

@@ -30,8 +30,8 @@ NEEDS_STATEMENTS = ("Interpretation and limitations",)
 CHART_TYPES = ("line chart", "horizontal bar chart", "histogram", "boxplot", "stacked bar chart", "heatmap", "pareto chart")
 CHART_SYNONYMS = {"profile heatmap": "heatmap"}
 
-# Words that turn a description into a claim about causes.
-CAUSAL_PHRASE = r"(?i)(?<![\p{L}\p{N}_])(causes?|leads? to|results? in)(?![\p{L}\p{N}_])"
+# Words that turn a description into a claim about causes. The first look-ahead is only for speed.
+CAUSAL_PHRASE = r"(?i)(?=cau|lea|res)(?<![\p{L}\p{N}_])(causes?|leads? to|results? in)(?![\p{L}\p{N}_])"
 TOO_SHORT_LENGTH = 10
 
 
@@ -103,7 +103,7 @@ def wording_check(statements: DataFrame) -> DataFrame:
 
     Copies are dropped after the scan, so the texts themselves are never shuffled.
     """
-    phrase = F.nullif(F.lower(F.regexp_extract("wording", CAUSAL_PHRASE, 1)), F.lit(""))
+    phrase = F.lower(F.get(F.regexp_extract_all("wording", F.lit(CAUSAL_PHRASE)), 0))
     length = F.zeroifnull(F.length("wording"))
     return (
         statements.select(

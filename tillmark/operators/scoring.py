@@ -21,56 +21,48 @@ SCORE_COLUMNS = (*SCORES, "rfm_score_string", "rfm_total_score")
 # over half a percent of the positions less than once in 10^8 runs.
 BORDER_SAMPLE_SIZE = 420_000
 
-_QUINTILE_OPENINGS = [f"{passed} * total div 5 + 1" for passed in range(1, 5)]
+_OPENED = (2, 3, 4, 5)
 
 
-def with_scores(customers: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Add the exact scores, their digits as text and their total, within each group.
-
-    `customers` is scanned several times but never shuffled, so it should be a stored table.
-    """
+def quintile_borders(customers: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """One row per group: value and id of the customers who open the quintiles 2 to 5 of each measure."""
     values = unpivot_values(customers, MEASURES, *within, "customer_id")
-    borders = rows_at_positions(values, [*within, "variable"], "customer_id", _QUINTILE_OPENINGS)
-    return _score_against(customers, borders, within)
-
-
-def with_approx_scores(customers: DataFrame, sample_size: int = BORDER_SAMPLE_SIZE) -> DataFrame:
-    """`with_scores` for every customer, against borders estimated from a repeatable random sample."""
-    draw = "xxhash64(customer_id) / pow(2, 64) + 0.5"
-    sized = with_summary(customers, customers.agg(F.count("*").alias("population")))
-    values = unpivot_values(sized.where(f"({draw}) * population <= {sample_size}"), MEASURES, "customer_id")
-    measure = Window.partitionBy("variable")
-    borders = (
-        values.withColumn("position", F.row_number().over(measure.orderBy("value", "customer_id")))
-        .withColumn("total", F.count("*").over(measure))
-        .selectExpr("*", f"posexplode(array({', '.join(_QUINTILE_OPENINGS)})) AS (mark, wanted)")
-        .where("position = wanted")
+    openings = [f"{quintile - 1} * total div 5 + 1" for quintile in _OPENED]
+    return (
+        rows_at_positions(values, [*within, "variable"], "customer_id", openings)
+        .groupBy(*within)
+        .agg(F.expr("map_from_entries(collect_list(struct(variable || mark, struct(value, customer_id)))) AS found"))
+        .selectExpr(
+            *within,
+            *(
+                f"found['{label}{mark}'].{part} AS {name}_{quintile}_{part}"
+                for label, name in MEASURES.items()
+                for mark, quintile in enumerate(_OPENED)
+                for part in ("value", "customer_id")
+            ),
+        )
     )
-    return _score_against(customers, borders, ())
 
 
-def _score_against(customers: DataFrame, borders: DataFrame, within: Sequence[str]) -> DataFrame:
-    border_lists = borders.groupBy(*within).agg(
-        *(
-            F.expr(f"collect_list(if(variable = '{label}', struct(value, customer_id), NULL)) AS {name}_borders")
-            for label, name in MEASURES.items()
-        )
-    )
+def score_against(customers: DataFrame, borders: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Add the three scores under the given `quintile_borders`, their digits as text and their total."""
 
-    def quintile(name: str) -> str:
-        openings = (f"{name}_borders[{index}]" for index in range(len(_QUINTILE_OPENINGS)))
-        return "1 + " + " + ".join(
-            f"int(if(double({name}) = {at}.value, customer_id >= {at}.customer_id, double({name}) > {at}.value))"
-            for at in openings
+    def quintile_of(name: str) -> str:
+        cases = (
+            f"WHEN {name}_value < {name}_{quintile}_value OR {name}_value = {name}_{quintile}_value"
+            f" AND customer_id < {name}_{quintile}_customer_id THEN {quintile - 1}L"
+            for quintile in _OPENED
         )
+        return f"CASE {' '.join(cases)} ELSE 5L END"
 
+    comparable = customers.selectExpr("*", *(f"double({name}) AS {name}_value" for name in MEASURES.values()))
     return (
-        with_summary(customers, border_lists, within)
+        with_summary(comparable, borders, within)
         .selectExpr(
             *customers.columns,
-            f"bigint(6 - ({quintile('recency')})) AS r_score",
-            f"bigint({quintile('frequency')}) AS f_score",
-            f"bigint({quintile('monetary')}) AS m_score",
+            f"6 - {quintile_of('recency')} AS r_score",
+            f"{quintile_of('frequency')} AS f_score",
+            f"{quintile_of('monetary')} AS m_score",
         )
         .selectExpr(
             "*",
@@ -80,6 +72,20 @@ def _score_against(customers: DataFrame, borders: DataFrame, within: Sequence[st
     )
 
 
+def with_scores(customers: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Add the exact scores within each group.
+
+    `customers` is scanned several times but never shuffled, so it should be a stored table.
+    """
+    return score_against(customers, quintile_borders(customers, within), within)
+
+
+def with_approx_scores(customers: DataFrame, sample_size: int = BORDER_SAMPLE_SIZE) -> DataFrame:
+    """`with_scores` for every customer, against the borders of a repeatable random sample."""
+    sample = customers.where(f"(xxhash64(customer_id) / pow(2, 64) + 0.5) * {customers.count()} <= {sample_size}")
+    return score_against(customers, quintile_borders(sample))
+
+
 def score_distribution(scored: DataFrame) -> DataFrame:
     """Customers per combination of the three scores."""
     return scored.groupBy(*SCORES).agg(F.count("*").alias("customers"))

@@ -9,6 +9,7 @@ from tillmark.operators.clustering import kmeans, search, stability
 from tillmark.operators.clustering.kmeans import KMeansTrainer
 from tillmark.operators.clustering.points import FIT, MODEL, PRIMARY_STATE, assign_nearest, unusable_rows, usable_points
 from tillmark.operators.customers import MEASURES
+from tillmark.operators.relational import with_summary
 from tillmark.operators.scaling import FEATURES
 from tillmark.plans.clustering import run_cluster_search
 from tillmark.plans.segmentation import read_segments, run_segmentation
@@ -45,7 +46,8 @@ def kmeans_fit(
     with KMeansTrainer(points) as trainer:
         fits = trainer.fit([(candidate, k, random_state)])
     centers = kmeans.centers_table(spark, fits)
-    assigned = assign_nearest(points, centers)
+    coordinates = centers.select("cluster_id", F.array(*FEATURES).alias("center"))
+    assigned = with_summary(assign_nearest(points, centers), coordinates, ["cluster_id"])
     tables = {
         "assignments.parquet": assigned.select("customer_id", "cluster_id", "center", "squared_distance"),
         "model_centers.parquet": centers,

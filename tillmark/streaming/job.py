@@ -1,5 +1,6 @@
 """The frame of a streaming job: Spark tracks offsets and state, a `BatchStore` the output."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -10,6 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillmark.sources.store import BatchStore, StoredTable
 
+_STARTING = threading.Lock()
+
 
 def first_sightings(stream: DataFrame) -> DataFrame:
     """Each distinct row once, in the batch in which it first occurs. Needs the output mode 'update'.
@@ -35,14 +38,15 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
+    with _STARTING:
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, defaults[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
 
 
 class StreamJob(ABC):
