@@ -5,6 +5,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.odd_tables import ODD_TABLES
+from tests.support import write_tables
 from tillmark import build_session
 
 
@@ -13,6 +15,8 @@ def spark(tmp_path_factory) -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # Thousands of tiny jobs run faster without the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
     session = build_session("local[*]", settings)
@@ -26,6 +30,22 @@ def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), **ODD_TABLES)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(ODD_TABLES, ()))
+
+
+@pytest.fixture
+def nothing_is_small(monkeypatch) -> None:
+    """Take the path meant for summaries that are too large to broadcast."""
+    monkeypatch.setattr("tillmark.operators.relational.MAX_SMALL_ROWS", 0)
+
+
 @pytest.fixture
 def many_partitions(spark) -> Iterator[None]:
     """Keep tiny inputs spread over all shuffle partitions, as large ones would be."""

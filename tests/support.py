@@ -82,9 +82,13 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+def _arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as plain tuples, in an order that does not depend on floating-point noise."""
-    data = result.toArrow() if isinstance(result, DataFrame) else result
+    data = _arrow(result)
     return _in_order(tuple(row.values()) for row in data.select(columns or data.column_names).to_pylist())
 
 
@@ -111,9 +115,9 @@ def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[Sequence]) -> N
     assert len(found) == len(wanted)
 
 
-def assert_matches_sql(actual: DataFrame, data_dir: str, statement: str) -> None:
+def assert_matches_sql(actual: DataFrame | pa.Table, data_dir: str, statement: str) -> None:
     """The same column names, column types and rows as the SQL gives."""
-    found, expected = actual.toArrow(), run_sql(data_dir, statement)
+    found, expected = _arrow(actual), run_sql(data_dir, statement)
     assert found.column_names == expected.column_names
     assert [kind.id for kind in found.schema.types] == [kind.id for kind in expected.schema.types]
     assert_rows(found, rows(expected))
