@@ -65,7 +65,7 @@ def invoice_lines() -> list[tuple]:
 def customer_rfm() -> list[tuple]:
     draw = random.Random(2)
     tied = [
-        customer(str(n), draw.choice([0, 3, 3, 40, 300]), draw.choice([1, 1, 1, 2, 9]), draw.choice([0.1, 5, 5, 80.35, n + 1]))
+        customer(str(n), *map(draw.choice, ([0, 3, 3, 40, 300], [1, 1, 1, 2, 9], [0.1, 5, 5, 80.35, n + 1])))
         for n in range(61)
     ]
     return [
@@ -251,13 +251,14 @@ def sale(invoice="1", text="lamp", quantity="6", date="2024-01-10 08:00:00", cus
 
 def export_files() -> list[tuple]:
     quoted = ['"' + text.replace('"', '""') + '"' for text in AWKWARD_TEXTS if text is not None]
-    numbers = ["6.0", "+6", "-6", "0", "1e3", "NaN", " 6", "6.", ".5", '"6,5"', '"6\n"', "\N{ARABIC-INDIC DIGIT SIX}", ""]
+    numbers = ["6.0", "+6", "-6", "0", "1e3", "NaN", " 6", "6.", ".5", '"6,5"', '"6\n"', ""]
+    numbers += ["\N{ARABIC-INDIC DIGIT SIX}"]
     dates = ["2024-02-30 08:00:00", "2024-1-10 08:00:00", "2024-01-10", "2024-01-10 24:00:00", "2024-03-10 02:30:00"]
     flags = ["TRUE,true,0", "True,,", "1,tRue,true", " true,False,true", ",,", "true"]
     exceptions = "\n".join([",".join(EXCEPTIONS_HEADER), *(f"C1,P,,1,1,Norland,{three}" for three in flags)])
     reordered = "Till," + ",".join(SALES_HEADER[::-1]) + "\n4," + ",".join(sale("2").split(",")[::-1])
     return [
-        delivery(1, "\N{ZERO WIDTH NO-BREAK SPACE}\r\n" + sales_file(sale(), "", sale(), "", end="\r\n"), 2, customers=1),
+        delivery(1, ("\r\n" + sales_file(sale(), "", sale(), "", end="\r\n")).encode("utf-8-sig"), 2, customers=1),
         delivery(2, sales_file(*(sale(text=text, customer="7") for text in quoted)), len(quoted)),
         delivery(3, sales_file(*(sale(quantity=number) for number in numbers)), len(numbers)),
         delivery(4, sales_file(*(sale(date=date) for date in dates)), len(dates), "clean"),

@@ -60,7 +60,8 @@ def test_clusters_of_identical_points(spark):
 def test_exact_silhouette_over_many_blocks(spark):
     random = np.random.default_rng(7)
     cloud, labels = random.lognormal(size=(300, 3)).round(1), random.choice(3, 300, p=[0.9, 0.09, 0.01])
-    found = dict(rows(silhouette.silhouette_by_customer(labelled(spark, c=(cloud, labels)), 40), "customer_id", "silhouette"))
+    exact = silhouette.silhouette_by_customer(labelled(spark, c=(cloud, labels)), max_block_points=40)
+    found = dict(rows(exact, "customer_id", "silhouette"))
     assert [found[str(n)] for n in range(300)] == pytest.approx(brute_force.silhouettes(cloud, labels), abs=1e-10)
 
 

@@ -152,7 +152,7 @@ def test_intake_survives_stops(spark, odd_dir, tmp_path):
     assert_rows(result, rows(streams.stream_export_intake(spark, odd_dir)))
     refused = rows(IntakeStream(spark, str(tmp_path / "out")).store.read("quarantine"), "file_id", "reason")
     assert len(refused) == sum(number for (number,) in rows(result, "refused"))
-    assert [dict(refused)[file_id] for file_id in (10, 11, 13, 19)] == ["MISSING", "EMPTY", "UNREADABLE", "ROW_MISMATCH"]
+    assert {(10, "MISSING"), (11, "EMPTY"), (13, "UNREADABLE"), (19, "ROW_MISMATCH")} <= set(refused)
 
 
 def test_a_lone_online_centre_ends_at_the_mean_despite_stops(spark, tmp_path):

@@ -8,7 +8,7 @@ import pytest
 
 from tests import brute_force
 from tests.odd_tables import ODD_TABLES
-from tests.support import assert_matches_sql, assert_rows, line, queries_with_sql, rows, run_sql, write_tables
+from tests.support import assert_rows, line, queries_with_sql, rows, run_sql, write_tables
 from tillmark import AcceptanceError, InputError
 from tillmark.operators import patches
 from tillmark.plans import analysis, segmentation
@@ -58,7 +58,7 @@ def test_segments_are_a_good_fit_of_the_scaled_customers(spark, sample_dir, segm
     assert_rows(segments.select(*columns), rows(run_sql(sample_dir, customers_sql.RFM_TABLE), *columns))
     tables = str(segmented / "tables")
     scaled = read_table(spark, tables, "scaled_features")
-    assert_matches_sql(scaled.select("candidate", *scaled.drop("candidate").columns), tables, measures_sql.SCALING_CANDIDATES)
+    assert_rows(scaled, rows(run_sql(tables, measures_sql.SCALING_CANDIDATES), *scaled.columns))
     result = segments.toPandas()
     [(candidate, k)] = set(zip(result["candidate"], result["k"]))
     cloud = brute_force.points_by_candidate(tables)[candidate].loc[result["customer_id"]].to_numpy()
@@ -71,7 +71,7 @@ def test_the_stored_metrics_lead_to_the_stored_decision(segmented, tmp_path):
     matrix[list(TABLES["search_metrics"])].to_parquet(tmp_path / "search_metrics.parquet", index=False)
     expected = rows(run_sql(str(tmp_path), clusters_sql.MODEL_SELECTION), "candidate", "k", "selection_status")
     assert sorted(zip(matrix["candidate"], matrix["k"], matrix["selection_status"])) == sorted(expected)
-    sizes = {"kmeans_metrics": 27, "elbow_candidates": 27, "shortlist_refits": 42, "ari_matrix": 294, "model_decision": 1}
+    sizes = dict(kmeans_metrics=27, elbow_candidates=27, shortlist_refits=42, ari_matrix=294, model_decision=1)
     assert {name: len(stored_csv(segmented / f"tables/{name}.csv")) for name in sizes} == sizes
 
 
@@ -89,7 +89,8 @@ def test_the_analysis_registries_pass_the_registry_checks(spark, segmented):
     )
     assert dict(rows(statements.groupBy("kind").count())) == {"interpretation": 21, "limitation": 14}
     assert rows(patches.check_claims(statements, correlations), "status") == [("MATCH",)]
-    shares = rows(run_sql(str(segmented / "tables"), measures_sql.TOP_DECILE_PROFILE), "customer_group", "monetary_share_percent")
+    deciles = run_sql(str(segmented / "tables"), measures_sql.TOP_DECILE_PROFILE)
+    shares = rows(deciles, "customer_group", "monetary_share_percent")
     wordings = dict(rows(statements, "point_id", "wording"))
     assert f"{dict(shares)['TOP_10_PERCENT']:.2f}" in wordings["Q06-I1"]
     assert not any("null" in wording for wording in wordings.values())
@@ -111,8 +112,10 @@ def test_a_stage_refuses_stale_or_altered_tables(spark, sample_dir, odd_dir, seg
         segmentation.read_segments(spark, str(copy))
 
 
-def test_control_totals_of_the_analysis(spark, odd_dir, tmp_path):
-    data_dir = write_tables(tmp_path / "in", invoice_lines=[row for row in ODD_TABLES["invoice_lines"] if row[6] != "rich"])
+def test_control_totals_of_the_analysis(spark, tmp_path):
+    # The richest customer's spend would drown every other line in the totals.
+    modest = [row for row in ODD_TABLES["invoice_lines"] if "rich" not in row]
+    data_dir = write_tables(tmp_path / "in", invoice_lines=modest)
     run_sql(data_dir, customers_sql.RFM_TABLE).to_pandas().to_parquet(f"{data_dir}/customer_rfm.parquet")
     expected = []
     for name, column in analysis.CONTROL_COLUMNS.items():
@@ -138,7 +141,8 @@ def test_cleaning_again_replaces_the_tables(spark, odd_dir, tmp_path):
     few = write_tables(tmp_path / "in", invoice_lines=[line(), line(), line(customer=None), line(quantity=-1)])
     assert rows(run_cleaning(spark, few, str(tmp_path)), "copies") == [(1,), (1,), (2,)]
     summary = log(tmp_path, "cleaning", "acceptance_summary.txt")
-    assert [summary[key] for key in ("DUPLICATE_ROWS", "CLEAN_LINES", "ELIGIBLE_LINES", "EXCEPTION_LINES")] == list("1211")
+    expected = {"DUPLICATE_ROWS": "1", "CLEAN_LINES": "2", "ELIGIBLE_LINES": "1", "EXCEPTION_LINES": "1"}
+    assert expected.items() <= summary.items()
 
 
 def test_every_missed_baseline_is_named_and_logged(spark, tmp_path):
@@ -159,6 +163,13 @@ def test_an_input_that_changes_during_a_run_is_noticed(spark, tmp_path):
     assert log(tmp_path, "job", "acceptance_summary.txt")["FAILED_CHECKS"] == "INPUT_INTEGRITY"
 
 
+def test_a_job_never_writes_over_its_own_input(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "tables", invoice_lines=[line()])
+    with pytest.raises(InputError, match="own input"), JobRun(spark, "job", data_dir, str(tmp_path)) as run:
+        [lines] = run.open("invoice_lines")
+        run.publish("invoice_lines.parquet", lines).result()
+
+
 def test_patching_names_all_missing_and_empty_tables(spark, tmp_path):
     data_dir = write_tables(tmp_path / "in", question_registry=[], run_correlations=ODD_TABLES["run_correlations"])
     with pytest.raises(InputError, match="question_registry is empty; statement_registry is missing.*registry_patches"):
@@ -168,14 +179,16 @@ def test_patching_names_all_missing_and_empty_tables(spark, tmp_path):
 def test_patching_corrects_claims_and_changes_nothing_the_second_time(spark, odd_dir, tmp_path):
     def state() -> tuple:
         history = patch_history(spark, str(tmp_path))
-        return read_acceptance(spark, str(tmp_path), "registry_patch"), history.batches, rows(history.read("change_log"))
+        accepted = read_acceptance(spark, str(tmp_path), "registry_patch")
+        return accepted, history.batches, rows(history.read("change_log"))
 
     run_registry_patch(spark, odd_dir, str(tmp_path))
     first = state()
     run_registry_patch(spark, odd_dir, str(tmp_path))
     assert state() == first
     changed = {row[:2]: row[2] for row in first[2]}
-    assert (changed[1, "Q02"], changed[1, "Q05"], changed[2, "Q05"]) == ("dataset", "source_table, wording", "source_table")
+    assert changed[1, "Q02"] == "dataset"
+    assert (changed[1, "Q05"], changed[2, "Q05"]) == ("source_table, wording", "source_table")
     claims = pd.read_parquet(tmp_path / "tables/statement_registry.parquet").query("point_id == 'Q05-I2'")
     assert set(claims["source_table"]) == {"tables/q05_correlation.csv"}
     assert claims["wording"].str.contains("coefficient -0.412;").sum() == 2

@@ -64,7 +64,7 @@ def test_metric_grid(spark, tables, points):
 
 
 def test_seed_stability(spark, tables, points):
-    fits = {(row.candidate, row.k, row.random_state): row for row in models.kmeans_seed_stability(spark, tables).collect()}
+    fits = {row[:3]: row for row in models.kmeans_seed_stability(spark, tables).collect()}
     assert len(fits) == 42
     for name, k in models.USUAL_SHORTLIST:
         cloud, refits = points[name].to_numpy(), [fits[name, k, state] for state in RANDOM_STATES]
@@ -85,7 +85,8 @@ def test_warm_start_takes_the_same_steps_as_plain_lloyd(spark, tables, points):
         labels = brute_force.nearest(cloud, centers)
         for index, cluster_id in enumerate(model["cluster_id"]):
             offsets = cloud[labels == index] - centers[index]
-            expected.append((name, int(k), cluster_id, *centers[index], iterations, len(offsets), np.square(offsets).sum()))
+            measured = len(offsets), np.square(offsets).sum()
+            expected.append((name, int(k), cluster_id, *centers[index], iterations, *measured))
     assert_rows(models.kmeans_warm_start(spark, tables), expected)
 
 

@@ -58,7 +58,8 @@ def test_quantiles_equal_numpy(spark, groups):
     fractions = {"lowest": 0.0, "q1": 0.25, "median": 0.5, "q999": 0.999, "highest": 1.0}
     records = [(key, cents / 100) for key, group in enumerate(groups) for cents in group] + [(0, None)]
     counts = distribution.value_counts(local_table(spark, records, "key int, value double"), ["key"])
-    expected = [(key, *np.quantile(np.array(group) / 100, list(fractions.values()))) for key, group in enumerate(groups)]
+    wanted = list(fractions.values())
+    expected = [(key, *np.quantile(np.array(group) / 100, wanted)) for key, group in enumerate(groups)]
     assert_rows(distribution.quantiles(counts, fractions), expected)
 
 
@@ -113,13 +114,14 @@ def test_statistics_of_seven_customers(seven):
 
 def test_a_value_exactly_on_a_limit_is_no_outlier(spark):
     amounts = ["0.10", "0.10", "0.10", "0.20", "0.20", "0.30", "0.30", "0.60", "0.61"]
-    customers = table(spark, "customer_rfm", [customer(amount + str(n), 1, 1, amount) for n, amount in enumerate(amounts)])
+    customers = table(spark, "customer_rfm", [customer(str(n), 1, 1, amount) for n, amount in enumerate(amounts)])
     flagged = outliers.with_outlier_flags(customers, outliers.measure_quartiles(customers))
-    assert rows(flagged.where("any_rfm_outlier"), "customer_id") == [("0.618",)]
+    assert rows(flagged.where("any_rfm_outlier"), "customer_id") == [("8",)]
 
 
 def test_scalings_of_five_customers_with_a_constant_spend(spark):
-    customers = table(spark, "customer_rfm", [customer(str(n), days, 1, "0.1") for n, days in enumerate([1, 2, 2, 9, 30])])
+    five = [customer(str(n), days, 1, "0.1") for n, days in enumerate([1, 2, 2, 9, 30])]
+    customers = table(spark, "customer_rfm", five)
     scaled = scaling.scale_candidates(customers, outliers.measure_quartiles(customers))
     highest = dict(rows(scaled.where("customer_id = '4'"), "candidate", "recency_scaled"))
     assert highest == pytest.approx({"STANDARD_RAW": 1.930786, "LOG_STANDARD": 1.691154, "ROBUST_RAW": 4})
@@ -135,7 +137,8 @@ def test_scalings_of_five_customers_with_a_constant_spend(spark):
 )
 def test_histogram_bins(spark, values, edges, counts):
     customers = table(spark, "customer_rfm", [customer(str(n), days, 1, 1) for n, days in enumerate(values)])
-    bins = sorted(diagnostics.measure_histograms(customers, 5).where("variable = 'Recency' AND value_scale = 'raw'").collect())
+    histograms = diagnostics.measure_histograms(customers, bins=5)
+    bins = sorted(histograms.where("variable = 'Recency' AND value_scale = 'raw'").collect())
     assert [row.customers for row in bins] == counts
     assert (bins[0].bin_start, bins[-1].bin_end) == pytest.approx(edges)
 

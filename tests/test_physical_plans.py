@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql import DataFrame
 
-from tillmark.operators import distribution
+from tillmark.operators import distribution, relational
 from tillmark.operators.customers import MEASURES
 from tillmark.queries import clusters, deliveries, lines, measures
 from tillmark.sources.tables import read_table
@@ -30,6 +30,13 @@ def test_both_levels_of_a_quantile_share_one_scan(spark, sample_dir, capsys):
     assert plan.count("FileScan") == 1 and "SinglePartition" not in plan
 
 
+def test_a_summary_is_broadcast_only_if_it_proves_small(spark, capsys, monkeypatch):
+    monkeypatch.setattr(relational, "MAX_SMALL_ROWS", 10)
+    for size, hinted in ((10, True), (11, False)):
+        relational.broadcast_if_small(spark.range(size)).explain("extended")
+        assert ("strategy=broadcast" in capsys.readouterr().out) == hinted
+
+
 def test_customers_are_scored_where_they_lie(spark, sample_dir, capsys):
     measures.rfm_scores(spark, sample_dir).explain()
     assert "Exchange" not in capsys.readouterr().out

@@ -50,7 +50,8 @@ def test_distinct_counts_are_close(spark, tables):
     counts = "count(DISTINCT invoice_no) AS invoices, count(DISTINCT customer_id) AS customers FROM clean"
     exact = over_lines(
         tables,
-        f"""SELECT 'month', invoice_month, {counts} GROUP BY 2 UNION ALL SELECT 'all', 'all', {counts} HAVING count(*) > 0
+        f"""SELECT 'month', invoice_month, {counts} GROUP BY 2
+        UNION ALL SELECT 'all', 'all', {counts} HAVING count(*) > 0
         UNION ALL SELECT 'country', country, {counts} WHERE country IS NOT NULL GROUP BY 2""",
     )
     estimated = {row[:2]: row[2:] for row in rows(lines.approx_distinct_counts(spark, tables))}
@@ -121,7 +122,8 @@ def test_exported_months_read_back_whole(spark, tables):
 
 def test_an_export_replaces_the_last_and_suits_other_csv_readers(spark, tmp_path: Path):
     exports.export_clean_lines(table(spark, "invoice_lines", [line(sold="2020-01-01")]), str(tmp_path))
-    exports.export_clean_lines(table(spark, "invoice_lines", [line(text=text) for text in AWKWARD_TEXTS]), str(tmp_path))
+    awkward = table(spark, "invoice_lines", [line(text=text) for text in AWKWARD_TEXTS])
+    exports.export_clean_lines(awkward, str(tmp_path))
     parts = (tmp_path / "clean_lines.csv").glob("*/*.csv")
     texts = [record["description"] or "" for part in parts for record in parse_file(part.read_bytes())[1]]
     assert sorted(texts) == sorted(text or "" for text in AWKWARD_TEXTS)

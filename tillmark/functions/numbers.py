@@ -2,16 +2,12 @@
 
 from collections.abc import Iterable
 from functools import reduce
-from operator import add, and_, or_
+from operator import add, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    return reduce(and_, conditions)
-
-
 def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(or_, conditions)
 

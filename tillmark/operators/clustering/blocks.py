@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillmark.operators.clustering import kernels
 from tillmark.operators.scaling import FEATURES
+from tillmark.sources.scratch import materialize
 
 SUMMARY_CELLS = 4096
 SUM_COLUMNS = ("size", *FEATURES, "inertia")
@@ -64,13 +65,13 @@ def _merge_summaries(batches: Batches) -> Batches:
 
 
 class PointBlocks:
-    """Use as a context manager. Blocks that are lost with an executor are packed again from lineage."""
+    """Use as a context manager. Cached blocks that are lost with an executor are read again from a checkpoint."""
 
     def __init__(self, points: DataFrame) -> None:
         self.spark = points.sparkSession
-        self._tasks = self.spark.sparkContext.defaultParallelism
         packed = points.select("candidate", *FEATURES).mapInArrow(_pack, "candidate string, points binary")
-        self._blocks = packed.coalesce(self._tasks)
+        self._blocks = materialize(packed)
+        self._tasks = self._blocks.rdd.getNumPartitions()
 
     def __enter__(self) -> "PointBlocks":
         self._blocks.persist()

@@ -14,7 +14,7 @@ from tillmark.errors import InputError
 from tillmark.functions.numbers import is_finite, sum_of
 from tillmark.operators.clustering import kernels
 from tillmark.operators.clustering.blocks import Batches, PointBlocks
-from tillmark.operators.clustering.points import MODEL, PRIMARY_STATE, assign_nearest, primary_labels
+from tillmark.operators.clustering.points import FIT_SCHEMA, MODEL, PRIMARY_STATE, assign_nearest, primary_labels
 from tillmark.operators.scaling import FEATURES
 from tillmark.sources.tables import local_table
 
@@ -31,7 +31,7 @@ SETTLED_SHIFT = 1e-4
 CONVERGED_GAIN = 2e-5
 
 CENTERS_SCHEMA = (
-    f"candidate string, k int, random_state int, cluster_id int, {', '.join(f'{name} double' for name in FEATURES)},"
+    f"{FIT_SCHEMA}, cluster_id int, {', '.join(f'{name} double' for name in FEATURES)},"
     " iterations int, settled boolean, customers bigint, inertia double"
 )
 
@@ -276,6 +276,6 @@ def fits_table(spark: SparkSession, fits: Iterable[Fit]) -> DataFrame:
     return local_table(
         spark,
         ((*fit.key, sum(fit.sizes), fit.centers.tolist(), fit.sizes, fit.inertia, fit.iterations) for fit in fits),
-        "candidate string, k int, random_state int, points bigint, centers array<array<double>>,"
-        " cluster_sizes array<bigint>, inertia double, iterations int",
+        f"{FIT_SCHEMA}, points bigint, centers array<array<double>>, cluster_sizes array<bigint>,"
+        " inertia double, iterations int",
     ).coalesce(1)

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tillmark.functions.numbers import is_finite
 from tillmark.operators.clustering import kernels
@@ -19,6 +19,7 @@ from tillmark.operators.scaling import FEATURES
 
 MODEL = ("candidate", "k")
 FIT = (*MODEL, "random_state")
+FIT_SCHEMA = "candidate string, k int, random_state int"
 PRIMARY_STATE = 42
 TINY_CLUSTER_RATIO = 0.01
 
@@ -71,8 +72,8 @@ def _assign_in_tasks(points: DataFrame, centers: DataFrame, model_columns: list[
     for candidate, *model, cluster_id, x, y, z in sorted(centers.collect()):
         clusters[candidate, *model].append((cluster_id, (x, y, z)))
     models = {key: tuple(map(np.array, zip(*found))) for key, found in clusters.items()}
-    added = [*(centers.schema[name] for name in (*model_columns, "cluster_id")), StructField("squared_distance", DoubleType())]
-    schema = StructType([*points.schema, *added]).toNullable()
+    copied = (centers.schema[name] for name in (*model_columns, "cluster_id"))
+    schema = StructType([*points.schema, *copied]).add("squared_distance", "double").toNullable()
     arrow_schema = to_arrow_schema(schema)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

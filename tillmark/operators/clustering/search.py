@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillmark.operators.clustering import kernels
 from tillmark.operators.clustering.kmeans import Fit, KMeansTrainer, centers_table, fits_table
-from tillmark.operators.clustering.points import FIT, assign_nearest
+from tillmark.operators.clustering.points import FIT, FIT_SCHEMA, assign_nearest
 from tillmark.operators.clustering.quality import cluster_geometry, davies_bouldin, variance_metrics
 from tillmark.operators.clustering.segments import with_balance
 from tillmark.operators.clustering.silhouette import approx_silhouette
@@ -28,7 +28,7 @@ def _known_moments(spark: SparkSession, fits: Sequence[Fit]) -> DataFrame:
         clusters = zip(fit.cluster_ids, fit.sizes, map(tuple, means.tolist()), scatter.tolist())
         rows += [(*fit.key, *cluster) for cluster in clusters]
     center = ", ".join(f"{name}: double" for name in FEATURES)
-    schema = f"candidate string, k int, random_state int, cluster_id int, size bigint, center struct<{center}>, scatter double"
+    schema = f"{FIT_SCHEMA}, cluster_id int, size bigint, center struct<{center}>, scatter double"
     return local_table(spark, rows, schema)
 
 

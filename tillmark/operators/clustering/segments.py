@@ -38,7 +38,10 @@ def size_balance(labels: DataFrame) -> DataFrame:
         .groupBy(*FIT, "cluster_id")
         .count()
         .groupBy(*FIT)
-        .agg(F.expr("sum(count) AS customers"), F.expr("map_from_entries(collect_list(struct(cluster_id, count))) AS found"))
+        .agg(
+            F.expr("sum(count) AS customers"),
+            F.expr("map_from_entries(collect_list(struct(cluster_id, count))) AS found"),
+        )
         .selectExpr(*FIT, "customers", "transform(sequence(0, k - 1), id -> coalesce(found[id], 0)) AS cluster_sizes")
     )
     return with_balance(sizes, F.col("customers")).withColumns(

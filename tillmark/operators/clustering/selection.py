@@ -45,7 +45,10 @@ def _ranks(metrics: Mapping[str, bool], among: WindowSpec, suffix: str) -> dict[
         value = F.when(is_finite(name), F.col(name))
         return value.desc_nulls_last() if higher_is_better else value.asc_nulls_last()
 
-    return {f"{name}_{suffix}": F.rank().over(among.orderBy(best_first(name, metrics[name]))).cast("bigint") for name in metrics}
+    return {
+        f"{name}_{suffix}": F.rank().over(among.orderBy(best_first(name, higher_is_better))).cast("bigint")
+        for name, higher_is_better in metrics.items()
+    }
 
 
 def _mean_rank(ranks: Mapping[str, Column], penalty: Column) -> Column:
@@ -77,7 +80,8 @@ def select_models(shortlisted: DataFrame) -> DataFrame:
         f"{SELECTION_TINY_PENALTY} * int(tiny_warning) + {SELECTION_UNSTABLE_PENALTY} * int(stability_status != 'PASS')"
     )
     precedence = F.nullifzero(F.array_position(F.lit(list(CANDIDATES)), F.col("candidate"))).asc_nulls_last()
-    place = F.row_number().over(finalists.orderBy("selection_score", F.desc("silhouette"), precedence, "candidate", "k"))
+    best_first = finalists.orderBy("selection_score", F.desc("silhouette"), precedence, "candidate", "k")
+    place = F.row_number().over(best_first)
     on_shortlist = F.col("shortlisted")
     return (
         shortlisted.withColumns({name: F.when(on_shortlist, rank) for name, rank in ranks.items()})

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.operators.clustering import kernels
-from tillmark.operators.clustering.points import FIT, squared_distance
+from tillmark.operators.clustering.points import FIT, FIT_SCHEMA, squared_distance
 from tillmark.operators.clustering.quality import CLUSTER
 from tillmark.operators.relational import broadcast_if_small, with_summary
 from tillmark.operators.scaling import FEATURES
@@ -77,7 +77,7 @@ def approx_silhouette(points: DataFrame, geometry: DataFrame) -> DataFrame:
     # The cells are few but costly, so their tasks must not be merged by size.
     spread_out = cells.repartition(2 * points.sparkSession.sparkContext.defaultParallelism, *FIT)
     return spread_out.groupBy(*FIT).applyInPandas(
-        _mean_over_cells, "candidate string, k int, random_state int, points bigint, clusters int, silhouette double"
+        _mean_over_cells, f"{FIT_SCHEMA}, points bigint, clusters int, silhouette double"
     )
 
 

@@ -85,7 +85,8 @@ def _typed_sales(files: DataFrame, *keep: str) -> DataFrame:
 
 def sales_lines(files: DataFrame) -> DataFrame:
     """The records of sales files as typed lines. Text stays as it is; bad numbers and dates are null."""
-    return _typed_sales(files.where("row_count > 0"), "dataset").select("file_id", "record_no", "dataset", *SALES_COLUMNS)
+    typed = _typed_sales(files.where("row_count > 0"), "dataset")
+    return typed.select("file_id", "record_no", "dataset", *SALES_COLUMNS)
 
 
 def _record_faults() -> dict[str, Column]:
@@ -182,7 +183,9 @@ def infer_column_types(files: DataFrame) -> DataFrame:
         )
     )
     return per_file.groupBy("dataset", "column_name", "inferred_type").agg(
-        F.expr("count(*) AS files"), F.expr("sum(filled) AS filled_values"), F.expr("sum(records - filled) AS null_values")
+        F.expr("count(*) AS files"),
+        F.expr("sum(filled) AS filled_values"),
+        F.expr("sum(records - filled) AS null_values"),
     )
 
 

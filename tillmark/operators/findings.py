@@ -1,6 +1,5 @@
 """Findings in words. Each sentence is formatted from computed values and claims no cause."""
 
-from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -8,10 +7,12 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.dates import month_label
 from tillmark.functions.lines import is_attributable, is_clean
-from tillmark.operators.relational import as_rows, union_all
+from tillmark.operators.relational import as_rows
 
 
 class _Headline(NamedTuple):
+    """A sentence with the SQL for its subject and value, over one ranking per view of the lines."""
+
     table: str
     sentence: str
     subject: str
@@ -65,7 +66,7 @@ def headline_findings(lines: DataFrame) -> DataFrame:
     )
     views = (
         lines.withColumn("clean", is_clean())
-        .select(as_rows("view", {view: {"subject": subject} for view, subject in subjects.items()}), "transaction_amount")
+        .select(as_rows("view", {name: {"subject": subjects[name]} for name in subjects}), "transaction_amount")
         .where("subject IS NOT NULL")
         .groupBy("view", "subject")
         .agg(F.sum("transaction_amount").alias("revenue"), F.count("*").alias("line_rows"))
@@ -83,114 +84,3 @@ def headline_findings(lines: DataFrame) -> DataFrame:
         for point, (table, sentence, subject, value, decimals) in _HEADLINES.items()
     }
     return views.select(as_rows("point_id", points)).where("subject IS NOT NULL")
-
-
-# Per point: the result table, the sentence, and the aggregates over that table which fill it in.
-_INTERPRETATIONS: dict[str, tuple[str, str, Sequence[str]]] = {
-    "Q01-I1": (
-        "monthly_trends",
-        "Revenue is highest in %s, at %.2f.",
-        ["max_by(invoice_month, is_peak)", "max(revenue)"],
-    ),
-    "Q01-I2": (
-        "monthly_trends",
-        "Revenue is lowest in %s, at %.2f.",
-        ["max_by(invoice_month, is_low)", "min(revenue)"],
-    ),
-    "Q01-I3": (
-        "monthly_trends",
-        "Dated sales run from %s to %s.",
-        ["min(invoice_month)", "max(nullif(invoice_month, 'NaT'))"],
-    ),
-    "Q02-I1": (
-        "country_contribution",
-        "The largest market is %s, with %.2f or %.2f percent of the revenue that names a country.",
-        ["min_by(country, revenue_rank)", "max(revenue)", "max(revenue_share_percent)"],
-    ),
-    "Q02-I2": ("country_contribution", "Valid purchases come from %d countries.", ["count(*)"]),
-    "Q02-I3": (
-        "country_contribution",
-        "The largest market has %d identified customers.",
-        ["min_by(unique_customers, revenue_rank)"],
-    ),
-    "Q03-I1": (
-        "purchase_behavior_summary",
-        "An invoice is worth %.2f at the median and %.2f on average.",
-        ["max_by(median_value, metric = 'InvoiceValue')", "max_by(mean_value, metric = 'InvoiceValue')"],
-    ),
-    "Q03-I2": (
-        "purchase_behavior_summary",
-        "The median invoice holds %.1f different products.",
-        ["max_by(median_value, metric = 'UniqueProducts')"],
-    ),
-    "Q03-I3": (
-        "purchase_behavior_summary",
-        "The median customer has %.1f invoices.",
-        ["max_by(median_value, metric = 'CustomerInvoices')"],
-    ),
-    "Q04-I1": ("exception_category_totals", "The exceptions table holds %d distinct lines.", ["sum(line_rows)"]),
-    "Q04-I2": (
-        "exception_category_totals",
-        "The most frequent category is '%s', with %d lines.",
-        ["min_by(exception_category, category_rank)", "max(line_rows)"],
-    ),
-    "Q04-I3": (
-        "exception_monthly_profile",
-        "Dated exceptions run from %s to %s.",
-        ["min(invoice_month)", "max(nullif(invoice_month, 'NaT'))"],
-    ),
-    "Q05-I1": (
-        "rfm_distribution_summary",
-        "The skewness is %.3f for recency, %.3f for frequency and %.3f for monetary value.",
-        [f"coalesce(max_by(skewness, variable = '{name}'), double('NaN'))" for name in ("Recency", "Frequency", "Monetary")],
-    ),
-    "Q05-I2": (
-        "rfm_spearman_matrix",
-        "The pair with the closest rank correlation is %s.",
-        [
-            "coalesce(max(if(is_strongest, format_string('%s and %s, coefficient %.3f', variable1, variable2,"
-            " spearman), NULL)), 'undefined, as fewer than two measures vary')"
-        ],
-    ),
-    "Q05-I3": ("rfm_distribution_summary", "The measures cover %d customers, outliers included.", ["max(value_count)"]),
-    "Q06-I1": (
-        "monetary_concentration",
-        "The top tenth of customers brings %.2f percent of all spend.",
-        # A customer is in the top tenth if those ranked above make up less than a tenth.
-        ["max(if(10 * (customer_rank - 1) < round(100 * customer_rank / customer_percent), cumulative_share_percent, 0))"],
-    ),
-    "Q06-I2": (
-        "monetary_concentration",
-        "Customer %s has spent the most: %.2f on %d invoices, with a recency of %d days.",
-        [f"min_by({name}, customer_rank)" for name in ("customer_id", "monetary", "frequency", "recency")],
-    ),
-    "Q06-I3": ("monetary_concentration", "The cumulative curve runs over all %d customers.", ["count(*)"]),
-    "Q07-I1": (
-        "score_profile",
-        "The most common score combination is %s, with %d customers.",
-        ["min_by(concat(r_score, f_score, m_score), struct(-customers, r_score, f_score, m_score))", "max(customers)"],
-    ),
-    "Q07-I2": (
-        "score_profile",
-        "The combination %s has the largest share of spend, %.2f percent.",
-        [
-            "min_by(concat(r_score, f_score, m_score), struct(-total_monetary, r_score, f_score, m_score))",
-            "max(monetary_share_percent)",
-        ],
-    ),
-    "Q07-I3": ("score_profile", "Customers fall into %d of the 125 possible score combinations.", ["count(*)"]),
-}
-
-
-def interpret_results(results: Mapping[str, DataFrame]) -> DataFrame:
-    """Three sentences per standing question, as `point_id`, `wording` and the `table` behind them."""
-
-    def worded_from(table: str) -> DataFrame:
-        points = [
-            F.struct(F.lit(point).alias("point_id"), F.format_string(sentence, *map(F.expr, values)).alias("wording"))
-            for point, (source, sentence, values) in _INTERPRETATIONS.items()
-            if source == table
-        ]
-        return results[table].agg(F.array(*points).alias("points")).select(F.inline("points"), F.lit(table).alias("table"))
-
-    return union_all(map(worded_from, dict.fromkeys(source for source, _, _ in _INTERPRETATIONS.values())))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillmark.functions.numbers import any_of, percent
 from tillmark.operators.customers import MEASURES
 from tillmark.operators.distribution import quantiles, unpivot_values, value_counts, with_fences
-from tillmark.operators.relational import as_rows, fetch_if_small, with_summary
+from tillmark.operators.relational import fetch_if_small, summary_rows, with_summary
 
 OUTLIER_FLAGS = {**{label: f"{name}_outlier" for label, name in MEASURES.items()}, "Any_RFM_Outlier": "any_rfm_outlier"}
 
@@ -42,19 +42,13 @@ def with_outlier_flags(customers: DataFrame, quartiles: DataFrame) -> DataFrame:
 
 def outlier_summary(flagged: DataFrame, quartiles: DataFrame) -> DataFrame:
     """The limits of each measure and how many customers they flag, alone and together."""
-    counts = flagged.agg(F.count("*").alias("total"), *(F.count_if(flag).alias(flag) for flag in OUTLIER_FLAGS.values()))
-    rows = {label: {"flagged_customers": F.col(flag)} for label, flag in OUTLIER_FLAGS.items()}
+    rows = {
+        label: {"flagged_customers": F.count_if(flag), "flagged_rate_percent": percent(F.count_if(flag), F.count("*"))}
+        for label, flag in OUTLIER_FLAGS.items()
+    }
+    limits = ("q1", "q3", "iqr", "lower_limit", "upper_limit")
     return (
-        counts.select(as_rows("variable", rows), "total")
+        summary_rows(flagged, "variable", rows)
         .join(quartiles, "variable", "left")
-        .select(
-            "variable",
-            "q1",
-            "q3",
-            "iqr",
-            "lower_limit",
-            "upper_limit",
-            "flagged_customers",
-            percent(F.col("flagged_customers"), F.col("total")).alias("flagged_rate_percent"),
-        )
+        .select("variable", *limits, "flagged_customers", "flagged_rate_percent")
     )

@@ -27,7 +27,15 @@ ENOUGH_QUESTIONS = {"At least five questions": 5}
 NEEDS_STATEMENTS = ("Interpretation and limitations",)
 
 # The chart types that a run must show, and other names for them.
-CHART_TYPES = ("line chart", "horizontal bar chart", "histogram", "boxplot", "stacked bar chart", "heatmap", "pareto chart")
+CHART_TYPES = (
+    "line chart",
+    "horizontal bar chart",
+    "histogram",
+    "boxplot",
+    "stacked bar chart",
+    "heatmap",
+    "pareto chart",
+)
 CHART_SYNONYMS = {"profile heatmap": "heatmap"}
 
 # Words that turn a description into a claim about causes. The first look-ahead is only for speed.
@@ -48,10 +56,9 @@ def output_status() -> Column:
 def link_check(questions: DataFrame, statements: DataFrame, outputs: DataFrame) -> DataFrame:
     """Every table and figure that a run's registries cite, with the state of that file."""
     cited = {"table": {"file_path": F.col("table_path")}, "figure": {"file_path": F.col("figure_path")}}
-    links = questions.select("run_id", F.col("question_id").alias("record_id"), as_rows("link_type", cited)).unionByName(
-        statements.where("kind = 'interpretation'").selectExpr(
-            "run_id", "point_id AS record_id", "'source' AS link_type", "source_table AS file_path"
-        )
+    shown = questions.select("run_id", F.col("question_id").alias("record_id"), as_rows("link_type", cited))
+    sources = statements.where("kind = 'interpretation'").selectExpr(
+        "run_id", "point_id AS record_id", "'source' AS link_type", "source_table AS file_path"
     )
     status = (
         F.when(F.isnull("file_path"), "NO_PATH")
@@ -61,7 +68,8 @@ def link_check(questions: DataFrame, statements: DataFrame, outputs: DataFrame)
         .otherwise("UNREADABLE")
     )
     return (
-        links.distinct()
+        shown.unionByName(sources)
+        .distinct()
         .join(current_checks(outputs), list(OUTPUT_KEY), "left")
         .select("run_id", "link_type", "record_id", "file_path", status.alias("status"))
     )
@@ -151,7 +159,8 @@ def requirement_coverage(questions: DataFrame, statements: DataFrame) -> DataFra
         _progress_by_run(questions, statements)
         .select("run_id", as_rows("requirement", {name: coverage(name) for name in REQUIREMENTS}))
         .withColumn("answered", F.expr("asked - size(missing_questions)"))
-        .select("run_id", "requirement", "answered", "missing_questions", verdict(F.expr("answered >= needed")).alias("coverage"))
+        .withColumn("coverage", verdict(F.expr("answered >= needed")))
+        .select("run_id", "requirement", "answered", "missing_questions", "coverage")
     )
 
 

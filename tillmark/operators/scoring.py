@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillmark.operators.customers import MEASURES
 from tillmark.operators.distribution import rows_at_positions, unpivot_values
 from tillmark.operators.relational import with_summary
+from tillmark.sources.scratch import materialize
 
 SCORES = ("r_score", "f_score", "m_score")
 SCORE_COLUMNS = (*SCORES, "rfm_score_string", "rfm_total_score")
@@ -83,7 +84,7 @@ def with_scores(customers: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 def with_approx_scores(customers: DataFrame, sample_size: int = BORDER_SAMPLE_SIZE) -> DataFrame:
     """`with_scores` for every customer, against the borders of a repeatable random sample."""
     sample = customers.where(f"(xxhash64(customer_id) / pow(2, 64) + 0.5) * {customers.count()} <= {sample_size}")
-    return score_against(customers, quintile_borders(sample))
+    return score_against(customers, quintile_borders(materialize(sample)))
 
 
 def score_distribution(scored: DataFrame) -> DataFrame:

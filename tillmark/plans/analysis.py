@@ -6,16 +6,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillmark.functions.lines import exception_flags, is_clean, is_eligible
-from tillmark.operators import diagnostics, exceptions, profiles, registries, sales
-from tillmark.operators.cleaning import PURCHASE_COLUMNS, distinct_lines
+from tillmark.functions.lines import is_attributable
+from tillmark.operators import cleaning, diagnostics, exceptions, profiles, registries, sales
 from tillmark.operators.customers import CUSTOMER_COLUMNS, build_customers, valid_customers
-from tillmark.operators.findings import interpret_results
+from tillmark.operators.interpretations import interpret_results
 from tillmark.operators.relational import fetch_if_small, union_all
 from tillmark.operators.scoring import with_scores
 from tillmark.plans import questions
 from tillmark.plans.run import Baselines, JobRun
-from tillmark.sources.scratch import materialize, stash
+from tillmark.sources.scratch import materialize
 
 JOB = "analysis"
 
@@ -37,7 +36,7 @@ class _Datasets:
     clean: DataFrame
     eligible: DataFrame
     exceptions: DataFrame
-    customers: Callable[[], DataFrame]
+    customers: DataFrame | None = None
 
 
 def run_analysis(
@@ -54,8 +53,7 @@ def run_analysis(
     Gives the rows and a control total of each result table, measured on what was read back.
     """
     with JobRun(spark, JOB, input_dir, output_dir) as run:
-        data = _stored_datasets(run, baselines) if cleaned else _raw_datasets(run, baselines)
-        results = _answer(run, data)
+        results = _answer(run, _open_datasets(run, baselines, cleaned))
         verified = {name for name, output in run.outputs().items() if output.status == "PASS"}
         controls = run.publish("analysis_control_totals.csv", lambda: _control_totals(results))
         _register(run, results, verified, run_id, owner)
@@ -63,52 +61,50 @@ def run_analysis(
     return controls.result()
 
 
-def _stored_datasets(run: JobRun, baselines: Baselines | None) -> _Datasets:
-    tables = ("clean_lines", "eligible_lines", "exception_lines", "customer_rfm")
-    *lines, customers = run.open(*tables, baselines=baselines)
-    return _Datasets(*lines, lambda: customers)
-
-
-def _raw_datasets(run: JobRun, baselines: Baselines | None) -> _Datasets:
-    """Copies are dropped once for all questions, and the descriptions with them."""
+def _open_datasets(run: JobRun, baselines: Baselines | None, cleaned: bool) -> _Datasets:
+    if cleaned:
+        tables = ("clean_lines", "eligible_lines", "exception_lines", "customer_rfm")
+        return _Datasets(*run.open(*tables, baselines=baselines))
     [raw] = run.open("invoice_lines", baselines=baselines)
-    lines = stash(distinct_lines(raw, *PURCHASE_COLUMNS, "stock_code", "country"))
-    eligible = lines.where(is_eligible())
     return _Datasets(
-        lines.where(is_clean()),
-        eligible,
-        lines.where(~is_clean()).withColumns(exception_flags()),
-        lambda: build_customers(eligible).select(*CUSTOMER_COLUMNS),
+        cleaning.clean_lines(raw, *cleaning.PURCHASE_COLUMNS, "country"),
+        cleaning.eligible_lines(raw, "stock_code"),
+        cleaning.exception_lines(raw, "invoice_date"),
     )
 
 
 def _answer(run: JobRun, data: _Datasets) -> dict[str, DataFrame]:
-    """Write the result tables and the tables behind the figures; gives them as read back."""
+    """Write the result tables and the tables behind the figures; gives them as read back.
+
+    Each table of lines is read once and rolled up; all questions are answered from the roll-ups.
+    """
     stored = {}
 
     def publish(name: str, build: Callable[[], DataFrame]) -> None:
         stored[name] = run.publish(f"{name}.csv", build)
 
-    customers = run.pool.submit(data.customers)
     invoices = run.pool.submit(materialize, sales.invoice_totals(data.eligible))
-    publish("monthly_trends", lambda: sales.monthly_trends(data.clean))
-    publish("country_contribution", lambda: sales.country_contribution(data.clean))
     publish("exception_monthly_profile", lambda: exceptions.monthly_profile(data.exceptions))
+    profile = stored["exception_monthly_profile"]
+    publish("exception_monthly_matrix", lambda: exceptions.monthly_matrix(profile.result()))
+    publish("exception_category_totals", lambda: exceptions.category_totals(profile.result()))
+    publish("purchase_behavior_summary", lambda: sales.purchase_behavior(invoices.result()))
+    publish("invoice_value_histogram", lambda: sales.invoice_value_histogram(invoices.result()))
+
+    parts = materialize(sales.invoice_parts(data.clean, "invoice_date", "country"))
+    publish("monthly_trends", lambda: sales.monthly_trends(parts))
+    publish("country_contribution", lambda: sales.country_contribution(parts))
 
-    valid = valid_customers(customers.result())
+    customers = build_customers(parts.where(is_attributable())) if data.customers is None else data.customers
+    valid = valid_customers(customers.select(*CUSTOMER_COLUMNS))
     scored = run.pool.submit(with_scores, valid)
-    profile = stored["exception_monthly_profile"]
     publish("rfm_spearman_matrix", lambda: diagnostics.spearman_matrix(valid))
-    publish("purchase_behavior_summary", lambda: sales.purchase_behavior(invoices.result()))
-    publish("rfm_distribution_summary", lambda: diagnostics.distribution_summary(customers.result()))
+    publish("rfm_distribution_summary", lambda: diagnostics.distribution_summary(customers))
     publish("monetary_concentration", lambda: profiles.monetary_concentration(valid))
-    publish("invoice_value_histogram", lambda: sales.invoice_value_histogram(invoices.result()))
-    publish("exception_monthly_matrix", lambda: exceptions.monthly_matrix(profile.result()))
-    publish("exception_category_totals", lambda: exceptions.category_totals(profile.result()))
     publish("score_profile", lambda: profiles.score_profile(scored.result()))
     publish("score_median_matrix", lambda: profiles.score_median_matrix(scored.result()))
 
-    repeated_ids = customers.result().groupBy("customer_id").count().where("count > 1")
+    repeated_ids = customers.groupBy("customer_id").count().where("count > 1")
     run.check("UNIQUE_CUSTOMERS", "No customer id occurs twice in the customer table", repeated_ids.isEmpty())
     return {name: table.result() for name, table in stored.items()}
 

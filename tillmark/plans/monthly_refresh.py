@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillmark.functions.dates import month_label
 from tillmark.functions.lines import LINE_KEY, is_clean
 from tillmark.operators.cleaning import first_deliveries
-from tillmark.operators.sales import sales_totals
+from tillmark.operators.sales import invoice_parts, sales_totals
 from tillmark.sources.store import BatchStore, StoredTable
 from tillmark.sources.tables import local_table
 
@@ -49,7 +49,7 @@ class MonthlySales:
         after = before.unionByName(self.store.read_versions("clean_lines", [version]).drop("version"))
         previous = before.groupBy("invoice_month").agg(F.expr("double(sum(transaction_amount)) AS previous_revenue"))
         restated = (
-            sales_totals(after, "invoice_month")
+            sales_totals(invoice_parts(after, "invoice_month"), "invoice_month")
             .join(previous, "invoice_month", "left")
             .withColumns({"revenue": F.col("revenue").cast("double"), "refreshed_by": F.lit(name)})
         )

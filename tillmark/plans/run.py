@@ -16,8 +16,9 @@ from tillmark.errors import AcceptanceError, InputError
 from tillmark.functions.hashing import fingerprint
 from tillmark.session import ActionPool
 from tillmark.sources.filesystem import SharedPath
+from tillmark.sources.schemas import TABLES
 from tillmark.sources.sinks import key_value_text, write_table
-from tillmark.sources.tables import READ_FAILURES, local_table, read_table
+from tillmark.sources.tables import READ_FAILURES, conform, local_table, read_table
 
 OUTPUT_SCHEMA = (
     "file_path string, size_bytes bigint, readable boolean, row_count bigint, column_count int,"
@@ -105,6 +106,7 @@ class JobRun:
         self.checks: list[tuple[str, str, str]] = []
         self._outputs: dict[str, Output] = {}
         self._pending: list[Future] = []
+        self._reads_own_tables = (self.root / "tables").absolute() == SharedPath(spark, input_dir).absolute()
         self._started = datetime.now(UTC)
 
     def __enter__(self) -> "JobRun":
@@ -163,16 +165,18 @@ class JobRun:
         return self._pending[-1]
 
     def _publish(self, file_name: str, table, partition_by: tuple[str, ...], may_be_empty: bool) -> DataFrame:
-        path = f"tables/{file_name}"
+        name, path = file_name.rpartition(".")[0], f"tables/{file_name}"
+        if name in self.inputs and self._reads_own_tables:
+            raise InputError(f"{path} would replace the job's own input; choose another output folder")
         stored = write_table(table() if callable(table) else table, str(self.root / path), *partition_by)
         try:
-            found, fault = measure(stored), None
+            # A declared table is measured as a later job will read it, so that their checksums can be compared.
+            found, fault = measure(conform(stored, name) if name in TABLES else stored), None
         except READ_FAILURES as failure:
             found, fault = Baseline(), failure
         passed = fault is None and (may_be_empty or found.rows > 0)
         size, columns = (self.root / path).size(), len(stored.columns)
-        output = Output(path, size, fault is None, found.rows, columns, found.fingerprint, _status(passed))
-        self._outputs[file_name.rpartition(".")[0]] = output
+        self._outputs[name] = Output(path, size, fault is None, found.rows, columns, found.fingerprint, _status(passed))
         if not passed:
             raise AcceptanceError(f"{path} is {'empty' if fault is None else 'unreadable'}") from fault
         return stored

@@ -31,6 +31,12 @@ def rfm_spot_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked
 
 
+def rfm_full_recount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer recomputed from their lines by a second route, and whether the table agrees."""
+    lines = _lines(spark, data_dir)
+    return validation.recount(build_customers(eligible_lines(lines)), lines)
+
+
 def rfm_evidence_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One record of the input's size and dates and of the result's checks, also as `KEY = value` text."""
     built = build_customers(eligible_lines(_lines(spark, data_dir)))

@@ -15,7 +15,8 @@ CUSTOMER = "customer_id, last_purchase_date, recency, frequency, monetary::DOUBL
 
 _SNAPSHOTS = f"""{LINE_TABLES}, snapshots AS (
     SELECT snapshot_month, customer_id, {_measures("PARTITION BY snapshot_month")}
-    FROM eligible JOIN (SELECT DISTINCT invoice_month AS snapshot_month FROM eligible) ON invoice_month <= snapshot_month
+    FROM eligible
+    JOIN (SELECT DISTINCT invoice_month AS snapshot_month FROM eligible) ON invoice_month <= snapshot_month
     GROUP BY snapshot_month, customer_id
 )"""
 
@@ -24,6 +25,11 @@ WITH {CUSTOMER_TABLES}
 SELECT {CUSTOMER}, max(last_purchase_date) OVER () + INTERVAL 1 DAY AS reference_date FROM customers
 """
 
+RFM_FULL_RECOUNT = f"""
+WITH {CUSTOMER_TABLES}
+SELECT {CUSTOMER}, 'PASS' AS validation_status FROM customers
+"""
+
 RFM_EVIDENCE_SUMMARY = f"""
 WITH {CUSTOMER_TABLES}
 SELECT * FROM (

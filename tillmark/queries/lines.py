@@ -50,7 +50,8 @@ def csv_export_read_back(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, invoices, customers and revenue per month, with the peak and the low."""
-    return sales.monthly_trends(cleaning.clean_lines(_lines(spark, data_dir), *PURCHASE_COLUMNS))
+    clean = cleaning.clean_lines(_lines(spark, data_dir), *PURCHASE_COLUMNS)
+    return sales.monthly_trends(sales.invoice_parts(clean, "invoice_date"))
 
 
 def monthly_trends_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -67,7 +68,7 @@ def monthly_trends_refresh(spark: SparkSession, data_dir: str, output_dir: str |
 def country_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Countries ranked by revenue, with their share and cumulative share."""
     clean = cleaning.clean_lines(_lines(spark, data_dir), "country", "invoice_no", "customer_id")
-    return sales.country_contribution(clean)
+    return sales.country_contribution(sales.invoice_parts(clean, "country"))
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +92,8 @@ def purchase_behavior_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def invoice_value_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoices in 60 equal-width bins of their value."""
-    return sales.invoice_value_histogram(materialize(_invoices(spark, data_dir).select("invoice_value")))
+    invoices = sales.invoice_parts(cleaning.eligible_lines(_lines(spark, data_dir)))
+    return sales.invoice_value_histogram(materialize(invoices.selectExpr("transaction_amount AS invoice_value")))
 
 
 def exception_monthly_profile(spark: SparkSession, data_dir: str) -> DataFrame:

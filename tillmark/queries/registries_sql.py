@@ -149,7 +149,7 @@ WITH {_CHECKS}, {_DISCUSSED}, runs AS (
         (SELECT count(*) FROM checks c WHERE c.run_id = q.run_id) AS outputs_checked,
         (SELECT count(*) FROM checks c WHERE c.run_id = q.run_id AND passed) AS outputs_passed,
         list(question_id ORDER BY question_id) AS ids,
-        (SELECT count(*) FROM discussed d WHERE d.run_id = q.run_id AND list_contains({_SEVEN}, d.question_id)) AS worded
+        (SELECT count(*) FROM discussed d WHERE d.run_id = q.run_id AND d.question_id IN {_SEVEN}) AS worded
     FROM question_registry q GROUP BY run_id
 )
 SELECT * EXCLUDE (ids, worded),

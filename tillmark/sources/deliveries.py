@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.functions.text import snake_case
+from tillmark.sources.filesystem import SharedPath
 from tillmark.sources.schemas import EXCEPTIONS_HEADER, SALES_HEADER
 from tillmark.sources.tables import conform, locate_table, read_table
 
@@ -18,30 +19,35 @@ RECORDS_PER_CHUNK = 2_000
 # RFC 4180 fields and records. Possessive quantifiers keep matching linear on files of any size.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,\r\n]*+)'
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
-_FILE_OF_WIDTH = rf"\A(?:{_FIELD}(?:,{_FIELD}){{0,%d}}+(?:[\r\n]++|\z))*+\z"
+
+# The next record with at most %d commas. Anything else swallows the rest of the file and captures nothing.
+_NEXT_RECORD = rf"\G[\r\n]*+(?!\z)(?:({_FIELD}(?:,{_FIELD}){{0,%d}}+)(?![^\r\n])|(?s:.++))"
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """Deliveries from the table `export_files`, or else from loose files.
+    """Deliveries from loose files if the folder has a `delivery_manifest`, else from `export_files`.
 
-    Loose files lie below `<folder>/files` and are announced in the table `delivery_manifest`.
-    A file that was announced but never came has null bytes.
+    Loose files lie below `<folder>/files`. One that the manifest announces but that never came has
+    null bytes.
     """
     if locate_table(spark, folder, "delivery_manifest") is None:
         return read_table(spark, folder, "export_files")
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{folder}/files")
-    below = f"/{folder.rstrip('/').rpartition('/')[2]}/files/"
-    files = listing.select(
-        F.substring_index("path", below, -1).alias("file_path"),
-        F.col("modificationTime").alias("received_at"),
-        F.col("content").alias("file_bytes"),
-    )
-    required = F.when(F.col("dataset") == "exceptions", F.lit(list(EXCEPTIONS_HEADER))).otherwise(
-        F.lit(list(SALES_HEADER))
+    root = (SharedPath(spark, folder) / "files").absolute()
+    files = (
+        spark.read.format("binaryFile")
+        .load(root, recursiveFileLookup=True)
+        .select(
+            F.substr("path", F.lit(len(root) + 2)).alias("file_path"),
+            F.col("modificationTime").alias("received_at"),
+            F.col("content").alias("file_bytes"),
+        )
     )
-    manifest = read_table(spark, folder, "delivery_manifest").withColumn("required_columns", required)
-    return conform(manifest.join(files, "file_path", "left"), "export_files")
+    header = F.when(F.col("dataset") == "exceptions", F.lit([*EXCEPTIONS_HEADER])).otherwise(F.lit([*SALES_HEADER]))
+    manifest = read_table(spark, folder, "delivery_manifest").withColumn("required_columns", header)
+    # Unlike an outer join, an inner one can leave the files' bytes where they were read.
+    arrived, absent = files.join(manifest, "file_path"), manifest.join(files, "file_path", "left_anti")
+    return conform(arrived.unionByName(absent, allowMissingColumns=True), "export_files")
 
 
 def open_files(deliveries: DataFrame) -> DataFrame:
@@ -52,29 +58,23 @@ def open_files(deliveries: DataFrame) -> DataFrame:
     names and no record wider than the header. A byte-order mark and empty lines are skipped.
     """
     decoded, text, header = F.col("decoded"), F.col("text"), F.col("header")
-    well_formed = (
-        text.rlike(r"[^\r\n]")
-        & (F.size(F.array_distinct(header)) == F.size(header))
-        & F.rlike(text, F.format_string(_FILE_OF_WIDTH, F.greatest(F.size(header) - 1, F.lit(0))))
-    )
     steps = {
         "decoded": F.try_validate_utf8(F.col("file_bytes").cast("string")),
         "text": F.when(decoded.startswith(_BYTE_ORDER_MARK), F.substr(decoded, F.lit(2))).otherwise(decoded),
         "header": F.transform(_raw_fields(F.regexp_extract(text, _RECORD, 0)), _unquote),
-        "lines": F.when(well_formed, F.regexp_extract_all(text, F.lit(_RECORD), 0)),
+        "lines": F.regexp_extract_all(text, F.format_string(_NEXT_RECORD, F.size(header) - 1), 1),
     }
     files = deliveries
     for name, step in steps.items():
-        # Generated columns are computed once; plain ones are copied into every filter that uses them.
-        files = files.withColumn(name, F.explode(F.array(step)))
-    readable = F.col("lines").isNotNull()
+        files = files.withColumn(name, _computed_once(step))
+    readable = F.expr("try_element_at(lines, -1) != '' AND size(array_distinct(header)) = size(header)")
     return files.select(
         *(name for name in deliveries.columns if name != "file_bytes"),
         F.octet_length("file_bytes").cast("bigint").alias("size_bytes"),
         F.sha2("file_bytes", 256).alias("sha256"),
         F.when(readable, header).alias("header"),
-        F.slice("lines", 2, F.size("lines")).alias("records"),
-        (F.array_size("lines") - 1).cast("bigint").alias("row_count"),
+        F.when(readable, F.slice("lines", 2, F.size("lines"))).alias("records"),
+        F.when(readable, F.size("lines") - 1).cast("bigint").alias("row_count"),
         F.when(readable, F.sort_array(F.array_except("required_columns", header))).alias("missing_columns"),
     )
 
@@ -94,7 +94,7 @@ def split_records(files: DataFrame, *keep: Column | str) -> DataFrame:
         .repartition("file_id", "chunk_no")
         .select("*", F.posexplode_outer("chunk").alias("offset", "record"))
         .withColumn("record_no", F.expr(f"bigint(chunk_no) * {RECORDS_PER_CHUNK} + offset + 1"))
-        .withColumn("fields", F.explode(F.array(_raw_fields(F.col("record")))))
+        .withColumn("fields", _computed_once(_raw_fields(F.col("record"))))
         .drop("chunk_no", "chunk", "offset", "record")
     )
 
@@ -117,6 +117,11 @@ def field_at(place: Column) -> Column:
     return F.when(~raw.isin("", '""'), _unquote(raw))
 
 
+def _computed_once(costly: Column) -> Column:
+    """Catalyst copies a plain column's expression into every filter on it, but not a generated one's."""
+    return F.explode(F.array(costly))
+
+
 def _raw_fields(record: Column) -> Column:
     quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
     return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))

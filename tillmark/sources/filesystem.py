@@ -20,6 +20,11 @@ class SharedPath:
         path = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._location)
         return path.getFileSystem(self._spark._jsc.hadoopConfiguration()), path
 
+    def absolute(self) -> str:
+        """The location with its scheme, as Spark reports it."""
+        system, path = self._resolve()
+        return system.makeQualified(path).toString()
+
     def exists(self) -> bool:
         system, path = self._resolve()
         return system.exists(path)

@@ -10,7 +10,7 @@ _LINE = {
     "customer_id": "string",
     "country": "string",
 }
-_PRICED_LINE = {**_LINE, "transaction_amount": "decimal(23,2)", "copies": "bigint"}
+_PRICED_LINE = {**_LINE, "transaction_amount": "decimal(23,2)"}
 _SCALED = {"recency_scaled": "double", "frequency_scaled": "double", "monetary_scaled": "double"}
 
 TABLES = {
@@ -18,7 +18,7 @@ TABLES = {
     "clean_lines": _PRICED_LINE,
     "eligible_lines": _PRICED_LINE,
     "exception_lines": {
-        **_PRICED_LINE,
+        **{name: kind for name, kind in _LINE.items() if name not in ("description", "customer_id")},
         "is_cancellation": "boolean",
         "is_negative_quantity": "boolean",
         "is_invalid_unit_price": "boolean",

@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.errors import InputError
+from tillmark.session import is_local
 
 _SETUP = threading.Lock()
 
@@ -17,7 +18,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _SETUP:
         folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
         if not folder:
-            if context.master.split("[")[0] != "local":
+            if not is_local(spark):
                 raise InputError("set spark.checkpoint.dir to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="tillmark-")
         if not context.getCheckpointDir():

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillmark.session import is_local
 from tillmark.sources.store import BatchStore, StoredTable
 
 _STARTING = threading.Lock()
@@ -36,8 +37,9 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
         ),
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _STARTING:
         unset = [key for key in defaults if spark.conf.get(key, None) is None]
         for key in unset:

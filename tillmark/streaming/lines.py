@@ -10,10 +10,11 @@ from tillmark.functions.lines import LINE_COLUMNS, LINE_KEY, is_clean, is_eligib
 from tillmark.operators import customers
 from tillmark.operators.exceptions import daily_feed_health
 from tillmark.operators.relational import as_rows, last_per_key
-from tillmark.sources.schemas import TABLES
+from tillmark.sources.schemas import ddl
 from tillmark.sources.store import StoredTable
 from tillmark.streaming.job import StreamJob, first_sightings
 
+_ROUTED_LINES = StoredTable(f"{ddl('clean_lines')}, route string, is_eligible boolean")
 _SALES_TOTALS = ("line_rows", "unique_invoices", "unique_customers", "revenue")
 _LINE_FACT = (*LINE_KEY, "invoice_date", "quantity", "unit_price")
 
@@ -36,9 +37,8 @@ def _new_facts(lines: DataFrame, group: list[str], counted: list[str]) -> DataFr
 class CleanLinesStream(StreamJob):
     """Drop resent copies, and append each line to the clean or the exception table."""
 
-    _SCHEMA = ", ".join(f"{name} {TABLES['clean_lines'][name]}" for name in (*LINE_COLUMNS, "transaction_amount"))
     source = "invoice_lines"
-    tables = dict.fromkeys(("clean", "exception"), StoredTable(f"{_SCHEMA}, route string, is_eligible boolean"))
+    tables = dict.fromkeys(("clean", "exception"), _ROUTED_LINES)
     output_mode = "append"
 
     def transform(self, stream: DataFrame) -> DataFrame:
