@@ -41,6 +41,7 @@ def invoice_lines() -> list[tuple]:
         *usual,
         *resent,
         *[usual[0]] * 70,
+        (*usual[0][:-1], at("2024-03-02")),
         *(line(invoice="200", customer="007", text=text, sold="2024-02-03") for text in AWKWARD_TEXTS),
         *(line(invoice=number, quantity=-2) for number in ("C1", "c2", " C3", "\tC4", "\N{NO-BREAK SPACE}C5", "A6")),
         *(line(invoice=number) for number in ("C7", " 8", "8", "", "B9", "D9", None)),

@@ -17,7 +17,8 @@ from tillmark.functions.lines import (
     line_key,
 )
 from tillmark.functions.numbers import percent, sum_of
-from tillmark.operators.relational import as_rows, named
+from tillmark.operators.relational import as_rows, broadcast_if_small, named
+from tillmark.sources.scratch import materialize
 
 PURCHASE_COLUMNS = ("customer_id", "invoice_no", "invoice_date")
 
@@ -96,17 +97,35 @@ def quality_audit(lines: DataFrame) -> DataFrame:
 
 
 def duplicate_lines(lines: DataFrame) -> DataFrame:
-    """The lines that came more than once, and the revenue that their copies would add."""
-    return (
+    """The lines that came more than once, and the revenue that their copies would add.
+
+    A distinct count of all lines' deliveries would shuffle them a second time. The first and the last
+    delivery mostly tell, so only the few lines with copies in between are looked up again.
+    """
+    repeated = materialize(
         lines.groupBy(*LINE_COLUMNS)
         .agg(
             F.count("*").alias("copies"),
-            F.count_distinct("received_at").alias("deliveries"),
             F.min("received_at").alias("first_received_at"),
             F.max("received_at").alias("last_received_at"),
         )
         .where("copies > 1")
-        .withColumn("surplus_amount", ((F.col("copies") - 1) * line_amount()).cast("double"))
+        .withColumns(line_key())
+    )
+    in_doubt = repeated.where("copies > 2 AND first_received_at < last_received_at").select(*LINE_KEY)
+    counted = (
+        lines.withColumns(line_key())
+        .join(broadcast_if_small(in_doubt), list(LINE_KEY), "left_semi")
+        .groupBy(*LINE_KEY)
+        .agg(F.count_distinct("received_at").alias("counted"))
+    )
+    return repeated.join(counted, list(LINE_KEY), "left").select(
+        *LINE_COLUMNS,
+        "copies",
+        F.expr("coalesce(counted, if(first_received_at = last_received_at, 1, 2)) AS deliveries"),
+        "first_received_at",
+        "last_received_at",
+        ((F.col("copies") - 1) * line_amount()).cast("double").alias("surplus_amount"),
     )
 
 

@@ -112,7 +112,7 @@ def distance_sums(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.n
         for first_row in range(0, left.shape[1], _ROWS_PER_STRIP):
             down = slice(first_row, first_row + _ROWS_PER_STRIP)
             strip = rows[down] @ columns[:, across]
-            np.sqrt(np.maximum(strip, 0.0, out=strip), out=strip)
+            np.sqrt(strip.clip(0.0, np.inf, out=strip), out=strip)
             left_sums[down] += strip @ right[3, across]
             right_sums[across] += left[3, down] @ strip
     return left_sums, right_sums

@@ -14,8 +14,16 @@ from tillmark.errors import InputError
 from tillmark.functions.numbers import is_finite, sum_of
 from tillmark.operators.clustering import kernels
 from tillmark.operators.clustering.blocks import Batches, PointBlocks
-from tillmark.operators.clustering.points import FIT_SCHEMA, MODEL, PRIMARY_STATE, assign_nearest, primary_labels
+from tillmark.operators.clustering.points import (
+    FIT_SCHEMA,
+    MODEL,
+    PRIMARY_STATE,
+    assign_nearest,
+    per_fit,
+    points_with_labels,
+)
 from tillmark.operators.scaling import FEATURES
+from tillmark.sources.scratch import materialize
 from tillmark.sources.tables import local_table
 
 K_VALUES = range(2, 11)
@@ -220,22 +228,20 @@ def continue_training(
         return _measure(blocks, list(current.values()))
 
 
-def refit_from_labels(points: DataFrame, labels: DataFrame) -> DataFrame:
-    """Train each model on from the means of its stored clusters, and show which points move."""
-    stored = primary_labels(labels)
-    means = stored.join(points, ["candidate", "customer_id"]).groupBy(*MODEL, "cluster_id")
-    fits = continue_training(points, load_fits(means.agg(*(F.avg(name).alias(name) for name in FEATURES))))
-    assigned = assign_nearest(points, centers_table(points.sparkSession, fits))
+def refit_from_labels(features: DataFrame, labels: DataFrame) -> DataFrame:
+    """Train each model on from the means of its primary fit's clusters, and show which points move."""
+    points = materialize(points_with_labels(features, labels.where(F.col("random_state") == PRIMARY_STATE)))
+    means = per_fit(points).groupBy(*MODEL, "cluster_id").agg(*(F.avg(name).alias(name) for name in FEATURES))
+    fits = continue_training(points, load_fits(means))
     return (
-        assigned.select(*MODEL, "customer_id", F.col("cluster_id").alias("new_cluster_id"))
-        .join(stored, [*MODEL, "customer_id"], "left")
+        assign_nearest(points, centers_table(points.sparkSession, fits))
         .selectExpr(
             *MODEL,
             "customer_id",
-            "cluster_id AS old_cluster_id",
-            "new_cluster_id",
-            "coalesce(cluster_id != new_cluster_id, false) AS moved",
+            "get(labels, int(array_position(labels.k, k)) - 1).cluster_id AS old_cluster_id",
+            "cluster_id AS new_cluster_id",
         )
+        .withColumn("moved", F.expr("coalesce(old_cluster_id != new_cluster_id, false)"))
     )
 
 

@@ -39,15 +39,20 @@ def primary_labels(labels: DataFrame) -> DataFrame:
     return labels.where(F.col("random_state") == PRIMARY_STATE).drop("random_state").distinct()
 
 
-def labelled_points(labels: DataFrame, features: DataFrame) -> DataFrame:
-    """One row per stored fit and point that it labels.
+def points_with_labels(features: DataFrame, labels: DataFrame) -> DataFrame:
+    """One row per usable point with the array `labels` from the stored fits; null if none labels it.
 
     Both sides are gathered by point. That one shuffle drops the copies and serves the join as well.
     """
     point = ["candidate", "customer_id"]
     labelled = labels.groupBy(*point).agg(F.collect_set(F.struct("k", "random_state", "cluster_id")).alias("labels"))
     located = features.where(is_finite(*FEATURES)).groupBy(*point).agg(*(F.max(name).alias(name) for name in FEATURES))
-    return labelled.join(located, point).select(*point, *FEATURES, F.inline("labels"))
+    return located.join(labelled, point, "left")
+
+
+def per_fit(points: DataFrame) -> DataFrame:
+    """`points_with_labels` as one row per fit and point that it labels."""
+    return points.select("*", F.inline("labels")).drop("labels")
 
 
 def squared_distance(center: str) -> str:

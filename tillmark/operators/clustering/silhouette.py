@@ -6,6 +6,7 @@ gives a different number.
 """
 
 import math
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pandas as pd
@@ -18,14 +19,14 @@ from tillmark.operators.clustering.quality import CLUSTER
 from tillmark.operators.relational import broadcast_if_small, with_summary
 from tillmark.operators.scaling import FEATURES
 
-MAX_BLOCK_POINTS = 50_000
+MAX_BLOCK_POINTS = 40_000
 
 # A cell's side is this share of the radius of the ring that it lies in.
 CELL_SIDE = 0.25
 
 # To second order, the mean distance between two cells is that of their means with this share of
 # their variances added under the root.
-CELL_BLUR = 0.6
+CELL_BLUR = 2 / 3
 
 
 def _items_by_cluster(items: pd.DataFrame) -> dict[int, np.ndarray]:
@@ -39,9 +40,8 @@ def _mean_over_cells(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:
     if len(clusters) in (1, sizes.sum()):
         return pd.DataFrame([result])
     sums = [np.empty((len(clusters), cluster.shape[1])) for cluster in clusters]
-    for one, cluster in enumerate(clusters):
-        for other in range(one, len(clusters)):
-            sums[one][other], sums[other][one] = kernels.distance_sums(cluster, clusters[other])
+    for one, other in combinations_with_replacement(range(len(clusters)), 2):
+        sums[one][other], sums[other][one] = kernels.distance_sums(clusters[one], clusters[other])
     total = 0.0
     for one in np.flatnonzero(sizes > 1):
         own = sums[one][one] / (sizes[one] - 1)
@@ -81,18 +81,19 @@ def approx_silhouette(points: DataFrame, geometry: DataFrame) -> DataFrame:
     )
 
 
-def _tile_sums(tile: tuple, members: pd.DataFrame) -> pd.DataFrame:
+def _tile_sums(members: pd.DataFrame) -> pd.DataFrame:
     """For each point of two blocks, its summed distance to each cluster's points in the other block."""
-    sides = [members[members["block"] == block].assign(weight=1.0, blur=0.0) for block in tile]
-    ids = [dict(list(side.groupby("cluster_id")["customer_id"])) for side in sides]
+    tile = members.iloc[0][["block", "partner"]].tolist()
+    sides = [members[members["block"] == block].assign(weight=1.0, blur=0.0) for block in sorted(tile)]
     left, right = map(_items_by_cluster, sides)
+    left_ids, right_ids = (dict(list(side.groupby("cluster_id")["customer_id"])) for side in sides)
+    with_itself = tile[0] == tile[1]
     results = []
-    for one in left:
-        for other in (other for other in right if tile[0] != tile[1] or other >= one):
-            forth, back = kernels.distance_sums(left[one], right[other])
-            results.append((ids[0][one], one, other, forth))
-            if tile[0] != tile[1] or other != one:
-                results.append((ids[1][other], other, one, back))
+    for one, other in combinations_with_replacement(left, 2) if with_itself else product(left, right):
+        forth, back = kernels.distance_sums(left[one], right[other])
+        results.append((left_ids[one], one, other, forth))
+        if not (with_itself and one == other):
+            results.append((right_ids[other], other, one, back))
     columns = ["customer_id", "cluster_id", "target", "distance"]
     frames = [pd.DataFrame(dict(zip(columns, result))) for result in results]
     return pd.concat(frames) if frames else pd.DataFrame(columns=columns)
@@ -108,12 +109,13 @@ def silhouette_by_customer(points: DataFrame, max_block_points: int = MAX_BLOCK_
     sizes = broadcast_if_small(points.groupBy(F.col("cluster_id").alias("target")).count())
     cores = points.sparkSession.sparkContext.defaultParallelism
     blocks = max(math.ceil(points.count() / max_block_points), math.isqrt(4 * cores))
+    higher = "greatest(block, partner)"
     sums = (
         points.select("customer_id", "cluster_id", *FEATURES, F.pmod(F.xxhash64("customer_id"), blocks).alias("block"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .repartition(blocks * blocks, "low", "high")
-        .groupBy("low", "high")
+        .withColumn("tile", F.expr(f"int({higher} * ({higher} + 1) div 2 + least(block, partner))"))
+        .repartitionById(blocks * (blocks + 1) // 2, F.col("tile"))
+        .groupBy("tile")
         .applyInPandas(_tile_sums, "customer_id string, cluster_id int, target int, distance double")
     )
     return (

@@ -39,7 +39,7 @@ CHART_TYPES = (
 CHART_SYNONYMS = {"profile heatmap": "heatmap"}
 
 # Words that turn a description into a claim about causes. The first look-ahead is only for speed.
-CAUSAL_PHRASE = r"(?i)(?=cau|lea|res)(?<![\p{L}\p{N}_])(causes?|leads? to|results? in)(?![\p{L}\p{N}_])"
+CAUSAL_PHRASE = r"(?=[CLRclr])(?i)(?<![\p{L}\p{N}_])(causes?|leads? to|results? in)(?![\p{L}\p{N}_])"
 TOO_SHORT_LENGTH = 10
 
 

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.operators.clustering import quality, segments, selection, silhouette, stability
-from tillmark.operators.clustering.points import PRIMARY_STATE, labelled_points, primary_labels
+from tillmark.operators.clustering.points import PRIMARY_STATE, per_fit, points_with_labels, primary_labels
 from tillmark.operators.customers import valid_customers
 from tillmark.operators.scoring import with_scores
-from tillmark.sources.scratch import materialize, new_location, stash
+from tillmark.sources.scratch import materialize, new_location
 from tillmark.sources.sinks import write_report
 from tillmark.sources.tables import read_table
 
@@ -22,13 +22,17 @@ def _customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "customer_rfm")
 
 
-def _labelled_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return labelled_points(_labels(spark, data_dir), read_table(spark, data_dir, "scaled_features"))
+def _features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "scaled_features")
+
+
+def _points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return points_with_labels(_features(spark, data_dir), _labels(spark, data_dir)).drop("customer_id")
 
 
 def cluster_input_verification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each scaling holds exactly the customers, once each, with finite values."""
-    return segments.verify_inputs(_customers(spark, data_dir), read_table(spark, data_dir, "scaled_features"))
+    return segments.verify_inputs(_customers(spark, data_dir), _features(spark, data_dir))
 
 
 def assignment_acceptance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,18 +66,18 @@ def cluster_score_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_variance_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inertia and the Calinski-Harabasz ratio of every stored fit."""
-    return quality.variance_metrics(quality.cluster_moments(_labelled_points(spark, data_dir)))
+    return quality.variance_metrics(quality.cluster_moments(per_fit(_points(spark, data_dir))))
 
 
 def davies_bouldin_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the clusters of every stored fit overlap their worst neighbours."""
-    points = stash(_labelled_points(spark, data_dir).drop("customer_id"))
+    points = per_fit(materialize(_points(spark, data_dir)))
     return quality.davies_bouldin(quality.cluster_geometry(points))
 
 
 def approx_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean silhouette of every stored fit, to within 0.01, in time linear in the customers."""
-    points = stash(_labelled_points(spark, data_dir).drop("customer_id"))
+    points = per_fit(materialize(_points(spark, data_dir)))
     return silhouette.approx_silhouette(points, quality.cluster_geometry(points))
 
 
@@ -82,7 +86,8 @@ def silhouette_by_customer(
 ) -> DataFrame:
     """Every customer's exact silhouette under one stored fit; a negative one marks a misplaced customer."""
     chosen = (F.col("candidate") == candidate) & (F.col("k") == k) & (F.col("random_state") == random_state)
-    return silhouette.silhouette_by_customer(materialize(_labelled_points(spark, data_dir).where(chosen)))
+    points = points_with_labels(_features(spark, data_dir), _labels(spark, data_dir).where(chosen))
+    return silhouette.silhouette_by_customer(materialize(per_fit(points).where(chosen)))
 
 
 def ari_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

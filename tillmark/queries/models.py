@@ -108,8 +108,8 @@ def kmeans_warm_start(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def kmeans_refit_from_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train each stored segmentation on until it settles; shows who changes segment."""
-    points = materialize(_points(spark, data_dir))
-    return kmeans.refit_from_labels(points, read_table(spark, data_dir, "cluster_labels"))
+    features = read_table(spark, data_dir, "scaled_features")
+    return kmeans.refit_from_labels(features, read_table(spark, data_dir, "cluster_labels"))
 
 
 def nearest_center_assignment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
