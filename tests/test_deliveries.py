@@ -1,6 +1,7 @@
 """Delivered CSV files, held to what Python's own CSV reader makes of them."""
 
 import json
+import random
 import re
 from collections import Counter, defaultdict
 from hashlib import sha256
@@ -9,13 +10,15 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.brute_force import parse_file, parse_number, parse_time
 from tests.odd_tables import delivery, sale, sales_file
-from tests.support import assert_rows, rows, write_tables
+from tests.support import assert_rows, rows, table, write_tables
 from tillmark.functions.lines import EXCEPTION_CATEGORIES
 from tillmark.plans.intake import ingest_store, run_export_rfm, run_ingest
 from tillmark.queries import deliveries, streams
+from tillmark.sources.deliveries import field_at, open_files, split_records
 from tillmark.sources.schemas import SALES_HEADER
 from tillmark.sources.store import BatchStore
 
@@ -150,6 +153,24 @@ def test_streamed_intake(spark, tables, files):
     assert_rows(streams.stream_export_intake(spark, tables), expected)
 
 
+def test_random_text_is_parsed_as_python_parses_it(spark):
+    draw = random.Random(10)
+    pieces = ["a", "b", "é", " ", "\\", ",", ",", '"', '""', "\n", "\n", "\r\n", "\r", "\0", "\N{LINE SEPARATOR}"]
+    heads = ["x,y,z\n", "x,y,z\n", ""]
+    sent = [delivery(n, draw.choice(heads) + "".join(draw.choices(pieces, k=n % 14))) for n in range(3000)]
+    parsed = {file_id: parse_file(data) for file_id, *_, data in sent}
+    opened = open_files(table(spark, "export_files", sent))
+    assert dict(rows(opened, "file_id", "header")) == {file_id: found and found[0] for file_id, found in parsed.items()}
+    values = F.transform("header", lambda _, place: field_at(place)).alias("values")
+    records = split_records(opened.where("row_count > 0"), "header").select("file_id", "record_no", values)
+    expected = [
+        (file_id, number, list(record.values()))
+        for file_id, found in parsed.items()
+        for number, record in enumerate(found[1] if found else (), 1)
+    ]
+    assert_rows(records, expected)
+
+
 def test_a_refused_file_is_recorded_with_all_its_failures(spark, tmp_path):
     sent = [delivery(1, sales_file(sale())), delivery(2, sales_file(sale("C1", quantity="0")), rows=3, customers=2)]
     run_export_rfm(spark, write_tables(tmp_path / "in", export_files=sent), str(tmp_path))

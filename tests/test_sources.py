@@ -1,5 +1,7 @@
 """Reading tables, the shared folder, and the command line."""
 
+import random
+from collections import Counter
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
@@ -10,7 +12,8 @@ from tests.support import at, line, rows, write_rows
 from tillmark import InputError, cli
 from tillmark.plans.cleaning import run_cleaning
 from tillmark.sources import scratch
-from tillmark.sources.tables import read_table
+from tillmark.sources.sinks import write_table
+from tillmark.sources.tables import local_table, read_table
 from tillmark.streaming.feeds import replay_table
 from tillmark.streaming.lines import FeedHealthStream
 
@@ -45,6 +48,14 @@ def test_unusable_input_is_refused_with_the_reason(spark, tmp_path: Path, file_n
         run_cleaning(spark, str(tmp_path), str(tmp_path / "out"))
 
 
+def test_random_text_survives_csv(spark, tmp_path: Path):
+    draw = random.Random(11)
+    pieces = [*"a #\\,\"'\n\r\t\0\x1a\x85", "\N{ZERO WIDTH NO-BREAK SPACE}", "\N{CANDLE}", "NULL"]
+    written = [tuple("".join(draw.choices(pieces, k=draw.randrange(5))) or None for _ in "abc") for _ in range(20_000)]
+    frame = local_table(spark, written, "first string, middle string, last string")
+    assert Counter(rows(write_table(frame, str(tmp_path / "texts.csv")))) == Counter(written)
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     folder = spark.conf.get("spark.checkpoint.dir")
     assert all(folder in name for name in scratch.stash(spark.range(3)).inputFiles())

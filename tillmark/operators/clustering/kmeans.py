@@ -2,34 +2,25 @@
 
 import time
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.errors import InputError
-from tillmark.functions.numbers import is_finite, sum_of
+from tillmark.functions.numbers import sum_of
 from tillmark.operators.clustering import kernels
 from tillmark.operators.clustering.blocks import Batches, PointBlocks
-from tillmark.operators.clustering.points import (
-    FIT_SCHEMA,
-    MODEL,
-    PRIMARY_STATE,
-    assign_nearest,
-    per_fit,
-    points_with_labels,
-)
+from tillmark.operators.clustering.fits import Fit, centers_table, load_fits
+from tillmark.operators.clustering.points import MODEL, PRIMARY_STATE, assign_nearest, per_fit, points_with_labels
 from tillmark.operators.scaling import FEATURES
 from tillmark.sources.scratch import materialize
-from tillmark.sources.tables import local_table
 
 K_VALUES = range(2, 11)
 STARTS = 20
 MAX_ITERATIONS = 500
-MAX_SAVED_CENTERS = 100_000
 
 # A saved model has settled once its squared centre moves sum to this share of the mean variance.
 SETTLED_SHIFT = 1e-4
@@ -38,36 +29,8 @@ SETTLED_SHIFT = 1e-4
 # Unlike the variance, the inertia is not blown up by far outliers that have their own cluster.
 CONVERGED_GAIN = 2e-5
 
-CENTERS_SCHEMA = (
-    f"{FIT_SCHEMA}, cluster_id int, {', '.join(f'{name} double' for name in FEATURES)},"
-    " iterations int, settled boolean, customers bigint, inertia double"
-)
-
-
-@dataclass(frozen=True)
-class Fit:
-    """A model's centres. `sums` describes the points nearest to each, once it has been measured."""
-
-    candidate: str
-    k: int
-    random_state: int | None
-    cluster_ids: Sequence[int]
-    centers: np.ndarray
-    iterations: int = 0
-    settled: bool = False
-    sums: np.ndarray | None = None
-
-    @property
-    def key(self) -> tuple[str, int, int | None]:
-        return self.candidate, self.k, self.random_state
-
-    @property
-    def sizes(self) -> list[int]:
-        return self.sums[:, 0].astype(int).tolist()
-
-    @property
-    def inertia(self) -> float:
-        return float(self.sums[:, -1].sum())
+# Where all of a cluster's points are equal, inertia and gain are both mere noise of up to this size per point.
+_NOISE_PER_POINT = 1e-20
 
 
 def _measure(blocks: PointBlocks, fits: Sequence[Fit]) -> list[Fit]:
@@ -80,7 +43,8 @@ def _advance(fit: Fit) -> Fit:
 
 
 def _has_converged(centers: np.ndarray, sums: np.ndarray) -> bool:
-    return kernels.gain_of_moving(centers, sums) <= CONVERGED_GAIN * sums[:, -1].sum() + 1e-20 * sums[:, 0].sum()
+    points, *_, inertia = sums.sum(axis=0)
+    return kernels.gain_of_moving(centers, sums) <= CONVERGED_GAIN * inertia + _NOISE_PER_POINT * points
 
 
 def _run_starts(summary: np.ndarray, k: int, random_state: int, starts: int, max_iterations: int) -> dict[bytes, int]:
@@ -155,6 +119,7 @@ class KMeansTrainer:
     def _fit(self, wanted: list[tuple[str, int, int]]) -> list[Fit]:
         began = time.perf_counter()
         trials = _measure(self.blocks, self._trials(wanted))
+        # Compared in single precision, equally good starts tie in every run and the first of them wins.
         active = [min(group, key=lambda fit: np.float32(fit.inertia)) for _, group in groupby(trials, lambda f: f.key)]
         finished = {}
         while active:
@@ -243,45 +208,3 @@ def refit_from_labels(features: DataFrame, labels: DataFrame) -> DataFrame:
         )
         .withColumn("moved", F.expr("coalesce(old_cluster_id != new_cluster_id, false)"))
     )
-
-
-def load_fits(centers: DataFrame) -> list[Fit]:
-    """Models from a table with one row per centre. Centres that are not finite are ignored."""
-    rows = centers.where(is_finite(*FEATURES)).limit(MAX_SAVED_CENTERS + 1).toArrow().to_pylist()
-    if len(rows) > MAX_SAVED_CENTERS:
-        raise InputError(f"over {MAX_SAVED_CENTERS} centres cannot be trained together; pass fewer models at a time")
-    rows.sort(key=lambda row: (row["candidate"], row["k"], row["cluster_id"]))
-    fits = []
-    for (candidate, k), group in groupby(rows, lambda row: (row["candidate"], row["k"])):
-        clusters = list(group)
-        progress = {name: clusters[0][name] for name in ("iterations", "settled") if name in clusters[0]}
-        coordinates = np.array([[row[name] for name in FEATURES] for row in clusters])
-        fits.append(Fit(candidate, k, None, [row["cluster_id"] for row in clusters], coordinates, **progress))
-    return fits
-
-
-def centers_table(spark: SparkSession, fits: Iterable[Fit]) -> DataFrame:
-    """One row per centre. `customers` and `inertia` are null for a fit that has not been measured."""
-    rows = (
-        (
-            *fit.key,
-            cluster_id,
-            *fit.centers[index].tolist(),
-            fit.iterations,
-            fit.settled,
-            *((None, None) if fit.sums is None else (int(fit.sums[index, 0]), float(fit.sums[index, -1]))),
-        )
-        for fit in fits
-        for index, cluster_id in enumerate(fit.cluster_ids)
-    )
-    return local_table(spark, rows, CENTERS_SCHEMA).coalesce(1)
-
-
-def fits_table(spark: SparkSession, fits: Iterable[Fit]) -> DataFrame:
-    """One row per measured fit."""
-    return local_table(
-        spark,
-        ((*fit.key, sum(fit.sizes), fit.centers.tolist(), fit.sizes, fit.inertia, fit.iterations) for fit in fits),
-        f"{FIT_SCHEMA}, points bigint, centers array<array<double>>, cluster_sizes array<bigint>,"
-        " inertia double, iterations int",
-    ).coalesce(1)

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.operators.clustering import kernels
-from tillmark.operators.clustering.kmeans import Fit, KMeansTrainer, centers_table, fits_table
+from tillmark.operators.clustering.fits import Fit, centers_table, fits_table
+from tillmark.operators.clustering.kmeans import KMeansTrainer
 from tillmark.operators.clustering.points import FIT, FIT_SCHEMA, assign_nearest
 from tillmark.operators.clustering.quality import cluster_geometry, davies_bouldin, variance_metrics
 from tillmark.operators.clustering.segments import with_balance

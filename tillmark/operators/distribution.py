@@ -38,25 +38,28 @@ def _keys_of(counts: DataFrame) -> list[str]:
     return [name for name in counts.columns if name not in ("value", "weight")]
 
 
+def _band_totals(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group and `band`: its `size`, the number of the group's values `below` it, and their `total`."""
+    group = Window.partitionBy(*keys).orderBy("band")
+    return (
+        counts.groupBy(*keys, "band")
+        .agg(F.sum("weight").alias("size"))
+        .select(
+            "*",
+            (F.sum("size").over(group) - F.col("size")).alias("below"),
+            F.sum("size").over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("total"),
+        )
+    )
+
+
 def cumulate(counts: DataFrame) -> DataFrame:
     """Add to value counts the number of the group's values `below` each one, and their `total`."""
     keys = _keys_of(counts)
     banded = counts.withColumn("band", F.expr(_BAND))
-    group = Window.partitionBy(*keys)
-    bands = (
-        banded.groupBy(*keys, "band")
-        .agg(F.sum("weight").alias("weight"))
-        .select(
-            *keys,
-            "band",
-            (F.sum("weight").over(group.orderBy("band")) - F.col("weight")).alias("below"),
-            F.sum("weight").over(group).alias("total"),
-        )
-    )
     in_band = F.sum("weight").over(Window.partitionBy(*keys, "band").orderBy("value"))
     return (
         banded.withColumn("up_to", in_band)
-        .join(bands, [*keys, "band"])
+        .join(_band_totals(banded, keys), [*keys, "band"])
         .selectExpr(*keys, "value", "weight", "below + up_to - weight AS below", "total")
     )
 
@@ -120,18 +123,19 @@ def rows_at_positions(values: DataFrame, keys: Sequence[str], tie_break: str, po
     """The rows at given positions of each group, in the order of `value` and then `tie_break`.
 
     Positions count from 1 and are SQL expressions of the group's size `total`; the result's column
-    `mark` says which of them a row answers. The value counts tell which value stands at a position,
-    so only the rows that tie on such a value are sorted.
+    `mark` says which of them a row answers. The sizes of the bands tell in which band a position lies,
+    so only the rows of those bands are sorted.
     """
-    tie = [*keys, "value"]
+    band = [*keys, "band"]
+    banded = values.withColumn("band", F.expr(_BAND))
     targets = broadcast_if_small(
-        cumulate(value_counts(values, keys))
+        _band_totals(banded.withColumn("weight", F.lit(1)), keys)
         .selectExpr("*", f"posexplode(array({', '.join(positions)})) AS (mark, wanted)")
-        .where("wanted > below AND wanted <= below + weight")
-        .selectExpr(*tie, "mark", "wanted - below AS position")
+        .where("wanted > below AND wanted <= below + size")
+        .selectExpr(*band, "mark", "wanted - below AS position")
     )
-    numbered = with_position(values.join(targets, tie, "left_semi"), [tie_break], within=tie)
-    return numbered.join(targets, [*tie, "position"]).select(*keys, "mark", "value", tie_break)
+    numbered = with_position(banded.join(targets, band, "left_semi"), ["value", tie_break], within=band)
+    return numbered.join(targets, [*band, "position"]).select(*keys, "mark", "value", tie_break)
 
 
 def histogram(values: DataFrame, keys: Sequence[str], bins: int, bin_of: str) -> DataFrame:

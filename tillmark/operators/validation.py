@@ -53,7 +53,7 @@ def acceptance_matrix(customers: DataFrame, expected_customers: int | None = Non
 def _telling_customers(customers: DataFrame, seed: int) -> dict[str, str]:
     """The customer for each role of the spot check. Digit strings of any length compare as numbers."""
     numeric = customers.where(F.col("customer_id").rlike(r"\A[0-9]+\z"))
-    digits = F.ltrim("customer_id", F.lit("0"))
+    digits = F.expr("trim(LEADING '0' FROM customer_id)")
     magnitude = F.struct(F.length(digits), digits)
     extremes = {
         "MIN_CUSTOMER_ID": numeric.orderBy(magnitude, "customer_id"),

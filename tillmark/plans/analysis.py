@@ -57,6 +57,7 @@ def run_analysis(
         verified = {name for name, output in run.outputs().items() if output.status == "PASS"}
         controls = run.publish("analysis_control_totals.csv", lambda: _control_totals(results))
         _register(run, results, verified, run_id, owner)
+        _reconcile(run, controls.result())
         run.finish({"questions_answered": len(questions.QUESTIONS), "result_tables": len(CONTROL_COLUMNS)})
     return controls.result()
 
@@ -111,17 +112,29 @@ def _answer(run: JobRun, data: _Datasets) -> dict[str, DataFrame]:
 
 def _control_totals(results: dict[str, DataFrame]) -> DataFrame:
     values = union_all(
-        results[name].selectExpr(
-            f"'{key}' AS question_id", f"'{name}' AS table_name", f"double({CONTROL_COLUMNS[name]}) AS value"
+        results[name].select(
+            F.lit(key).alias("question_id"),
+            F.lit(name).alias("table_name"),
+            F.col(CONTROL_COLUMNS[name]).cast("decimal(38,15)").alias("value"),
         )
         for key, question in questions.QUESTIONS.items()
         for name in question.tables
     )
     return values.groupBy("question_id", "table_name").agg(
-        F.count("*").alias("row_count"), F.sum("value").alias("control_total")
+        F.count("*").alias("row_count"), F.sum("value").cast("double").alias("control_total")
     )
 
 
+def _reconcile(run: JobRun, controls: DataFrame) -> None:
+    """The answers come from the same lines, so their totals must fit together."""
+    found = {row.table_name: row for row in controls.collect()}
+    revenue = found["monthly_trends"].control_total
+    shares = (found[name].control_total for name in ("country_contribution", "monetary_concentration"))
+    run.check("REVENUE", "Countries and customers account for no more than all revenue", max(shares) <= revenue)
+    ranked, profiled = found["monetary_concentration"].row_count, found["score_profile"].control_total
+    run.check("CUSTOMERS", "The score profile covers every ranked customer", ranked == profiled)
+
+
 def _register(run: JobRun, results: dict[str, DataFrame], verified: set[str], run_id: int, owner: str | None) -> None:
     """Write the registries, and hold them to the same checks as those of any past run."""
     answered = questions.question_registry(run.spark, run_id, owner, verified)

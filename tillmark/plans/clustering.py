@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.errors import InputError
-from tillmark.operators.clustering import kmeans, search, segments, selection, stability
-from tillmark.operators.clustering.kmeans import Fit, KMeansTrainer
+from tillmark.operators.clustering import search, segments, selection
+from tillmark.operators.clustering.fits import Fit, centers_table
+from tillmark.operators.clustering.kmeans import K_VALUES, KMeansTrainer
 from tillmark.operators.clustering.points import MODEL, PRIMARY_STATE, assign_nearest
+from tillmark.operators.clustering.stability import RANDOM_STATES, stability_summary
 from tillmark.operators.customers import MEASURES, as_reported
 from tillmark.operators.relational import fetch_if_small
 from tillmark.plans.run import Baselines, JobRun
-from tillmark.sources.scratch import materialize
+from tillmark.sources.scratch import materialize_on_all_cores
 
 JOB = "clustering"
 
@@ -24,7 +26,7 @@ def run_cluster_search(
     input_dir: str,
     output_dir: str,
     baselines: Baselines | None = None,
-    k_values: Sequence[int] = kmeans.K_VALUES,
+    k_values: Sequence[int] = K_VALUES,
     search_id: int = 1,
 ) -> DataFrame:
     """From `customer_rfm` and `scaled_features`; gives each customer's cluster under the selected model.
@@ -34,7 +36,7 @@ def run_cluster_search(
     with JobRun(spark, JOB, input_dir, output_dir) as run:
         customers, features = run.open("customer_rfm", "scaled_features", baselines=baselines)
         run.publish("cluster_input_verification.csv", lambda: segments.verify_inputs(customers, features))
-        screened = materialize(segments.screen_customers(customers, features))
+        screened = materialize_on_all_cores(segments.screen_customers(customers, features))
         refused = screened.where("problem IS NOT NULL").select("customer_id", "problem")
         run.publish("quarantined_customers.parquet", refused, may_be_empty=True)
         points = screened.where("problem IS NULL").select("customer_id", *MEASURES.values(), F.inline("points"))
@@ -57,10 +59,14 @@ def run_cluster_search(
         sizes = [row["count"] for row in stored.groupBy("cluster_id").count().collect()]
         run.check("ALL_ASSIGNED", "Every accepted customer has a cluster", sum(sizes) == chosen.points)
         run.check("NO_EMPTY_CLUSTER", "Every cluster of the selected model is used", len(sizes) == chosen.k)
+        rows = {name: output.row_count for name, output in run.outputs().items()}
+        run.check("FULL_GRID", "Every fitted model has its metrics", rows["kmeans_metrics"] == len(grid))
+        run.check("STABILITY_TESTED", "The model was refitted from every state", chosen.fits == len(RANDOM_STATES))
+        run.check("ONE_DECISION", "Exactly one model is selected", rows["model_decision"] == 1)
         run.finish(
             {
                 "customers": chosen.points,
-                "quarantined_customers": run.outputs()["quarantined_customers"].row_count,
+                "quarantined_customers": rows["quarantined_customers"],
                 "models_evaluated": len(grid),
                 **{f"selected_{name}": chosen[name] for name in _REPORTED},
             }
@@ -69,7 +75,7 @@ def run_cluster_search(
 
 
 def _members(points: DataFrame, fits: Sequence[Fit]) -> DataFrame:
-    return assign_nearest(points, kmeans.centers_table(points.sparkSession, fits))
+    return assign_nearest(points, centers_table(points.sparkSession, fits))
 
 
 def _select(run: JobRun, trainer: KMeansTrainer, grid: dict[tuple[str, int], Fit], search_id: int) -> Row:
@@ -89,13 +95,13 @@ def _select(run: JobRun, trainer: KMeansTrainer, grid: dict[tuple[str, int], Fit
     run.publish("shortlist_refits.csv", lambda: search.score_fits(trainer.points, refits))
     run.publish("ari_matrix.csv", agreement)
 
-    matrix = selection.select_models(ranked.join(stability.stability_summary(agreement), list(MODEL), "left"))
+    matrix = selection.select_models(ranked.join(stability_summary(agreement), list(MODEL), "left"))
     matrix = fetch_if_small(matrix).coalesce(1)
     decision = selection.decisions(matrix)
     run.publish("selection_matrix.csv", matrix)
     run.publish("model_decision.csv", decision)
     run.publish("model_configuration.csv", search.with_configuration(decision.select(*scores.columns), trainer))
     chosen = decision.first()
-    centers = kmeans.centers_table(run.spark, [grid[chosen.candidate, chosen.k]])
+    centers = centers_table(run.spark, [grid[chosen.candidate, chosen.k]])
     run.publish("model_centers.parquet", centers.drop("iterations", "settled"))
     return chosen

@@ -35,8 +35,8 @@ def run_features(
         spot_check = run.publish("rfm_spot_check.csv", lambda: validation.spot_check(customers, lines))
         quartiles = outliers.measure_quartiles(customers)
         evidence = validation.evidence_summary(outliers.with_outlier_flags(built, quartiles)).first()
-        found = Baseline(evidence.input_rows, evidence.input_customers, expected.fingerprint)
-        if missed := expected.missed_by(found):
+        found = Baseline(evidence.input_rows, evidence.input_customers)
+        if missed := Baseline(expected.rows, expected.customers).missed_by(found):
             raise InputError(f"the eligible lines miss their baseline: {', '.join(missed)}")
         if not found.rows:
             raise InputError("no line is eligible")

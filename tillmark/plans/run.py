@@ -81,10 +81,13 @@ def tables_folder(output_dir: str) -> str:
 def read_acceptance(spark: SparkSession, output_dir: str, job: str) -> Acceptance | None:
     """What the job's last run in this location recorded, if that run was accepted."""
     path = SharedPath(spark, output_dir) / "logs" / job / "acceptance.json"
-    text = path.read_text() if path.exists() else ""
-    if not text:
+    try:
+        record = json.loads(path.read_text()) if path.exists() else None
+    except json.JSONDecodeError:
+        # The run was stopped while it wrote the record.
+        return None
+    if record is None:
         return None
-    record = json.loads(text)
     return Acceptance(**{side: {name: Baseline(**found) for name, found in record[side].items()} for side in record})
 
 
@@ -111,8 +114,7 @@ class JobRun:
 
     def __enter__(self) -> "JobRun":
         # The tables are about to be replaced, so an earlier run's acceptance no longer holds.
-        (self.logs / "acceptance.json").write_text("")
-        self._write_summary({"status": "RUNNING"})
+        self._record({"status": "RUNNING"})
         return self
 
     def __exit__(self, kind, failure, traceback) -> None:
@@ -128,7 +130,7 @@ class JobRun:
         }
         (self.logs / "execution_log.txt").write_text(key_value_text(log))
         if error:
-            self._write_summary({"status": "FAIL", "failed_checks": ", ".join(self._failed()), "error": error})
+            self._record({"status": "FAIL", "failed_checks": ", ".join(self._failed()), "error": error})
 
     def open(self, *tables: str, baselines: Baselines | None = None) -> list[DataFrame]:
         """Read and checksum the inputs. Stops, naming every failure, unless all are fit for use."""
@@ -196,7 +198,7 @@ class JobRun:
         outputs = self.outputs()
         rereads = self.pool.map(lambda table: measure(read_table(self.spark, self.input_dir, table)), self.inputs)
         checksums = [
-            (table, *astuple(before), after.fingerprint, before.fingerprint == after.fingerprint)
+            (table, list(TABLES[table]), *astuple(before), after.fingerprint, before.fingerprint == after.fingerprint)
             for (table, before), after in zip(self.inputs.items(), rereads)
         ]
         self.check("INPUT_INTEGRITY", "No input changed during the run", all(row[-1] for row in checksums))
@@ -204,8 +206,8 @@ class JobRun:
         evidence = {
             "input_verification": (
                 checksums,
-                "table_name string, row_count bigint, customers bigint, checksum_before string,"
-                " checksum_after string, unchanged boolean",
+                "table_name string, columns array<string>, row_count bigint, customers bigint,"
+                " checksum_before string, checksum_after string, unchanged boolean",
             ),
             "output_verification": (map(astuple, outputs.values()), OUTPUT_SCHEMA),
             "acceptance_matrix": (self.checks, CHECK_SCHEMA),
@@ -214,12 +216,13 @@ class JobRun:
         list(self.pool.map(write_table, tables, (str(self.logs / f"{name}.csv") for name in evidence)))
         if self._failed():
             raise AcceptanceError(f"{self.job} failed the checks {', '.join(self._failed())}")
-        self._write_summary({"status": "PASS", **summary, "outputs_verified": len(outputs), "failed_checks": None})
         written = {name: Baseline(out.row_count, None, out.fingerprint) for name, out in outputs.items()}
-        (self.logs / "acceptance.json").write_text(json.dumps(asdict(Acceptance(self.inputs, written)), indent=2))
+        verdict = {"status": "PASS", **summary, "outputs_verified": len(outputs), "failed_checks": None}
+        self._record(verdict, Acceptance(self.inputs, written))
 
     def _failed(self) -> list[str]:
         return [check_id for check_id, _, status in self.checks if status != "PASS"]
 
-    def _write_summary(self, summary: Mapping[str, object]) -> None:
+    def _record(self, summary: Mapping[str, object], acceptance: Acceptance | None = None) -> None:
         (self.logs / "acceptance_summary.txt").write_text(key_value_text({"job": self.job, **summary}))
+        (self.logs / "acceptance.json").write_text(json.dumps(acceptance and asdict(acceptance), indent=2))

@@ -4,7 +4,8 @@ import time
 
 from pyspark.sql import DataFrame
 
-from tillmark.operators.clustering.kmeans import CENTERS_SCHEMA, Fit, centers_table, continue_training, load_fits
+from tillmark.operators.clustering.fits import CENTERS_SCHEMA, Fit, centers_table, load_fits
+from tillmark.operators.clustering.kmeans import continue_training
 from tillmark.sources.store import BatchStore, StoredTable
 
 SAVE_EVERY_SECONDS = 30.0

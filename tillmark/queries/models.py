@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmark.operators.clustering import kmeans, search, stability
-from tillmark.operators.clustering.kmeans import KMeansTrainer
+from tillmark.operators.clustering import search, stability
+from tillmark.operators.clustering.fits import centers_table, fits_table
+from tillmark.operators.clustering.kmeans import KMeansTrainer, refit_from_labels
 from tillmark.operators.clustering.points import FIT, MODEL, PRIMARY_STATE, assign_nearest, unusable_rows, usable_points
 from tillmark.operators.customers import MEASURES
 from tillmark.operators.relational import with_summary
@@ -14,7 +15,7 @@ from tillmark.operators.scaling import FEATURES
 from tillmark.plans.clustering import run_cluster_search
 from tillmark.plans.segmentation import read_segments, run_segmentation
 from tillmark.plans.warm_start import update_saved_models
-from tillmark.sources.scratch import materialize, new_location
+from tillmark.sources.scratch import materialize, materialize_on_all_cores, new_location
 from tillmark.sources.sinks import write_report, write_reports
 from tillmark.sources.tables import read_table
 
@@ -45,20 +46,20 @@ def kmeans_fit(
     points = materialize(_points(spark, data_dir).where(F.col("candidate") == candidate))
     with KMeansTrainer(points) as trainer:
         fits = trainer.fit([(candidate, k, random_state)])
-    centers = kmeans.centers_table(spark, fits)
+    centers = centers_table(spark, fits)
     coordinates = centers.select("cluster_id", F.array(*FEATURES).alias("center"))
     assigned = with_summary(assign_nearest(points, centers), coordinates, ["cluster_id"])
     tables = {
         "assignments.parquet": assigned.select("customer_id", "cluster_id", "center", "squared_distance"),
         "model_centers.parquet": centers,
-        "model_configuration.json": search.with_configuration(kmeans.fits_table(spark, fits), trainer),
+        "model_configuration.json": search.with_configuration(fits_table(spark, fits), trainer),
     }
     return write_reports(tables, output_dir)["assignments.parquet"]
 
 
 def kmeans_metric_grid(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit every scaling with k from 2 to 10; gives each model's centres, quality and balance."""
-    points = materialize(_points(spark, data_dir).drop("customer_id"))
+    points = materialize_on_all_cores(_points(spark, data_dir).drop("customer_id"))
     with KMeansTrainer(points) as trainer:
         fits = trainer.fit_grid()
     return write_report(search.score_fits(points, fits), "kmeans_metrics.parquet", output_dir).select(
@@ -83,14 +84,15 @@ def kmeans_seed_stability(
     models: Sequence[tuple[str, int]] = USUAL_SHORTLIST,
 ) -> DataFrame:
     """Fit each model from seven random states; gives each fit with its agreement with the others."""
-    with KMeansTrainer(_points(spark, data_dir)) as trainer:
+    points = materialize_on_all_cores(_points(spark, data_dir).drop("customer_id"))
+    with KMeansTrainer(points) as trainer:
         fits, agreement = search.refit_from_other_states(trainer, models)
     summary = stability.stability_summary(agreement)
     by_fit = agreement.groupBy(*MODEL, F.col("state_a").alias("random_state")).agg(
         F.sort_array(F.collect_list(F.struct("state_b", "ari"))).getField("ari").alias("ari")
     )
     refits = (
-        kmeans.fits_table(spark, fits)
+        fits_table(spark, fits)
         .join(by_fit, list(FIT))
         .join(summary.select(*MODEL, "stability_status"), list(MODEL))
     )
@@ -109,7 +111,7 @@ def kmeans_warm_start(spark: SparkSession, data_dir: str, output_dir: str | None
 def kmeans_refit_from_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train each stored segmentation on until it settles; shows who changes segment."""
     features = read_table(spark, data_dir, "scaled_features")
-    return kmeans.refit_from_labels(features, read_table(spark, data_dir, "cluster_labels"))
+    return refit_from_labels(features, read_table(spark, data_dir, "cluster_labels"))
 
 
 def nearest_center_assignment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

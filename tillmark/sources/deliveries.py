@@ -61,7 +61,7 @@ def open_files(deliveries: DataFrame) -> DataFrame:
     steps = {
         "decoded": F.try_validate_utf8(F.col("file_bytes").cast("string")),
         "text": F.when(decoded.startswith(_BYTE_ORDER_MARK), F.substr(decoded, F.lit(2))).otherwise(decoded),
-        "header": F.transform(_raw_fields(F.regexp_extract(text, _RECORD, 0)), _unquote),
+        "header": _fields(F.regexp_extract(text, _RECORD, 0)),
         "lines": F.regexp_extract_all(text, F.format_string(_NEXT_RECORD, F.size(header) - 1), 1),
     }
     files = deliveries
@@ -80,7 +80,7 @@ def open_files(deliveries: DataFrame) -> DataFrame:
 
 
 def split_records(files: DataFrame, *keep: Column | str) -> DataFrame:
-    """One row per record of the opened files: the kept columns, `record_no` and raw `fields`.
+    """One row per record of the opened files: the kept columns, `record_no` and `fields`.
 
     A file without records gives one row with a null `record_no`. Records are dealt out in chunks,
     so the fields of one very large file are split by many tasks.
@@ -94,7 +94,7 @@ def split_records(files: DataFrame, *keep: Column | str) -> DataFrame:
         .repartition("file_id", "chunk_no")
         .select("*", F.posexplode_outer("chunk").alias("offset", "record"))
         .withColumn("record_no", F.expr(f"bigint(chunk_no) * {RECORDS_PER_CHUNK} + offset + 1"))
-        .withColumn("fields", _computed_once(_raw_fields(F.col("record"))))
+        .withColumn("fields", _computed_once(_fields(F.col("record"))))
         .drop("chunk_no", "chunk", "offset", "record")
     )
 
@@ -113,8 +113,7 @@ def header_place(name: Column) -> Column:
 
 def field_at(place: Column) -> Column:
     """The text at a place in `fields`; null if it is empty or the record is too short."""
-    raw = F.get("fields", place)
-    return F.when(~raw.isin("", '""'), _unquote(raw))
+    return F.nullif(F.get("fields", place), F.lit(""))
 
 
 def _computed_once(costly: Column) -> Column:
@@ -122,9 +121,9 @@ def _computed_once(costly: Column) -> Column:
     return F.explode(F.array(costly))
 
 
-def _raw_fields(record: Column) -> Column:
+def _fields(record: Column) -> Column:
     quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
+    return F.when(record.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(record, ","))
 
 
 def _unquote(raw: Column) -> Column:

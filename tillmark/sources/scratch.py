@@ -37,6 +37,12 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_on_all_cores(frame: DataFrame) -> DataFrame:
+    """`materialize` for rows that cost far more work than their size suggests to Spark."""
+    stored, cores = materialize(frame), frame.sparkSession.sparkContext.defaultParallelism
+    return stored if stored.rdd.getNumPartitions() >= cores else materialize(stored.repartition(cores))
+
+
 def stash(frame: DataFrame, *partition_by: str) -> DataFrame:
     """Compute a large frame once, into Parquet, so that each reader prunes columns and partitions."""
     location = new_location(frame.sparkSession, "stash")

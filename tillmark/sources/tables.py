@@ -18,7 +18,15 @@ from tillmark.sources.schemas import TABLES
 READ_FAILURES = (PySparkException, Py4JJavaError)
 
 # RFC 4180: quotes are doubled, a backslash is plain text and a field may span lines.
-CSV_READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "mode": "FAILFAST", "enforceSchema": False}
+CSV_READ_OPTIONS = {
+    "header": True,
+    "enforceSchema": False,
+    "mode": "FAILFAST",
+    "multiLine": True,
+    "escape": '"',
+    # Left unset this is the NUL character, which would then vanish next to a quote.
+    "charToEscapeQuoteEscaping": '"',
+}
 
 
 def locate_table(spark: SparkSession, folder: str, table: str) -> str | None:
