@@ -14,7 +14,6 @@ from tillmark.plans.cleaning import run_cleaning
 from tillmark.sources import scratch
 from tillmark.sources.sinks import write_table
 from tillmark.sources.tables import local_table, read_table
-from tillmark.streaming.feeds import replay_table
 from tillmark.streaming.lines import FeedHealthStream
 
 HEADER = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country"
@@ -58,7 +57,10 @@ def test_random_text_survives_csv(spark, tmp_path: Path):
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
     folder = spark.conf.get("spark.checkpoint.dir")
-    assert all(folder in name for name in scratch.stash(spark.range(3)).inputFiles())
+    before = set(Path(folder).iterdir())
+    with scratch.stashed(spark.range(3)) as stored:
+        assert stored.count() == 3 and all(folder in name for name in stored.inputFiles())
+    assert set(Path(folder).iterdir()) == before
     assert scratch.materialize(spark.range(3)).count() == 3 and folder in spark.sparkContext.getCheckpointDir()
 
 
@@ -74,9 +76,11 @@ def test_a_table_is_replayed_in_several_batches(spark, tmp_path: Path, files):
     for number in range(files):
         write_rows(tmp_path / f"invoice_lines.parquet/{number}.parquet", "invoice_lines", [line()] * (6 // files))
     job = FeedHealthStream(spark, str(tmp_path / "out"))
-    assert rows(job.catch_up(replay_table(spark, str(tmp_path), "invoice_lines")), "line_rows") == [(6,)]
+    assert rows(job.backfill(str(tmp_path)), "line_rows") == [(6,)]
     assert job.store.batches == ["0", "1", "2"]
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+    with pytest.raises(InputError, match="needs a new location"):
+        job.backfill(str(tmp_path))
 
 
 def test_command_line(spark, odd_dir, tmp_path: Path, capsys):

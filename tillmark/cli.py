@@ -79,6 +79,7 @@ def _parser() -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=summary, description=summary)
         added.add_argument("--input", dest="input_dir", required=True, help="folder that holds the input tables")
         added.add_argument("--output", dest="output_dir", required=needs_output, help="folder to write to")
+        added.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
         added.set_defaults(run=run)
         return added
 
@@ -122,8 +123,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     options = vars(_parser().parse_args(argv))
     if "baselines" in options:
         options["baselines"] = dict(options["baselines"])
+    spark = build_session(settings=dict(setting.split("=", 1) for setting in options.pop("conf")))
     try:
-        options.pop("run")(build_session(), **options)
+        options.pop("run")(spark, **options)
     except (InputError, AcceptanceError) as refusal:
         print(f"tillmark: {refusal}", file=sys.stderr)
         return 1

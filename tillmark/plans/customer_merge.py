@@ -7,7 +7,7 @@ from tillmark.functions.dates import month_label
 from tillmark.functions.lines import LINE_KEY, is_eligible
 from tillmark.operators import customers
 from tillmark.operators.cleaning import PURCHASE_COLUMNS, first_deliveries
-from tillmark.sources.scratch import stash
+from tillmark.sources.scratch import stashed
 from tillmark.sources.store import BatchStore, StoredTable
 
 
@@ -58,11 +58,11 @@ class CustomerMerge:
         pending = [month for month, name in names.items() if name not in self.store.batches]
         if not pending:
             return
-        changes = stash(self._changes(version), "batch")
-        for month in pending:
-            batch = changes.where(F.col("batch") == month).drop("batch")
-            self.store.upsert("totals", batch, compact=month == pending[-1])
-            self.store.commit(names[month])
+        with stashed(self._changes(version), "batch") as changes:
+            for month in pending:
+                batch = changes.where(F.col("batch") == month).drop("batch")
+                self.store.upsert("totals", batch, compact=month == pending[-1])
+                self.store.commit(names[month])
 
     def _changes(self, version: int) -> DataFrame:
         """What a ledger version adds per batch and customer. An invoice counts in its first batch only."""

@@ -8,7 +8,7 @@ from tillmark.operators.customers import CUSTOMER_COLUMNS, as_reported, build_cu
 from tillmark.operators.validation import stop_if_any
 from tillmark.session import run_together
 from tillmark.sources.deliveries import open_files, read_deliveries
-from tillmark.sources.scratch import materialize, stash
+from tillmark.sources.scratch import materialize, stashed
 from tillmark.sources.sinks import write_table
 from tillmark.sources.store import BatchStore, StoredTable
 
@@ -37,10 +37,16 @@ def run_ingest(spark: SparkSession, input_dir: str, output_dir: str) -> DataFram
     store = ingest_store(spark, output_dir)
     current = deliveries.latest_deliveries(read_deliveries(spark, input_dir), "clean", "eligible")
     pending = open_files(current.join(store.read("loaded"), "file_id", "left_anti"))
-    files = stash(pending.withColumn("reason", deliveries.first_failure(deliveries.file_failures())))
+    with stashed(pending.withColumn("reason", deliveries.first_failure(deliveries.file_failures()))) as files:
+        _load(store, files)
+    return store.read("lines").join(current, "file_id", "left_semi")
+
+
+def _load(store: BatchStore, files: DataFrame) -> None:
+    """Write the judged files to the store, and commit them if each reads back with its declared rows."""
     accepted = files.where("reason = 'PASS'")
     run_together(
-        spark,
+        store.spark,
         lambda: store.append("lines", deliveries.sales_lines(accepted)),
         lambda: store.append("loaded", accepted),
         lambda: store.replace("quarantine", files.where("reason != 'PASS'")),
@@ -49,7 +55,6 @@ def run_ingest(spark: SparkSession, input_dir: str, output_dir: str) -> DataFram
     compared = accepted.select("file_id", "expected_rows").join(found, "file_id", "left")
     stop_if_any(compared.where("coalesce(count, 0) != expected_rows"), "stored lines differ from the declared rows")
     store.commit(f"load-{store.next_version}")
-    return store.read("lines").join(current, "file_id", "left_semi")
 
 
 def run_export_rfm(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
@@ -57,9 +62,10 @@ def run_export_rfm(spark: SparkSession, input_dir: str, output_dir: str) -> Data
 
     Also writes each refused file with all its failures, and a JSON baseline of each accepted one.
     """
-    files = stash(open_files(deliveries.latest_deliveries(read_deliveries(spark, input_dir), "eligible")))
-    invoices = materialize(deliveries.file_invoices(files))
-    judged = materialize(deliveries.judge_eligible_files(files, invoices))
+    current = deliveries.latest_deliveries(read_deliveries(spark, input_dir), "eligible")
+    with stashed(open_files(current)) as files:
+        invoices = materialize(deliveries.file_invoices(files))
+        judged = materialize(deliveries.judge_eligible_files(files, invoices))
     accepted = judged.where(F.size("failures") == 0).drop("failures")
 
     def write_customers() -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillmark.functions.dates import month_label
 from tillmark.functions.hashing import fingerprint
 from tillmark.operators.registries import current_checks, output_status
-from tillmark.sources.scratch import stash
+from tillmark.sources.scratch import stashed
 from tillmark.sources.store import BatchStore, StoredTable
 
 _VERIFICATION = StoredTable(
@@ -28,11 +28,11 @@ def upsert_checks(checks: DataFrame, location: str) -> DataFrame:
     """
     store = verification_store(checks.sparkSession, location)
     judged = checks.withColumns({"status": output_status(), "month": month_label("checked_at")}).drop("readable")
-    batches = stash(current_checks(judged, "month"), "month")
-    names = dict(batches.groupBy("month").agg(F.concat_ws(".", "month", fingerprint(batches.columns))).collect())
-    pending = sorted(month for month, name in names.items() if name not in store.batches)
-    for month in pending:
-        batch = batches.where(F.col("month") == month).drop("month")
-        store.upsert("verification", batch, compact=month == pending[-1])
-        store.commit(names[month])
+    with stashed(current_checks(judged, "month"), "month") as batches:
+        names = dict(batches.groupBy("month").agg(F.concat_ws(".", "month", fingerprint(batches.columns))).collect())
+        pending = sorted(month for month, name in names.items() if name not in store.batches)
+        for month in pending:
+            batch = batches.where(F.col("month") == month).drop("month")
+            store.upsert("verification", batch, compact=month == pending[-1])
+            store.commit(names[month])
     return store.read("verification")

@@ -8,7 +8,7 @@ from tillmark.operators.customers import CUSTOMER_COLUMNS, MEASURES, as_reported
 from tillmark.operators.relational import fetch_if_small
 from tillmark.plans.customer_merge import CustomerMerge
 from tillmark.plans.features import run_features
-from tillmark.sources.scratch import new_location, stash
+from tillmark.sources.scratch import materialize, new_location, stashed
 from tillmark.sources.sinks import write_key_values, write_report
 from tillmark.sources.tables import read_table
 
@@ -72,7 +72,8 @@ def rfm_monthly_snapshots(spark: SparkSession, data_dir: str, output_dir: str |
 def score_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers move between total scores from each month's end to the next."""
     snapshots = customers.monthly_snapshots(eligible_lines(_lines(spark, data_dir)))
-    return scoring.score_migration(stash(as_reported(snapshots).drop("last_purchase_date")))
+    with stashed(as_reported(snapshots).drop("last_purchase_date")) as stored:
+        return materialize(scoring.score_migration(stored))
 
 
 def rfm_scores_by_country(spark: SparkSession, data_dir: str) -> DataFrame:

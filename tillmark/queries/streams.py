@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.sources.scratch import new_location
 from tillmark.sources.tables import read_table
-from tillmark.streaming.feeds import replay_table
 from tillmark.streaming.intake import IntakeStream
 from tillmark.streaming.lines import CleanLinesStream, CustomerStream, FeedHealthStream, MonthlySalesStream
 from tillmark.streaming.segments import OnlineKMeansStream, SegmentScoringStream
@@ -12,41 +11,36 @@ from tillmark.streaming.segments import OnlineKMeansStream, SegmentScoringStream
 
 def stream_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct line, routed to the clean or the exception table as it arrives."""
-    job = CleanLinesStream(spark, new_location(spark, "clean-lines"))
-    return job.catch_up(replay_table(spark, data_dir, "invoice_lines"))
+    return CleanLinesStream(spark, new_location(spark, "clean-lines")).backfill(data_dir)
 
 
 def stream_customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer table, kept current batch by batch."""
-    job = CustomerStream(spark, new_location(spark, "customers"))
-    return job.catch_up(replay_table(spark, data_dir, "invoice_lines"))
+    return CustomerStream(spark, new_location(spark, "customers")).backfill(data_dir)
 
 
 def stream_monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per month and country, restated whenever a late line arrives."""
-    job = MonthlySalesStream(spark, new_location(spark, "monthly-sales"))
-    return job.catch_up(replay_table(spark, data_dir, "invoice_lines"))
+    return MonthlySalesStream(spark, new_location(spark, "monthly-sales")).backfill(data_dir)
 
 
 def stream_daily_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The health of the feed on each delivery day."""
-    job = FeedHealthStream(spark, new_location(spark, "feed-health"))
-    return job.catch_up(replay_table(spark, data_dir, "invoice_lines"))
+    return FeedHealthStream(spark, new_location(spark, "feed-health")).backfill(data_dir)
 
 
 def stream_export_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest good version of each delivered path."""
-    job = IntakeStream(spark, new_location(spark, "intake"))
-    return job.catch_up(replay_table(spark, data_dir, "export_files"))
+    return IntakeStream(spark, new_location(spark, "intake")).backfill(data_dir)
 
 
 def stream_segment_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and drift of the saved models' segments as customers arrive."""
-    job = SegmentScoringStream(spark, new_location(spark, "segments"), read_table(spark, data_dir, "model_centers"))
-    return job.catch_up(replay_table(spark, data_dir, "scaled_features"))
+    centers = read_table(spark, data_dir, "model_centers")
+    return SegmentScoringStream(spark, new_location(spark, "segments"), centers).backfill(data_dir)
 
 
 def stream_kmeans_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved centres after following the arriving customers batch by batch."""
-    job = OnlineKMeansStream(spark, new_location(spark, "centers"), read_table(spark, data_dir, "model_centers"))
-    return job.catch_up(replay_table(spark, data_dir, "scaled_features"))
+    centers = read_table(spark, data_dir, "model_centers")
+    return OnlineKMeansStream(spark, new_location(spark, "centers"), centers).backfill(data_dir)

@@ -1,5 +1,9 @@
 """Listings and small text files on any file system that Spark can reach."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -64,6 +68,18 @@ class SharedPath:
         if not system.rename(source, (self / name)._resolve()[1]):
             raise OSError(f"could not publish {self / name}")
 
+    @contextmanager
+    def temporary_child(self, purpose: str) -> Iterator["SharedPath"]:
+        """Make a folder with a new random name in this one, and remove that folder afterwards."""
+        child = self / f"{purpose}-{uuid.uuid4().hex}"
+        system, path = child._resolve()
+        if system.exists(path) or not system.mkdirs(path):
+            raise OSError(f"could not create {child}")
+        try:
+            yield child
+        finally:
+            system.delete(path, True)
+
     def set_modified(self, epoch_millis: int) -> None:
         system, path = self._resolve()
         system.setTimes(path, epoch_millis, -1)

@@ -3,11 +3,14 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.errors import InputError
 from tillmark.session import is_local
+from tillmark.sources.filesystem import SharedPath
 
 _SETUP = threading.Lock()
 
@@ -43,8 +46,14 @@ def materialize_on_all_cores(frame: DataFrame) -> DataFrame:
     return stored if stored.rdd.getNumPartitions() >= cores else materialize(stored.repartition(cores))
 
 
-def stash(frame: DataFrame, *partition_by: str) -> DataFrame:
-    """Compute a large frame once, into Parquet, so that each reader prunes columns and partitions."""
-    location = new_location(frame.sparkSession, "stash")
-    frame.write.partitionBy(*partition_by).parquet(location)
-    return frame.sparkSession.read.schema(frame.schema).parquet(location)
+def temporary_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[SharedPath]:
+    """A new folder in the shared folder, for the length of a `with` block."""
+    return SharedPath(spark, shared_folder(spark)).temporary_child(purpose)
+
+
+@contextmanager
+def stashed(frame: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
+    """Compute a large frame once, into temporary Parquet, so that each reader prunes columns and partitions."""
+    with temporary_folder(frame.sparkSession, "stash") as folder:
+        frame.write.partitionBy(*partition_by).mode("append").parquet(str(folder))
+        yield frame.sparkSession.read.schema(frame.schema).parquet(str(folder))

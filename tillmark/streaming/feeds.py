@@ -2,36 +2,49 @@
 
 import math
 import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.sources.filesystem import SharedPath
 from tillmark.sources.schemas import ddl
-from tillmark.sources.scratch import new_location
+from tillmark.sources.scratch import temporary_folder
 from tillmark.sources.tables import locate_table, read_table
 
 REPLAY_BATCHES = 3
 
 
 def watch_folder(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
-    """The Parquet files that land in a folder, oldest first, read with the table's declared schema."""
-    return spark.readStream.schema(ddl(table)).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    """The Parquet files that land in a folder, oldest first, read with the table's declared schema.
+
+    Spark would pass over a file that is dated a week before the newest one; here none is too old.
+    """
+    reader = spark.readStream.schema(ddl(table)).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return reader.parquet(folder)
 
 
-def replay_table(spark: SparkSession, folder: str, table: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+@contextmanager
+def replayed_table(spark: SparkSession, folder: str, table: str, batches: int = REPLAY_BATCHES) -> Iterator[DataFrame]:
     """All rows of a stored table as a stream of about so many batches, to backfill a streaming job.
 
-    A table of enough Parquet files is read where it lies. Any other is first copied into even files.
+    A table of enough Parquet files is read where it lies. Any other is copied into even, temporary files.
     """
+
+    def stream_of(location: SharedPath) -> DataFrame:
+        return watch_folder(spark, str(location), table, max(1, math.ceil(len(location.names()) / batches)))
+
     stored = read_table(spark, folder, table)
-    location = SharedPath(spark, locate_table(spark, folder, table))
-    files = location.names()
-    if len(files) < batches or not all(name.endswith(".parquet") for name in files):
-        location = SharedPath(spark, new_location(spark, f"{table}-feed"))
+    original = SharedPath(spark, locate_table(spark, folder, table))
+    files = original.names()
+    if len(files) >= batches and all(name.endswith(".parquet") for name in files):
+        yield stream_of(original)
+        return
+    with temporary_folder(spark, f"{table}-feed") as copy:
         rows_per_file = math.ceil(stored.count() / (batches * spark.sparkContext.defaultParallelism))
-        stored.write.option("maxRecordsPerFile", rows_per_file).parquet(str(location))
-        files, now = location.names(), time.time_ns() // 1_000_000
+        stored.write.option("maxRecordsPerFile", rows_per_file).mode("append").parquet(str(copy))
         # The stream takes files by age. Dating them by name keeps the table's order in every replay.
-        for age, name in enumerate(reversed(files)):
-            (location / name).set_modified(now - 1000 * age)
-    return watch_folder(spark, str(location), table, max(1, math.ceil(len(files) / batches)))
+        now = time.time_ns() // 1_000_000
+        for age, name in enumerate(reversed(copy.names())):
+            (copy / name).set_modified(now - 1000 * age)
+        yield stream_of(copy)

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillmark.errors import InputError
 from tillmark.session import is_local
 from tillmark.sources.store import BatchStore, StoredTable
+from tillmark.streaming.feeds import replayed_table
 
 _STARTING = threading.Lock()
 
@@ -90,6 +92,13 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
+    def backfill(self, data_dir: str) -> DataFrame:
+        """`catch_up` with a replay of the whole source table in a folder, at a location not used before."""
+        if self.store.batches:
+            raise InputError(f"{self.store.root} already holds batches; a backfill needs a new location")
+        with replayed_table(self.spark, data_dir, self.source) as stream:
+            return self.catch_up(stream)
+
     def _commit_batch(self, batch: DataFrame, batch_id: int) -> None:
         if str(batch_id) in self.store.batches[-1:]:
             # Stored just before a stop. It must still run, or Spark's state would miss its rows.

@@ -1,7 +1,10 @@
 """Streaming jobs on invoice lines. None has a watermark: a line counts however late it comes."""
 
+from collections.abc import Iterator
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +37,17 @@ def _new_facts(lines: DataFrame, group: list[str], counted: list[str]) -> DataFr
     return first_sightings(lines.withColumns(line_key()).select(*group, as_rows("fact", rows)).drop("fact"))
 
 
+def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep one of each line per Arrow batch.
+
+    A stream's `dropDuplicates` combines nothing before its shuffle, so all copies of a line that is
+    resent over and over would land on one task.
+    """
+    for batch in batches:
+        keys = np.column_stack([batch[name].to_numpy() for name in LINE_KEY]).view("S16")
+        yield batch.take(np.sort(np.unique(keys, return_index=True)[1]))
+
+
 class CleanLinesStream(StreamJob):
     """Drop resent copies, and append each line to the clean or the exception table."""
 
@@ -43,7 +57,8 @@ class CleanLinesStream(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         # Deduplicating on the key keeps the lines' texts out of the state.
-        unseen = stream.withColumns(line_key()).dropDuplicates(list(LINE_KEY))
+        keyed = stream.select(*LINE_COLUMNS).withColumns(line_key())
+        unseen = keyed.mapInArrow(_drop_nearby_copies, keyed.schema).dropDuplicates(list(LINE_KEY))
         return unseen.select(
             *LINE_COLUMNS,
             line_amount().alias("transaction_amount"),
