@@ -85,8 +85,9 @@ def test_a_table_is_replayed_in_several_batches(spark, tmp_path: Path, files):
 
 def test_command_line(spark, odd_dir, tmp_path: Path, capsys):
     places = ["--input", odd_dir, "--output", str(tmp_path)]
-    assert cli.main(["query", "export_checksum_report", *places, "--format", "json"]) == 0
-    assert (tmp_path / "results/export_checksum_report.json/_SUCCESS").exists()
+    assert cli.main(["query", "input_baseline_record", *places, "--format", "json"]) == 0
+    assert (tmp_path / "results/input_baseline_record.json/_SUCCESS").exists()
+    assert cli.main(["verify", *places]) == 0
     assert cli.main(["clean", *places, "--expect", "invoice_lines=1,2"]) == 1
     assert "misses its baseline" in capsys.readouterr().err
 

@@ -11,6 +11,7 @@ from tillmark.errors import AcceptanceError, InputError
 from tillmark.plans.analysis import run_analysis
 from tillmark.plans.cleaning import run_cleaning
 from tillmark.plans.clustering import run_cluster_search
+from tillmark.plans.exports import require_unchanged
 from tillmark.plans.features import run_features
 from tillmark.plans.intake import run_ingest
 from tillmark.plans.registry_patch import run_registry_patch
@@ -65,6 +66,10 @@ def _run_stream(spark: SparkSession, name: str, input_dir: str, output_dir: str,
     job.start(watch_folder(spark, input_dir, job.source), every).awaitTermination()
 
 
+def _verify_input(spark: SparkSession, input_dir: str, output_dir: str) -> None:
+    require_unchanged(read_table(spark, input_dir, "invoice_lines"), output_dir)
+
+
 def _baseline(text: str) -> tuple[str, Baseline]:
     table, _, counts = text.partition("=")
     rows, _, customer_count = counts.partition(",")
@@ -106,6 +111,7 @@ def _parser() -> argparse.ArgumentParser:
     segment.add_argument("--stage", choices=STAGES, help="run only this stage")
     command("ingest", run_ingest, "load delivered CSV files into a typed table")
     command("patch", run_registry_patch, "merge corrections into the registries")
+    command("verify", _verify_input, "compare the lines with what the query input_baseline_record stored in --output")
 
     stream = command("stream", _run_stream, "keep tables current from the Parquet files that land in a folder")
     stream.add_argument("name", choices=STREAMS)
