@@ -153,6 +153,11 @@ def test_every_missed_baseline_is_named_and_logged(spark, tmp_path):
     assert not (tmp_path / "tables/customer_rfm.parquet").exists()
 
 
+def test_a_baseline_that_cannot_be_checked_is_refused(spark, odd_dir, tmp_path):
+    with pytest.raises(InputError, match="does not read invoice_line,"):
+        run_cleaning(spark, odd_dir, str(tmp_path), {"invoice_line": Baseline(rows=1)})
+
+
 def test_an_input_that_changes_during_a_run_is_noticed(spark, tmp_path):
     data_dir = write_tables(tmp_path / "in", invoice_lines=[line()])
     with pytest.raises(AcceptanceError, match="INPUT_INTEGRITY"), JobRun(spark, "job", data_dir, str(tmp_path)) as run:

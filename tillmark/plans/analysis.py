@@ -17,6 +17,7 @@ from tillmark.plans.run import Baselines, JobRun
 from tillmark.sources.scratch import materialize
 
 JOB = "analysis"
+CLEANED_INPUTS = ("clean_lines", "eligible_lines", "exception_lines", "customer_rfm")
 
 # The result tables, each with the column whose sum is its control total.
 CONTROL_COLUMNS = {
@@ -64,8 +65,7 @@ def run_analysis(
 
 def _open_datasets(run: JobRun, baselines: Baselines | None, cleaned: bool) -> _Datasets:
     if cleaned:
-        tables = ("clean_lines", "eligible_lines", "exception_lines", "customer_rfm")
-        return _Datasets(*run.open(*tables, baselines=baselines))
+        return _Datasets(*run.open(*CLEANED_INPUTS, baselines=baselines))
     [raw] = run.open("invoice_lines", baselines=baselines)
     return _Datasets(
         cleaning.clean_lines(raw, *cleaning.PURCHASE_COLUMNS, "country"),

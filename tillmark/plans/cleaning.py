@@ -8,6 +8,7 @@ from tillmark.operators.cleaning import classify_lines, quality_audit, with_line
 from tillmark.plans.run import Baselines, JobRun
 
 JOB = "cleaning"
+INPUTS = ("invoice_lines",)
 
 _STORED = (*LINE_COLUMNS, "transaction_amount", "copies")
 
@@ -19,7 +20,7 @@ def run_cleaning(spark: SparkSession, input_dir: str, output_dir: str, baselines
     and each row is shuffled once.
     """
     with JobRun(spark, JOB, input_dir, output_dir) as run:
-        [raw] = run.open("invoice_lines", baselines=baselines)
+        [raw] = run.open(*INPUTS, baselines=baselines)
         clean = run.publish(
             "clean_lines.parquet", classify_lines(raw.where(is_clean())).select(*_STORED), may_be_empty=True
         )

@@ -17,6 +17,7 @@ from tillmark.plans.run import Baselines, JobRun
 from tillmark.sources.scratch import materialize_on_all_cores
 
 JOB = "clustering"
+INPUTS = ("customer_rfm", "scaled_features")
 
 _REPORTED = (*MODEL, "inertia", *selection.QUALITY_METRICS, "stability_status", "tiny_warning")
 
@@ -34,7 +35,7 @@ def run_cluster_search(
     Customers without finite features under every scaling are quarantined and not clustered.
     """
     with JobRun(spark, JOB, input_dir, output_dir) as run:
-        customers, features = run.open("customer_rfm", "scaled_features", baselines=baselines)
+        customers, features = run.open(*INPUTS, baselines=baselines)
         run.publish("cluster_input_verification.csv", lambda: segments.verify_inputs(customers, features))
         screened = materialize_on_all_cores(segments.screen_customers(customers, features))
         refused = screened.where("problem IS NOT NULL").select("customer_id", "problem")

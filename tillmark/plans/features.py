@@ -1,5 +1,7 @@
 """Build, validate and store the customer table with its flags, scores and clustering inputs."""
 
+from concurrent.futures import Future
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.errors import InputError
@@ -7,10 +9,10 @@ from tillmark.operators import diagnostics, outliers, scaling, scoring, validati
 from tillmark.operators.cleaning import eligible_lines
 from tillmark.operators.customers import CUSTOMER_COLUMNS, as_reported, customer_totals, with_recency
 from tillmark.plans.run import Baseline, Baselines, JobRun
-from tillmark.sources.schemas import TABLES
 from tillmark.sources.scratch import materialize
 
 JOB = "features"
+CLEANED_INPUTS = ("eligible_lines",)
 
 
 def run_features(
@@ -18,52 +20,67 @@ def run_features(
 ) -> DataFrame:
     """From `invoice_lines`, or the stored `eligible_lines` if `cleaned`; gives the scored customers.
 
-    A baseline for 'eligible_lines' states how many such lines and customers there must be.
+    Either way, a baseline for 'eligible_lines' states how many such lines and customers there must be.
     """
-    expected = (baselines or {}).get("eligible_lines", Baseline())
+    baselines = dict(baselines or {})
+    expected = baselines.get("eligible_lines", Baseline())
     with JobRun(spark, JOB, input_dir, output_dir) as run:
-        [lines] = run.open("eligible_lines" if cleaned else "invoice_lines", baselines=baselines)
-        eligible = lines if cleaned else eligible_lines(lines)
+        if cleaned:
+            [lines] = run.open(*CLEANED_INPUTS, baselines=baselines)
+        else:
+            baselines.pop("eligible_lines", None)
+            [lines] = run.open("invoice_lines", baselines=baselines)
+        totals = customer_totals(lines if cleaned else eligible_lines(lines))
 
         # Sorted once. Flags, scores and scaled values are added row by row, so their tables stay sorted.
-        built = with_recency(materialize(customer_totals(eligible).orderBy("customer_id")))
+        built = with_recency(materialize(totals.orderBy("customer_id")))
         customers = built.select(*CUSTOMER_COLUMNS)
         scores = run.pool.submit(scoring.with_scores, customers)
-        checks = run.publish(
+        matrix = run.publish(
             "rfm_acceptance_matrix.csv", lambda: validation.acceptance_matrix(customers, expected.customers)
         )
         spot_check = run.publish("rfm_spot_check.csv", lambda: validation.spot_check(customers, lines))
         quartiles = outliers.measure_quartiles(customers)
         evidence = validation.evidence_summary(outliers.with_outlier_flags(built, quartiles)).first()
-        found = Baseline(evidence.input_rows, evidence.input_customers)
-        if missed := Baseline(expected.rows, expected.customers).missed_by(found):
-            raise InputError(f"the eligible lines miss their baseline: {', '.join(missed)}")
-        if not found.rows:
-            raise InputError("no line is eligible")
-        validation.stop_if_any(checks.result().where("status != 'PASS'"), "the customer table is not acceptable")
+        _require_size(Baseline(evidence.input_rows, evidence.input_customers), expected)
+        validation.stop_if_any(matrix.result().where("status != 'PASS'"), "the customer table is not acceptable")
         validation.stop_if_any(spot_check.result().where("validation_status != 'PASS'"), "the spot check failed")
 
-        run.publish("customer_rfm.parquet", customers)
-        run.publish("rfm_measure_summary.csv", lambda: diagnostics.distribution_summary(customers))
-        run.publish("rfm_histograms.csv", lambda: diagnostics.measure_histograms(customers))
-        run.publish("rfm_box_plots.csv", lambda: diagnostics.box_plots(customers))
-
-        scaled = scaling.scale_candidates(customers, quartiles).select(*TABLES["scaled_features"])
-        run.publish("scaling_comparison.csv", lambda: scaling.compare_candidates(scaled))
-        candidates = run.publish(
-            "scaled_features.parquet", scaled.sortWithinPartitions("candidate", "customer_id"), "candidate"
-        )
-
-        scored = outliers.with_outlier_flags(scores.result(), quartiles).select(
-            *CUSTOMER_COLUMNS, *outliers.OUTLIER_FLAGS.values(), *scoring.SCORE_COLUMNS
-        )
-        stored = run.publish("customer_scores.parquet", scored)
-        run.publish("rfm_outlier_summary.csv", outliers.outlier_summary(scored, quartiles))
-        combinations = run.publish("rfm_score_distribution.csv", scoring.score_distribution(scored))
+        _publish_measures(run, customers)
+        candidates = _publish_scalings(run, customers, quartiles)
+        scored = _publish_scores(run, scores.result(), quartiles)
 
         incomplete = scaling.incomplete_candidates(candidates.result(), customers)
         run.check("CANDIDATES", "Each scaling holds every customer once, with finite values", not incomplete)
         out_of_range = " OR ".join(f"{name} NOT BETWEEN 1 AND 5" for name in scoring.SCORES)
-        run.check("SCORE_RANGE", "All scores lie between 1 and 5", combinations.result().where(out_of_range).isEmpty())
+        run.check("SCORE_RANGE", "All scores lie between 1 and 5", scored.result().where(out_of_range).isEmpty())
         run.finish({**evidence.asDict(), "spot_checks_passed": run.outputs()["rfm_spot_check"].row_count})
-    return as_reported(stored.result())
+    return as_reported(scored.result())
+
+
+def _require_size(found: Baseline, expected: Baseline) -> None:
+    if missed := Baseline(expected.rows, expected.customers).missed_by(found):
+        raise InputError(f"the eligible lines miss their baseline: {', '.join(missed)}")
+    if not found.rows:
+        raise InputError("no line is eligible")
+
+
+def _publish_measures(run: JobRun, customers: DataFrame) -> None:
+    run.publish("customer_rfm.parquet", customers)
+    run.publish("rfm_measure_summary.csv", lambda: diagnostics.distribution_summary(customers))
+    run.publish("rfm_histograms.csv", lambda: diagnostics.measure_histograms(customers))
+    run.publish("rfm_box_plots.csv", lambda: diagnostics.box_plots(customers))
+
+
+def _publish_scalings(run: JobRun, customers: DataFrame, quartiles: DataFrame) -> Future[DataFrame]:
+    scaled = scaling.scale_candidates(customers, quartiles)
+    run.publish("scaling_comparison.csv", lambda: scaling.compare_candidates(scaled))
+    return run.publish("scaled_features.parquet", scaled.sortWithinPartitions("candidate", "customer_id"), "candidate")
+
+
+def _publish_scores(run: JobRun, scored: DataFrame, quartiles: DataFrame) -> Future[DataFrame]:
+    flagged = outliers.with_outlier_flags(scored, quartiles)
+    run.publish("rfm_outlier_summary.csv", outliers.outlier_summary(flagged, quartiles))
+    run.publish("rfm_score_distribution.csv", scoring.score_distribution(scored))
+    columns = (*CUSTOMER_COLUMNS, *outliers.OUTLIER_FLAGS.values(), *scoring.SCORE_COLUMNS)
+    return run.publish("customer_scores.parquet", flagged.select(*columns))

@@ -45,6 +45,7 @@ class Baseline:
 
 
 Baselines = Mapping[str, Baseline]
+TableOrBuilder = DataFrame | Callable[[], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -134,7 +135,10 @@ class JobRun:
 
     def open(self, *tables: str, baselines: Baselines | None = None) -> list[DataFrame]:
         """Read and checksum the inputs. Stops, naming every failure, unless all are fit for use."""
-        opened = [self.pool.submit(self._open, table, (baselines or {}).get(table, Baseline())) for table in tables]
+        baselines = baselines or {}
+        if unchecked := sorted(set(baselines) - set(tables)):
+            raise InputError(f"{self.job} does not read {', '.join(unchecked)}, so it cannot check that baseline")
+        opened = [self.pool.submit(self._open, table, baselines.get(table, Baseline())) for table in tables]
         refusals = [attempt.exception() for attempt in opened if isinstance(attempt.exception(), InputError)]
         if refusals:
             raise InputError("; ".join(map(str, refusals))) from refusals[0]
@@ -155,7 +159,7 @@ class JobRun:
     def publish(
         self,
         file_name: str,
-        table: DataFrame | Callable[[], DataFrame],
+        table: TableOrBuilder,
         *partition_by: str,
         may_be_empty: bool = False,
     ) -> Future[DataFrame]:
@@ -166,7 +170,9 @@ class JobRun:
         self._pending.append(self.pool.submit(self._publish, file_name, table, partition_by, may_be_empty))
         return self._pending[-1]
 
-    def _publish(self, file_name: str, table, partition_by: tuple[str, ...], may_be_empty: bool) -> DataFrame:
+    def _publish(
+        self, file_name: str, table: TableOrBuilder, partition_by: tuple[str, ...], may_be_empty: bool
+    ) -> DataFrame:
         name, path = file_name.rpartition(".")[0], f"tables/{file_name}"
         if name in self.inputs and self._reads_own_tables:
             raise InputError(f"{path} would replace the job's own input; choose another output folder")

@@ -9,11 +9,12 @@ from tillmark.plans import analysis, cleaning, clustering, features
 from tillmark.plans.run import Baseline, Baselines, measure, read_acceptance, tables_folder
 from tillmark.sources.tables import read_table
 
+# Each stage's job, and the tables that it reads.
 STAGES = {
-    cleaning.JOB: cleaning.run_cleaning,
-    features.JOB: partial(features.run_features, cleaned=True),
-    analysis.JOB: partial(analysis.run_analysis, cleaned=True),
-    clustering.JOB: clustering.run_cluster_search,
+    cleaning.JOB: (cleaning.run_cleaning, cleaning.INPUTS),
+    features.JOB: (partial(features.run_features, cleaned=True), features.CLEANED_INPUTS),
+    analysis.JOB: (partial(analysis.run_analysis, cleaned=True), analysis.CLEANED_INPUTS),
+    clustering.JOB: (clustering.run_cluster_search, clustering.INPUTS),
 }
 
 
@@ -27,11 +28,12 @@ def run_segmentation(spark: SparkSession, input_dir: str, output_dir: str, stage
         raise ValueError(f"unknown stage {stage!r}; choose from {', '.join(STAGES)}")
     recorded: dict[str, Baseline] = {}
     executed = []
-    for name, run_stage in STAGES.items():
+    for name, (run_stage, inputs) in STAGES.items():
         if name == stage or not _is_current(spark, name, input_dir, output_dir, recorded):
             if stage not in (None, name):
                 raise AcceptanceError(f"{stage} needs an accepted run of {name} on the current input")
-            run_stage(spark, tables_folder(output_dir) if recorded else input_dir, output_dir, recorded)
+            baselines = {table: recorded[table] for table in inputs if table in recorded}
+            run_stage(spark, tables_folder(output_dir) if baselines else input_dir, output_dir, baselines)
             executed.append(name)
         if name == stage:
             break
