@@ -17,7 +17,7 @@ from tillmark.functions.lines import (
     line_key,
 )
 from tillmark.functions.numbers import percent, sum_of
-from tillmark.operators.relational import as_rows, broadcast_if_small, named
+from tillmark.operators.relational import as_rows, broadcast_if_few, named
 from tillmark.sources.scratch import materialize
 
 PURCHASE_COLUMNS = ("customer_id", "invoice_no", "invoice_date")
@@ -115,7 +115,7 @@ def duplicate_lines(lines: DataFrame) -> DataFrame:
     in_doubt = repeated.where("copies > 2 AND first_received_at < last_received_at").select(*LINE_KEY)
     counted = (
         lines.withColumns(line_key())
-        .join(broadcast_if_small(in_doubt), list(LINE_KEY), "left_semi")
+        .join(broadcast_if_few(in_doubt, in_doubt.count()), list(LINE_KEY), "left_semi")
         .groupBy(*LINE_KEY)
         .agg(F.count_distinct("received_at").alias("counted"))
     )

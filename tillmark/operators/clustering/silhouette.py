@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from tillmark.operators.clustering import kernels
 from tillmark.operators.clustering.points import FIT, FIT_SCHEMA, squared_distance
 from tillmark.operators.clustering.quality import CLUSTER
-from tillmark.operators.relational import broadcast_if_small, with_summary
+from tillmark.operators.relational import with_summary
 from tillmark.operators.scaling import FEATURES
+from tillmark.sources.scratch import materialize
 
 MAX_BLOCK_POINTS = 40_000
 
@@ -28,12 +29,16 @@ CELL_SIDE = 0.25
 # their variances added under the root.
 CELL_BLUR = 2 / 3
 
+_PLACE = ("cluster_id", *FEATURES)
+
 
 def _items_by_cluster(items: pd.DataFrame) -> dict[int, np.ndarray]:
+    """Each cluster's rows in the form that `kernels.distance_sums` takes."""
     return {key: rows[[*FEATURES, "weight", "blur"]].to_numpy(float).T for key, rows in items.groupby("cluster_id")}
 
 
 def _mean_over_cells(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:
+    """One fit's mean silhouette. All points of a cell get the cell's value, and a lone point gets 0."""
     clusters = list(_items_by_cluster(cells).values())
     sizes = np.array([cluster[3].sum() for cluster in clusters])
     result = {**dict(zip(FIT, key)), "points": int(sizes.sum()), "clusters": len(clusters), "silhouette": None}
@@ -84,54 +89,59 @@ def approx_silhouette(points: DataFrame, geometry: DataFrame) -> DataFrame:
 def _tile_sums(members: pd.DataFrame) -> pd.DataFrame:
     """For each point of two blocks, its summed distance to each cluster's points in the other block."""
     tile = members.iloc[0][["block", "partner"]].tolist()
-    sides = [members[members["block"] == block].assign(weight=1.0, blur=0.0) for block in sorted(tile)]
-    left, right = map(_items_by_cluster, sides)
-    left_ids, right_ids = (dict(list(side.groupby("cluster_id")["customer_id"])) for side in sides)
+    left, right = (_items_by_cluster(members[members["block"] == block].assign(blur=0.0)) for block in sorted(tile))
     with_itself = tile[0] == tile[1]
     results = []
     for one, other in combinations_with_replacement(left, 2) if with_itself else product(left, right):
         forth, back = kernels.distance_sums(left[one], right[other])
-        results.append((left_ids[one], one, other, forth))
+        results.append((one, *left[one][:3], other, forth))
         if not (with_itself and one == other):
-            results.append((right_ids[other], other, one, back))
-    columns = ["customer_id", "cluster_id", "target", "distance"]
+            results.append((other, *right[other][:3], one, back))
+    columns = [*_PLACE, "target", "distance"]
     frames = [pd.DataFrame(dict(zip(columns, result))) for result in results]
     return pd.concat(frames) if frames else pd.DataFrame(columns=columns)
 
 
-def silhouette_by_customer(points: DataFrame, max_block_points: int = MAX_BLOCK_POINTS) -> DataFrame:
-    """The exact silhouette of every point of one fit. `points` should be a stored table.
-
-    The definition takes every distance, so the arithmetic is quadratic; use `approx_silhouette` where
-    that is too much. Pairs never become rows, though: points are hashed into equal blocks, whatever the
-    cluster sizes, and a task holds two blocks and returns one sum per point and cluster.
-    """
-    sizes = broadcast_if_small(points.groupBy(F.col("cluster_id").alias("target")).count())
-    cores = points.sparkSession.sparkContext.defaultParallelism
-    blocks = max(math.ceil(points.count() / max_block_points), math.isqrt(4 * cores))
+def _distance_sums(places: DataFrame, max_block_points: int) -> DataFrame:
+    """Per weighted point and `target` cluster, the summed `distance` to all of that cluster's points."""
+    cores = places.sparkSession.sparkContext.defaultParallelism
+    blocks = max(math.ceil(places.count() / max_block_points), math.isqrt(4 * cores))
     higher = "greatest(block, partner)"
-    sums = (
-        points.select("customer_id", "cluster_id", *FEATURES, F.pmod(F.xxhash64("customer_id"), blocks).alias("block"))
+    schema = f"cluster_id int, {', '.join(f'{name} double' for name in FEATURES)}, target int, distance double"
+    return (
+        places.withColumn("block", F.pmod(F.xxhash64(*_PLACE), blocks))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
         .withColumn("tile", F.expr(f"int({higher} * ({higher} + 1) div 2 + least(block, partner))"))
         .repartitionById(blocks * (blocks + 1) // 2, F.col("tile"))
         .groupBy("tile")
-        .applyInPandas(_tile_sums, "customer_id string, cluster_id int, target int, distance double")
-    )
-    return (
-        sums.repartition("customer_id")
-        .groupBy("customer_id", "cluster_id", "target")
+        .applyInPandas(_tile_sums, schema)
+        .groupBy(*_PLACE, "target")
         .agg(F.sum("distance").alias("distance"))
-        .join(sizes, "target")
-        .groupBy("customer_id", "cluster_id")
+    )
+
+
+def silhouette_by_customer(points: DataFrame, max_block_points: int = MAX_BLOCK_POINTS) -> DataFrame:
+    """The exact silhouette of every point of one fit. `points` should be a stored table.
+
+    The definition takes every distance, so the arithmetic is quadratic in the different points; use
+    `approx_silhouette` where that is too much. Pairs never become rows, though. Equal points are merged,
+    the rest is hashed into even blocks whatever the cluster sizes, and a task holds two blocks and
+    returns one sum per point and cluster.
+    """
+    places = materialize(points.groupBy(*_PLACE).agg(F.count("*").alias("weight")))
+    sizes = places.groupBy(F.col("cluster_id").alias("target")).agg(F.sum("weight").alias("size"))
+    means = (
+        with_summary(_distance_sums(places, max_block_points), sizes, ["target"])
+        .groupBy(*_PLACE)
         .agg(
-            F.expr("max(if(target = cluster_id, try_divide(distance, count - 1), NULL)) AS own_distance"),
-            F.expr("min(if(target = cluster_id, NULL, distance / count)) AS neighbor_distance"),
-        )
-        .selectExpr(
-            "*",
-            "if(neighbor_distance IS NULL, NULL, coalesce("
-            "try_divide(neighbor_distance - own_distance, greatest(own_distance, neighbor_distance)), 0D"
-            ")) AS silhouette",
+            F.expr("max(if(target = cluster_id, try_divide(distance, size - 1), NULL)) AS a"),
+            F.expr("min(if(target = cluster_id, NULL, distance / size)) AS b"),
         )
     )
+    return points.join(means, list(_PLACE), "left").selectExpr(
+        "customer_id",
+        "cluster_id",
+        "a AS own_distance",
+        "b AS neighbor_distance",
+        "if(b IS NULL, NULL, coalesce(try_divide(b - a, greatest(a, b)), 0D)) AS silhouette",
+    )

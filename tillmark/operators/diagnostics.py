@@ -16,7 +16,7 @@ from tillmark.operators.distribution import (
     unpivot_values,
     value_counts,
 )
-from tillmark.operators.relational import as_rows, broadcast_if_small, summary_rows, with_all_labels
+from tillmark.operators.relational import as_rows, broadcast_if_few, summary_rows, with_all_labels
 from tillmark.sources.scratch import materialize
 
 TAIL_QUANTILES = {"q90": 0.9, "q95": 0.95, "q99": 0.99, "q999": 0.999}
@@ -104,10 +104,11 @@ def spearman_matrix(customers: DataFrame) -> DataFrame:
             "variable", "value", "double(2 * below + weight - total) AS rank"
         )
     )
+    distinct_values = dict(ranks.groupBy("variable").count().collect())
     ranked = customers.selectExpr(*(f"double({name}) AS {name}_value" for name in MEASURES.values()))
     for label, name in MEASURES.items():
         lookup = ranks.where(f"variable = '{label}'").selectExpr(f"value AS {name}_value", f"rank AS {label}")
-        ranked = ranked.join(broadcast_if_small(lookup), f"{name}_value")
+        ranked = ranked.join(broadcast_if_few(lookup, distinct_values.get(label, 0)), f"{name}_value")
     correlations = ranked.selectExpr(
         *(
             f"try_divide(sum({a} * {b}), sqrt(sum({a} * {a}) * sum({b} * {b}))) AS {a}_{b}"

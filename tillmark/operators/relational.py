@@ -31,6 +31,11 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return F.broadcast(fetched) if fetched.isLocal() else frame
 
 
+def broadcast_if_few(narrow: DataFrame, rows: int) -> DataFrame:
+    """`broadcast_if_small` for a few fixed-width columns whose rows have been counted; fetches nothing."""
+    return F.broadcast(narrow) if rows <= MAX_SMALL_ROWS else narrow
+
+
 def with_summary(frame: DataFrame, summary: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Add to every row the columns of its group's summary row. Without keys there is one such row."""
     if keys:
