@@ -1,6 +1,7 @@
 """Tables kept current batch by batch equal a full rebuild, whatever stops and replays happen on the way."""
 
 import random
+import shutil
 from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import count
@@ -138,6 +139,14 @@ def test_line_streams_survive_stops(spark, odd_dir, tmp_path, kind, statement):
     assert_matches_sql(run_with_two_stops(spark, tmp_path, kind), odd_dir, statement)
 
 
+def test_a_stream_without_its_progress_refuses_to_double_its_tables(spark, odd_dir, tmp_path):
+    FeedHealthStream(spark, str(tmp_path / "original")).backfill(odd_dir)
+    copy = shutil.copytree(tmp_path / "original", tmp_path / "copy", ignore=shutil.ignore_patterns("_progress"))
+    write_rows(tmp_path / "landing/0.parquet", "invoice_lines", [line()])
+    with pytest.raises(StreamingQueryException, match="does not belong to its tables"):
+        FeedHealthStream(spark, str(copy)).catch_up(watch_folder(spark, str(tmp_path / "landing"), "invoice_lines"))
+
+
 def test_segment_scoring_survives_stops(spark, odd_dir, tmp_path):
     centers = read_table(spark, odd_dir, "model_centers")
     result = run_with_two_stops(spark, tmp_path, SegmentScoringStream, centers)

@@ -100,10 +100,12 @@ class StreamJob(ABC):
             return self.catch_up(stream)
 
     def _commit_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if str(batch_id) in self.store.batches[-1:]:
+        if batch_id == self.store.next_version - 1:
             # Stored just before a stop. It must still run, or Spark's state would miss its rows.
             batch.write.format("noop").mode("append").save()
             return
+        if batch_id != self.store.next_version:
+            raise InputError(f"the progress saved in {self.store.root} does not belong to its tables")
         if len(self.tables) > 1:
             batch.persist()
         try:
