@@ -1,6 +1,6 @@
 """Audit raw invoice lines, drop resent copies and sort purchases from exceptions."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.hashing import fingerprint
@@ -32,11 +32,6 @@ def distinct_lines(lines: DataFrame, *columns: str) -> DataFrame:
     return narrow.distinct().drop(*LINE_KEY).withColumn("transaction_amount", line_amount())
 
 
-def clean_lines(lines: DataFrame, *columns: str) -> DataFrame:
-    """The distinct purchases, with or without a known customer."""
-    return distinct_lines(lines.where(is_clean()), *columns)
-
-
 def eligible_lines(lines: DataFrame, *more_columns: str) -> DataFrame:
     """The distinct purchases that name their customer, invoice and date."""
     return distinct_lines(lines.where(is_eligible()), *PURCHASE_COLUMNS, *more_columns)
@@ -47,6 +42,41 @@ def exception_lines(lines: DataFrame, *columns: str) -> DataFrame:
     return distinct_lines(lines.where(~is_clean()), "invoice_no", *columns).withColumns(exception_flags())
 
 
+def net_lines(lines: DataFrame, *summed_by: str) -> DataFrame:
+    """Rows that aggregate like the distinct lines: raw totals per invoice, and a reversal per repeated line.
+
+    `line_rows` and `transaction_amount` may be summed over groups of the columns `summed_by`. A reversal
+    is negative in both and null in the other columns, so distinct counts and extremes of customers,
+    invoices and dates hold as well.
+
+    `distinct_lines` scatters an invoice over all partitions, and grouping it again takes a second shuffle
+    of every line. Here an invoice's rows are combined where they lie, and only the reversals travel twice.
+    """
+    booked = lines.groupBy(*dict.fromkeys([*PURCHASE_COLUMNS, *summed_by])).agg(
+        F.count("*").alias("line_rows"), F.sum(line_amount()).alias("transaction_amount")
+    )
+    reversals = (
+        lines.groupBy(*summed_by, "quantity", "unit_price", *named(line_key()))
+        .agg((1 - F.count("*")).alias("line_rows"))
+        .where("line_rows < 0")
+        .select(*summed_by, "line_rows", (F.col("line_rows") * line_amount()).alias("transaction_amount"))
+    )
+    return booked.unionByName(reversals, allowMissingColumns=True)
+
+
+def net_clean_lines(lines: DataFrame, *summed_by: str) -> DataFrame:
+    return net_lines(lines.where(is_clean()), *summed_by)
+
+
+def net_eligible_lines(lines: DataFrame, *also_summed_by: str) -> DataFrame:
+    return net_lines(lines.where(is_eligible()), "customer_id", *also_summed_by)
+
+
+def line_count(lines: DataFrame) -> Column:
+    """Aggregate: the number of lines. A row stands for `line_rows` of them, or for one without that column."""
+    return F.sum("line_rows") if "line_rows" in lines.columns else F.count("*")
+
+
 def first_deliveries(lines: DataFrame, *columns: str) -> DataFrame:
     """`distinct_lines` that keeps the line's key and the time it was first `received_at`."""
     return (

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillmark.functions.dates import calendar_days, day_after, month_label, month_start
 from tillmark.functions.lines import is_eligible
 from tillmark.functions.numbers import is_close
-from tillmark.operators.cleaning import PURCHASE_COLUMNS, first_deliveries
+from tillmark.operators.cleaning import PURCHASE_COLUMNS, first_deliveries, line_count
 from tillmark.operators.relational import with_summary
 from tillmark.sources.scratch import materialize
 
@@ -30,13 +30,13 @@ def as_reported(customers: DataFrame) -> DataFrame:
 
 
 def customer_totals(eligible: DataFrame, *within: str) -> DataFrame:
-    """Purchases per customer. Partial aggregation by invoice spreads a very large customer."""
+    """Distinct or net eligible lines per customer. Grouping by invoice first spreads a very large customer."""
     return eligible.groupBy(*within, "customer_id").agg(
         F.min("invoice_date").alias("first_purchase_date"),
         F.max("invoice_date").alias("last_purchase_date"),
         F.count_distinct("invoice_no").alias("frequency"),
         F.sum("transaction_amount").alias("monetary"),
-        F.count("*").alias("line_rows"),
+        line_count(eligible).alias("line_rows"),
     )
 
 

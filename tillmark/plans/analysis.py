@@ -68,7 +68,7 @@ def _open_datasets(run: JobRun, baselines: Baselines | None, cleaned: bool) -> _
         return _Datasets(*run.open(*CLEANED_INPUTS, baselines=baselines))
     [raw] = run.open("invoice_lines", baselines=baselines)
     return _Datasets(
-        cleaning.clean_lines(raw, *cleaning.PURCHASE_COLUMNS, "country"),
+        cleaning.net_clean_lines(raw, *cleaning.PURCHASE_COLUMNS, "country"),
         cleaning.eligible_lines(raw, "stock_code"),
         cleaning.exception_lines(raw, "invoice_date"),
     )
@@ -77,7 +77,7 @@ def _open_datasets(run: JobRun, baselines: Baselines | None, cleaned: bool) -> _
 def _answer(run: JobRun, data: _Datasets) -> dict[str, DataFrame]:
     """Write the result tables and the tables behind the figures; gives them as read back.
 
-    Each table of lines is read once and rolled up; all questions are answered from the roll-ups.
+    Each table of lines is rolled up once; all questions are answered from the roll-ups.
     """
     stored = {}
 

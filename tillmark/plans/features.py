@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.errors import InputError
 from tillmark.operators import diagnostics, outliers, scaling, scoring, validation
-from tillmark.operators.cleaning import eligible_lines
+from tillmark.operators.cleaning import net_eligible_lines
 from tillmark.operators.customers import CUSTOMER_COLUMNS, as_reported, customer_totals, with_recency
 from tillmark.plans.run import Baseline, Baselines, JobRun
 from tillmark.sources.scratch import materialize
@@ -30,7 +30,7 @@ def run_features(
         else:
             baselines.pop("eligible_lines", None)
             [lines] = run.open("invoice_lines", baselines=baselines)
-        totals = customer_totals(lines if cleaned else eligible_lines(lines))
+        totals = customer_totals(lines if cleaned else net_eligible_lines(lines))
 
         # Sorted once. Flags, scores and scaled values are added row by row, so their tables stay sorted.
         built = with_recency(materialize(totals.orderBy("customer_id")))

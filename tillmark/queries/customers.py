@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.operators import customers, outliers, scoring, validation
-from tillmark.operators.cleaning import eligible_lines
+from tillmark.operators.cleaning import net_eligible_lines
 from tillmark.operators.customers import CUSTOMER_COLUMNS, MEASURES, as_reported, build_customers
 from tillmark.operators.relational import fetch_if_small
 from tillmark.plans.customer_merge import CustomerMerge
@@ -19,14 +19,14 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's last purchase, recency, frequency and monetary value."""
-    built = build_customers(eligible_lines(_lines(spark, data_dir)))
+    built = build_customers(net_eligible_lines(_lines(spark, data_dir)))
     return as_reported(built).select(*CUSTOMER_COLUMNS, "reference_date")
 
 
 def rfm_spot_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five telling customers recomputed from their lines. Stops if one differs from the table."""
     lines = _lines(spark, data_dir)
-    checked = fetch_if_small(validation.spot_check(build_customers(eligible_lines(lines)), lines))
+    checked = fetch_if_small(validation.spot_check(build_customers(net_eligible_lines(lines)), lines))
     validation.stop_if_any(checked.where("validation_status != 'PASS'"), "the spot check failed")
     return checked
 
@@ -34,12 +34,12 @@ def rfm_spot_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def rfm_full_recount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer recomputed from their lines by a second route, and whether the table agrees."""
     lines = _lines(spark, data_dir)
-    return validation.recount(build_customers(eligible_lines(lines)), lines)
+    return validation.recount(build_customers(net_eligible_lines(lines)), lines)
 
 
 def rfm_evidence_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One record of the input's size and dates and of the result's checks, also as `KEY = value` text."""
-    built = build_customers(eligible_lines(_lines(spark, data_dir)))
+    built = build_customers(net_eligible_lines(_lines(spark, data_dir)))
     flagged = outliers.with_outlier_flags(built, outliers.measure_quartiles(built))
     evidence = fetch_if_small(validation.evidence_summary(flagged))
     write_key_values(evidence, f"{output_dir or new_location(spark, 'evidence')}/evidence_summary.txt")
@@ -63,21 +63,25 @@ def rfm_late_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.late_reconciliation(_lines(spark, data_dir))
 
 
+def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.monthly_snapshots(net_eligible_lines(_lines(spark, data_dir), "invoice_no", "invoice_date"))
+
+
 def rfm_monthly_snapshots(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The customer table as of every month's end, stored by month."""
-    snapshots = as_reported(customers.monthly_snapshots(eligible_lines(_lines(spark, data_dir))))
+    snapshots = as_reported(_snapshots(spark, data_dir))
     return write_report(snapshots, "rfm_snapshots.parquet", output_dir, "snapshot_month")
 
 
 def score_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers move between total scores from each month's end to the next."""
-    snapshots = customers.monthly_snapshots(eligible_lines(_lines(spark, data_dir)))
+    snapshots = _snapshots(spark, data_dir)
     with stashed(as_reported(snapshots).drop("last_purchase_date")) as stored:
         return materialize(scoring.score_migration(stored))
 
 
 def rfm_scores_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers scored within each country, so that small markets are judged on their own."""
-    eligible = eligible_lines(_lines(spark, data_dir).where("country IS NOT NULL"), "country")
+    eligible = net_eligible_lines(_lines(spark, data_dir).where("country IS NOT NULL"), "country")
     scored = scoring.with_scores(build_customers(eligible, "country"), within=["country"])
     return as_reported(scored).select("country", "customer_id", *MEASURES.values(), *scoring.SCORES)

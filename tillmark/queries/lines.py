@@ -50,7 +50,7 @@ def csv_export_read_back(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, invoices, customers and revenue per month, with the peak and the low."""
-    clean = cleaning.clean_lines(_lines(spark, data_dir), *PURCHASE_COLUMNS)
+    clean = cleaning.net_clean_lines(_lines(spark, data_dir), "invoice_date")
     return sales.monthly_trends(sales.invoice_parts(clean, "invoice_date"))
 
 
@@ -67,7 +67,7 @@ def monthly_trends_refresh(spark: SparkSession, data_dir: str, output_dir: str |
 
 def country_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Countries ranked by revenue, with their share and cumulative share."""
-    clean = cleaning.clean_lines(_lines(spark, data_dir), "country", "invoice_no", "customer_id")
+    clean = cleaning.net_clean_lines(_lines(spark, data_dir), "country")
     return sales.country_contribution(sales.invoice_parts(clean, "country"))
 
 
@@ -92,7 +92,7 @@ def purchase_behavior_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def invoice_value_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoices in 60 equal-width bins of their value."""
-    invoices = sales.invoice_parts(cleaning.eligible_lines(_lines(spark, data_dir)))
+    invoices = sales.invoice_parts(cleaning.net_eligible_lines(_lines(spark, data_dir), "invoice_no"))
     return sales.invoice_value_histogram(materialize(invoices.selectExpr("transaction_amount AS invoice_value")))
 
 
