@@ -15,13 +15,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.llm.batches import Columns, as_bytes, map_slices, per_text
+from tillmark.llm.batches import Columns, map_slices, per_text
 from tillmark.llm.documents import doc_id, whole_text
 from tillmark.llm.learning import Adam, labelled_sample, sigmoid
-from tillmark.llm.words import Words, distinct, hash_each, scramble
+from tillmark.llm.words import Words, distinct, hash_each
 
 PUNCTUATION = string.punctuation + "¡¿«»‘’“”„…"
-STEM_LETTERS = 5
+STEM_LETTERS = (4, 6)
 # The likelihood-ratio statistic that a feature needs to be considered; chance reaches it once in 200 tries.
 MIN_EVIDENCE = 6.63
 TRAINING_STEPS = 600
@@ -33,10 +33,10 @@ SEVERITY = "severity double, grade int, toxic_probability double"
 
 
 def _features(words: Words) -> np.ndarray:
-    """Two rows of hashes with a column per entry of the vocabulary: the bare lower-case word, and its stem."""
+    """Hashes with a column per entry of the vocabulary: of the bare lower-case word, and of its stems."""
     bare = pc.utf8_trim(pc.utf8_lower(words.vocabulary), PUNCTUATION)
-    stems = pc.utf8_slice_codeunits(bare, 0, STEM_LETTERS)
-    return np.stack([hash_each(as_bytes(bare)), scramble(hash_each(as_bytes(stems)))]).view(np.int64)
+    stems = (hash_each(pc.utf8_slice_codeunits(bare, 0, letters)) + letters for letters in STEM_LETTERS)
+    return np.stack([hash_each(bare), *stems]).view(np.int64)
 
 
 @dataclass(frozen=True)
@@ -51,8 +51,10 @@ class Presence:
     def of(cls, words: Words, found: np.ndarray, wanted: np.ndarray) -> "Presence":
         """Which of the `wanted` features each text has, given those `found` for its vocabulary."""
         index = pc.index_in(pa.array(found.ravel()), pa.array(wanted)).fill_null(-1).to_numpy()
-        columns, width = index.reshape(found.shape)[:, words.ids], max(len(wanted), 1)
-        cells = distinct((words.owners * width + columns)[columns >= 0])
+        index, width = index.reshape(found.shape), max(len(wanted), 1)
+        telling = np.flatnonzero((index >= 0).any(axis=0)[words.ids])
+        columns = index[:, words.ids[telling]]
+        cells = distinct((words.owners[telling] * width + columns)[columns >= 0])
         return cls(cells // width, cells % width, (len(words.counts), len(wanted)))
 
     @classmethod

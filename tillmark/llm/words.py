@@ -1,14 +1,14 @@
 """The words of many texts as flat arrays, and hashes of their n-grams."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
-from tillmark.llm.batches import as_bytes
+BYTE_MASKS = np.array([(1 << 8 * kept) - 1 for kept in range(9)], np.uint64)
+GOLDEN_GAMMA = 0x9E3779B97F4A7C15
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -18,8 +18,21 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
-def hash_each(pieces: Sequence[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, pieces), np.uint64, len(pieces))
+def hash_each(strings: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string, summed over its pieces of eight bytes straight from Arrow's buffers."""
+    binary = strings.cast(pa.large_binary())
+    _, borders, content = binary.buffers()
+    offsets = np.frombuffer(borders, np.int64)[binary.offset :][: len(binary) + 1]
+    padded = np.append(np.frombuffer(content or b"", np.uint8), np.zeros(8, np.uint8))
+    eight_from = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
+    lengths = np.diff(offsets)
+    pieces = np.maximum((lengths + 7) >> 3, 1)
+    firsts = np.cumsum(pieces) - pieces
+    skipped = (np.arange(pieces.sum()) - np.repeat(firsts, pieces)) << 3
+    values = eight_from[np.repeat(offsets[:-1], pieces) + skipped]
+    values &= BYTE_MASKS[np.minimum(np.repeat(lengths, pieces) - skipped, 8)]
+    placed = scramble(values + (skipped.view(np.uint64) + 1) * GOLDEN_GAMMA)
+    return scramble(np.add.reduceat(placed, firsts) + lengths.view(np.uint64))
 
 
 def distinct(values: np.ndarray) -> np.ndarray:
@@ -75,7 +88,7 @@ class Words:
         return np.bincount(self.owners, per_word, len(self.counts))
 
     def vocabulary_hashes(self) -> np.ndarray:
-        return hash_each(as_bytes(self.vocabulary))
+        return hash_each(self.vocabulary)
 
     def ngram_hashes(self, order: int) -> Iterator[np.ndarray]:
         """For n from 1 to `order`, the hash of the n words that end at each word; of fewer at a text's start."""
