@@ -77,7 +77,7 @@ def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
-            if path.stem in TABLES:
+            if path.stem in statement:
                 connection.read_parquet(str(path / "**/*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return pa.table(connection.sql(statement))
 
