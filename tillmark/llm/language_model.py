@@ -25,65 +25,79 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.errors import InputError
-from tillmark.llm.batches import Columns, arrow_schema, as_bytes, map_slices, record_batch
+from tillmark.llm.batches import Columns, arrow_schema, map_slices, record_batch
 from tillmark.llm.documents import doc_id, whole_text
-from tillmark.llm.words import Words, occurrences
+from tillmark.llm.words import Words, occurrences, run_lengths
 from tillmark.sources.scratch import materialize, stashed
 
 KEY_BITS = 56
 BLOCK_BYTES = 8 << 20
-# No UTF-8 text holds this byte.
-SEPARATOR = b"\xff"
+BLOCKS = "doc_ids array<bigint>, vocabulary binary, ids binary, offsets binary, words bigint"
 NGRAMS = "part bigint, block bigint, scored boolean, gaps binary, counts binary"
 JOINED = "part bigint, block bigint, counts binary"
 SCORES = "doc_id bigint, n_words bigint, log10_score double, matched_words bigint, unseen_words bigint"
 
 
 def _pack(numbers: np.ndarray) -> bytes:
-    """Whole numbers with their bytes grouped by significance, so that the zeros of small ones compress away."""
-    return zstandard.compress(numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+    """Whole numbers with their bytes grouped by significance, and each group compressed by its own statistics."""
+    planes = numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T
+    stream = zstandard.ZstdCompressor(1).compressobj(planes.size)
+    blocks = [stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
+    return b"".join(blocks) + stream.flush()
 
 
 def _unpack(packed: bytes) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1).T.copy().view("<i8").ravel()
 
 
+def _pack_words(words: Words) -> tuple[bytes, bytes, bytes]:
+    """Frequent words get the small ids and rare ones stand in alphabetical order, which makes both pack well."""
+    uses = np.bincount(words.ids, minlength=len(words.vocabulary))
+    order = pc.sort_indices(pa.table({"uses": uses, "word": words.vocabulary}), [("uses", "descending"), ("word", "ascending")])
+    listed = pa.ListArray.from_arrays([0, len(order)], words.vocabulary.take(order).cast(pa.string()))
+    vocabulary = zstandard.compress(pc.binary_join(listed, " ")[0].as_buffer())
+    return vocabulary, _pack(np.argsort(order.to_numpy())[words.ids]), _pack(words.offsets)
+
+
+def _unpack_words(block: dict) -> Words:
+    vocabulary = pc.split_pattern(pa.array([zstandard.decompress(block["vocabulary"])]), " ").flatten()
+    return Words(vocabulary, _unpack(block["ids"]), _unpack(block["offsets"]))
+
+
 def _blocks(docs: DataFrame, block_bytes: int, counted: bool, scored: bool) -> DataFrame:
-    """A row per run of documents, with their lower-cased texts compressed together."""
+    """A row per run of documents, with their lower-cased words."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            texts = as_bytes(pc.utf8_lower(batch["text"]))
-            words = sum(len(text.split()) for text in texts)
-            yield [batch["doc_id"].to_pylist()], [zstandard.compress(SEPARATOR.join(texts))], [words]
+            words = Words.of(pc.utf8_lower(batch["text"]))
+            yield [[value] for value in (batch["doc_id"].to_pylist(), *_pack_words(words), len(words.ids))]
 
-    columns = "doc_ids array<bigint>, texts binary, words bigint"
-    blocks = map_slices(docs.select(doc_id(), whole_text()), gather, columns, block_bytes)
+    blocks = map_slices(docs.select(doc_id(), whole_text()), gather, BLOCKS, block_bytes)
     return blocks.withColumns({"counted": F.lit(counted), "scored": F.lit(scored)})
 
 
-def _explode(texts: bytes, order: int) -> tuple[Words, list[np.ndarray], np.ndarray]:
-    """A block's words; for each length of n-gram the words at which one ends; and the keys of all those n-grams."""
-    words = Words.of(pa.array(zstandard.decompress(texts).split(SEPARATOR), pa.large_string()))
-    positions = words.positions
-    ends = [np.flatnonzero(positions >= before) for before in range(order)]
-    hashes = np.concatenate([grams[at] for grams, at in zip(words.ngram_hashes(order), ends)])
-    return words, ends, (hashes >> (64 - KEY_BITS)).view(np.int64)
+def _explode(words: Words, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """One length of n-gram at a time: whether one ends at each word, and their keys. Longer ones have higher keys."""
+    preceding, keys_per_length = np.minimum(words.positions, order).astype(np.int16), (1 << KEY_BITS) // order
+    for before, hashes in enumerate(words.ngram_hashes(order)):
+        ends = preceding >= before
+        yield ends, (hashes[ends] % keys_per_length + before * keys_per_length).view(np.int64)
 
 
 def _partition_ngrams(
     order: int, parts: int, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Each block's different n-grams with their counts, as a row per hash partition."""
-    for block in (block for batch in batches for block in batch.to_pylist()):
-        keys, counts = np.unique(_explode(block["texts"], order)[2], return_counts=True)
-        part = keys // -(-(1 << KEY_BITS) // parts)
-        starts = np.flatnonzero(np.diff(part, prepend=-1))
-        cells = [slice(start, stop) for start, stop in pairwise([*starts, len(keys)])]
-        gaps = [_pack(np.diff(keys[cell], prepend=0)) for cell in cells]
-        added = [_pack(counts[cell] * block["counted"]) for cell in cells]
-        sender = [[block[name]] * len(cells) for name in ("block", "scored")]
-        yield record_batch([part[starts], *sender, gaps, added], schema)
+    """Each block's different n-grams with their counts, as a row per length and hash partition."""
+    for block in (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch))):
+        for before, (_, found) in enumerate(_explode(_unpack_words(block), order)):
+            keys, counts = np.unique(found, return_counts=True)
+            part = keys // -(-(1 << KEY_BITS) // parts) + before
+            starts = np.flatnonzero(np.diff(part, prepend=-1))
+            cells = [slice(start, stop) for start, stop in pairwise([*starts, len(keys)])]
+            gaps = [_pack(np.diff(keys[cell], prepend=0)) for cell in cells]
+            added = [_pack(counts[cell] * block["counted"]) for cell in cells]
+            sender = [[block[name]] * len(cells) for name in ("block", "scored")]
+            yield record_batch([part[starts], *sender, gaps, added], schema)
 
 
 def _count_and_join(ngrams: pa.Table) -> pa.Table:
@@ -97,23 +111,38 @@ def _count_and_join(ngrams: pa.Table) -> pa.Table:
     return ngrams.select(["part", "block"]).append_column("counts", packed).filter(ngrams["scored"])
 
 
+def _counts_by_word(words: Words, joined: pa.Table, order: int, leave_own_out: bool) -> Iterator[np.ndarray]:
+    """One length at a time, the count of the n-gram that ends at each word; 0 where the text is too short for one."""
+    # In the order of their partitions, the counts follow the block's ascending keys.
+    cells = map(_unpack, joined.sort_by("part")["counts"].to_pylist())
+    for ends, keys in _explode(words, order):
+        ascending = np.argsort(keys)
+        repeats = run_lengths(keys[ascending])
+        counts, done, placed = np.empty(len(keys), np.int64), 0, 0
+        while placed < len(keys):
+            cell = next(cells)
+            spread = np.repeat(cell, repeats[done : done + len(cell)])
+            counts[ascending[placed : placed + len(spread)]] = spread
+            done, placed = done + len(cell), placed + len(spread)
+        del ascending, repeats
+        for start, stop in pairwise(np.append(0, np.cumsum(ends))[words.offsets]) if leave_own_out else ():
+            counts[start:stop] -= occurrences(keys[start:stop])
+        by_word = np.zeros(len(ends), np.int64)
+        by_word[ends] = counts
+        del counts, keys
+        yield by_word
+
+
 def _sum_by_document(block: dict, joined: pa.Table, order: int, backoff: float, corpus_words: int) -> Columns:
-    words, ends, keys = _explode(block["texts"], order)
-    owners, entry = words.owners, np.unique(keys, return_inverse=True)[1]
-    corpus_counts = np.concatenate([keys[:0], *map(_unpack, joined.sort_by("part")["counts"].to_pylist())])
-    # Level 0 is the empty n-gram, which occurs once per word of the corpus. A word never seen backs off to 1 of those.
-    context = np.maximum(corpus_words - words.counts * block["counted"], 1)[owners]
-    scores, longest = -np.log10(context), np.zeros(len(owners), np.int64)
-    for length, (at, entries) in enumerate(zip(ends, np.split(entry, np.cumsum([len(at) for at in ends]))), 1):
-        count = np.zeros(len(owners), np.int64)
-        count[at] = corpus_counts[entries]
-        if block["counted"]:
-            count[at] -= occurrences(owners[at] * len(corpus_counts) + entries)
-        seen = np.flatnonzero(count)
-        scores[at] += np.log10(backoff)
-        scores[seen] = np.log10(count[seen] / np.maximum(context[seen], count[seen]))
-        longest[seen] = length
+    words = _unpack_words(block)
+    # Single words have the whole corpus as their context. One never seen backs off to a count of 1.
+    context = np.repeat(np.maximum(corpus_words - words.counts * block["counted"], 1), words.counts)
+    frequency, longest = 1 / context, np.zeros(len(context), np.int16)
+    for length, count in enumerate(_counts_by_word(words, joined, order, block["counted"]), 1):
+        np.divide(count, np.maximum(context, count), out=frequency, where=count > 0)
+        longest[count > 0] = length
         context = np.roll(count, 1)
+    scores = np.log10(frequency) + np.log10(backoff) * (np.minimum(words.positions + 1, order) - longest)
     return block["doc_ids"], words.counts, *map(words.sum_by_text, (scores, longest == order, longest == 0))
 
 

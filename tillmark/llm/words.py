@@ -46,10 +46,21 @@ def dense_ids(values: np.ndarray) -> np.ndarray:
     return pa.array(values).dictionary_encode().indices.to_numpy().astype(np.int64)
 
 
+def run_lengths(ordered: np.ndarray) -> np.ndarray:
+    """How often each different value occurs in a sorted array."""
+    is_border = np.ones(len(ordered) + 1, bool)
+    is_border[1:-1] = ordered[1:] != ordered[:-1]
+    [borders] = is_border.nonzero()
+    return borders[1:] - borders[:-1]
+
+
 def occurrences(values: np.ndarray) -> np.ndarray:
     """For each entry, the number of entries that equal it."""
-    ids = dense_ids(values)
-    return np.bincount(ids)[ids]
+    order = np.argsort(values)
+    runs = run_lengths(values[order])
+    counts = np.empty_like(order)
+    counts[order] = np.repeat(runs, runs)
+    return counts
 
 
 @dataclass(frozen=True)
