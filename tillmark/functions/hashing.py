@@ -1,18 +1,20 @@
 """Digests of rows and order-free fingerprints of tables."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def row_hash(columns: Sequence[str], seed: int = 0) -> Column:
-    """A 64-bit hash of the columns.
+def row_hash(columns: Sequence[str], seed: int = 0, hashed_as: Mapping[str, str] | None = None) -> Column:
+    """A 64-bit hash of the columns, some of which may be `hashed_as` another type.
 
     `xxhash64` skips nulls, so each value is preceded by its null flag. Otherwise a value could
     move to an empty neighbouring column unnoticed.
     """
-    return F.expr(f"xxhash64({seed}, " + ", ".join(f"isnull(`{name}`), `{name}`" for name in columns) + ")")
+    values = (f"cast(`{name}` AS {hashed_as[name]})" if name in (hashed_as or {}) else f"`{name}`" for name in columns)
+    return F.expr(f"xxhash64({seed}, " + ", ".join(f"isnull({value}), {value}" for value in values) + ")")
 
 
 def hash_total(columns: Sequence[str]) -> Column:
@@ -27,3 +29,10 @@ def hash_total(columns: Sequence[str]) -> Column:
 def fingerprint(columns: Sequence[str]) -> Column:
     """Aggregate: text that changes, barring chance, whenever the multiset of rows does."""
     return F.concat_ws(":", F.count("*"), hash_total(columns))
+
+
+def scramble(values: np.ndarray) -> np.ndarray:
+    """The SplitMix64 finaliser: a bijection of unsigned 64-bit integers that spreads every bit."""
+    values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
+    values = (values ^ (values >> 27)) * 0x94D049BB133111EB
+    return values ^ (values >> 31)
