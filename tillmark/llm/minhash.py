@@ -8,7 +8,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tillmark.errors import InputError
-from tillmark.llm.words import Words, distinct, scramble
+from tillmark.functions.hashing import scramble
+from tillmark.llm.words import Words, distinct
 
 EMPTY = np.iinfo(np.uint64).max
 

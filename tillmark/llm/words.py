@@ -7,17 +7,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from tillmark.functions.hashing import scramble
+
 BYTE_MASKS = np.array([(1 << 8 * kept) - 1 for kept in range(9)], np.uint64)
 GOLDEN_GAMMA = 0x9E3779B97F4A7C15
 
 
-def scramble(values: np.ndarray) -> np.ndarray:
-    """The SplitMix64 finaliser: a bijection of unsigned 64-bit integers that spreads every bit."""
-    values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
-    values = (values ^ (values >> 27)) * 0x94D049BB133111EB
-    return values ^ (values >> 31)
-
-
 def hash_each(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string, summed over its pieces of eight bytes straight from Arrow's buffers."""
     binary = strings.cast(pa.large_binary())
