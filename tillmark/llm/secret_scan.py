@@ -38,10 +38,10 @@ BASE_RULES = (
 # Published formats of keys and tokens.
 FORMAT_RULES = (
     Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"),
-    Rule("github_token", r"\bgh[pousr]_[A-Za-z0-9]{36,}"),
-    Rule("slack_token", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
+    Rule("github_token", r"(?<!\w)gh[pousr]_[A-Za-z0-9]{36,}"),
+    Rule("slack_token", r"(?<!\w)xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("web_token", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
-    Rule("bearer", r"(?i)\bbearer [A-Za-z0-9._~+/-]{20,}=*"),
+    Rule("bearer", r"(?i)(?<!\w)bearer [A-Za-z0-9._~+/-]{20,}=*"),
     Rule("url_password", r"://[^\s:/@]{1,64}:[^\s/@]{3,128}@"),
 )
 RULES = BASE_RULES + FORMAT_RULES

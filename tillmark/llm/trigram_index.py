@@ -113,10 +113,14 @@ def build_index(docs: DataFrame, only: Collection[str] | None = None) -> DataFra
     A full index can be stored, sorted by trigram, and serves any later pattern. For a single search,
     `only` names the trigrams whose postings will be read.
     """
-    # A lookahead consumes nothing, so overlapping trigrams are all found.
-    wanted = "..." if only is None else "|".join(map(re.escape, sorted(only))) or "(?!)"
-    trigrams = F.regexp_extract_all(F.lower("text"), F.lit(f"(?s)(?=({wanted}))"), 1)
-    return keyed_texts(docs).select(F.explode(F.array_distinct(trigrams)).alias("trigram"), "key")
+    lowered = keyed_texts(docs).select("key", F.lower("text").alias("lowered"))
+    if only is None:
+        # A lookahead consumes nothing, so overlapping trigrams are all found.
+        trigrams = F.array_distinct(F.regexp_extract_all("lowered", F.lit("(?s)(?=(...))"), 1))
+    else:
+        held = (F.when(F.col("lowered").contains(gram), gram) for gram in sorted(set(only)))
+        trigrams = F.array(*held).cast("array<string>")
+    return lowered.select(F.explode(trigrams).alias("trigram"), "key").filter("trigram IS NOT NULL")
 
 
 def search_index(index: DataFrame, queries: Mapping[str, Query]) -> DataFrame:
