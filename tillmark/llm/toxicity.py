@@ -27,8 +27,10 @@ MIN_EVIDENCE = 6.63
 TRAINING_STEPS = 600
 LEARNING_RATE = 0.3
 # The cost of one unit of weight, in units of one example's loss.
-SPARSITY = 1.0
+SPARSITY = 0.5
 MIN_THRESHOLD_GAP = 1e-3
+# Below a half, because a toxic text that stays does more harm than a harmless one that goes.
+REJECT_FROM = 0.3
 SEVERITY = "severity double, grade int, toxic_probability double"
 
 
@@ -188,7 +190,7 @@ def train_toxicity_model(
     return ToxicityModel(features[weights > 0], weights[weights > 0], thresholds)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, reject_from: float = 0.5) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: ToxicityModel, reject_from: float = REJECT_FROM) -> DataFrame:
     """`doc_id`, expected `severity`, median `grade`, `toxic_probability` and `toxic` for every row, repeated ones too.
 
     Null and empty texts have no features and so the lowest severity. A probability of exactly `reject_from` is toxic.
@@ -197,6 +199,6 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, reject_from: float = 0
     return assessed.withColumn("toxic", F.col("toxic_probability") >= reject_from)
 
 
-def drop_toxic(docs: DataFrame, model: ToxicityModel, reject_from: float = 0.5) -> DataFrame:
+def drop_toxic(docs: DataFrame, model: ToxicityModel, reject_from: float = REJECT_FROM) -> DataFrame:
     """The rows that `score_toxicity` does not call toxic, unchanged and without a shuffle."""
     return docs.filter(model.assess()["toxic_probability"] < reject_from)
