@@ -22,7 +22,7 @@ TRAINING_STEPS = 3000
 STEP_EXAMPLES = 256
 LEARNING_RATE = 0.005
 # The weight penalty, in units of one example's loss, so that it fades as labels become plentiful.
-WEIGHT_PENALTY = 10.0
+WEIGHT_PENALTY = 2.0
 
 
 @dataclass(frozen=True)

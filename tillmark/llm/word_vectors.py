@@ -48,10 +48,10 @@ class WordVectors:
 
     @property
     def pooled_width(self) -> int:
-        return 2 * self.vectors.shape[1] + 1
+        return 3 * self.vectors.shape[1]
 
     def pool(self, texts: pa.Array) -> np.ndarray:
-        """Per text, the mean and spread of its words' vectors and the mean likeness of neighbours; zeros if wordless."""
+        """Per text, the mean and spread of its words' vectors and their change from word to word; zeros if wordless."""
         words = Words.of(texts)
         rows = _table_rows(words, self.known)
         pooled = np.zeros((len(texts), self.pooled_width), np.float32)
@@ -61,16 +61,16 @@ class WordVectors:
         return pooled
 
     def _pool_one(self, rows: np.ndarray, step: int = 4096) -> np.ndarray:
-        total, squares, likeness = np.zeros(self.vectors.shape[1]), np.zeros(self.vectors.shape[1]), 0.0
+        total, squares, changes = np.zeros((3, self.vectors.shape[1]))
         for start in range(0, len(rows), step):
             with_next = self.vectors[rows[start : start + step + 1]]
-            own = with_next[:step]
+            own, change = with_next[:step], with_next[1:] - with_next[:-1]
             total += own.sum(axis=0)
             squares += np.einsum("ij,ij->j", own, own)
-            likeness += np.einsum("ij,ij->", with_next[1:], with_next[:-1])
+            changes += np.einsum("ij,ij->j", change, change)
         mean = total / len(rows)
         spread = np.sqrt(np.maximum(squares / len(rows) - mean**2, 0))
-        return np.concatenate([mean, spread, [likeness / len(rows)]])
+        return np.concatenate([mean, spread, np.sqrt(changes / max(len(rows) - 1, 1))])
 
 
 def frequent_words(docs: DataFrame, size: int) -> np.ndarray:
