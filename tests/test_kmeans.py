@@ -8,7 +8,7 @@ import pytest
 
 from tests import brute_force
 from tests.support import assert_rows, rows, table
-from tillmark.operators.clustering import blocks, kernels
+from tillmark.operators.clustering import blocks, fits as saved_fits
 from tillmark.operators.clustering.kmeans import KMeansTrainer
 from tillmark.operators.clustering.points import assign_nearest, usable_points
 from tillmark.operators.clustering.stability import RANDOM_STATES
@@ -137,7 +137,7 @@ def test_no_points_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
 
 
-def test_fits_are_good_and_repeatable_when_points_outnumber_the_summary(spark, monkeypatch):
+def test_fits_are_good_and_do_not_depend_on_the_layout(spark, monkeypatch):
     random = np.random.default_rng(5)
     clouds = {
         "tails": np.vstack([random.lognormal(0, 1.2, (6000, 3)), [[1e9, 0, 0]]]),
@@ -146,7 +146,6 @@ def test_fits_are_good_and_repeatable_when_points_outnumber_the_summary(spark, m
     wanted = [(name, k, 42) for name in clouds for k in (3, 8)]
     with KMeansTrainer(as_features(spark, **clouds).coalesce(1)) as trainer:
         fits = trainer.fit(wanted)
-        assert all(summary.shape[1] <= blocks.SUMMARY_CELLS for summary in trainer.summaries.values())
     monkeypatch.setattr(blocks, "MAX_UNREDUCED_TASKS", 0)
     with KMeansTrainer(as_features(spark, **clouds).repartition(7)) as trainer:
         refits = trainer.fit(wanted)
@@ -156,23 +155,50 @@ def test_fits_are_good_and_repeatable_when_points_outnumber_the_summary(spark, m
         assert fit.centers == pytest.approx(refit.centers)
 
 
-def test_points_closer_than_any_grid_cell_still_fill_every_cluster(spark):
+def test_very_close_points_still_fill_every_cluster(spark):
     cloud = np.repeat([[1 + n * 1e-7, 1, 1] for n in (0, 1, 5, 6)], 3, axis=0)
     with KMeansTrainer(as_features(spark, close=cloud)) as trainer:
         assert [fit.sizes for fit in trainer.fit_grid()] == [[6, 6], [6, 3, 3]]
         assert [fit.sizes for fit in trainer.fit([("close", 4, 0), ("close", 5, 0), ("absent", 2, 0)])] == [[3] * 4]
 
 
-def test_grid_summaries_merge_to_the_summary_of_the_whole():
-    cloud = np.random.default_rng(6).standard_cauchy((3, 3000))
-    whole, merged = kernels.GridSummary(100), kernels.GridSummary(100)
-    whole.add_points(cloud)
-    for share in np.split(cloud, [5, 2000], axis=1):
-        part = kernels.GridSummary(100)
-        part.add_points(share)
-        merged.add_cells(part.coarseness, part.cells, part.sums)
-    assert 50 <= len(whole.cells) <= 100 and list(merged.cells) == list(whole.cells)
-    assert merged.sums == pytest.approx(whole.sums) and whole.sums[0].sum() == 3000
+@pytest.mark.parametrize("heights", [(800, 900), (2000, 2200)])
+def test_two_small_far_groups_are_told_apart(spark, heights):
+    random = np.random.default_rng(1)
+    crowd = random.normal(size=(20_000, 3))
+    cloud = np.vstack([crowd, *([0.1, 0.1, height] + random.normal(0, 0.001, (100, 3)) for height in heights)])
+    with KMeansTrainer(as_features(spark, far=cloud).coalesce(2)) as trainer:
+        [fit] = trainer.fit([("far", 3, 42)])
+    assert fit.sizes == [20_000, 100, 100]
+    brute_force.assert_good_centers(cloud, fit.centers)
+
+
+def test_iterations_count_the_winning_starts_rounds_on_all_points(spark, monkeypatch):
+    cloud, passes, measure = np.random.default_rng(6).random((500, 3)), [], blocks.PointBlocks.cluster_sums
+    monkeypatch.setattr(blocks.PointBlocks, "cluster_sums", lambda self, new: passes.append(new) or measure(self, new))
+    with KMeansTrainer(as_features(spark, even=cloud).coalesce(2)) as trainer:
+        [fit] = trainer.fit([("even", 4, 0)])
+    starts = [centers for _, centers in passes[0]]
+    assert len(starts) == 20 and all((brute_force.distances(seeds, cloud).min(axis=1) == 0).all() for seeds in starts)
+    for _ in range(fit.iterations):
+        starts = [brute_force.lloyd_step(cloud, centers) for centers in starts]
+    assert any(np.allclose(np.sort(centers, axis=0), np.sort(fit.centers, axis=0)) for centers in starts)
+    assert len(passes[-1]) < 20
+
+
+def test_seeds_are_drawn_in_proportion_to_their_squared_distance(spark):
+    cloud = np.array([[x, 0.0, 0.0] for x in (0, 1, 1, 1, 2, 3)])
+    salts = np.random.default_rng(7).integers(2**64, size=(1000, 4), dtype=np.uint64)
+    with blocks.PointBlocks(as_features(spark, row=cloud).repartition(3)) as packed:
+        inertias, draws = packed.try_seeds([blocks.Trials("row", cloud[:0], cloud[:1], own) for own in salts])
+    shares = np.bincount(draws[:, 0, :, 0].astype(int).ravel()) / salts.size
+    assert (inertias == 16).all() and shares == pytest.approx([0, 3 / 16, 4 / 16, 9 / 16], abs=0.025)
+
+
+def test_saved_models_may_be_trained_in_groups(spark, odd_dir, monkeypatch):
+    together = rows(models.kmeans_warm_start(spark, odd_dir))
+    monkeypatch.setattr(saved_fits, "CENTERS_PER_GROUP", len(together))
+    assert_rows(models.kmeans_warm_start(spark, odd_dir), together)
 
 
 def test_assignment_by_join_equals_assignment_in_tasks(spark, odd_dir, request):

@@ -4,7 +4,8 @@ Each pass serves any number of models at once, and returns a few numbers per cen
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,53 +16,48 @@ from tillmark.operators.clustering import kernels
 from tillmark.operators.scaling import FEATURES
 from tillmark.sources.scratch import materialize
 
-SUMMARY_CELLS = 4096
 SUM_COLUMNS = ("size", *FEATURES, "inertia")
 
 # With more tasks than this, their partial sums are added up by a shuffle before they are fetched.
 MAX_UNREDUCED_TASKS = 64
 
+# Models are compared with a block in stacks of about this many distances, which fit the processor's cache.
+_STACK_DISTANCES = 20_000
+_PICK_COLUMNS = ("priority", *(f"picked_{name}" for name in FEATURES))
+
 Batches = Iterator[pa.RecordBatch]
 
-_SUMMARY_SCHEMA = "candidate string, coarseness long, cells binary, sums binary"
 
+class Measured(NamedTuple):
+    """A model's two results of `kernels.cluster_sums`, over all points."""
 
-def _pack(batches: Batches) -> Batches:
-    for batch in batches:
-        candidates = batch.column("candidate").dictionary_encode()
-        codes = candidates.indices.to_numpy()
-        points = np.array([batch.column(name).to_numpy() for name in FEATURES])
-        packed = [points[:, codes == code].tobytes() for code in range(len(candidates.dictionary))]
-        yield pa.record_batch({"candidate": candidates.dictionary, "points": pa.array(packed, pa.binary())})
+    sums: np.ndarray
+    farthest: np.ndarray
 
 
-def _unpack(batches: Batches) -> Iterator[tuple[str, np.ndarray]]:
-    for batch in batches:
-        for block in batch.to_pylist():
-            yield block["candidate"], np.frombuffer(block["points"]).reshape(len(FEATURES), -1)
-
+class Trials(NamedTuple):
+    """One step of a start's seeding: the centres `chosen` so far, `proposals` for the next, and a salt per draw."""
 
-def _summary_rows(summaries: Mapping[str, kernels.GridSummary]) -> Batches:
-    for candidate, summary in summaries.items():
-        content = {"coarseness": summary.coarseness, "cells": summary.cells.tobytes(), "sums": summary.sums.tobytes()}
-        yield pa.RecordBatch.from_pylist([{"candidate": candidate, **content}])
+    candidate: str
+    chosen: np.ndarray
+    proposals: np.ndarray | None
+    salts: np.ndarray
 
 
-def _summarize(batches: Batches) -> Batches:
-    summaries = defaultdict(lambda: kernels.GridSummary(SUMMARY_CELLS))
-    for candidate, points in _unpack(batches):
-        summaries[candidate].add_points(points)
-    yield from _summary_rows(summaries)
+def _pack(batches: Batches) -> Batches:
+    for batch in batches:
+        candidates = batch.column("candidate").dictionary_encode()
+        members = [candidates.indices.to_numpy() == code for code in range(len(candidates.dictionary))]
+        arrays = {"points": np.array([batch[name].to_numpy() for name in FEATURES]), "lots": batch["lot"].to_numpy()}
+        packed = {name: pa.array([values[..., own].tobytes() for own in members]) for name, values in arrays.items()}
+        yield pa.record_batch({"candidate": candidates.dictionary, **packed})
 
 
-def _merge_summaries(batches: Batches) -> Batches:
-    summaries = defaultdict(lambda: kernels.GridSummary(SUMMARY_CELLS))
+def _unpack(batches: Batches) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
     for batch in batches:
-        for part in batch.to_pylist():
-            cells = np.frombuffer(part["cells"], np.int64)
-            sums = np.frombuffer(part["sums"]).reshape(-1, len(cells))
-            summaries[part["candidate"]].add_cells(part["coarseness"], cells, sums)
-    yield from _summary_rows(summaries)
+        for block in batch.to_pylist():
+            points = np.frombuffer(block["points"]).reshape(len(FEATURES), -1)
+            yield block["candidate"], points, np.frombuffer(block["lots"], np.uint64)
 
 
 class PointBlocks:
@@ -69,8 +65,9 @@ class PointBlocks:
 
     def __init__(self, points: DataFrame) -> None:
         self.spark = points.sparkSession
-        packed = points.select("candidate", *FEATURES).mapInArrow(_pack, "candidate string, points binary")
-        self._blocks = materialize(packed)
+        # A point's lot stands in for its random numbers. Equal points get different lots from their other columns.
+        drawn = points.select("candidate", *FEATURES, F.xxhash64(*sorted(points.columns)).alias("lot"))
+        self._blocks = materialize(drawn.mapInArrow(_pack, "candidate string, points binary, lots binary"))
         self._tasks = self._blocks.rdd.getNumPartitions()
 
     def __enter__(self) -> "PointBlocks":
@@ -80,44 +77,76 @@ class PointBlocks:
     def __exit__(self, *failure) -> None:
         self._blocks.unpersist()
 
-    def summaries(self) -> dict[str, np.ndarray]:
-        """Per candidate, at most `SUMMARY_CELLS` columns of a count and three feature sums."""
-        parts = self._blocks.mapInArrow(_summarize, _SUMMARY_SCHEMA)
-        merged = parts.repartition("candidate").mapInArrow(_merge_summaries, _SUMMARY_SCHEMA)
-        return {row.candidate: np.frombuffer(row.sums).reshape(1 + len(FEATURES), -1) for row in merged.collect()}
-
-    def cluster_sums(self, models: Sequence[tuple[str, np.ndarray]]) -> list[np.ndarray]:
-        """`kernels.cluster_sums` over all points, for each given candidate and set of centres."""
-        starts = np.cumsum([0, *(len(centers) for _, centers in models)])
-
-        def add_up(batches: Batches) -> Batches:
-            sums = np.zeros((starts[-1], len(SUM_COLUMNS)))
-            for candidate, points in _unpack(batches):
-                for start, (wanted, centers) in zip(starts, models):
-                    if wanted == candidate:
-                        sums[start : start + len(centers)] += kernels.cluster_sums(points, centers)
-            used = np.flatnonzero(sums[:, 0])
-            yield pa.record_batch([used, *sums[used].T], ["center", *SUM_COLUMNS])
-
-        partial = self._blocks.mapInArrow(add_up, "center long, " + ", ".join(f"{name} double" for name in SUM_COLUMNS))
-        if self._tasks > MAX_UNREDUCED_TASKS:
-            partial = partial.groupBy("center").agg(*(F.sum(name).alias(name) for name in SUM_COLUMNS))
-        center, *columns = (column.to_numpy() for column in partial.toArrow().columns)
-        totals = np.column_stack([np.bincount(center, column, starts[-1]) for column in columns])
-        return np.split(totals.astype(float), starts[1:-1])
+    def candidates(self) -> list[str]:
+        return sorted(row.candidate for row in self._blocks.select("candidate").distinct().collect())
+
+    def cluster_sums(self, models: Sequence[tuple[str, np.ndarray]]) -> list[Measured]:
+        """Measure each given candidate and set of centres."""
+        firsts = np.cumsum([0, *(len(centers) for _, centers in models)])
+        alike = defaultdict(list)
+        for first, (candidate, centers) in zip(firsts, models):
+            alike[candidate, len(centers)].append((first + np.arange(len(centers)), centers))
+        stacks = [(candidate, *map(np.array, zip(*members))) for (candidate, _), members in alike.items()]
 
-    def farthest_point(self, candidate: str, centers: np.ndarray) -> tuple[float, np.ndarray]:
-        """The largest squared distance of any point to its nearest centre, and that point."""
+        def visit(candidate: str, points: np.ndarray, _: np.ndarray) -> Iterator[tuple]:
+            step = _STACK_DISTANCES // points.shape[1] + 1
+            for _, slots, centers in (stack for stack in stacks if stack[0] == candidate):
+                for at in range(0, len(centers), step):
+                    sums, farthest = kernels.cluster_sums(points, centers[at : at + step])
+                    yield slots[at : at + step], sums, farthest[:, None]
 
-        def per_block(batches: Batches) -> Batches:
-            for _, points in _unpack(batches):
-                distances = kernels.nearest(points, centers)[1]
-                at = np.lexsort((*points[::-1], distances))[-1]
-                yield pa.record_batch({"farthest": [[distances[at], *points[:, at]]]})
+        sums, picks = self._tally(firsts[-1], visit)
+        return [Measured(own, picks[first]) for first, own in zip(firsts, np.split(sums, firsts[1:-1]))]
 
-        blocks = self._blocks.where(F.col("candidate") == candidate)
-        distance, *point = blocks.mapInArrow(per_block, "farthest array<double>").agg(F.max("farthest")).first()[0]
-        return distance, np.array(point)
+    def try_seeds(self, steps: Sequence[Trials]) -> tuple[np.ndarray, np.ndarray]:
+        """Per step and proposal, the inertia if it were chosen, and points drawn by their squared distance then.
+
+        Without proposals, all points are equally likely.
+        """
+        draws = len(steps[0].salts)
+        slots = np.arange(len(steps) * draws * draws).reshape(-1, draws, draws)
+
+        def visit(candidate: str, points: np.ndarray, lots: np.ndarray) -> Iterator[tuple]:
+            for own, step in zip(slots, steps):
+                if step.candidate != candidate:
+                    continue
+                first = step.proposals is None
+                odds = np.ones((1, len(lots))) if first else kernels.squared_distances(points, step.proposals)
+                if len(step.chosen):
+                    np.minimum(odds, kernels.squared_distances(points, step.chosen).min(axis=0), out=odds)
+                yield own, odds.sum(axis=1)[:, None, None], kernels.weighted_draws(points, lots, odds, step.salts)
+
+        sums, picks = self._tally(slots.size, visit)
+        return sums[slots[:, :, 0], -1], picks[slots, 1:]
+
+    def _tally(self, slots: int, visit: Callable[..., Iterator[tuple]]) -> tuple[np.ndarray, np.ndarray]:
+        """One pass over all points. For every block, `visit` gives slots, their sums, and their picked points.
+
+        A slot's sums are added up, and of its picks the one with the highest priority is kept.
+        """
+        columns = [*SUM_COLUMNS, *_PICK_COLUMNS]
+
+        def run(batches: Batches) -> Batches:
+            sums, picks = np.zeros((slots, len(SUM_COLUMNS))), np.full((slots, len(_PICK_COLUMNS)), -1.0)
+            for block in _unpack(batches):
+                for at, added, picked in visit(*block):
+                    sums[at] += added
+                    picks[at] = np.where(picked[..., :1] > picks[at, :1], picked, picks[at])
+            used = np.flatnonzero(picks[:, 0] >= 0)
+            yield pa.record_batch([used, *sums[used].T, *picks[used].T], ["slot", *columns])
+
+        partial = self._blocks.mapInArrow(run, "slot long, " + ", ".join(f"{name} double" for name in columns))
+        if self._tasks > MAX_UNREDUCED_TASKS:
+            totals = (F.sum(name).alias(name) for name in SUM_COLUMNS)
+            reduced = partial.groupBy("slot").agg(*totals, F.max(F.struct(*_PICK_COLUMNS)).alias("pick"))
+            partial = reduced.select("slot", *SUM_COLUMNS, "pick.*")
+        slot, *found = (column.to_numpy() for column in partial.toArrow().columns)
+        added, picked = found[: len(SUM_COLUMNS)], found[len(SUM_COLUMNS) :]
+        ascending = np.lexsort((*picked[::-1], slot))
+        best = ascending[np.diff(slot[ascending], append=slots) > 0]
+        picks = np.full((slots, len(_PICK_COLUMNS)), np.nan)
+        picks[slot[best]] = np.column_stack(picked)[best]
+        return np.column_stack([np.bincount(slot, column, slots) for column in added]).astype(float), picks
 
     def label_patterns(self, fits: Mapping[tuple[str, int], Mapping[int, np.ndarray]]) -> DataFrame:
         """Per model, how many points get each combination of labels from its fits, without a join.
@@ -128,7 +157,7 @@ class PointBlocks:
 
         def count(batches: Batches) -> Batches:
             counts = defaultdict(Counter)
-            for candidate, points in _unpack(batches):
+            for candidate, points, _ in _unpack(batches):
                 for model in (model for model in fits if model[0] == candidate):
                     labels = [kernels.nearest(points, centers)[0].tolist() for centers in fits[model].values()]
                     counts[model].update(zip(*labels))

@@ -6,14 +6,14 @@ from itertools import groupby
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillmark.errors import InputError
 from tillmark.functions.numbers import is_finite
-from tillmark.operators.clustering.points import FIT_SCHEMA
+from tillmark.operators.clustering.points import FIT_SCHEMA, MODEL
 from tillmark.operators.scaling import FEATURES
 from tillmark.sources.tables import local_table
 
-MAX_SAVED_CENTERS = 100_000
+CENTERS_PER_GROUP = 100_000
 
 CENTERS_SCHEMA = (
     f"{FIT_SCHEMA}, cluster_id int, {', '.join(f'{name} double' for name in FEATURES)},"
@@ -26,7 +26,8 @@ class Fit:
     """A model's centres, one per row.
 
     Once the fit has been measured, `sums` holds for each centre the number of points nearest to it, the
-    sums of their features and the sum of their squared distances.
+    sums of their features and the sum of their squared distances. `farthest` is then the largest squared
+    distance of any point, followed by that point.
     """
 
     candidate: str
@@ -37,6 +38,7 @@ class Fit:
     iterations: int = 0
     settled: bool = False
     sums: np.ndarray | None = None
+    farthest: np.ndarray | None = None
 
     @property
     def key(self) -> tuple[str, int, int | None]:
@@ -51,11 +53,15 @@ class Fit:
         return float(self.sums[:, -1].sum())
 
 
+def model_groups(centers: DataFrame) -> list[DataFrame]:
+    """A table with one row per centre, divided into groups of whole models that can be trained together."""
+    groups = centers.count() // CENTERS_PER_GROUP + 1
+    return [centers.where(F.pmod(F.xxhash64(*MODEL), F.lit(groups)) == number) for number in range(groups)]
+
+
 def load_fits(centers: DataFrame) -> list[Fit]:
-    """Models from a table with one row per centre. Centres that are not finite are ignored."""
-    rows = centers.where(is_finite(*FEATURES)).limit(MAX_SAVED_CENTERS + 1).toArrow().to_pylist()
-    if len(rows) > MAX_SAVED_CENTERS:
-        raise InputError(f"over {MAX_SAVED_CENTERS} centres cannot be trained together; pass fewer models at a time")
+    """The models of one of the `model_groups`. Centres that are not finite are ignored."""
+    rows = centers.where(is_finite(*FEATURES)).toArrow().to_pylist()
     rows.sort(key=lambda row: (row["candidate"], row["k"], row["cluster_id"]))
     fits = []
     for (candidate, k), group in groupby(rows, lambda row: (row["candidate"], row["k"])):

@@ -2,9 +2,8 @@
 
 import numpy as np
 
-# Grid cells are numbered by 21 bits per feature, on an asinh scale that spans about +-4e13.
-_AXIS_BITS = 21
-_AXIS_SPAN = 32.0
+from tillmark.functions.hashing import scramble
+
 _ROWS_PER_STRIP = 48
 _COLUMNS_PER_STRIP = 2048
 
@@ -13,28 +12,57 @@ _COLUMNS_PER_STRIP = 2048
 _JUST_UNDER_ONE = 1 - 4 * np.finfo(float).eps
 
 
-def squared_distances(points: np.ndarray, center: np.ndarray) -> np.ndarray:
-    offsets = points - center[:, None]
-    offsets *= offsets
-    return offsets[0] + offsets[1] + offsets[2]
+def squared_distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """From any stack of centres, whose last axis holds the features, to every point."""
+    total = points[0] - centers[..., 0, None]
+    total *= total
+    for feature in range(1, len(points)):
+        offsets = points[feature] - centers[..., feature, None]
+        offsets *= offsets
+        total += offsets
+    return total
 
 
 def nearest(points: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each point's nearest centre, the first among equals, and the squared distance to it."""
-    labels = np.zeros(points.shape[1], dtype=np.int32)
-    best = squared_distances(points, centers[0])
-    for index in range(1, len(centers)):
-        distances = squared_distances(points, centers[index])
-        np.maximum(labels, (distances < best) * np.int32(index), out=labels)
+    """Each point's nearest centre, the first among equals, and the squared distance to it.
+
+    `centers` has a row per centre. Leading axes stand for several models of equal size.
+    """
+    best = squared_distances(points, centers[..., 0, :])
+    labels = np.zeros(best.shape, np.min_scalar_type(centers.shape[-2]))
+    for index in range(1, centers.shape[-2]):
+        distances = squared_distances(points, centers[..., index, :])
+        np.maximum(labels, (distances < best) * labels.dtype.type(index), out=labels)
         np.minimum(best, distances, out=best)
     return labels.astype(np.intp), best
 
 
-def cluster_sums(points: np.ndarray, centers: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
-    """Per centre, over the points nearest to it: their number, feature sums and squared distances."""
-    labels, distances = nearest(points, centers)
-    summed = (*points, distances) if weights is None else (*(points * weights), distances * weights)
-    return np.column_stack([np.bincount(labels, values, len(centers)) for values in (weights, *summed)])
+def cluster_sums(points: np.ndarray, models: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For a stack of models: per centre the number, feature sums and squared distances of the points nearest to it;
+    and per model the largest squared distance of any point, followed by that point.
+    """
+    count, k, _ = models.shape
+    labels, distances = nearest(points, models)
+    cells = (labels + k * np.arange(count)[:, None]).ravel()
+    summed = (None, *np.tile(points, count), distances.ravel())
+    sums = np.column_stack([np.bincount(cells, values, count * k) for values in summed])
+    return sums.reshape(count, k, -1), _highest(distances, points)
+
+
+def _highest(priorities: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """Along the last axis: the highest priority, followed by the point that has it."""
+    at = priorities.argmax(axis=-1)
+    return np.concatenate([np.take_along_axis(priorities, at[..., None], -1), points.T[at]], axis=-1)
+
+
+def weighted_draws(points: np.ndarray, lots: np.ndarray, odds: np.ndarray, salts: np.ndarray) -> np.ndarray:
+    """For each row of `odds` and each salt, one point drawn in proportion to its odds, after its priority.
+
+    A point's priority is its odds over an exponential number that follows from its lot and the salt. The highest
+    priority of all wins (Efraimidis and Spirakis, 2006), so draws from separate blocks combine into one fair draw.
+    """
+    uniform = ((scramble(lots + salts[:, None]) >> 12) + 0.5) / 2**52
+    return _highest(odds[:, None] / -np.log(uniform), points)
 
 
 def moved_centers(centers: np.ndarray, sums: np.ndarray) -> np.ndarray:
@@ -47,55 +75,6 @@ def gain_of_moving(centers: np.ndarray, sums: np.ndarray) -> float:
     return float(sums[:, 0] @ np.square(moved_centers(centers, sums) - centers).sum(axis=1))
 
 
-def seed_centers(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++ (Arthur and Vassilvitskii, 2007) on weighted points."""
-
-    def draw(odds: np.ndarray, count: int) -> np.ndarray:
-        ladder = np.cumsum(odds)
-        return np.searchsorted(ladder, random.random(count) * ladder[-1])
-
-    chosen = list(draw(weights, 1))
-    closest = squared_distances(points, points[:, chosen[0]])
-    while len(chosen) < k:
-        trials = draw(weights * closest, 2 + int(np.log(k)))
-        outcomes = np.array([np.minimum(closest, squared_distances(points, points[:, at])) for at in trials])
-        best = np.argmin(outcomes @ weights)
-        chosen.append(trials[best])
-        closest = outcomes[best]
-    return points[:, chosen].T
-
-
-class GridSummary:
-    """Counts and feature sums on the finest grid on which the points fill at most `budget` cells.
-
-    Grids are nested, so summaries merge, and the result does not depend on how points were split up.
-    """
-
-    def __init__(self, budget: int) -> None:
-        self.budget = budget
-        self.coarseness = 0
-        self.cells = np.empty(0, dtype=np.int64)
-        self.sums = np.empty((4, 0))
-
-    def add_points(self, points: np.ndarray) -> None:
-        unit = np.arcsinh(points) / (2 * _AXIS_SPAN) + 0.5
-        steps = np.clip(unit * 2**_AXIS_BITS, 0, 2**_AXIS_BITS - 1).astype(np.int64)
-        cells = steps[0] | steps[1] << _AXIS_BITS | steps[2] << 2 * _AXIS_BITS
-        self.add_cells(0, cells, np.vstack([np.ones(len(cells)), points]))
-
-    def add_cells(self, coarseness: int, cells: np.ndarray, sums: np.ndarray) -> None:
-        self.coarseness = max(self.coarseness, coarseness)
-        cells, sums = np.concatenate([self.cells, cells]), np.hstack([self.sums, sums])
-        while np.count_nonzero(np.diff(np.sort(cells & self._mask()))) >= self.budget:
-            self.coarseness += 1
-        self.cells, members = np.unique(cells & self._mask(), return_inverse=True)
-        self.sums = np.array([np.bincount(members, row) for row in sums])
-
-    def _mask(self) -> int:
-        """Each step of coarseness doubles the cells along one feature, taking the features in turn."""
-        return sum((2**_AXIS_BITS - 2 ** ((self.coarseness + axis) // 3)) << axis * _AXIS_BITS for axis in range(3))
-
-
 def distance_sums(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each item of either side, the weighted sum of its distances to all items of the other.
 

@@ -1,20 +1,20 @@
 """Train many K-Means models together: one pass over the points advances all of them."""
 
 import time
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import replace
-from itertools import groupby
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.numbers import sum_of
 from tillmark.operators.clustering import kernels
-from tillmark.operators.clustering.blocks import Batches, PointBlocks
-from tillmark.operators.clustering.fits import Fit, centers_table, load_fits
+from tillmark.operators.clustering.blocks import PointBlocks, Trials
+from tillmark.operators.clustering.fits import Fit, centers_table, load_fits, model_groups
 from tillmark.operators.clustering.points import MODEL, PRIMARY_STATE, assign_nearest, per_fit, points_with_labels
+from tillmark.operators.relational import union_all
 from tillmark.operators.scaling import FEATURES
 from tillmark.sources.scratch import materialize
 
@@ -22,6 +22,9 @@ K_VALUES = range(2, 11)
 STARTS = 20
 MAX_ITERATIONS = 500
 
+# Every seed after the first is the best of this many draws.
+SEED_TRIALS = 4
+
 # A saved model has settled once its squared centre moves sum to this share of the mean variance.
 SETTLED_SHIFT = 1e-4
 
@@ -34,8 +37,8 @@ _NOISE_PER_POINT = 1e-20
 
 
 def _measure(blocks: PointBlocks, fits: Sequence[Fit]) -> list[Fit]:
-    all_sums = blocks.cluster_sums([(fit.candidate, fit.centers) for fit in fits]) if fits else []
-    return [replace(fit, sums=sums) for fit, sums in zip(fits, all_sums)]
+    found = blocks.cluster_sums([(fit.candidate, fit.centers) for fit in fits]) if fits else []
+    return [replace(fit, sums=sums, farthest=farthest) for fit, (sums, farthest) in zip(fits, found)]
 
 
 def _advance(fit: Fit) -> Fit:
@@ -47,31 +50,45 @@ def _has_converged(centers: np.ndarray, sums: np.ndarray) -> bool:
     return kernels.gain_of_moving(centers, sums) <= CONVERGED_GAIN * inertia + _NOISE_PER_POINT * points
 
 
-def _run_starts(summary: np.ndarray, k: int, random_state: int, starts: int, max_iterations: int) -> dict[bytes, int]:
-    """Seed and iterate every start on a grid summary; gives each distinct outcome's iterations."""
-    weights = summary[0]
-    # Single precision hides the order in which tasks were added up, so that reruns draw alike.
-    points = (summary[1:] / weights).astype(np.float32).astype(float)
-    random = np.random.default_rng([random_state % 2**32, k])
-    outcomes = {}
-    for _ in range(starts):
-        centers = kernels.seed_centers(points, weights, k, random)
-        for iterations in range(1, max_iterations + 1):
-            sums = kernels.cluster_sums(points, centers, weights)
-            converged, centers = _has_converged(centers, sums), kernels.moved_centers(centers, sums)
-            if converged:
-                break
-        outcomes.setdefault(centers[np.lexsort(centers.T)].tobytes(), iterations)
-    return outcomes
+class _Seeding:
+    """One start's greedy k-means++ (Arthur and Vassilvitskii, 2007), advanced by one centre per pass.
+
+    The seeds for a smaller k are the first of those for a larger one, so one seeding serves every k.
+    """
+
+    def __init__(self, candidate: str, random_state: int, start: int, wanted: int) -> None:
+        self.candidate = candidate
+        self.wanted = wanted
+        self.chosen = np.empty((0, len(FEATURES)))
+        self.exhausted = False
+        self._proposals = None
+        self._random = np.random.default_rng([random_state % 2**32, start])
+
+    @property
+    def different_points(self) -> int:
+        """Exact if all points are seeds, and otherwise a lower bound."""
+        return len(self.chosen) + (not self.exhausted)
+
+    def next_step(self) -> Trials:
+        salts = self._random.integers(2**64, size=SEED_TRIALS, dtype=np.uint64)
+        return Trials(self.candidate, self.chosen, self._proposals, salts)
+
+    def take(self, inertias: np.ndarray, draws: np.ndarray) -> None:
+        if self._proposals is None:
+            self._proposals, self.exhausted = draws[0, :1], bool(np.isnan(draws).all())
+            return
+        # Single precision hides the order in which tasks were added up, so that reruns choose alike.
+        best = np.argmin(inertias.astype(np.float32))
+        self.chosen = np.vstack([self.chosen, self._proposals[best]])
+        self._proposals, self.exhausted = draws[best], inertias[best] == 0
 
 
 class KMeansTrainer:
     """Fits models on all of the given points. Use as a context manager.
 
-    Running 20 starts of 27 models to convergence would take thousands of centres through a hundred
-    passes. Instead one pass condenses the points into a grid summary of bounded size, and the starts
-    run on that, spread over the cluster. Each start is then judged by its inertia on all points, and
-    the best continues with Lloyd iterations on all points until it has converged there.
+    Every start of every model is seeded from all points and iterated on all points. They share their passes:
+    seeding takes one more than the largest k, and each Lloyd iteration takes one for all starts that have not
+    converged yet. The driver holds nothing but centres.
     """
 
     def __init__(self, points: DataFrame, starts: int = STARTS, max_iterations: int = MAX_ITERATIONS) -> None:
@@ -80,7 +97,6 @@ class KMeansTrainer:
         self.max_iterations = max_iterations
         self.blocks = PointBlocks(points)
         self.seconds_fitting = 0.0
-        self._summaries: dict[str, np.ndarray] | None = None
 
     def __enter__(self) -> "KMeansTrainer":
         self.blocks.__enter__()
@@ -89,80 +105,58 @@ class KMeansTrainer:
     def __exit__(self, *failure) -> None:
         self.blocks.__exit__(*failure)
 
-    @property
-    def summaries(self) -> dict[str, np.ndarray]:
-        if self._summaries is None:
-            self._summaries = self.blocks.summaries()
-        return self._summaries
-
     def fit_grid(self, k_values: Sequence[int] = K_VALUES, random_state: int = PRIMARY_STATE) -> list[Fit]:
         """Fit every candidate with every k that is smaller than its number of different points."""
-        variety = self._different_points(max(k_values) + 1)
-        return self._fit([(name, k, random_state) for name in sorted(variety) for k in k_values if k < variety[name]])
+        return self._fit([(name, k, random_state) for name in self.blocks.candidates() for k in k_values], spare=1)
 
     def fit(self, wanted: Iterable[tuple[str, int, int]]) -> list[Fit]:
         """Fit each candidate, k and random state, unless there are fewer than k different points.
 
         Clusters are numbered by size, the largest first, and none is empty.
         """
-        wanted = list(wanted)
-        variety = self._different_points(max((k for _, k, _ in wanted), default=0))
-        return self._fit([(name, k, state) for name, k, state in wanted if k <= variety.get(name, 0)])
-
-    def _different_points(self, enough: int) -> dict[str, int]:
-        """Per candidate, a count that is exact below `enough`. Mostly the summary's cells prove it."""
-        cells = {name: summary.shape[1] for name, summary in self.summaries.items()}
-        if all(count >= enough for count in cells.values()):
-            return cells
-        return dict(self.points.groupBy("candidate").agg(F.count_distinct(*FEATURES)).collect())
-
-    def _fit(self, wanted: list[tuple[str, int, int]]) -> list[Fit]:
+        return self._fit(list(wanted), spare=0)
+
+    def _fit(self, wanted: list[tuple[str, int, int]], spare: int) -> list[Fit]:
         began = time.perf_counter()
-        trials = _measure(self.blocks, self._trials(wanted))
-        # Compared in single precision, equally good starts tie in every run and the first of them wins.
-        active = [min(group, key=lambda fit: np.float32(fit.inertia)) for _, group in groupby(trials, lambda f: f.key)]
-        finished = {}
+        seedings = self._seed(wanted)
+        active = {
+            ((name, k, state), start): Fit(name, k, state, range(k), seeding.chosen[:k])
+            for name, k, state in wanted
+            for start, seeding in enumerate(seedings[name, state])
+            if k + spare <= seeding.different_points
+        }
+        finished = defaultdict(list)
         while active:
-            successors = [self._successor(fit) for fit in active]
-            finished |= {fit.key: _by_size(fit) for fit, successor in zip(active, successors) if successor is None}
-            active = _measure(self.blocks, [successor for successor in successors if successor])
+            measured, active = zip(active, _measure(self.blocks, list(active.values()))), {}
+            for (key, start), fit in measured:
+                if successor := self._successor(fit):
+                    active[key, start] = successor
+                else:
+                    # Compared in single precision, equally good starts tie in every run and the first of them wins.
+                    finished[key].append((np.float32(fit.inertia), start, fit))
         self.seconds_fitting += time.perf_counter() - began
-        return [finished[key] for key in wanted]
-
-    def _trials(self, wanted: list[tuple[str, int, int]]) -> list[Fit]:
-        """The outcomes of all starts on the summaries, fit by fit."""
-        if not wanted:
-            return []
-        spark, starts, max_iterations = self.blocks.spark, self.starts, self.max_iterations
-        summaries = {name: self.summaries[name] for name, _, _ in wanted}
-        tasks = min(len(wanted), spark.sparkContext.defaultParallelism)
-        by_cost = sorted(wanted, key=lambda key: -key[1])
-
-        def run(batches: Batches) -> Batches:
-            for batch in batches:
-                for name, k, state in (key for task in batch["id"].to_pylist() for key in by_cost[task::tasks]):
-                    outcomes = _run_starts(summaries[name], k, state, starts, max_iterations)
-                    fit = {"candidate": name, "k": k, "random_state": state}
-                    rows = [{**fit, "centers": centers, "iterations": used} for centers, used in outcomes.items()]
-                    yield pa.RecordBatch.from_pylist(rows)
-
-        schema = "candidate string, k long, random_state long, centers binary, iterations long"
-        return [
-            Fit(*row[:3], range(row.k), np.frombuffer(row.centers).reshape(row.k, -1), row.iterations)
-            for row in spark.range(tasks, numPartitions=tasks).mapInArrow(run, schema).collect()
-        ]
+        return [_by_size(min(finished[key])[-1]) for key in wanted if key in finished]
+
+    def _seed(self, wanted: list[tuple[str, int, int]]) -> dict[tuple[str, int], list[_Seeding]]:
+        """The finished seedings of all starts, by candidate and random state."""
+        largest_k = {(name, state): k for name, k, state in sorted(wanted)}
+        seedings = {key: [_Seeding(*key, start, k) for start in range(self.starts)] for key, k in largest_k.items()}
+        pending = [seeding for starts in seedings.values() for seeding in starts]
+        while pending := [one for one in pending if len(one.chosen) < one.wanted and not one.exhausted]:
+            for seeding, *found in zip(pending, *self.blocks.try_seeds([one.next_step() for one in pending])):
+                seeding.take(*found)
+        return seedings
 
     def _successor(self, fit: Fit) -> Fit | None:
         """The fit after one more iteration, or None if it is done. Empty clusters are refilled first."""
         if fit.iterations >= self.max_iterations:
             return None
-        if 0 in fit.sizes:
-            distance, point = self.blocks.farthest_point(fit.candidate, fit.centers)
-            if distance > 0:
-                refilled = _advance(fit)
-                refilled.centers[fit.sizes.index(0)] = point
-                return refilled
-        return None if _has_converged(fit.centers, fit.sums) else _advance(fit)
+        distance, *point = fit.farthest
+        if 0 in fit.sizes and distance > 0:
+            refilled = _advance(fit)
+            refilled.centers[fit.sizes.index(0)] = point
+            return refilled
+        return None if fit.iterations and _has_converged(fit.centers, fit.sums) else _advance(fit)
 
 
 def _by_size(fit: Fit) -> Fit:
@@ -197,9 +191,9 @@ def refit_from_labels(features: DataFrame, labels: DataFrame) -> DataFrame:
     """Train each model on from the means of its primary fit's clusters, and show which points move."""
     points = materialize(points_with_labels(features, labels.where(F.col("random_state") == PRIMARY_STATE)))
     means = per_fit(points).groupBy(*MODEL, "cluster_id").agg(*(F.avg(name).alias(name) for name in FEATURES))
-    fits = continue_training(points, load_fits(means))
+    trained = (continue_training(points, load_fits(group)) for group in model_groups(materialize(means)))
     return (
-        assign_nearest(points, centers_table(points.sparkSession, fits))
+        union_all(assign_nearest(points, materialize(centers_table(points.sparkSession, fits))) for fits in trained)
         .selectExpr(
             *MODEL,
             "customer_id",

@@ -4,8 +4,10 @@ import time
 
 from pyspark.sql import DataFrame
 
-from tillmark.operators.clustering.fits import CENTERS_SCHEMA, Fit, centers_table, load_fits
+from tillmark.operators.clustering.fits import CENTERS_SCHEMA, Fit, centers_table, load_fits, model_groups
 from tillmark.operators.clustering.kmeans import continue_training
+from tillmark.operators.relational import union_all
+from tillmark.sources.sinks import write_table
 from tillmark.sources.store import BatchStore, StoredTable
 
 SAVE_EVERY_SECONDS = 30.0
@@ -20,6 +22,15 @@ def update_saved_models(
 
     If an earlier call was stopped, this one continues from the progress saved in `location`.
     """
+    groups = model_groups(centers)
+    updated = (
+        _update_group(points, group, f"{location}/_progress/{number + 1}-of-{len(groups)}", save_every_seconds)
+        for number, group in enumerate(groups)
+    )
+    return write_table(union_all(updated), f"{location}/updated_centers.parquet")
+
+
+def _update_group(points: DataFrame, centers: DataFrame, location: str, save_every_seconds: float) -> DataFrame:
     spark = points.sparkSession
     store = BatchStore(spark, location, {"centers": StoredTable(CENTERS_SCHEMA)})
     last_saved = time.monotonic()

@@ -59,7 +59,7 @@ def kmeans_fit(
 
 def kmeans_metric_grid(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit every scaling with k from 2 to 10; gives each model's centres, quality and balance."""
-    points = materialize_on_all_cores(_points(spark, data_dir).drop("customer_id"))
+    points = materialize_on_all_cores(_points(spark, data_dir))
     with KMeansTrainer(points) as trainer:
         fits = trainer.fit_grid()
     return write_report(search.score_fits(points, fits), "kmeans_metrics.parquet", output_dir).select(
@@ -84,7 +84,7 @@ def kmeans_seed_stability(
     models: Sequence[tuple[str, int]] = USUAL_SHORTLIST,
 ) -> DataFrame:
     """Fit each model from seven random states; gives each fit with its agreement with the others."""
-    points = materialize_on_all_cores(_points(spark, data_dir).drop("customer_id"))
+    points = materialize_on_all_cores(_points(spark, data_dir))
     with KMeansTrainer(points) as trainer:
         fits, agreement = search.refit_from_other_states(trainer, models)
     summary = stability.stability_summary(agreement)
