@@ -6,10 +6,12 @@ gives a different number.
 """
 
 import math
+from collections.abc import Iterator
 from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -86,37 +88,71 @@ def approx_silhouette(points: DataFrame, geometry: DataFrame) -> DataFrame:
     )
 
 
-def _tile_sums(members: pd.DataFrame) -> pd.DataFrame:
-    """For each point of two blocks, its summed distance to each cluster's points in the other block."""
-    tile = members.iloc[0][["block", "partner"]].tolist()
-    left, right = (_items_by_cluster(members[members["block"] == block].assign(blur=0.0)) for block in sorted(tile))
-    with_itself = tile[0] == tile[1]
-    results = []
+def _pack_block(places: pa.Table) -> pa.Table:
+    """A block as one row: a matrix with a column per point, in order of cluster."""
+    ordered = places.sort_by([(name, "ascending") for name in _PLACE])
+    matrix = np.array([ordered[name].to_numpy() for name in (*_PLACE, "weight")], float)
+    return pa.table({"block": places["block"][:1], "places": [matrix.tobytes()]})
+
+
+def _unpack_block(packed: bytes) -> dict[int, np.ndarray]:
+    """Each cluster's points in the form that `kernels.distance_sums` takes."""
+    cluster_ids, *rows = np.frombuffer(packed).reshape(len(_PLACE) + 1, -1)
+    items = np.array([*rows, np.zeros(len(cluster_ids))])
+    return {int(cluster_id): items[:, cluster_ids == cluster_id] for cluster_id in np.unique(cluster_ids)}
+
+
+def _tile_sums(tile: pa.Table) -> pa.Table:
+    """For each of a tile's blocks and each `target` cluster of the other, its points' summed distances as one row."""
+    blocks = tile.to_pylist()
+    with_itself = blocks[0]["block"] == blocks[0]["partner"]
+    left, right = (_unpack_block(block["places"]) for block in (blocks[0], blocks[-1]))
+    forth, back = {}, {}
     for one, other in combinations_with_replacement(left, 2) if with_itself else product(left, right):
-        forth, back = kernels.distance_sums(left[one], right[other])
-        results.append((one, *left[one][:3], other, forth))
-        if not (with_itself and one == other):
-            results.append((other, *right[other][:3], one, back))
-    columns = [*_PLACE, "target", "distance"]
-    frames = [pd.DataFrame(dict(zip(columns, result))) for result in results]
-    return pd.concat(frames) if frames else pd.DataFrame(columns=columns)
+        forth[one, other], back[other, one] = kernels.distance_sums(left[one], right[other])
+    sides = [(left, left, back | forth)] if with_itself else [(left, right, forth), (right, left, back)]
+    rows = [
+        {"block": block["block"], "target": target, "sums": b"".join(sums[one, target].tobytes() for one in own)}
+        for block, (own, targets, sums) in zip(blocks, sides)
+        for target in targets
+    ]
+    return pa.Table.from_pylist(rows)
+
+
+def _add_up_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One block's sums for one target over all tiles, read as a stream."""
+    total = 0
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        total += np.frombuffer(row["sums"])
+    yield pa.RecordBatch.from_pylist([row | {"sums": total.tobytes()}])
+
+
+def _unpack_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        cluster_ids, *features, _ = np.frombuffer(row["places"]).reshape(len(_PLACE) + 1, -1)
+        sums = np.frombuffer(row["sums"])
+        columns = [cluster_ids.astype(np.int32), *features, np.full(len(sums), row["target"], np.int32), sums]
+        yield pa.record_batch(columns, [*_PLACE, "target", "distance"])
 
 
 def _distance_sums(places: DataFrame, max_block_points: int) -> DataFrame:
     """Per weighted point and `target` cluster, the summed `distance` to all of that cluster's points."""
     cores = places.sparkSession.sparkContext.defaultParallelism
-    blocks = max(math.ceil(places.count() / max_block_points), math.isqrt(4 * cores))
-    higher = "greatest(block, partner)"
+    count = max(math.ceil(places.count() / max_block_points), math.isqrt(4 * cores))
+    dealt = places.withColumn("block", F.pmod(F.xxhash64(*_PLACE), count))
+    blocks = materialize(dealt.groupBy("block").applyInArrow(_pack_block, "block bigint, places binary"))
+    higher, packed_sums = "greatest(block, partner)", "block bigint, target bigint, sums binary"
     schema = f"cluster_id int, {', '.join(f'{name} double' for name in FEATURES)}, target int, distance double"
     return (
-        places.withColumn("block", F.pmod(F.xxhash64(*_PLACE), blocks))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        blocks.withColumn("partner", F.explode(blocks.agg(F.collect_list("block")).scalar()))
         .withColumn("tile", F.expr(f"int({higher} * ({higher} + 1) div 2 + least(block, partner))"))
-        .repartitionById(blocks * (blocks + 1) // 2, F.col("tile"))
+        .repartitionById(count * (count + 1) // 2, F.col("tile"))
         .groupBy("tile")
-        .applyInPandas(_tile_sums, schema)
-        .groupBy(*_PLACE, "target")
-        .agg(F.sum("distance").alias("distance"))
+        .applyInArrow(_tile_sums, packed_sums)
+        .groupBy("block", "target")
+        .applyInArrow(_add_up_tiles, packed_sums)
+        .join(blocks, "block")
+        .mapInArrow(_unpack_sums, schema)
     )
 
 
@@ -125,8 +161,8 @@ def silhouette_by_customer(points: DataFrame, max_block_points: int = MAX_BLOCK_
 
     The definition takes every distance, so the arithmetic is quadratic in the different points; use
     `approx_silhouette` where that is too much. Pairs never become rows, though. Equal points are merged,
-    the rest is hashed into even blocks whatever the cluster sizes, and a task holds two blocks and
-    returns one sum per point and cluster.
+    the rest is hashed into even blocks whatever the cluster sizes, and a task holds two blocks.
+    Blocks and their sums travel as packed arrays, one row each.
     """
     places = materialize(points.groupBy(*_PLACE).agg(F.count("*").alias("weight")))
     sizes = places.groupBy(F.col("cluster_id").alias("target")).agg(F.sum("weight").alias("size"))
