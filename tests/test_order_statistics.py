@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_matches_sql, assert_rows, customer, queries_with_sql, rows, table
 from tillmark.operators import diagnostics, distribution, outliers, scaling, scoring
 from tillmark.operators.ranking import with_position, with_previous
+from tillmark.queries import measures
 from tillmark.sources.tables import local_table
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -77,10 +78,11 @@ def test_quintiles_split_ties_and_are_not_ntiles(crowd):
     assert [sizes[score] for score in range(1, 6)] == [867, 868, 867, 868, 868]
 
 
-def test_scores_from_a_sample_stay_near_the_exact_ones(crowd):
-    scored = scoring.with_approx_scores(crowd, sample_size=2000).collect()
+def test_approximate_scores_keep_their_allowance_under_heavy_ties(spark, crowd, tmp_path):
+    crowd.withColumn("last_purchase_date", F.lit("2024-06-01")).write.parquet(str(tmp_path / "customer_rfm.parquet"))
+    scored = crowd.join(measures.approx_rfm_scores(spark, str(tmp_path)), "customer_id").collect()
     n = len(scored)
-    slack = 3.2 * n / math.sqrt(2000)
+    slack = 0.005 * n + 1
     assert n == 4338
     for measure, score in zip(("recency", "frequency", "monetary"), scoring.SCORES):
         ordered = sorted(scored, key=lambda row: (row[measure], row.customer_id))
@@ -89,12 +91,14 @@ def test_scores_from_a_sample_stay_near_the_exact_ones(crowd):
         assert all(abs(quintiles.index(opened) - (opened - 1) * n / 5) <= slack for opened in range(2, 6))
 
 
-def test_estimated_quantiles_keep_their_rank_error(spark):
+def test_estimated_quantiles_keep_their_rank_error(spark, tmp_path):
     n = 150_000
     customers = spark.range(n).selectExpr("id AS recency", "1 + id % 3 AS frequency", "id * id + 1 AS monetary")
     ids = np.arange(n)
     ordered = {"Recency": ids, "Frequency": np.sort(1 + ids % 3), "Monetary": ids * ids + 1}
-    estimates = diagnostics.approx_quantiles(customers).collect()
+    named = customers.selectExpr("*", "string(recency) AS customer_id", "'2024-06-01' AS last_purchase_date")
+    named.write.parquet(str(tmp_path / "customer_rfm.parquet"))
+    estimates = measures.approx_rfm_quantiles(spark, str(tmp_path)).collect()
     assert len(estimates) == 21
     for variable, name, count, estimate in estimates:
         positions = np.flatnonzero(ordered[variable] == estimate) + 1

@@ -13,15 +13,10 @@ from pyspark.sql import functions as F
 from tillmark.operators.customers import MEASURES
 from tillmark.operators.distribution import rows_at_positions, unpivot_values
 from tillmark.operators.relational import with_summary
-from tillmark.sources.scratch import materialize
 
 SCORES = ("r_score", "f_score", "m_score")
 SCORE_COLUMNS = (*SCORES, "rfm_score_string", "rfm_total_score")
 
-# By the Dvoretzky-Kiefer-Wolfowitz inequality, borders drawn from this many customers are off by
-# over half a percent of the positions less than once in 10^8 runs.
-BORDER_SAMPLE_SIZE = 420_000
-
 _OPENED = (2, 3, 4, 5)
 
 
@@ -81,12 +76,6 @@ def with_scores(customers: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return score_against(customers, quintile_borders(customers, within), within)
 
 
-def with_approx_scores(customers: DataFrame, sample_size: int = BORDER_SAMPLE_SIZE) -> DataFrame:
-    """`with_scores` for every customer, against the borders of a repeatable random sample."""
-    sample = customers.where(f"(xxhash64(customer_id) / pow(2, 64) + 0.5) * {customers.count()} <= {sample_size}")
-    return score_against(customers, quintile_borders(materialize(sample)))
-
-
 def score_distribution(scored: DataFrame) -> DataFrame:
     """Customers per combination of the three scores."""
     return scored.groupBy(*SCORES).agg(F.count("*").alias("customers"))

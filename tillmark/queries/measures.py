@@ -27,8 +27,11 @@ def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quintile scores whose borders may be off by half a percent of the customers."""
-    return scoring.with_approx_scores(_customers(spark, data_dir)).select("customer_id", *scoring.SCORES)
+    """Only the three quintile scores, for uses that could bear small errors at the borders.
+
+    None is made: the exact borders of all customers take one count by band and a sort of twelve narrow bands.
+    """
+    return scoring.with_scores(_customers(spark, data_dir)).select("customer_id", *scoring.SCORES)
 
 
 def rfm_score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
