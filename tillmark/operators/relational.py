@@ -6,20 +6,29 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillmark.sources.scratch import materialize
 from tillmark.sources.tables import local_table
 
 MAX_SMALL_ROWS = 200_000
 MAX_SMALL_BYTES = 32 << 20
+FIRST_LOOK_ROWS = 4096
 
 
 def fetch_if_small(frame: DataFrame) -> DataFrame:
-    """Compute a summary now and keep it at hand for reuse. One that proves large is returned as it is."""
+    """Compute a summary now and keep it for reuse: at hand if it proves small, and else in a checkpoint.
+
+    Most summaries have a handful of rows and take one job. A longer one is stored and measured before it is fetched.
+    """
     if frame.isLocal():
         return frame
-    head = frame.limit(MAX_SMALL_ROWS + 1).toArrow()
-    if head.num_rows > MAX_SMALL_ROWS or head.nbytes > MAX_SMALL_BYTES:
-        return frame
-    return frame.sparkSession.createDataFrame(head, frame.schema)
+    rows = frame.limit(FIRST_LOOK_ROWS + 1).toArrow()
+    if rows.num_rows > min(FIRST_LOOK_ROWS, MAX_SMALL_ROWS) or rows.nbytes > MAX_SMALL_BYTES:
+        stored = materialize(frame)
+        count, size = stored.agg(F.count("*"), F.sum(F.octet_length(F.struct("*").cast("string")))).first()
+        if count > MAX_SMALL_ROWS or size > MAX_SMALL_BYTES:
+            return stored
+        rows = stored.toArrow()
+    return frame.sparkSession.createDataFrame(rows, frame.schema)
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
@@ -28,7 +37,7 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     The planner cannot know the size of an aggregate, and would shuffle the large side first.
     """
     fetched = fetch_if_small(frame)
-    return F.broadcast(fetched) if fetched.isLocal() else frame
+    return F.broadcast(fetched) if fetched.isLocal() else fetched
 
 
 def broadcast_if_few(narrow: DataFrame, rows: int) -> DataFrame:

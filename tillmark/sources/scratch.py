@@ -1,11 +1,11 @@
 """Intermediate results, kept in the shared folder that `spark.checkpoint.dir` names."""
 
-import tempfile
 import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.errors import InputError
@@ -16,14 +16,18 @@ _SETUP = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may go without the setting."""
+    """The folder that every executor can reach.
+
+    Only a session that runs in one process may go without the setting. It then works in Spark's own folder for the
+    session, which Spark removes at the end.
+    """
     context = spark.sparkContext
     with _SETUP:
         folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
         if not folder:
             if not is_local(spark):
                 raise InputError("set spark.checkpoint.dir to a folder that all executors share")
-            folder = tempfile.mkdtemp(prefix="tillmark-")
+            folder = f"{SparkFiles.getRootDirectory()}/tillmark"
         if not context.getCheckpointDir():
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
