@@ -1,10 +1,11 @@
 """Small tables full of awkward rows. All of it, the damaged texts included, is made up for the tests."""
 
 import random
+from decimal import Decimal
 from math import inf, nan
 
 from tests.support import at, customer, line
-from tillmark.sources.schemas import EXCEPTIONS_HEADER, SALES_HEADER
+from tillmark.sources.schemas import EXCEPTIONS_HEADER, SALES_HEADER, TILL_HEADER
 
 AWKWARD_TEXTS = [
     'a 12" plate, "boxed"',
@@ -287,6 +288,67 @@ def export_files() -> list[tuple]:
     ]
 
 
+def handed_over(handover: int, who="a", invoice="1", sold="2024-01-10", quantity=2, price="0.125", amount="0.25"):
+    return handover, invoice, None, quantity, at(sold), price and Decimal(price), who, amount and Decimal(amount)
+
+
+def handovers() -> list[tuple]:
+    declared = {1: (26, 12), 2: (1, None), 3: (0, 0), 4: (5, 1), 5: (3, 2)}
+    return [(number, *declared.get(number, (None, None))) for number in range(1, 14)]
+
+
+def handover_lines() -> list[tuple]:
+    good = [handed_over(1, f"{n % 10}", f"{n % 7}", f"2024-02-{n + 1:02}", amount=f"{n}.005") for n in range(22)]
+    good += [*good[:2], handed_over(1, "01", " 1", amount="9999.999"), handed_over(1, 'a,"b\n')]
+    faults = [{"who": None}, {"invoice": None}, {"sold": None}, {"quantity": 0}, {"price": None}, {"amount": "-1"}]
+    faults += [{"invoice": "\t c7"}, {"who": None, "invoice": "C1", "quantity": None, "price": "0"}]
+    bad = [handed_over(number, **fault) for number, fault in enumerate(faults, 6)]
+    return [*good, *bad, *(handed_over(number) for number in (2, 5, *range(5, 14), 99))]
+
+
+def handover_customers() -> list[tuple]:
+    right = "a", at("2024-01-10"), 1, 1
+    return [
+        (2, *right, 0.25000000001),
+        *[(5, *right, 0.5)] * 2,
+        (6, *right, 0.25),
+        (6, "a", None, 2, 1, nan),
+        (7, "a ", *right[1:], 0.25),
+        (8, *right[:3], 2, inf),
+    ]
+
+
+def till_file(file_id: int, content: str | bytes | None, rows: int = 1, required=("InvoiceNo",)) -> tuple:
+    return file_id, f"{file_id}.csv", list(required), rows, content.encode() if isinstance(content, str) else content
+
+
+def raw_files() -> list[tuple]:
+    """Damaged files, made up for the tests."""
+    header = ",".join(TILL_HEADER)
+    records = [
+        '007,P,"a ""b"",\r\nc" d"e, 6 ,1/5/2024 9:05,.00125,0012,Norland',
+        'C1, "P",12" pipe\\,-1.5e2,2024-02-29T08:26:59,+2.,"",',
+        '2,P,"x" ,NaN,2/30/2024,1e999',
+        "3,P,a\rb,0x10,2024-1-5,1d,,",
+        "4,,,1_0,01/05/2024 24:00, ",
+    ]
+    return [
+        till_file(1, "\N{ZERO WIDTH NO-BREAK SPACE}\r\n" + "\r\n\r\n".join([header, *records]), 5, TILL_HEADER),
+        till_file(2, '"UnitPrice","Till","InvoiceNo"\n"1.5","x","9"\n"1.5","x","9"\n', 2),
+        till_file(3, "InvoiceNo,Quantity\n" + "".join(f'"{n}\n"{"!" * 40},{n}\n' for n in range(4500)), 4500),
+        till_file(4, header, 0),
+        till_file(5, None),
+        till_file(6, b"InvoiceNo\n\xff"),
+        till_file(7, ""),
+        till_file(8, "\n\r\n"),
+        till_file(9, 'InvoiceNo\n1,2\n"open""\n'),
+        till_file(10, "InvoiceNo\n1,\n"),
+        till_file(11, "InvoiceNo,InvoiceNo\n1,2"),
+        till_file(12, "Quantity\n1"),
+        till_file(13, 'InvoiceNo\n"1\n2"\n', 2),
+    ]
+
+
 ODD_TABLES = {
     build.__name__: build()
     for build in (
@@ -302,5 +364,9 @@ ODD_TABLES = {
         registry_patches,
         run_correlations,
         run_outputs,
+        handovers,
+        handover_lines,
+        handover_customers,
+        raw_files,
     )
 }

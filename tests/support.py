@@ -2,7 +2,8 @@
 
 import inspect
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from importlib import import_module
@@ -18,7 +19,7 @@ from pyspark.sql.types import StructType
 from tillmark.sources.schemas import TABLES, ddl
 from tillmark.sources.tables import local_table
 
-QUERY_MODULES = ("lines", "customers", "measures", "clusters", "models", "deliveries", "registries", "streams")
+QUERY_MODULES = "lines customers measures clusters models deliveries handovers registries streams".split()
 
 
 def queries_with_sql(*modules: str) -> dict[str, tuple[Callable, str]]:
@@ -32,6 +33,21 @@ def queries_with_sql(*modules: str) -> dict[str, tuple[Callable, str]]:
     return found
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def at(moment: str | None) -> datetime | None:
     return moment and datetime.fromisoformat(moment)
 

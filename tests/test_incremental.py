@@ -1,23 +1,27 @@
 """Tables kept current batch by batch equal a full rebuild, whatever stops and replays happen on the way."""
 
 import random
+import re
 import shutil
 from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import count
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.odd_tables import ODD_TABLES
-from tests.support import assert_matches_sql, assert_rows, line, rows, table, write_rows
+from tests.support import assert_matches_sql, assert_rows, line, rows, table, write_rows, write_tables
 from tillmark.plans.customer_merge import CustomerMerge
 from tillmark.plans.monthly_refresh import MonthlySales
 from tillmark.plans.output_checks import upsert_checks, verification_store
 from tillmark.queries import customers_sql, registries_sql, streams, streams_sql
+from tillmark.queries.customers import rfm_incremental_merge
+from tillmark.queries.lines import monthly_trends_refresh
 from tillmark.sources import store
-from tillmark.sources.store import BatchStore, StoredTable
+from tillmark.sources.store import BatchStore, StoredTable, keep_all
 from tillmark.sources.tables import local_table, read_table
 from tillmark.streaming.feeds import watch_folder
 from tillmark.streaming.intake import IntakeStream
@@ -57,10 +61,42 @@ def test_a_store_shows_committed_batches_only_and_compacts_them(spark, tmp_path,
         writer.commit(f"batch/{number} \N{CANDLE}")
     opened().replace("sums", local_table(spark, [("uncommitted", 1)], "name string, total bigint"))
     assert rows(opened().read("sums")) == [("a", 2), ("b", 1), ("c", 1)]
-    assert rows(opened().read_versions("sums", [2])) == [("a", 2, 2), ("b", 1, 2)]
+    assert rows(opened().read_versions("sums", [3])) == [("a", 2, 3), ("b", 1, 3), ("c", 1, 3)]
     assert opened().batches == [f"batch/{number} \N{CANDLE}" for number in range(4)]
 
 
+def test_a_growing_table_is_compacted_in_tiers_and_only_its_own_run_expires_versions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "COMPACT_AFTER", 3)
+    for numbers in (range(4), range(4, 13)):
+        writer = BatchStore(spark, str(tmp_path), {"log": StoredTable("id bigint", merge=keep_all)})
+        for number in numbers:
+            writer.upsert("log", spark.range(number, number + 1, numPartitions=1))
+            writer.commit(str(number))
+    assert sorted(rows(writer.read("log"))) == list(zip(range(13)))
+    assert sorted(int(folder.name[8:]) for folder in tmp_path.glob("_versions/log/*")) == [2, 3, 8, 11, 12]
+    assert [folder[-1] for folder in writer.superseded("log")] == ["2", "3"]
+
+
+def test_a_second_delivery_searches_only_its_months_and_leaves_one_row_per_customer(spark, tmp_path, capsys):
+    january, march, output = line(sold="2024-01-05"), line(sold="2024-03-05", quantity=2), str(tmp_path / "out")
+    rfm_incremental_merge(spark, write_tables(tmp_path / "first", invoice_lines=[january, march]), output)
+    second = [march, line(sold="2024-03-06", quantity=4), line(customer="b", sold="2024-03-07")]
+    CustomerMerge(spark, output).unseen_lines(table(spark, "invoice_lines", second)).explain("formatted")
+    assert re.search(r"PartitionFilters: .*sold_in#\d+ = 2024-03", capsys.readouterr().out)
+    rfm_incremental_merge(spark, write_tables(tmp_path / "second", invoice_lines=second), output)
+    plain = pd.read_parquet(f"{output}/customers/totals")
+    assert sorted(zip(plain["customer_id"], plain["frequency"], plain["monetary"])) == [("a", 1, 7), ("b", 1, 1)]
+
+
+def test_a_rerun_of_the_refresh_takes_in_lines_that_do_not_raise_the_latest_delivery(spark, tmp_path):
+    lines, output = [line(sold="2024-01-05"), line(sold="2024-02-05"), line(sold="2024-03-05")], str(tmp_path / "out")
+    monthly_trends_refresh(spark, write_tables(tmp_path / "first", invoice_lines=lines), output)
+    lines.append(line("2", quantity=100, sold="2024-02-06"))
+    lines.append(line("3", quantity=9, sold="2024-01-06", received="2024-03-05"))
+    refreshed = monthly_trends_refresh(spark, write_tables(tmp_path / "second", invoice_lines=lines), output)
+    assert rows(refreshed, "invoice_month", "revenue") == [("2024-01", 10), ("2024-02", 101), ("2024-03", 1)]
+
+
 def test_customer_merge_resumes_and_ignores_replays(spark, odd_dir, tmp_path):
     lines, location = read_table(spark, odd_dir, "invoice_lines"), str(tmp_path)
     with stopped_at_commit(3):

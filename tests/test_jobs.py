@@ -1,6 +1,7 @@
 """The batch jobs: what they store, when they stop, and how they resume."""
 
 import shutil
+from decimal import Decimal
 from pathlib import Path
 
 import pandas as pd
@@ -8,18 +9,20 @@ import pytest
 
 from tests import brute_force
 from tests.odd_tables import ODD_TABLES
-from tests.support import assert_rows, line, queries_with_sql, rows, run_sql, write_tables
+from tests.support import assert_rows, at, customer, line, queries_with_sql, rows, run_sql, write_tables
 from tillmark import AcceptanceError, InputError
 from tillmark.operators import patches
-from tillmark.plans import analysis, segmentation
+from tillmark.operators.scaling import CANDIDATES
+from tillmark.plans import analysis, questions, segmentation
 from tillmark.plans.cleaning import run_cleaning
 from tillmark.plans.clustering import run_cluster_search
 from tillmark.plans.features import run_features
 from tillmark.plans.registry_patch import patch_history, run_registry_patch
 from tillmark.plans.run import Baseline, JobRun, read_acceptance
-from tillmark.queries import clusters_sql, customers_sql, measures_sql, models
+from tillmark.queries import clusters_sql, customers, customers_sql, handovers, measures_sql, models, registries
+from tillmark.queries.lines import analysis_questions_job, question_input_registry
 from tillmark.sources.schemas import TABLES
-from tillmark.sources.tables import read_table
+from tillmark.sources.tables import local_table, read_table
 
 
 def stored_csv(path: Path) -> pd.DataFrame:
@@ -121,7 +124,108 @@ def test_control_totals_of_the_analysis(spark, tmp_path):
     for name, column in analysis.CONTROL_COLUMNS.items():
         values = run_sql(data_dir, queries_with_sql()[name][1])[column].to_pandas()
         expected.append((name, len(values), float(values.sum())))
-    assert_rows(analysis.run_analysis(spark, data_dir, str(tmp_path)).drop("question_id"), expected)
+    assert_rows(analysis_questions_job(spark, data_dir, str(tmp_path)).drop("question_id"), expected)
+    charts = stored_csv(tmp_path / "tables/figure_registry.csv").set_index("chart_type")["data_path"]
+    assert len(charts) == 8 and all(len(stored_csv(tmp_path / path)) for path in charts)
+    assert stored_csv(tmp_path / charts["boxplot"])["whisker_high"].notna().all()
+    assert stored_csv(tmp_path / "tables/question_registry.csv")[["input_columns", "operation"]].notna().all(axis=None)
+
+
+def test_very_large_revenues_are_compared_exactly(spark, tmp_path):
+    def failed(country_revenue: str) -> list[str]:
+        run, total = JobRun(spark, "job", str(tmp_path), str(tmp_path)), Decimal("1e15")
+        stored = [("monthly_trends", 1e15), ("country_contribution", 1e15 + 0.125), ("monetary_concentration", 1e15)]
+        controls = local_table(spark, [*stored, ("score_profile", 1)], "table_name string, control_total double")
+        exact = dict.fromkeys(dict(stored), total) | {"country_contribution": Decimal(country_revenue)}
+        analysis._reconcile(run, controls.selectExpr("*", "1 AS row_count"), exact)
+        return [check for check, _, status in run.checks if status != "PASS"]
+
+    assert failed("1000000000000000.00") == [] and failed("1000000000000000.01") == ["REVENUE"]
+
+
+def test_the_inputs_of_the_questions_are_registered_with_their_gaps(spark, tmp_path, empty_dir):
+    lines = [line(), line(), line("2", "b", product=None, country=""), line(None, None, sold=None)]
+    data_dir = write_tables(tmp_path / "in", invoice_lines=[*lines, line("C3", country=None)])
+    registry = rows(question_input_registry(spark, data_dir, str(tmp_path)))
+    assert [(row[1], *row[4:]) for row in registry] == [
+        *[("clean", 3, 2)] * 2,
+        ("eligible", 2, 1),
+        ("exceptions", 1, 1),
+        *[("customers", 2, 0)] * 2,
+        ("scored_customers", 2, 0),
+    ]
+    assert registry[0][2] == ["invoice_date", "invoice_no", "transaction_amount"] and all(row[3] for row in registry)
+    stored = pd.read_parquet(tmp_path / "question_registry.parquet")
+    assert set(stored["figure_id"]) == {f"FIG-Q0{n}" for n in range(1, 8)}
+    assert rows(question_input_registry(spark, empty_dir), "input_rows", "missing_values") == [(0, 0)] * 7
+    with pytest.raises(InputError, match="Q01 needs clean.invoice_date"):
+        questions.input_completeness({question.dataset: spark.range(1) for question in questions.QUESTIONS.values()})
+
+
+def test_handed_over_lines_are_refused_with_every_failure(spark, tmp_path):
+    def priced(*lines: tuple) -> list[tuple]:
+        return [(*row[:-1], row[3] * row[5]) for row in lines]
+
+    good = priced(*(line(str(n), str(n), quantity=n) for n in range(1, 30)))
+    bad = priced(line("C77", "15", quantity=-5), line(customer="16", sold=None))
+    data_dir = write_tables(tmp_path / "in", eligible_lines=good + bad)
+    failures = r"31 instead of 29; .*INVOICE_DATE \(1\), QUANTITY \(1\), TRANSACTION_AMOUNT \(1\), CANCELLATION \(1\)"
+    for job in (run_features, analysis.run_analysis):
+        with pytest.raises(InputError, match=failures):
+            job(spark, data_dir, str(tmp_path), {"eligible_lines": Baseline(rows=29)}, cleaned=True)
+
+
+def test_features_stored_as_csv_are_recounted_and_found_stale(spark, tmp_path):
+    lines = [line(price="2.55"), line("2", "007")]
+    customers.rfm_feature_job(spark, write_tables(tmp_path / "in", invoice_lines=lines), str(tmp_path), "csv")
+    sizes = {"customer_rfm": 2, "customer_scores": 2, "scaled_features": 6}
+    assert {name: len(stored_csv(tmp_path / f"tables/{name}.csv")) for name in sizes} == sizes
+    grown = write_tables(tmp_path / "grown", invoice_lines=[*lines, line("3", "007")])
+    recounted = customers.rfm_full_recount(spark, grown, customers_dir=str(tmp_path / "tables"))
+    assert rows(recounted, "customer_id", "validation_status") == [("007", "FAIL"), ("a", "PASS")]
+
+
+def test_only_accepted_handovers_are_exported_and_a_rerun_doubles_nothing(spark, odd_dir, tmp_path):
+    first = rows(handovers.handover_feature_job(spark, odd_dir, str(tmp_path)))
+    assert (2, 1, [], 1, 0, 0.25 * 11, 0.0) in first and (4, 0, ["NO_LINES", "ROWS", "CUSTOMERS"], *[None] * 4) in first
+    assert_rows(handovers.handover_feature_job(spark, odd_dir, str(tmp_path)), first)
+    for name, copies in (("handover_rfm", 1), ("handover_scores", 1), ("handover_scaled", 3)):
+        stored = stored_csv(tmp_path / f"tables/{name}.csv")
+        assert dict(stored["handover_id"].value_counts()) == {1: 12 * copies, 2: copies}
+    assert sorted(stored_csv(tmp_path / "tables/refused_handovers.csv")["handover_id"]) == list(range(3, 14))
+
+
+def test_a_patch_that_breaks_another_figure_is_traced(spark, tmp_path, monkeypatch):
+    data_dir = write_tables(
+        tmp_path / "in",
+        question_registry=[(1, f"Q{n}", "?", "clean", "t.csv", f"F{n}", f"{n}.png", *[None] * 3) for n in (1, 2)],
+        registry_patches=[(1, 1, "Q2", "figure_path", "1.png", None, at("2024-05-01"))],
+        run_outputs=[(n, 1, path, at("2024-04-01"), 9, True, 9) for n, path in enumerate(["1.png", "t.csv"])],
+    )
+    checked = registries.figure_registry_patch_job(spark, data_dir, str(tmp_path))
+    assert rows(checked, "figure_path", "failed_checks", "broken_by_patch") == [("1.png", ["DUPLICATE_PATH"], True)] * 2
+    audit = spark.read.parquet(f"{tmp_path}/tables/figure_audit_log.parquet")
+    matrix = spark.read.parquet(f"{tmp_path}/tables/question_acceptance_matrix.parquet")
+    assert rows(audit) == [(1, "Q2", "figure_path", "2.png", "1.png")]
+    assert rows(matrix, "figure_path", "status") == [("1.png", "PASS")] * 2
+    monkeypatch.setattr(patches, "apply_patches", lambda registry, audit: registry)
+    with pytest.raises(AcceptanceError, match="REGISTRIES_AGREE"):
+        registries.figure_registry_patch_job(spark, data_dir, str(tmp_path))
+
+
+def test_a_short_grid_is_reported(spark, tmp_path):
+    places = [0.0, 0.1, 5.0, 5.2]
+    data_dir = write_tables(
+        tmp_path / "in",
+        customer_rfm=[customer(str(n), 1, 1, 1) for n in range(4)],
+        scaled_features=[(str(n), name, x, 0.0, 0.0) for name in CANDIDATES for n, x in enumerate(places)],
+    )
+    segments = models.cluster_search_job(spark, data_dir, str(tmp_path))
+    labels = [label for _, label in rows(segments, "customer_id", "cluster_id")]
+    assert labels[0] == labels[1] != labels[3]
+    checks = stored_csv(tmp_path / "logs/clustering/acceptance_matrix.csv").set_index("check_id")["status"]
+    missing = log(tmp_path, "clustering", "acceptance_summary.txt")["MODELS_MISSING"].split(", ")
+    assert checks["FULL_GRID"] == "WARNING" and missing == [f"{name}/{k}" for name in CANDIDATES for k in range(4, 11)]
 
 
 def test_the_search_quarantines_customers_without_usable_features(spark, odd_dir, tmp_path):

@@ -4,9 +4,12 @@ import re
 
 from pyspark.sql import DataFrame
 
+from tests.support import session_settings
 from tillmark.operators import distribution, relational
 from tillmark.operators.customers import MEASURES
+from tillmark.operators.deliveries import latest_deliveries, sales_lines
 from tillmark.queries import clusters, deliveries, lines, measures
+from tillmark.sources.deliveries import open_files
 from tillmark.sources.tables import read_table
 
 
@@ -50,3 +53,23 @@ def test_labels_are_shuffled_once_on_their_way_to_the_points(spark, sample_dir,
 def test_delivered_files_are_parsed_without_python(spark, sample_dir, capsys):
     plan = executed_plan(deliveries.export_eligibility_checks(spark, sample_dir), capsys)
     assert "FileScan" in plan and not re.search("Python|Pandas|Arrow|CartesianProduct|NestedLoop", plan)
+
+
+def shuffled_columns(result: DataFrame, capsys) -> list[str]:
+    result.explain("formatted")
+    return re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+
+
+def test_only_chunks_of_large_files_are_shuffled_and_never_bytes(spark, sample_dir, capsys):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        current = latest_deliveries(read_table(spark, sample_dir, "export_files"), "clean")
+        [shuffled] = shuffled_columns(sales_lines(open_files(current)), capsys)
+        assert "chunk#" in shuffled and "file_bytes" not in shuffled
+        small = current.where("length(file_bytes) < 10000")
+        assert "Exchange hashpartitioning" not in executed_plan(sales_lines(open_files(small)), capsys)
+
+
+def test_exact_silhouettes_copy_packed_blocks_and_not_points(spark, sample_dir, capsys):
+    shuffles = shuffled_columns(clusters.silhouette_by_customer(spark, sample_dir), capsys)
+    [to_tiles] = (columns for columns in shuffles if "tile#" in columns)
+    assert "places#" in to_tiles and "_scaled" not in to_tiles

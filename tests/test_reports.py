@@ -3,6 +3,7 @@
 import re
 from pathlib import Path
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from tillmark import AcceptanceError, InputError
 from tillmark.operators import cleaning, sales, validation
 from tillmark.operators.customers import build_customers
 from tillmark.plans import exports
-from tillmark.queries import customers, lines, measures, registries
+from tillmark.queries import clusters, customers, lines, measures, models, registries
 from tillmark.queries.customers_sql import CUSTOMER, CUSTOMER_TABLES
 from tillmark.sources.tables import read_table
 
@@ -162,3 +163,34 @@ def test_run_verdicts_are_written_as_key_value_text(spark, odd_dir, tmp_path: Pa
     failures = {paragraph["RUN_ID"]: paragraph["FAILED_CHECKS"] for paragraph in paragraphs}
     assert (failures["1"], failures["2"]) == ("NONE", "QUESTIONS, OUTPUT_READBACK")
     assert len(failures) == read_table(spark, odd_dir, "question_registry").select("run_id").distinct().count()
+
+
+def test_the_evidence_is_also_written_as_text(spark, tmp_path: Path):
+    data_dir = write_tables(tmp_path / "in", invoice_lines=[line(), line(), line("2", "b", sold="2024-03-01")])
+    customers.rfm_evidence_summary(spark, data_dir, str(tmp_path))
+    written = "".join(part.read_text() for part in tmp_path.glob("evidence_summary.txt/part-*")).splitlines()
+    assert {"INPUT_ROWS = 2", "INPUT_CUSTOMERS = 2", "REFERENCE_DATE = 2024-03-02 00:00:00"} <= set(written)
+
+
+def test_the_stored_size_matrix_has_a_column_per_model(spark, tmp_path: Path):
+    labels = [(str(n), "c", k, 42, n % k) for k in (2, 3) for n in range(7)]
+    clusters.cluster_size_matrix(spark, write_tables(tmp_path / "in", cluster_labels=labels), str(tmp_path))
+    stored = spark.read.csv(str(tmp_path / "cluster_size_matrix.csv"), header=True, inferSchema=True)
+    assert rows(stored) == [(0, 4, 3), (1, 3, 2), (2, None, 2)]
+
+
+def test_rows_without_finite_features_are_set_aside(spark, odd_dir, tmp_path: Path):
+    models.nearest_center_assignment(spark, odd_dir, str(tmp_path))
+    assert set(pd.read_parquet(tmp_path / "set_aside.parquet")["customer_id"]) == {"58", "59"}
+
+
+def test_the_stored_decisions_are_the_selected_models(spark, sample_dir, tmp_path: Path):
+    selected = clusters.model_selection(spark, sample_dir, str(tmp_path)).where("selection_status = 'SELECTED'")
+    decisions, model = spark.read.parquet(str(tmp_path / "model_decisions.parquet")), ("search_id", "candidate", "k")
+    assert rows(decisions.where("decision_rule IS NOT NULL"), *model) == rows(selected, *model) != []
+
+
+def test_a_customer_in_two_clusters_fails_the_assignment(spark, tmp_path: Path):
+    labels, known = [("a", "c", 2, 0, 0), ("a", "c", 2, 0, 1)], [customer(name, 1, 1, 1) for name in "ab"]
+    verdicts = clusters.assignment_acceptance(spark, write_tables(tmp_path, cluster_labels=labels, customer_rfm=known))
+    assert rows(verdicts) == [("c", 2, 0, 2, 1, 1, 0, 0, 0, "FAIL")]

@@ -8,12 +8,13 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import at, line, rows, write_rows
+from tests.support import at, line, rows, session_settings, table, write_rows
 from tillmark import InputError, cli
 from tillmark.plans.cleaning import run_cleaning
+from tillmark.queries import customers, streams
 from tillmark.sources import scratch
 from tillmark.sources.sinks import write_table
-from tillmark.sources.tables import local_table, read_table
+from tillmark.sources.tables import CSV_MULTI_LINE, DATE_FORMAT, coerced_values, local_table, read_stored, read_table
 from tillmark.streaming.lines import FeedHealthStream
 
 HEADER = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country"
@@ -30,6 +31,32 @@ def test_csv_is_typed_leniently_and_ids_stay_text(spark, tmp_path: Path):
     ]
 
 
+def test_csv_keeps_fine_prices_month_first_dates_and_short_records(spark, tmp_path: Path):
+    # The short and the damaged record are made up for the test.
+    records = [
+        '1,P,"two\nlines",1000,2024-01-05 10:00:00,0.125,a,Norland',
+        "2,P,pin,1,2024-01-05,0.004,b,Norland",
+        "3,P,lamp,1,1/5/2024 10:00,2.5,c,Norland",
+        "4,P,lamp,2,2024-01-05,2.5,d",
+        "5,P,lamp,many,13/13/2024,2.5,e,Norland",
+    ]
+    (tmp_path / "invoice_lines.csv").write_text("\n".join([HEADER, *records]))
+    for query in (customers.rfm_table, customers.rfm_incremental_merge, streams.stream_customer_rfm):
+        spends = rows(query(spark, str(tmp_path)), "customer_id", "recency", "monetary")
+        assert spends == [("a", 1, 125.0), ("b", 1, 0.004), ("c", 1, 2.5), ("d", 1, 5.0)]
+    stored = read_stored(spark, str(tmp_path), "invoice_lines")
+    assert coerced_values(stored, "invoice_lines") == {"quantity": 1, "invoice_date": 1}
+
+
+def test_settings_split_a_csv_file_and_name_its_date_format(spark, tmp_path: Path):
+    (tmp_path / "invoice_lines.csv").write_text(HEADER + "\n1,P,lamp,1,31.03.2024 02:30,2.5,c,Norland" * 3000)
+    settings = {"spark.sql.files.maxPartitionBytes": "16k", "spark.sql.session.timeZone": "Europe/Berlin"}
+    with session_settings(spark, settings | {CSV_MULTI_LINE: "false", DATE_FORMAT: "dd.MM.yyyy HH:mm"}):
+        lines = read_table(spark, str(tmp_path), "invoice_lines")
+        assert lines.rdd.getNumPartitions() > 4
+        assert rows(lines.groupBy("invoice_date").count()) == [(at("2024-03-31 02:30"), 3000)]
+
+
 @pytest.mark.parametrize(
     ("file_name", "content", "complaint"),
     [
@@ -83,6 +110,14 @@ def test_a_table_is_replayed_in_several_batches(spark, tmp_path: Path, files):
         job.backfill(str(tmp_path))
 
 
+@pytest.mark.parametrize(("files", "partition_by"), [(1, []), (3, []), (1, ["country"])])
+def test_a_stream_does_not_depend_on_the_layout_or_the_stored_types(spark, tmp_path: Path, files, partition_by):
+    lines = table(spark, "invoice_lines", [line(invoice=str(n), country=f"land {n % 3}") for n in range(6)])
+    stored = lines.withColumns({"quantity": lines.quantity.cast("bigint"), "unit_price": lines.unit_price / 8})
+    stored.repartition(files).write.partitionBy(*partition_by).parquet(str(tmp_path / "invoice_lines.parquet"))
+    assert rows(streams.stream_customer_rfm(spark, str(tmp_path)), "frequency", "monetary") == [(6, 0.75)]
+
+
 def test_command_line(spark, odd_dir, tmp_path: Path, capsys):
     places = ["--input", odd_dir, "--output", str(tmp_path)]
     assert cli.main(["query", "input_baseline_record", *places, "--format", "json"]) == 0

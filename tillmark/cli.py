@@ -13,11 +13,14 @@ from tillmark.plans.cleaning import run_cleaning
 from tillmark.plans.clustering import run_cluster_search
 from tillmark.plans.exports import require_unchanged
 from tillmark.plans.features import run_features
+from tillmark.plans.figure_patch import run_figure_patch
+from tillmark.plans.handovers import run_handovers
 from tillmark.plans.intake import run_ingest
 from tillmark.plans.registry_patch import run_registry_patch
 from tillmark.plans.run import Baseline
 from tillmark.plans.segmentation import STAGES, run_segmentation
-from tillmark.queries import clusters, customers, deliveries, lines, measures, models, registries, streams
+from tillmark.plans.tills import run_till_load
+from tillmark.queries import clusters, customers, deliveries, handovers, lines, measures, models, registries, streams
 from tillmark.session import build_session
 from tillmark.sources.sinks import write_table
 from tillmark.sources.tables import read_table
@@ -41,7 +44,7 @@ def find_queries() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of `tillmark.queries` by name."""
     return {
         name: query
-        for module in (lines, customers, measures, clusters, models, deliveries, registries, streams)
+        for module in (lines, customers, measures, clusters, models, deliveries, handovers, registries, streams)
         for name, query in vars(module).items()
         if inspect.isfunction(query) and query.__module__ == module.__name__ and not name.startswith("_")
     }
@@ -104,13 +107,17 @@ def _parser() -> argparse.ArgumentParser:
         )
     for job in (features, analyze):
         job.add_argument("--cleaned", action="store_true", help="read the tables of the earlier jobs, not raw lines")
+    features.add_argument("--format", dest="file_format", choices=("parquet", "csv"), default="parquet")
     analyze.add_argument("--run-id", type=int, default=1, help="the run's number in the registries")
     analyze.add_argument("--owner", help="who answers for the questions")
 
     segment = command("segment", run_segmentation, "run the four jobs above in order, resuming after a stop")
     segment.add_argument("--stage", choices=STAGES, help="run only this stage")
     command("ingest", run_ingest, "load delivered CSV files into a typed table")
+    command("tills", run_till_load, "load the tills' carelessly quoted CSV files into a typed table")
+    command("handovers", run_handovers, "validate the partners' lines and export their customer features")
     command("patch", run_registry_patch, "merge corrections into the registries")
+    command("patch-figures", run_figure_patch, "carry corrections into the figure registry and check every figure")
     command("verify", _verify_input, "compare the lines with what the query input_baseline_record stored in --output")
 
     stream = command("stream", _run_stream, "keep tables current from the Parquet files that land in a folder")

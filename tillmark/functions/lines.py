@@ -31,8 +31,11 @@ EXCEPTION_CATEGORIES = {
 
 
 def line_key() -> dict[str, Column]:
-    """A 128-bit identity of the line, to stand in for its long texts in shuffles and state."""
-    return {name: row_hash(LINE_COLUMNS, seed) for seed, name in enumerate(LINE_KEY)}
+    """A 128-bit identity of the line, to stand in for its long texts in shuffles and state.
+
+    It does not depend on the number of decimals with which the price was stored.
+    """
+    return {name: row_hash(LINE_COLUMNS, seed, {"unit_price": "double"}) for seed, name in enumerate(LINE_KEY)}
 
 
 def line_amount() -> Column:
@@ -73,6 +76,15 @@ def is_eligible() -> Column:
     return is_attributable() & is_clean()
 
 
+def eligibility_faults() -> dict[str, Column]:
+    """What must not be found in a line that is handed over as eligible."""
+    return {
+        **{name.upper(): F.isnull(name) for name in ("customer_id", "invoice_no", "invoice_date")},
+        **{name.upper(): ~is_positive(name) for name in ("quantity", "unit_price", "transaction_amount")},
+        "CANCELLATION": is_cancellation(),
+    }
+
+
 def exception_category() -> Column:
     """The one category of an exception line, from its three flag columns."""
     cancelled, negative, invalid_price = map(F.col, EXCEPTION_FLAGS)

@@ -9,6 +9,12 @@ INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
 DECIMAL_TEXT = r"\A[+-]?[0-9]+(?:\.[0-9]+)?\z"
 BOOLEAN_TEXT = r"(?i)\A(?:true|false)\z"
 TIMESTAMP_TEXT = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+NUMBER_TEXT = r"\A *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
+# Groups: an ISO date; or month, day and year; then the time of day.
+DATE_TEXT = (
+    r"\A(?:((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2})|([0-9]{1,2})/([0-9]{1,2})/((?!0000)[0-9]{4}))"
+    r"((?:[ T][0-9]{1,2}:[0-9]{2}(?::[0-9]{2})?)?)\z"
+)
 
 
 def plain_decimal(text: Column) -> Column:
@@ -21,6 +27,18 @@ def plain_timestamp(text: Column) -> Column:
     return F.when(text.rlike(TIMESTAMP_TEXT), text.try_cast("timestamp_ntz"))
 
 
+def any_decimal(text: Column) -> Column:
+    """A finite double from a decimal number, which may have a sign, an exponent, a leading point and outer spaces."""
+    number = F.when(text.rlike(NUMBER_TEXT), text.try_cast("double"))
+    return F.when(F.abs(number) < float("inf"), number)
+
+
+def any_timestamp(text: Column) -> Column:
+    """A timestamp from yyyy-MM-dd or M/d/yyyy, then optionally a space or T and H:mm or H:mm:ss."""
+    iso = F.when(text.contains("/"), F.regexp_replace(text, DATE_TEXT, "$4-$2-$3$5")).otherwise(text)
+    return F.when(text.rlike(DATE_TEXT), iso.try_cast("timestamp_ntz"))
+
+
 def text_flag(text: Column) -> Column:
     """True only for the word 'true' in any case; never null."""
     return F.lower(text).eqNullSafe("true")

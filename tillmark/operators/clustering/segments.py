@@ -186,16 +186,21 @@ def screen_customers(customers: DataFrame, features: DataFrame) -> DataFrame:
 
 def assignment_acceptance(labels: DataFrame, customers: DataFrame) -> DataFrame:
     """Whether each stored fit labels every customer exactly once and uses all of its clusters."""
-    per_customer = labels.groupBy(*FIT, "customer_id", "cluster_id").count()
-    per_cluster = _with_known(per_customer, customers).groupBy(*FIT, "cluster_id").agg(
-        F.sum("count").alias("copies"), F.count("*").alias("ids"), F.count("known").alias("known")
-    )
-    per_fit = per_cluster.groupBy(*FIT).agg(
-        F.expr("sum(copies) AS assignment_rows"),
-        F.expr("sum(ids) AS ids"),
-        F.expr("sum(known) AS known"),
-        F.expr(f"greatest(k, 0) - count_if({_IN_RANGE}) AS empty_clusters"),
-        F.expr(f"sum(if({_IN_RANGE}, 0, copies)) AS out_of_range_rows"),
+    per_customer = labels.groupBy(*FIT, "customer_id").agg(
+        F.count("*").alias("copies"), F.expr(f"count_if(({_IN_RANGE}) IS NOT TRUE) AS out_of_range")
+    )
+    used = labels.where(_IN_RANGE).groupBy(*FIT).agg(F.count_distinct("cluster_id").alias("used"))
+    per_fit = (
+        _with_known(per_customer, customers)
+        .groupBy(*FIT)
+        .agg(
+            F.expr("sum(copies) AS assignment_rows"),
+            F.expr("count(*) AS ids"),
+            F.expr("count(known) AS known"),
+            F.expr("sum(out_of_range) AS out_of_range_rows"),
+        )
+        .join(used, list(FIT), "left")
+        .withColumn("empty_clusters", F.expr("greatest(k, 0) - coalesce(used, 0)"))
     )
     faults = "duplicate_rows + unassigned_customers + unknown_customers + empty_clusters + out_of_range_rows"
     return (

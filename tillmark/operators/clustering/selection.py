@@ -1,11 +1,12 @@
 """Choose one model per search from its metrics. A window here holds the models of one search."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillmark.functions.numbers import is_finite, sum_of
+from tillmark.functions.numbers import any_of, is_finite, is_missing, sum_of, verdict
+from tillmark.operators.clustering.kmeans import K_VALUES
 from tillmark.operators.clustering.points import TINY_CLUSTER_RATIO
 from tillmark.operators.clustering.stability import stability_status
 from tillmark.operators.scaling import CANDIDATES
@@ -15,6 +16,9 @@ from tillmark.operators.validation import stop_if_any
 QUALITY_METRICS = {"silhouette": True, "davies_bouldin": False, "calinski_harabasz": True, "imbalance_ratio": False}
 SHORTLIST_SIZE = 2
 
+# A fit has failed if it lacks one of these.
+FIT_METRICS = ("inertia", "silhouette", "davies_bouldin", "calinski_harabasz")
+
 # Penalties, in ranks.
 SHORTLIST_TINY_PENALTY = 3
 SELECTION_TINY_PENALTY = 4
@@ -23,6 +27,27 @@ SELECTION_UNSTABLE_PENALTY = 3
 DECISION_RULE = "Lowest mean rank of four quality metrics and stability, with penalties for tiny or unstable clusters"
 
 
+def grid_acceptance(metrics: DataFrame, k_values: Sequence[int] = K_VALUES) -> DataFrame:
+    """Whether each search has exactly one successful fit for every scaling and k, naming those that it lacks."""
+    grid = F.lit([f"{candidate}/{k}" for candidate in CANDIDATES for k in k_values])
+    in_grid = F.col("candidate").isin(*CANDIDATES) & F.col("k").isin(*k_values)
+    name = F.when(in_grid, F.concat_ws("/", "candidate", "k"))
+    faults = "duplicate_rows + unknown_models + size(missing_models) + size(failed_models)"
+    return (
+        metrics.groupBy("search_id", "candidate", "k")
+        .agg(F.count("*").alias("copies"), F.some(any_of(map(is_missing, FIT_METRICS))).alias("failed"))
+        .groupBy("search_id")
+        .agg(
+            F.expr("sum(copies) AS metric_rows"),
+            F.expr("sum(copies - 1) AS duplicate_rows"),
+            F.count_if(name.isNull()).alias("unknown_models"),
+            F.array_except(grid, F.collect_list(name)).alias("missing_models"),
+            F.array_intersect(grid, F.collect_list(F.when(F.col("failed"), name))).alias("failed_models"),
+        )
+        .withColumn("status", verdict(F.expr(f"{faults} = 0")))
+    )
+
+
 def find_elbows(metrics: DataFrame) -> DataFrame:
     """The second difference of each inertia curve, and the k where it is largest."""
     curve = Window.partitionBy("search_id", "candidate")

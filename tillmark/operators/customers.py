@@ -12,12 +12,13 @@ from tillmark.functions.lines import is_eligible
 from tillmark.functions.numbers import is_close
 from tillmark.operators.cleaning import PURCHASE_COLUMNS, first_deliveries, line_count
 from tillmark.operators.relational import with_summary
+from tillmark.sources.schemas import TOTAL
 from tillmark.sources.scratch import materialize
 
 MEASURES = {"Recency": "recency", "Frequency": "frequency", "Monetary": "monetary"}
 CUSTOMER_COLUMNS = ("customer_id", "last_purchase_date", *MEASURES.values())
 VALID_WHEN = {"recency": "recency >= 0", "frequency": "frequency > 0", "monetary": "monetary > 0"}
-RUNNING_TOTALS_SCHEMA = "customer_id string, last_purchase_date timestamp_ntz, frequency bigint, monetary decimal(38,2)"
+RUNNING_TOTALS_SCHEMA = f"customer_id string, last_purchase_date timestamp_ntz, frequency bigint, monetary {TOTAL}"
 
 
 def valid_customers(customers: DataFrame) -> DataFrame:
@@ -50,10 +51,11 @@ def add_up_totals(partial_totals: DataFrame, *more: Column) -> DataFrame:
     )
 
 
-def with_recency(totals: DataFrame) -> DataFrame:
-    """Add `reference_date`, one day after anybody's latest purchase, and the `recency` against it."""
-    latest = totals.agg(day_after(F.max("last_purchase_date")).alias("reference_date"))
-    return with_summary(totals, latest).withColumn("recency", calendar_days("last_purchase_date", "reference_date"))
+def with_recency(totals: DataFrame, *within: str) -> DataFrame:
+    """Add `reference_date`, one day after anybody's latest purchase in the group, and the `recency` against it."""
+    latest = totals.groupBy(*within).agg(day_after(F.max("last_purchase_date")).alias("reference_date"))
+    dated = with_summary(totals, latest, within)
+    return dated.withColumn("recency", calendar_days("last_purchase_date", "reference_date"))
 
 
 def build_customers(eligible: DataFrame, *within: str) -> DataFrame:

@@ -7,6 +7,7 @@ from tillmark.functions.lines import EXCEPTION_FLAGS, LINE_COLUMNS, exception_ca
 from tillmark.functions.numbers import is_positive, names_where, sum_of, verdict
 from tillmark.functions.text import BOOLEAN_TEXT, DECIMAL_TEXT, INTEGER_TEXT, plain_decimal, plain_timestamp, text_flag
 from tillmark.operators.exceptions import rank_categories
+from tillmark.operators.relational import broadcast_if_small
 from tillmark.sources.deliveries import field_at, header_place, named_fields, split_records
 from tillmark.sources.schemas import EXCEPTIONS_HEADER, SALES_HEADER
 
@@ -16,9 +17,22 @@ _NUMBERS = ("quantity", "unit_price", "transaction_amount")
 
 
 def latest_deliveries(deliveries: DataFrame, *datasets: str) -> DataFrame:
-    """The last delivery of each path, if it is of one of the datasets. Only ids are aggregated."""
-    last = deliveries.groupBy("file_path").agg(F.max("file_id").alias("file_id"))
-    return deliveries.where(F.col("dataset").isin(*datasets)).join(last, "file_id", "left_semi")
+    """The last delivery of each path, if it is of one of the datasets.
+
+    Only ids are aggregated. Few files are ever sent again, so their ids go to the bytes, not the bytes to the ids.
+    """
+    ids = deliveries.select("file_path", "file_id")
+    last = ids.groupBy("file_path").agg(F.max("file_id").alias("file_id"))
+    superseded = broadcast_if_small(ids.join(last, "file_id", "left_anti").select("file_id"))
+    return deliveries.where(F.col("dataset").isin(*datasets)).join(superseded, "file_id", "left_anti")
+
+
+def not_loaded(files: DataFrame, loaded: DataFrame) -> DataFrame:
+    """The files whose id is not among those `loaded`. The new ids are found first, so that no bytes are shuffled."""
+    if loaded.isLocal():
+        return files.join(loaded, "file_id", "left_anti")
+    new = broadcast_if_small(files.select("file_id").join(loaded, "file_id", "left_anti"))
+    return files.join(new, "file_id", "left_semi")
 
 
 def has_required_columns() -> Column:

@@ -9,14 +9,14 @@ from tillmark.functions.numbers import sample_skewness
 from tillmark.operators.customers import MEASURES, VALID_WHEN
 from tillmark.operators.distribution import (
     QUARTILES,
-    box_statistics,
+    box_table,
     cumulate,
     histogram,
     quantiles,
     unpivot_values,
     value_counts,
 )
-from tillmark.operators.relational import as_rows, broadcast_if_few, summary_rows, with_all_labels
+from tillmark.operators.relational import as_rows, broadcast_if_few, summary_rows
 from tillmark.sources.scratch import materialize
 
 TAIL_QUANTILES = {"q90": 0.9, "q95": 0.95, "q99": 0.99, "q999": 0.999}
@@ -75,12 +75,7 @@ def approx_quantiles(customers: DataFrame) -> DataFrame:
 
 def box_plots(customers: DataFrame) -> DataFrame:
     """The box, the whiskers and the number of fliers of each measure."""
-    boxes = box_statistics(materialize(value_counts(unpivot_values(customers, MEASURES))))
-    return (
-        with_all_labels(boxes, "variable", MEASURES)
-        .select("variable", *QUARTILES, "whisker_low", "whisker_high", "fliers_low", "fliers_high")
-        .fillna(0, ["fliers_low", "fliers_high"])
-    )
+    return box_table(unpivot_values(customers, MEASURES), MEASURES)
 
 
 def measure_histograms(customers: DataFrame, bins: int = MEASURE_BINS) -> DataFrame:

@@ -6,14 +6,15 @@ bands of values, and across the bands' totals. Measures are whole days, counts o
 of a band and the number of bands depend on how large the values are and not on the number of rows.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmark.operators.ranking import with_position
-from tillmark.operators.relational import broadcast_if_small, fetch_if_small, with_summary
+from tillmark.operators.relational import broadcast_if_small, fetch_if_small, with_all_labels, with_summary
+from tillmark.sources.scratch import materialize
 
 QUARTILES = {"q1": 0.25, "median_value": 0.5, "q3": 0.75}
 FENCE_WIDTH = 1.5
@@ -119,6 +120,15 @@ def box_statistics(counts: DataFrame) -> DataFrame:
     )
 
 
+def box_table(values: DataFrame, labels: Iterable[str]) -> DataFrame:
+    """The box, the whiskers and the number of fliers of each labelled `variable`, also of one without values."""
+    return (
+        with_all_labels(box_statistics(materialize(value_counts(values))), "variable", labels)
+        .select("variable", *QUARTILES, "whisker_low", "whisker_high", "fliers_low", "fliers_high")
+        .fillna(0, ["fliers_low", "fliers_high"])
+    )
+
+
 def rows_at_positions(values: DataFrame, keys: Sequence[str], tie_break: str, positions: Sequence[str]) -> DataFrame:
     """The rows at given positions of each group, in the order of `value` and then `tie_break`.
 

@@ -1,5 +1,7 @@
 """Flag customers beyond 1.5 interquartile ranges. Nobody is ever removed."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,30 +13,31 @@ from tillmark.operators.relational import fetch_if_small, summary_rows, with_sum
 OUTLIER_FLAGS = {**{label: f"{name}_outlier" for label, name in MEASURES.items()}, "Any_RFM_Outlier": "any_rfm_outlier"}
 
 
-def measure_quartiles(customers: DataFrame) -> DataFrame:
-    """Per measure: exact quartiles, their range and the outlier limits. Computed once, when called."""
-    return fetch_if_small(with_fences(quantiles(value_counts(unpivot_values(customers, MEASURES)))))
+def measure_quartiles(customers: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Per group and measure: exact quartiles, their range and the outlier limits. Computed once, when called."""
+    counts = value_counts(unpivot_values(customers, MEASURES, *within), [*within, "variable"])
+    return fetch_if_small(with_fences(quantiles(counts)))
 
 
-def spread_by_measure(summary: DataFrame, *columns: str) -> DataFrame:
-    """Turn one row per `variable` into a single row with columns such as `recency_iqr`."""
-    return summary.selectExpr(
+def spread_by_measure(summary: DataFrame, within: Sequence[str], *columns: str) -> DataFrame:
+    """Turn each group's rows per `variable` into a single row with columns such as `recency_iqr`."""
+    return summary.groupBy(*within).agg(
         *(
-            f"max(if(variable = '{label}', {column}, NULL)) AS {name}_{column}"
+            F.expr(f"max(if(variable = '{label}', {column}, NULL)) AS {name}_{column}")
             for label, name in MEASURES.items()
             for column in columns
         )
     )
 
 
-def with_outlier_flags(customers: DataFrame, quartiles: DataFrame) -> DataFrame:
+def with_outlier_flags(customers: DataFrame, quartiles: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Add a flag per measure and one for any of them. A value exactly on a limit is not flagged."""
     flags = {
         f"{name}_outlier": F.expr(f"double({name}) NOT BETWEEN {name}_lower_limit AND {name}_upper_limit")
         for name in MEASURES.values()
     }
     return (
-        with_summary(customers, spread_by_measure(quartiles, "lower_limit", "upper_limit"))
+        with_summary(customers, spread_by_measure(quartiles, within, "lower_limit", "upper_limit"), within)
         .withColumns(flags)
         .select(*customers.columns, *flags, any_of(map(F.col, flags)).alias("any_rfm_outlier"))
     )

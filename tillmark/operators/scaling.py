@@ -1,5 +1,7 @@
 """Three scalings of the customer measures, as candidate inputs for clustering."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,20 +26,21 @@ def _standardizing(value: str, prefix: str) -> list[str]:
     ]
 
 
-def scale_candidates(customers: DataFrame, quartiles: DataFrame) -> DataFrame:
-    """One row per candidate and customer. Outliers are neither clipped nor removed.
+def scale_candidates(customers: DataFrame, quartiles: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """One row per candidate and customer, scaled within each group. Outliers are neither clipped nor removed.
 
     STANDARD_RAW subtracts the mean and divides by the population deviation, LOG_STANDARD does the
     same to ln(1 + value), and ROBUST_RAW uses the median and the interquartile range.
     """
-    moments = customers.selectExpr(
+    moments = customers.groupBy(*within).agg(
         *(
-            statistic
+            F.expr(statistic)
             for name in MEASURES.values()
             for statistic in _standardizing(f"double({name})", name) + _standardizing(f"log1p({name})", f"{name}_log")
         )
     )
-    fitted = with_summary(with_summary(customers, moments), spread_by_measure(quartiles, "median_value", "iqr"))
+    robust = spread_by_measure(quartiles, within, "median_value", "iqr")
+    fitted = with_summary(with_summary(customers, moments, within), robust, within)
 
     def scaled(transform: str, center: str, spread: str) -> dict[str, Column]:
         return {
@@ -50,7 +53,8 @@ def scale_candidates(customers: DataFrame, quartiles: DataFrame) -> DataFrame:
         "LOG_STANDARD": scaled("log1p", "log_mean", "log_std"),
         "ROBUST_RAW": scaled("double", "median_value", "iqr"),
     }
-    return fitted.select("customer_id", as_rows("candidate", candidates)).select("candidate", "customer_id", *FEATURES)
+    rows = fitted.select(*within, "customer_id", as_rows("candidate", candidates))
+    return rows.select(*within, "candidate", "customer_id", *FEATURES)
 
 
 def incomplete_candidates(scaled: DataFrame, customers: DataFrame) -> list[str]:

@@ -2,6 +2,8 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from decimal import Decimal
+from math import isclose
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,7 +16,8 @@ from tillmark.operators.relational import fetch_if_small, union_all
 from tillmark.operators.scoring import with_scores
 from tillmark.plans import questions
 from tillmark.plans.run import Baselines, JobRun
-from tillmark.sources.scratch import materialize
+from tillmark.sources.scratch import materialize, stashed
+from tillmark.sources.sinks import write_table
 
 JOB = "analysis"
 CLEANED_INPUTS = ("clean_lines", "eligible_lines", "exception_lines", "customer_rfm")
@@ -30,6 +33,7 @@ CONTROL_COLUMNS = {
     "monetary_concentration": "monetary",
     "score_profile": "customers",
 }
+_REVENUE_TABLES = ("monthly_trends", "country_contribution", "monetary_concentration")
 
 
 @dataclass(frozen=True)
@@ -54,15 +58,33 @@ def run_analysis(
     Gives the rows and a control total of each result table, measured on what was read back.
     """
     with JobRun(spark, JOB, input_dir, output_dir) as run:
-        results = _answer(run, _open_datasets(run, baselines, cleaned))
+        results, revenues = _answer(run, _open_datasets(run, baselines, cleaned))
         verified = {name for name, output in run.outputs().items() if output.status == "PASS"}
         controls = run.publish("analysis_control_totals.csv", lambda: _control_totals(results))
         _register(run, results, verified, run_id, owner)
-        _reconcile(run, controls.result())
+        _reconcile(run, controls.result(), revenues)
         run.finish({"questions_answered": len(questions.QUESTIONS), "result_tables": len(CONTROL_COLUMNS)})
     return controls.result()
 
 
+def register_inputs(lines: DataFrame, output_dir: str, run_id: int = 1, owner: str | None = None) -> DataFrame:
+    """Store the question registry ahead of a run, with how complete each question's input is; gives it as read back."""
+    distinct = cleaning.distinct_lines(lines, *cleaning.PURCHASE_COLUMNS, "country", "stock_code")
+    with stashed(cleaning.with_line_flags(distinct)) as flagged:
+        eligible = flagged.where("is_eligible")
+        customers = build_customers(eligible)
+        datasets = {
+            "clean": flagged.where("is_clean"),
+            "eligible": eligible,
+            "exceptions": flagged.where("NOT is_clean"),
+            "customers": customers,
+            "scored_customers": with_scores(customers),
+        }
+        planned = questions.question_registry(lines.sparkSession, run_id, owner, verified=None)
+        registry = planned.join(questions.input_completeness(datasets), "question_id")
+        return write_table(registry, f"{output_dir}/question_registry.parquet")
+
+
 def _open_datasets(run: JobRun, baselines: Baselines | None, cleaned: bool) -> _Datasets:
     if cleaned:
         return _Datasets(*run.open(*CLEANED_INPUTS, baselines=baselines))
@@ -74,8 +96,8 @@ def _open_datasets(run: JobRun, baselines: Baselines | None, cleaned: bool) -> _
     )
 
 
-def _answer(run: JobRun, data: _Datasets) -> dict[str, DataFrame]:
-    """Write the result tables and the tables behind the figures; gives them as read back.
+def _answer(run: JobRun, data: _Datasets) -> tuple[dict[str, DataFrame], dict[str, Decimal]]:
+    """Write the result tables and the tables behind the figures; gives them as read back, and their exact revenues.
 
     Each table of lines is rolled up once; all questions are answered from the roll-ups.
     """
@@ -90,6 +112,7 @@ def _answer(run: JobRun, data: _Datasets) -> dict[str, DataFrame]:
     publish("exception_monthly_matrix", lambda: exceptions.monthly_matrix(profile.result()))
     publish("exception_category_totals", lambda: exceptions.category_totals(profile.result()))
     publish("purchase_behavior_summary", lambda: sales.purchase_behavior(invoices.result()))
+    publish("purchase_box_plots", lambda: sales.purchase_box_plots(invoices.result()))
     publish("invoice_value_histogram", lambda: sales.invoice_value_histogram(invoices.result()))
 
     parts = materialize(sales.invoice_parts(data.clean, "invoice_date", "country"))
@@ -107,7 +130,10 @@ def _answer(run: JobRun, data: _Datasets) -> dict[str, DataFrame]:
 
     repeated_ids = customers.groupBy("customer_id").count().where("count > 1")
     run.check("UNIQUE_CUSTOMERS", "No customer id occurs twice in the customer table", repeated_ids.isEmpty())
-    return {name: table.result() for name, table in stored.items()}
+    revenue = F.sum("transaction_amount")
+    with_country = F.sum(F.when(F.isnotnull("country"), F.col("transaction_amount")))
+    exact = *parts.agg(revenue, with_country).first(), *valid.agg(F.sum("monetary")).first()
+    return {name: table.result() for name, table in stored.items()}, dict(zip(_REVENUE_TABLES, exact))
 
 
 def _control_totals(results: dict[str, DataFrame]) -> DataFrame:
@@ -125,12 +151,16 @@ def _control_totals(results: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def _reconcile(run: JobRun, controls: DataFrame) -> None:
-    """The answers come from the same lines, so their totals must fit together."""
+def _reconcile(run: JobRun, controls: DataFrame, revenues: dict[str, Decimal]) -> None:
+    """The answers come from the same lines, so their totals must fit together.
+
+    Stored figures are doubles, whose sums differ by rounding. Only the exact revenues are compared with each other.
+    """
     found = {row.table_name: row for row in controls.collect()}
-    revenue = found["monthly_trends"].control_total
-    shares = (found[name].control_total for name in ("country_contribution", "monetary_concentration"))
-    run.check("REVENUE", "Countries and customers account for no more than all revenue", max(shares) <= revenue)
+    within_revenue = max(revenues.values()) <= revenues["monthly_trends"]
+    run.check("REVENUE", "Countries and customers account for no more than all revenue", within_revenue)
+    add_up = all(isclose(found[name].control_total, exact, rel_tol=1e-12) for name, exact in revenues.items())
+    run.check("STORED_REVENUE", "The stored tables add up to the exact revenues", add_up)
     ranked, profiled = found["monetary_concentration"].row_count, found["score_profile"].control_total
     run.check("CUSTOMERS", "The score profile covers every ranked customer", ranked == profiled)
 

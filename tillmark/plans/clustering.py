@@ -13,6 +13,7 @@ from tillmark.operators.clustering.points import MODEL, PRIMARY_STATE, assign_ne
 from tillmark.operators.clustering.stability import RANDOM_STATES, stability_summary
 from tillmark.operators.customers import MEASURES, as_reported
 from tillmark.operators.relational import fetch_if_small
+from tillmark.operators.scaling import FEATURES
 from tillmark.plans.run import Baselines, JobRun
 from tillmark.sources.scratch import materialize_on_all_cores
 
@@ -46,7 +47,8 @@ def run_cluster_search(
             grid = {(fit.candidate, fit.k): fit for fit in trainer.fit_grid(k_values)}
             if not grid:
                 raise InputError(f"over {min(k_values)} different customers with complete features are needed")
-            chosen = _select(run, trainer, grid, search_id)
+            chosen, metrics = _select(run, trainer, grid, search_id)
+        missing = _check_grid(run, metrics, points, k_values)
 
         settings = {"random_state": PRIMARY_STATE, "n_init": trainer.starts, "max_iter": trainer.max_iterations}
         assigned = _members(points, [grid[chosen.candidate, chosen.k]]).select(
@@ -61,7 +63,6 @@ def run_cluster_search(
         run.check("ALL_ASSIGNED", "Every accepted customer has a cluster", sum(sizes) == chosen.points)
         run.check("NO_EMPTY_CLUSTER", "Every cluster of the selected model is used", len(sizes) == chosen.k)
         rows = {name: output.row_count for name, output in run.outputs().items()}
-        run.check("FULL_GRID", "Every fitted model has its metrics", rows["kmeans_metrics"] == len(grid))
         run.check("STABILITY_TESTED", "The model was refitted from every state", chosen.fits == len(RANDOM_STATES))
         run.check("ONE_DECISION", "Exactly one model is selected", rows["model_decision"] == 1)
         run.finish(
@@ -69,6 +70,7 @@ def run_cluster_search(
                 "customers": chosen.points,
                 "quarantined_customers": rows["quarantined_customers"],
                 "models_evaluated": len(grid),
+                "models_missing": ", ".join(missing),
                 **{f"selected_{name}": chosen[name] for name in _REPORTED},
             }
         )
@@ -79,11 +81,29 @@ def _members(points: DataFrame, fits: Sequence[Fit]) -> DataFrame:
     return assign_nearest(points, centers_table(points.sparkSession, fits))
 
 
-def _select(run: JobRun, trainer: KMeansTrainer, grid: dict[tuple[str, int], Fit], search_id: int) -> Row:
-    """Score the grid, refit its shortlist and write the evidence; gives the selected model's row."""
+def _check_grid(run: JobRun, metrics: DataFrame, points: DataFrame, k_values: Sequence[int]) -> list[str]:
+    """Hold the stored metrics to the whole grid; gives the models that they lack.
+
+    That is only a warning if each of those has too few different points for its k.
+    """
+    found = fetch_if_small(selection.grid_acceptance(metrics, k_values))
+    run.publish("grid_acceptance.csv", found)
+    grid, excused = found.first(), False
+    if grid.missing_models and not (grid.duplicate_rows or grid.unknown_models or grid.failed_models):
+        variety = dict(points.groupBy("candidate").agg(F.count_distinct(*FEATURES)).collect())
+        excused = all(int(k) >= variety.get(name, 0) for name, k in (model.split("/") for model in grid.missing_models))
+    otherwise = "WARNING" if excused else "FAIL"
+    run.check("FULL_GRID", "Every scaling was fitted and scored with every k", grid.status == "PASS", otherwise)
+    return grid.missing_models
+
+
+def _select(
+    run: JobRun, trainer: KMeansTrainer, grid: dict[tuple[str, int], Fit], search_id: int
+) -> tuple[Row, DataFrame]:
+    """Score the grid, refit its shortlist and write the evidence; gives the selected model and the stored metrics."""
     scores = fetch_if_small(search.score_fits(trainer.points, list(grid.values()))).coalesce(1)
     metrics = scores.withColumn("search_id", F.lit(search_id).cast("bigint"))
-    run.publish("kmeans_metrics.csv", metrics)
+    stored_metrics = run.publish("kmeans_metrics.csv", metrics)
     run.publish("elbow_candidates.csv", lambda: selection.find_elbows(metrics))
 
     ranked = selection.shortlist(metrics)
@@ -105,4 +125,4 @@ def _select(run: JobRun, trainer: KMeansTrainer, grid: dict[tuple[str, int], Fit
     chosen = decision.first()
     centers = centers_table(run.spark, [grid[chosen.candidate, chosen.k]])
     run.publish("model_centers.parquet", centers.drop("iterations", "settled"))
-    return chosen
+    return chosen, stored_metrics.result()

@@ -7,6 +7,8 @@ from tillmark.functions.dates import month_label
 from tillmark.functions.lines import LINE_KEY, is_eligible
 from tillmark.operators import customers
 from tillmark.operators.cleaning import PURCHASE_COLUMNS, first_deliveries
+from tillmark.session import run_together
+from tillmark.sources.schemas import TOTAL
 from tillmark.sources.scratch import stashed
 from tillmark.sources.store import BatchStore, StoredTable
 
@@ -15,34 +17,54 @@ def _merge(versions: DataFrame) -> DataFrame:
     return customers.add_up_totals(versions, F.array_distinct(F.flatten(F.collect_list("batches"))).alias("batches"))
 
 
-_LEDGER = StoredTable(
-    "line_key_high bigint, line_key_low bigint, customer_id string, invoice_no string, invoice_date timestamp_ntz,"
-    " transaction_amount decimal(23,2), batch string",
-    partition_by=("batch",),
-)
+_INVOICE = ["customer_id", "invoice_no"]
+_LEDGERS = {
+    "lines": StoredTable("line_key_high bigint, line_key_low bigint, sold_in string", partition_by=("sold_in",)),
+    "invoices": StoredTable(
+        f"customer_id string, invoice_no string, sold_at timestamp_ntz, value {TOTAL}, batch string",
+        partition_by=("batch",),
+    ),
+}
 _CUSTOMERS = StoredTable(f"{customers.RUNNING_TOTALS_SCHEMA}, batches array<string>", merge=_merge)
 
 
 class CustomerMerge:
-    """A customer table, and a narrow ledger of the lines in it by which resent lines are recognised.
+    """A customer table, with narrow ledgers by which resent lines and continued invoices are recognised.
 
-    New lines enter the ledger first, under the month in which they were first received. Each such
+    New lines enter the ledgers first, their invoices under the month in which they were first received. Each such
     batch is then upserted and committed on its own, so a stopped merge resumes where it left off.
     """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self.ledger = BatchStore(spark, f"{location}/ledger", {"lines": _LEDGER})
+        self.ledger = BatchStore(spark, f"{location}/ledger", _LEDGERS)
         self.store = BatchStore(spark, f"{location}/customers", {"totals": _CUSTOMERS})
 
     def merge(self, deliveries: DataFrame) -> None:
         """Merge raw invoice lines. Those merged before, in whatever batch, change nothing."""
         self._upsert_pending()
-        received = first_deliveries(deliveries.where(is_eligible()), *PURCHASE_COLUMNS)
-        unseen = received.join(self.ledger.read("lines"), list(LINE_KEY), "left_anti")
-        self.ledger.append("lines", unseen.withColumn("batch", month_label("received_at")))
-        if self.ledger.partitions("lines", self.ledger.next_version):
-            self.ledger.commit(f"delivery-{self.ledger.next_version}")
-            self._upsert_pending()
+        with stashed(self.unseen_lines(deliveries)) as unseen:
+            if unseen.isEmpty():
+                return
+            invoices = unseen.groupBy(*_INVOICE, month_label("received_at").alias("batch")).agg(
+                F.max("invoice_date").alias("sold_at"), F.sum("transaction_amount").alias("value")
+            )
+            run_together(
+                self.ledger.spark,
+                lambda: self.ledger.append("lines", unseen),
+                lambda: self.ledger.append("invoices", invoices),
+            )
+        self.ledger.commit(f"delivery-{self.ledger.next_version}")
+        self._upsert_pending()
+
+    def unseen_lines(self, deliveries: DataFrame) -> DataFrame:
+        """The eligible lines not merged yet. A copy has its original's date, so only delivered months are searched."""
+        eligible = deliveries.where(is_eligible()).withColumn("sold_in", month_label("invoice_date"))
+        received = first_deliveries(eligible, *PURCHASE_COLUMNS, "sold_in")
+        if not self.ledger.batches:
+            return received
+        months = [row.sold_in for row in eligible.select("sold_in").distinct().collect()]
+        merged = self.ledger.read("lines").where(F.col("sold_in").isin(months))
+        return received.join(merged, list(LINE_KEY), "left_anti")
 
     def table(self) -> DataFrame:
         """The customers as of the last committed batch. Recency is derived here, so it ages for everybody."""
@@ -54,26 +76,24 @@ class CustomerMerge:
 
     def _upsert_pending(self) -> None:
         version = self.ledger.next_version - 1
-        names = {month: f"{month}.{version}" for month in self.ledger.partitions("lines", version)}
+        names = {month: f"{month}.{version}" for month in self.ledger.partitions("invoices", version)}
         pending = [month for month, name in names.items() if name not in self.store.batches]
         if not pending:
             return
         with stashed(self._changes(version), "batch") as changes:
             for month in pending:
                 batch = changes.where(F.col("batch") == month).drop("batch")
-                self.store.upsert("totals", batch, compact=month == pending[-1])
+                self.store.upsert("totals", batch)
                 self.store.commit(names[month])
 
     def _changes(self, version: int) -> DataFrame:
         """What a ledger version adds per batch and customer. An invoice counts in its first batch only."""
-        invoice = ["customer_id", "invoice_no"]
-        known = self.ledger.read_versions("lines", range(version)).selectExpr(*invoice, "true AS known").distinct()
-        first_batch = F.min("batch").over(Window.partitionBy(*invoice))
+        added = self.ledger.read_versions("invoices", [version])
+        # Cut down to this delivery's invoices first, the earlier ones are scanned but need not be grouped.
+        continued = self.ledger.read_versions("invoices", range(version)).join(added, _INVOICE, "left_semi")
+        first_batch = F.min("batch").over(Window.partitionBy(*_INVOICE))
         return (
-            self.ledger.read_versions("lines", [version])
-            .groupBy("batch", *invoice)
-            .agg(F.max("invoice_date").alias("sold_at"), F.sum("transaction_amount").alias("value"))
-            .join(known, invoice, "left")
+            added.join(continued.selectExpr(*_INVOICE, "true AS known").distinct(), _INVOICE, "left")
             .withColumn("is_new", F.isnull("known") & (F.col("batch") == first_batch))
             .groupBy("batch", "customer_id")
             .agg(

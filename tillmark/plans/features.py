@@ -16,11 +16,18 @@ CLEANED_INPUTS = ("eligible_lines",)
 
 
 def run_features(
-    spark: SparkSession, input_dir: str, output_dir: str, baselines: Baselines | None = None, cleaned: bool = False
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    baselines: Baselines | None = None,
+    cleaned: bool = False,
+    file_format: str = "parquet",
 ) -> DataFrame:
     """From `invoice_lines`, or the stored `eligible_lines` if `cleaned`; gives the scored customers.
 
     Either way, a baseline for 'eligible_lines' states how many such lines and customers there must be.
+    Stored lines are refused if a single one is not eligible. `file_format` is that of the customer, scored and
+    scaled tables.
     """
     baselines = dict(baselines or {})
     expected = baselines.get("eligible_lines", Baseline())
@@ -46,9 +53,10 @@ def run_features(
         validation.stop_if_any(matrix.result().where("status != 'PASS'"), "the customer table is not acceptable")
         validation.stop_if_any(spot_check.result().where("validation_status != 'PASS'"), "the spot check failed")
 
+        run.publish(f"customer_rfm.{file_format}", customers)
         _publish_measures(run, customers)
-        candidates = _publish_scalings(run, customers, quartiles)
-        scored = _publish_scores(run, scores.result(), quartiles)
+        candidates = _publish_scalings(run, customers, quartiles, file_format)
+        scored = _publish_scores(run, scores.result(), quartiles, file_format)
 
         incomplete = scaling.incomplete_candidates(candidates.result(), customers)
         run.check("CANDIDATES", "Each scaling holds every customer once, with finite values", not incomplete)
@@ -66,21 +74,21 @@ def _require_size(found: Baseline, expected: Baseline) -> None:
 
 
 def _publish_measures(run: JobRun, customers: DataFrame) -> None:
-    run.publish("customer_rfm.parquet", customers)
     run.publish("rfm_measure_summary.csv", lambda: diagnostics.distribution_summary(customers))
     run.publish("rfm_histograms.csv", lambda: diagnostics.measure_histograms(customers))
     run.publish("rfm_box_plots.csv", lambda: diagnostics.box_plots(customers))
 
 
-def _publish_scalings(run: JobRun, customers: DataFrame, quartiles: DataFrame) -> Future[DataFrame]:
+def _publish_scalings(run: JobRun, customers: DataFrame, quartiles: DataFrame, file_format: str) -> Future[DataFrame]:
     scaled = scaling.scale_candidates(customers, quartiles)
     run.publish("scaling_comparison.csv", lambda: scaling.compare_candidates(scaled))
-    return run.publish("scaled_features.parquet", scaled.sortWithinPartitions("candidate", "customer_id"), "candidate")
+    in_order = scaled.sortWithinPartitions("candidate", "customer_id")
+    return run.publish(f"scaled_features.{file_format}", in_order, "candidate")
 
 
-def _publish_scores(run: JobRun, scored: DataFrame, quartiles: DataFrame) -> Future[DataFrame]:
+def _publish_scores(run: JobRun, scored: DataFrame, quartiles: DataFrame, file_format: str) -> Future[DataFrame]:
     flagged = outliers.with_outlier_flags(scored, quartiles)
     run.publish("rfm_outlier_summary.csv", outliers.outlier_summary(flagged, quartiles))
     run.publish("rfm_score_distribution.csv", scoring.score_distribution(scored))
     columns = (*CUSTOMER_COLUMNS, *outliers.OUTLIER_FLAGS.values(), *scoring.SCORE_COLUMNS)
-    return run.publish("customer_scores.parquet", flagged.select(*columns))
+    return run.publish(f"customer_scores.{file_format}", flagged.select(*columns))

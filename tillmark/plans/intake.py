@@ -36,7 +36,7 @@ def run_ingest(spark: SparkSession, input_dir: str, output_dir: str) -> DataFram
     """
     store = ingest_store(spark, output_dir)
     current = deliveries.latest_deliveries(read_deliveries(spark, input_dir), "clean", "eligible")
-    pending = open_files(current.join(store.read("loaded"), "file_id", "left_anti"))
+    pending = open_files(deliveries.not_loaded(current, store.read("loaded")))
     with stashed(pending.withColumn("reason", deliveries.first_failure(deliveries.file_failures()))) as files:
         _load(store, files)
     return store.read("lines").join(current, "file_id", "left_semi")

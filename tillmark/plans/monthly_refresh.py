@@ -7,12 +7,13 @@ from tillmark.functions.dates import month_label
 from tillmark.functions.lines import LINE_KEY, is_clean
 from tillmark.operators.cleaning import first_deliveries
 from tillmark.operators.sales import invoice_parts, sales_totals
+from tillmark.sources.schemas import AMOUNT
 from tillmark.sources.store import BatchStore, StoredTable
 from tillmark.sources.tables import local_table
 
 _LINES = StoredTable(
     "line_key_high bigint, line_key_low bigint, customer_id string, invoice_no string,"
-    " transaction_amount decimal(23,2), invoice_month string",
+    f" transaction_amount {AMOUNT}, invoice_month string",
     partition_by=("invoice_month",),
 )
 _MONTHS_SCHEMA = (

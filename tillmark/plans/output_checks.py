@@ -33,6 +33,7 @@ def upsert_checks(checks: DataFrame, location: str) -> DataFrame:
         pending = sorted(month for month, name in names.items() if name not in store.batches)
         for month in pending:
             batch = batches.where(F.col("month") == month).drop("month")
-            store.upsert("verification", batch, compact=month == pending[-1])
+            store.upsert("verification", batch)
             store.commit(names[month])
+    store.publish("verification")
     return store.read("verification")

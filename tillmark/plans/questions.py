@@ -1,30 +1,42 @@
 """The seven standing analysis questions, and the registries that make their answers traceable."""
 
+from collections.abc import Mapping
 from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillmark.errors import InputError
+from tillmark.functions.lines import EXCEPTION_FLAGS
+from tillmark.functions.numbers import sum_of
+from tillmark.operators.customers import MEASURES
 from tillmark.operators.registries import PASSED_STATUS
+from tillmark.operators.relational import summary_rows, union_all
+from tillmark.operators.scoring import SCORES
 from tillmark.sources.schemas import TABLES, ddl
 from tillmark.sources.tables import local_table
 
 
 @dataclass(frozen=True)
 class Figure:
-    """A chart, described by the table that holds its data. Drawing it is left to a plotting tool."""
+    """A figure, described by the table behind each of its `charts`. Drawing it is left to a plotting tool."""
 
-    table: str
-    chart_type: str
+    charts: Mapping[str, str]
     title: str
     x_label: str
     y_label: str
 
+    @property
+    def table(self) -> str:
+        return next(iter(self.charts.values()))
+
 
 @dataclass(frozen=True)
 class Question:
     text: str
     dataset: str
+    input_columns: tuple[str, ...]
+    operation: str
     tables: tuple[str, ...]
     figure: Figure
     limitations: tuple[str, ...]
@@ -33,9 +45,11 @@ class Question:
 QUESTIONS = {
     "Q01": Question(
         "How do lines, invoices, customers and revenue move from month to month?",
-        "clean_lines",
+        "clean",
+        ("invoice_date", "invoice_no", "transaction_amount"),
+        "Group by month of sale; count lines and invoices, and sum revenue",
         ("monthly_trends",),
-        Figure("monthly_trends", "Line chart", "Revenue by month", "Month", "Revenue"),
+        Figure({"Line chart": "monthly_trends"}, "Revenue by month", "Month", "Revenue"),
         (
             "The first and the last month may be incomplete.",
             "A seasonal pattern needs several years of sales to show.",
@@ -43,9 +57,11 @@ QUESTIONS = {
     ),
     "Q02": Question(
         "Which countries bring the revenue, and how concentrated is it?",
-        "clean_lines",
+        "clean",
+        ("country", "transaction_amount", "invoice_no", "customer_id"),
+        "Group by country; rank by revenue, with shares and cumulative shares",
         ("country_contribution",),
-        Figure("country_contribution", "Horizontal bar chart", "The 15 largest markets", "Revenue", "Country"),
+        Figure({"Horizontal bar chart": "country_contribution"}, "The 15 largest markets", "Revenue", "Country"),
         (
             "Costs are unknown, so a large market need not be a profitable one.",
             "Differently spelled names count as different countries, and guests are no customers.",
@@ -53,9 +69,16 @@ QUESTIONS = {
     ),
     "Q03": Question(
         "What does a usual invoice look like, and how many does a customer have?",
-        "eligible_lines",
+        "eligible",
+        ("customer_id", "invoice_no", "stock_code", "transaction_amount"),
+        "Roll lines up to invoices and customers; take quartiles, bins and fliers",
         ("purchase_behavior_summary",),
-        Figure("invoice_value_histogram", "Histogram + boxplot", "Invoice values", "Invoice value", "Invoices"),
+        Figure(
+            {"Histogram": "invoice_value_histogram", "boxplot": "purchase_box_plots"},
+            "Invoice values",
+            "Invoice value",
+            "Invoices",
+        ),
         (
             "Very large invoices stay in and weigh on the mean.",
             "Only completed purchases are visible, not visits or abandoned baskets.",
@@ -63,9 +86,11 @@ QUESTIONS = {
     ),
     "Q04": Question(
         "When do cancellations, returns and invalid lines occur?",
-        "exception_lines",
+        "exceptions",
+        (*EXCEPTION_FLAGS, "invoice_date", "country", "stock_code"),
+        "Give each line one category; count by month and category",
         ("exception_monthly_profile",),
-        Figure("exception_monthly_matrix", "Stacked bar chart", "Exceptions by month", "Month", "Lines"),
+        Figure({"Stacked bar chart": "exception_monthly_matrix"}, "Exceptions by month", "Month", "Lines"),
         (
             "Lines are counted, so one long cancelled invoice weighs more than several short ones.",
             "The lines do not record why an order was withdrawn.",
@@ -73,9 +98,11 @@ QUESTIONS = {
     ),
     "Q05": Question(
         "How are recency, frequency and monetary value distributed and related?",
-        "customer_rfm",
+        "customers",
+        (*MEASURES.values(),),
+        "Take moments and quantiles of each measure, and rank correlations of each pair",
         ("rfm_distribution_summary", "rfm_spearman_matrix"),
-        Figure("rfm_spearman_matrix", "Heatmap", "Rank correlation of the measures", "Measure", "Measure"),
+        Figure({"Heatmap": "rfm_spearman_matrix"}, "Rank correlation of the measures", "Measure", "Measure"),
         (
             "Measures that move together need not influence each other.",
             "A long tail is a property of the customer base and no reason to drop customers.",
@@ -83,9 +110,11 @@ QUESTIONS = {
     ),
     "Q06": Question(
         "How much of all spend comes from the customers who spend most?",
-        "customer_rfm",
+        "customers",
+        ("customer_id", *MEASURES.values()),
+        "Rank customers by spend and accumulate their shares",
         ("monetary_concentration",),
-        Figure("monetary_concentration", "Pareto chart", "Concentration of spend", "Customer rank", "Share of spend"),
+        Figure({"Pareto chart": "monetary_concentration"}, "Concentration of spend", "Customer rank", "Share of spend"),
         (
             "Past spend before returns is neither margin nor future value.",
             "The shares hold for the observed period and follow no fixed rule.",
@@ -93,9 +122,11 @@ QUESTIONS = {
     ),
     "Q07": Question(
         "How large and how valuable is each combination of scores, before any clustering?",
-        "customer_scores",
+        "scored_customers",
+        (*SCORES, *MEASURES.values()),
+        "Group by the three scores; count customers, and take medians and shares of spend",
         ("score_profile",),
-        Figure("score_median_matrix", "Profile heatmap", "Median spend by score", "Frequency score", "Recency score"),
+        Figure({"Profile heatmap": "score_median_matrix"}, "Median spend", "Frequency score", "Recency score"),
         (
             "Score combinations describe customers and are not the final segments.",
             "Customers with equal values may score differently, since quintiles are of equal size.",
@@ -108,10 +139,16 @@ def table_path(table: str) -> str:
     return f"tables/{table}.csv"
 
 
-def question_registry(spark: SparkSession, run_id: int, owner: str | None, verified: set[str]) -> DataFrame:
-    """One row per question. It has passed if all its tables are among those `verified`."""
-    rows = (
-        (
+def question_registry(spark: SparkSession, run_id: int, owner: str | None, verified: set[str] | None) -> DataFrame:
+    """One row per question. It has passed if all its tables are among those `verified`; None means not yet run.
+
+    Only the charts whose tables were verified are named.
+    """
+
+    def row(key: str, question: Question) -> tuple:
+        charts = [kind for kind, table in question.figure.charts.items() if verified is None or table in verified]
+        passed = verified and verified >= {*question.tables, *question.figure.charts.values()}
+        return (
             run_id,
             key,
             question.text,
@@ -119,19 +156,44 @@ def question_registry(spark: SparkSession, run_id: int, owner: str | None, verif
             table_path(question.tables[0]),
             f"FIG-{key}",
             table_path(question.figure.table),
-            question.figure.chart_type,
+            " + ".join(charts),
             owner,
-            PASSED_STATUS if verified >= {*question.tables, question.figure.table} else "FAIL",
+            None if verified is None else PASSED_STATUS if passed else "FAIL",
+            question.input_columns,
+            question.operation,
         )
+
+    schema = f"{ddl('question_registry')}, input_columns array<string>, operation string"
+    return local_table(spark, map(row, QUESTIONS, QUESTIONS.values()), schema).coalesce(1)
+
+
+def input_completeness(datasets: Mapping[str, DataFrame]) -> DataFrame:
+    """Per question, the rows of its dataset and the nulls in its columns, from one pass over each dataset."""
+    absent = [
+        f"{key} needs {question.dataset}.{name}"
         for key, question in QUESTIONS.items()
+        for name in question.input_columns
+        if name not in datasets[question.dataset].columns
+    ]
+    if absent:
+        raise InputError("; ".join(absent))
+
+    def counts(question: Question) -> dict:
+        nulls = sum_of(F.count_if(F.isnull(name)) for name in question.input_columns)
+        return {"input_rows": F.count("*"), "missing_values": nulls}
+
+    return union_all(
+        summary_rows(frame, "question_id", {key: counts(one) for key, one in QUESTIONS.items() if one.dataset == name})
+        for name, frame in datasets.items()
     )
-    return local_table(spark, rows, ddl("question_registry")).coalesce(1)
 
 
 def figure_registry(spark: SparkSession, run_id: int) -> DataFrame:
+    """One row per chart of each question's figure."""
     rows = (
-        (run_id, key, f"FIG-{key}", table_path(question.figure.table), *astuple(question.figure))
+        (run_id, key, f"FIG-{key}", table_path(table), table, kind, *astuple(question.figure)[1:])
         for key, question in QUESTIONS.items()
+        for kind, table in question.figure.charts.items()
     )
     schema = (
         "run_id bigint, question_id string, figure_id string, data_path string, table_name string, chart_type string,"

@@ -9,16 +9,17 @@ from concurrent.futures import Future
 from dataclasses import asdict, astuple, dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.errors import AcceptanceError, InputError
 from tillmark.functions.hashing import fingerprint
+from tillmark.functions.lines import eligibility_faults
 from tillmark.session import ActionPool
 from tillmark.sources.filesystem import SharedPath
 from tillmark.sources.schemas import TABLES
 from tillmark.sources.sinks import key_value_text, write_table
-from tillmark.sources.tables import READ_FAILURES, conform, local_table, read_table
+from tillmark.sources.tables import READ_FAILURES, coerced_values, conform, local_table, read_stored, read_table
 
 OUTPUT_SCHEMA = (
     "file_path string, size_bytes bigint, readable boolean, row_count bigint, column_count int,"
@@ -26,6 +27,9 @@ OUTPUT_SCHEMA = (
 )
 CHECK_SCHEMA = "check_id string, condition string, status string"
 
+# Inputs whose every row must keep rules, and what breaks them.
+ROW_FAULTS = {"eligible_lines": eligibility_faults}
+
 
 @dataclass(frozen=True)
 class Baseline:
@@ -69,10 +73,14 @@ class Acceptance:
     outputs: dict[str, Baseline]
 
 
-def measure(table: DataFrame, count_customers: bool = False) -> Baseline:
-    """A table's baseline from one scan. Counting its customers takes a shuffle as well."""
+def _baseline_columns(table: DataFrame, count_customers: bool = False) -> list[Column]:
     customers = F.count_distinct("customer_id") if count_customers else F.lit(None)
-    return Baseline(*table.agg(F.count("*"), customers, fingerprint(table.columns)).first())
+    return [F.count("*"), customers, fingerprint(table.columns)]
+
+
+def measure(table: DataFrame) -> Baseline:
+    """A table's rows and fingerprint, from one scan."""
+    return Baseline(*table.agg(*_baseline_columns(table)).first())
 
 
 def tables_folder(output_dir: str) -> str:
@@ -107,6 +115,7 @@ class JobRun:
         self.logs = self.root / "logs" / job
         self.pool = ActionPool(spark)
         self.inputs: dict[str, Baseline] = {}
+        self.coerced: dict[str, dict[str, int]] = {}
         self.checks: list[tuple[str, str, str]] = []
         self._outputs: dict[str, Output] = {}
         self._pending: list[Future] = []
@@ -133,27 +142,35 @@ class JobRun:
         if error:
             self._record({"status": "FAIL", "failed_checks": ", ".join(self._failed()), "error": error})
 
-    def open(self, *tables: str, baselines: Baselines | None = None) -> list[DataFrame]:
+    def open(self, *tables: str, baselines: Baselines | None = None, may_be_empty: bool = False) -> list[DataFrame]:
         """Read and checksum the inputs. Stops, naming every failure, unless all are fit for use."""
         baselines = baselines or {}
         if unchecked := sorted(set(baselines) - set(tables)):
             raise InputError(f"{self.job} does not read {', '.join(unchecked)}, so it cannot check that baseline")
-        opened = [self.pool.submit(self._open, table, baselines.get(table, Baseline())) for table in tables]
+        opened = [self.pool.submit(self._open, name, baselines.get(name, Baseline()), may_be_empty) for name in tables]
         refusals = [attempt.exception() for attempt in opened if isinstance(attempt.exception(), InputError)]
         if refusals:
             raise InputError("; ".join(map(str, refusals))) from refusals[0]
         return [attempt.result() for attempt in opened]
 
-    def _open(self, table: str, baseline: Baseline) -> DataFrame:
-        frame = read_table(self.spark, self.input_dir, table)
+    def _open(self, table: str, baseline: Baseline, may_be_empty: bool) -> DataFrame:
+        stored = read_stored(self.spark, self.input_dir, table)
+        frame, faults = conform(stored, table), ROW_FAULTS.get(table, dict)()
+        measured = F.struct(*_baseline_columns(frame, count_customers=baseline.customers is not None))
         try:
-            found = self.inputs[table] = measure(frame, count_customers=baseline.customers is not None)
+            totals, *broken = frame.agg(measured, *map(F.count_if, faults.values())).first()
+            self.coerced[table] = coerced_values(stored, table)
         except READ_FAILURES as failure:
             raise InputError(f"{table} cannot be read") from failure
-        if found.rows == 0:
+        found = self.inputs[table] = Baseline(*totals)
+        if found.rows == 0 and not may_be_empty:
             raise InputError(f"{table} is empty")
-        if missed := baseline.missed_by(found):
-            raise InputError(f"{table} misses its baseline: {', '.join(missed)}")
+        complaints = {
+            "misses its baseline": baseline.missed_by(found),
+            "has rows that fail": [f"{name} ({rows})" for name, rows in zip(faults, broken) if rows],
+        }
+        if any(complaints.values()):
+            raise InputError("; ".join(f"{table} {what}: {', '.join(why)}" for what, why in complaints.items() if why))
         return frame
 
     def publish(
@@ -195,9 +212,9 @@ class JobRun:
             pending.result()
         return dict(sorted(self._outputs.items()))
 
-    def check(self, check_id: str, condition: str, passed: bool) -> None:
-        """Note an acceptance check. A failed one stops the job when it finishes, with all others known."""
-        self.checks.append((check_id, condition, _status(passed)))
+    def check(self, check_id: str, condition: str, passed: bool, otherwise: str = "FAIL") -> None:
+        """Note an acceptance check. A 'FAIL' stops the job when it finishes, with all others known."""
+        self.checks.append((check_id, condition, "PASS" if passed else otherwise))
 
     def finish(self, summary: Mapping[str, object]) -> None:
         """Confirm that the inputs are unchanged, write the evidence, and accept the run or stop."""
@@ -211,9 +228,9 @@ class JobRun:
         self.check("OUTPUT_READBACK", "Every output reads back", all(out.status == "PASS" for out in outputs.values()))
         evidence = {
             "input_verification": (
-                checksums,
+                [(*row, json.dumps(self.coerced[row[0]])) for row in checksums],
                 "table_name string, columns array<string>, row_count bigint, customers bigint,"
-                " checksum_before string, checksum_after string, unchanged boolean",
+                " checksum_before string, checksum_after string, unchanged boolean, coerced_values string",
             ),
             "output_verification": (map(astuple, outputs.values()), OUTPUT_SCHEMA),
             "acceptance_matrix": (self.checks, CHECK_SCHEMA),
@@ -227,7 +244,7 @@ class JobRun:
         self._record(verdict, Acceptance(self.inputs, written))
 
     def _failed(self) -> list[str]:
-        return [check_id for check_id, _, status in self.checks if status != "PASS"]
+        return [check_id for check_id, _, status in self.checks if status == "FAIL"]
 
     def _record(self, summary: Mapping[str, object], acceptance: Acceptance | None = None) -> None:
         (self.logs / "acceptance_summary.txt").write_text(key_value_text({"job": self.job, **summary}))

@@ -100,6 +100,11 @@ def stability_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return stability.stability_summary(ari_matrix(spark, data_dir))
 
 
+def search_grid_acceptance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether every logged search fitted all three scalings with k from 2 to 10, naming missing and failed models."""
+    return selection.grid_acceptance(read_table(spark, data_dir, "search_metrics"))
+
+
 def elbow_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The elbow of every logged inertia curve."""
     return selection.find_elbows(read_table(spark, data_dir, "search_metrics"))

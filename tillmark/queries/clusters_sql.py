@@ -220,3 +220,25 @@ SELECT search_id, candidate, k, tiny_warning, stability_status, fifths / 5 AS se
     CASE WHEN place = 1 THEN 'SELECTED' WHEN shortlisted THEN 'SHORTLISTED' ELSE 'REJECTED' END AS selection_status
 FROM shortlist LEFT JOIN places USING (search_id, candidate, k)
 """
+
+SEARCH_GRID_ACCEPTANCE = """
+WITH grid AS (
+    SELECT candidate, k, candidate || '/' || k AS model, 100 * place + k AS place
+    FROM (VALUES ('STANDARD_RAW', 1), ('LOG_STANDARD', 2), ('ROBUST_RAW', 3)) scalings(candidate, place),
+        range(2, 11) sizes(k)
+), logged AS (
+    SELECT search_id, candidate, k, count(*) AS copies,
+        bool_or((isnan(inertia) OR isnan(silhouette) OR isnan(davies_bouldin) OR isnan(calinski_harabasz)) IS NOT FALSE)
+            AS failed
+    FROM search_metrics GROUP BY ALL
+), searches AS (
+    SELECT search_id, sum(copies)::BIGINT AS metric_rows, sum(copies - 1)::BIGINT AS duplicate_rows,
+        count(*) FILTER (model IS NULL) AS unknown_models,
+        coalesce(list(model ORDER BY place) FILTER (copies IS NULL), []) AS missing_models,
+        coalesce(list(model ORDER BY place) FILTER (failed AND model IS NOT NULL), []) AS failed_models
+    FROM (SELECT * FROM (SELECT DISTINCT search_id FROM logged), grid) FULL JOIN logged USING (search_id, candidate, k)
+    GROUP BY search_id
+)
+SELECT *, if(duplicate_rows + unknown_models + len(missing_models) + len(failed_models) = 0, 'PASS', 'FAIL') AS status
+FROM searches
+"""

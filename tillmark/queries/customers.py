@@ -31,9 +31,14 @@ def rfm_spot_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked
 
 
-def rfm_full_recount(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every customer recomputed from their lines by a second route, and whether the table agrees."""
+def rfm_full_recount(spark: SparkSession, data_dir: str, customers_dir: str | None = None) -> DataFrame:
+    """Every customer recomputed from their lines by a second route, and whether the customer table agrees.
+
+    That table is the stored `customer_rfm` in `customers_dir`, or else one that is built now.
+    """
     lines = _lines(spark, data_dir)
+    if customers_dir:
+        return validation.recount(read_table(spark, customers_dir, "customer_rfm"), lines)
     return validation.recount(build_customers(net_eligible_lines(lines)), lines)
 
 
@@ -46,15 +51,21 @@ def rfm_evidence_summary(spark: SparkSession, data_dir: str, output_dir: str | N
     return evidence
 
 
-def rfm_feature_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def rfm_feature_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, file_format: str = "parquet"
+) -> DataFrame:
     """Build, validate and store the customer features; gives the flagged and scored customers."""
-    return run_features(spark, data_dir, output_dir or new_location(spark, "features"))
+    return run_features(spark, data_dir, output_dir or new_location(spark, "features"), file_format=file_format)
 
 
 def rfm_incremental_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the deliveries into a stored customer table, month by month; gives that table."""
+    """Merge the deliveries into a stored customer table, month by month; gives that table.
+
+    Its totals are also written as plain Parquet to `customers/totals`.
+    """
     stored = CustomerMerge(spark, output_dir or new_location(spark, "customers"))
     stored.merge(_lines(spark, data_dir))
+    stored.store.publish("totals")
     return stored.table()
 
 

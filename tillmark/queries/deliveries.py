@@ -1,10 +1,11 @@
-"""Verify and load the CSV files that branches deliver (`export_files`)."""
+"""Verify and load the CSV files that branches deliver (`export_files`) and that tills write (`raw_files`)."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmark.operators import deliveries
+from tillmark.operators import deliveries, tills
 from tillmark.plans.intake import run_export_rfm, run_ingest
-from tillmark.sources.deliveries import open_files, read_deliveries
+from tillmark.plans.tills import run_till_load
+from tillmark.sources.deliveries import open_files, read_deliveries, read_till_files
 from tillmark.sources.scratch import new_location
 from tillmark.sources.sinks import write_report
 
@@ -46,3 +47,13 @@ def export_ingest_job(spark: SparkSession, data_dir: str, output_dir: str | None
 def export_rfm_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the customer table from the current eligible files that break no rule."""
     return run_export_rfm(spark, data_dir, output_dir or new_location(spark, "export-rfm"))
+
+
+def csv_quoting_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each till file's quoting is sound, broken but readable, or beyond reading, with its damaged fields."""
+    return tills.quoting_audit(tills.open_till_files(read_till_files(spark, data_dir)))
+
+
+def raw_csv_load_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the till files into typed lines, counting the values that could not be read."""
+    return run_till_load(spark, data_dir, output_dir or new_location(spark, "tills"))

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.functions.dates import month_start
+from tillmark.functions.hashing import fingerprint
 from tillmark.operators import cleaning, exceptions, sales
 from tillmark.operators.cleaning import PURCHASE_COLUMNS
 from tillmark.operators.findings import headline_findings
 from tillmark.plans import exports
-from tillmark.plans.analysis import run_analysis
+from tillmark.plans.analysis import register_inputs, run_analysis
 from tillmark.plans.cleaning import run_cleaning
 from tillmark.plans.monthly_refresh import MonthlySales
 from tillmark.sources.scratch import materialize, new_location
@@ -55,13 +56,17 @@ def monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_trends_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the monthly table as of the last delivery month's start, then restate it with that month."""
+    """Store the monthly table as of the last delivery month's start, then restate it with that month.
+
+    Each of the two refreshes is named after its content, so a rerun skips it only if no line has changed.
+    """
     lines = _lines(spark, data_dir)
     monthly = MonthlySales(spark, output_dir or new_location(spark, "monthly-sales"))
     latest = lines.agg(F.max("received_at").cast("string")).first()[0]
-    cutoff = month_start(F.lit(latest)).cast("timestamp_ntz")
-    monthly.refresh(lines.where(F.col("received_at") < cutoff), f"closed months as of {latest}")
-    monthly.refresh(lines.where(F.col("received_at") >= cutoff), f"open month as of {latest}")
+    is_open = F.col("received_at") >= month_start(F.lit(latest)).cast("timestamp_ntz")
+    for in_open_month, content in sorted(lines.groupBy(is_open).agg(fingerprint(lines.columns)).collect()):
+        name = f"{'open month' if in_open_month else 'closed months'} {content}"
+        monthly.refresh(lines.where(is_open == in_open_month), name)
     return monthly.table()
 
 
@@ -90,10 +95,19 @@ def purchase_behavior_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.purchase_behavior(materialize(_invoices(spark, data_dir).drop("invoice_no", "total_quantity")))
 
 
+def _invoice_values(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    invoices = sales.invoice_parts(cleaning.net_eligible_lines(_lines(spark, data_dir), "invoice_no"))
+    return materialize(invoices.selectExpr(*columns, "transaction_amount AS invoice_value"))
+
+
+def purchase_box_plots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The box, whiskers and number of fliers of invoice value and of invoices per customer."""
+    return sales.purchase_box_plots(_invoice_values(spark, data_dir, "customer_id"))
+
+
 def invoice_value_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoices in 60 equal-width bins of their value."""
-    invoices = sales.invoice_parts(cleaning.net_eligible_lines(_lines(spark, data_dir), "invoice_no"))
-    return sales.invoice_value_histogram(materialize(invoices.selectExpr("transaction_amount AS invoice_value")))
+    return sales.invoice_value_histogram(_invoice_values(spark, data_dir))
 
 
 def exception_monthly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,6 +141,12 @@ def analysis_findings(spark: SparkSession, data_dir: str, output_dir: str | None
     return write_report(findings, "interpretation_registry.parquet", output_dir).drop("source_table")
 
 
+def question_input_registry(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Register the dataset, columns and operation behind each standing question, with how complete that input is."""
+    registry = register_inputs(_lines(spark, data_dir), output_dir or new_location(spark, "questions"))
+    return registry.select("question_id", "dataset", "input_columns", "operation", "input_rows", "missing_values")
+
+
 def analysis_questions_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Answer the seven standing questions; gives each stored table's rows and control total."""
     return run_analysis(spark, data_dir, output_dir or new_location(spark, "analysis"))

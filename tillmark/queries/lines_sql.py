@@ -115,6 +115,24 @@ SELECT metric, count(x) AS value_count, avg(x) / 100 AS mean_value, median(x) /
 FROM hundredths JOIN boxes USING (metric) GROUP BY metric, low, high
 """
 
+PURCHASE_BOX_PLOTS = f"""
+WITH {LINE_TABLES}, hundredths AS (
+    SELECT 'InvoiceValue' AS metric, (value * 100)::DOUBLE AS x FROM invoices
+    UNION ALL SELECT 'CustomerInvoices', count(*) * 100 FROM invoices GROUP BY customer_id
+    UNION ALL SELECT unnest(['InvoiceValue', 'CustomerInvoices']), NULL
+), boxes AS (
+    SELECT metric, quantile_cont(x, 0.25) AS low, quantile_cont(x, 0.75) AS high FROM hundredths GROUP BY metric
+), whiskers AS (
+    SELECT metric, low, high, least(low, min(x) FILTER (x >= low - 1.5 * (high - low))) AS bottom,
+        greatest(high, max(x) FILTER (x <= high + 1.5 * (high - low))) AS top
+    FROM hundredths JOIN boxes USING (metric) GROUP BY metric, low, high
+)
+SELECT metric, low / 100 AS q1, median(x) / 100 AS median_value, high / 100 AS q3,
+    bottom / 100 AS whisker_low, top / 100 AS whisker_high,
+    count(*) FILTER (x < bottom) AS fliers_low, count(*) FILTER (x > top) AS fliers_high
+FROM hundredths JOIN whiskers USING (metric) GROUP BY metric, low, high, bottom, top
+"""
+
 INVOICE_VALUE_HISTOGRAM = f"""
 WITH {LINE_TABLES}, cents AS (
     SELECT (value * 100)::HUGEINT AS x FROM invoices

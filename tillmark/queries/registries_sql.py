@@ -57,13 +57,42 @@ SELECT patch_id, run_id, question_id, field_name, old_value, new_value, reason,
 FROM patches LEFT JOIN applied USING (patch_id)
 """
 
-REGISTRY_PATCH_JOB = f"""
-WITH {_PATCHES}, winners AS (
+_WINNERS = f"""{_PATCHES}, winners AS (
     SELECT run_id, question_id, map(list(field_name), list(new_value)) AS patched FROM (
         SELECT run_id, question_id, field_name, last(new_value ORDER BY issued_at, patch_id) AS new_value
         FROM patches WHERE refusal IS NULL GROUP BY ALL
     ) GROUP BY ALL
+)"""
+
+
+def _failed_checks(figure_id: str, path: str) -> str:
+    return f"""list_filter([
+        if(count({figure_id}) OVER (PARTITION BY run_id, {figure_id}) > 1, 'DUPLICATE_ID', NULL),
+        if(count({path}) OVER (PARTITION BY run_id, {path}) > 1, 'DUPLICATE_PATH', NULL),
+        if(list_contains(files, {path}), NULL, 'NO_FILE')
+    ], lambda name: name IS NOT NULL)"""
+
+
+FIGURE_REGISTRY_PATCH_JOB = f"""
+WITH {_CHECKS}, {_WINNERS}, figures AS (
+    SELECT q.*, files, coalesce(patched['figure_id'], figure_id) AS new_id,
+        coalesce(patched['dataset'], dataset) AS source_dataset,
+        coalesce(patched['figure_path'], figure_path) AS new_path
+    FROM question_registry q LEFT JOIN winners USING (run_id, question_id) LEFT JOIN (
+        SELECT run_id, list(file_path) AS files FROM checks WHERE readable AND size_bytes > 0 GROUP BY run_id
+    ) USING (run_id)
+), checked AS (
+    SELECT *, {_failed_checks("new_id", "new_path")} AS failed_checks,
+        {_failed_checks("figure_id", "figure_path")} AS failed_before
+    FROM figures
 )
+SELECT run_id, question_id, new_id AS figure_id, source_dataset, new_path AS figure_path, chart_type, failed_checks,
+    NOT list_has_all(failed_before, failed_checks) AS broken_by_patch
+FROM checked
+"""
+
+REGISTRY_PATCH_JOB = f"""
+WITH {_WINNERS}
 SELECT run_id, question_id, {", ".join(f"coalesce(patched['{name}'], q.{name}) AS {name}" for name in _FIELDS)},
     {" + ".join(f"(coalesce(patched['{name}'], q.{name}) IS DISTINCT FROM q.{name})::INTEGER" for name in _FIELDS)}
         AS changed_fields

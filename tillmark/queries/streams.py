@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillmark.functions.lines import line_amount
 from tillmark.sources.scratch import new_location
 from tillmark.sources.tables import read_table
 from tillmark.streaming.intake import IntakeStream
@@ -10,8 +11,10 @@ from tillmark.streaming.segments import OnlineKMeansStream, SegmentScoringStream
 
 
 def stream_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct line, routed to the clean or the exception table as it arrives."""
-    return CleanLinesStream(spark, new_location(spark, "clean-lines")).backfill(data_dir)
+    """Every distinct line, routed to the clean or the exception table as it arrives. Money keeps its type."""
+    routed = CleanLinesStream(spark, new_location(spark, "clean-lines")).backfill(data_dir)
+    money = read_table(spark, data_dir, "invoice_lines").select("unit_price", line_amount().alias("transaction_amount"))
+    return routed.withColumns({name: routed[name].cast(kind) for name, kind in money.dtypes})
 
 
 def stream_customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.text import snake_case
 from tillmark.sources.filesystem import SharedPath
-from tillmark.sources.schemas import EXCEPTIONS_HEADER, SALES_HEADER
+from tillmark.sources.schemas import EXCEPTIONS_HEADER, SALES_HEADER, TILL_HEADER
 from tillmark.sources.tables import conform, locate_table, read_table
 
 RECORDS_PER_CHUNK = 2_000
 
+# Files up to this size, about one chunk, are parsed where they were read.
+SMALL_FILE_BYTES = 200_000
+
 # RFC 4180 fields and records. Possessive quantifiers keep matching linear on files of any size.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,\r\n]*+)'
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
@@ -33,6 +36,21 @@ def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """
     if locate_table(spark, folder, "delivery_manifest") is None:
         return read_table(spark, folder, "export_files")
+    header = F.when(F.col("dataset") == "exceptions", F.lit([*EXCEPTIONS_HEADER])).otherwise(F.lit([*SALES_HEADER]))
+    manifest = read_table(spark, folder, "delivery_manifest").withColumn("required_columns", header)
+    return conform(_with_loose_files(manifest, folder), "export_files")
+
+
+def read_till_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Like `read_deliveries`: loose files if the folder has a `till_manifest`, else the table `raw_files`."""
+    if locate_table(spark, folder, "till_manifest") is None:
+        return read_table(spark, folder, "raw_files")
+    manifest = read_table(spark, folder, "till_manifest").withColumn("required_columns", F.lit([*TILL_HEADER]))
+    return conform(_with_loose_files(manifest, folder), "raw_files")
+
+
+def _with_loose_files(manifest: DataFrame, folder: str) -> DataFrame:
+    spark = manifest.sparkSession
     root = (SharedPath(spark, folder) / "files").absolute()
     files = (
         spark.read.format("binaryFile")
@@ -43,11 +61,17 @@ def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
             F.col("content").alias("file_bytes"),
         )
     )
-    header = F.when(F.col("dataset") == "exceptions", F.lit([*EXCEPTIONS_HEADER])).otherwise(F.lit([*SALES_HEADER]))
-    manifest = read_table(spark, folder, "delivery_manifest").withColumn("required_columns", header)
     # Unlike an outer join, an inner one can leave the files' bytes where they were read.
     arrived, absent = files.join(manifest, "file_path"), manifest.join(files, "file_path", "left_anti")
-    return conform(arrived.unionByName(absent, allowMissingColumns=True), "export_files")
+    return arrived.unionByName(absent, allowMissingColumns=True)
+
+
+def with_text(files: DataFrame) -> DataFrame:
+    """Add `text`: the file's bytes without a byte-order mark, or null if they are not UTF-8."""
+    text = F.col("text")
+    unmarked = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+    decoded = files.withColumn("text", computed_once(F.try_validate_utf8(F.col("file_bytes").cast("string"))))
+    return decoded.withColumn("text", computed_once(unmarked))
 
 
 def open_files(deliveries: DataFrame) -> DataFrame:
@@ -57,16 +81,13 @@ def open_files(deliveries: DataFrame) -> DataFrame:
     `row_count` and `missing_columns`. A file is readable if it is UTF-8 CSV with distinct header
     names and no record wider than the header. A byte-order mark and empty lines are skipped.
     """
-    decoded, text, header = F.col("decoded"), F.col("text"), F.col("header")
-    steps = {
-        "decoded": F.try_validate_utf8(F.col("file_bytes").cast("string")),
-        "text": F.when(decoded.startswith(_BYTE_ORDER_MARK), F.substr(decoded, F.lit(2))).otherwise(decoded),
-        "header": _fields(F.regexp_extract(text, _RECORD, 0)),
-        "lines": F.regexp_extract_all(text, F.format_string(_NEXT_RECORD, F.size(header) - 1), 1),
-    }
-    files = deliveries
-    for name, step in steps.items():
-        files = files.withColumn(name, _computed_once(step))
+    header = F.col("header")
+    lines = F.regexp_extract_all("text", F.format_string(_NEXT_RECORD, F.size(header) - 1), 1)
+    files = (
+        with_text(deliveries)
+        .withColumn("header", computed_once(_fields(F.regexp_extract("text", _RECORD, 0))))
+        .withColumn("lines", computed_once(lines))
+    )
     readable = F.expr("try_element_at(lines, -1) != '' AND size(array_distinct(header)) = size(header)")
     return files.select(
         *(name for name in deliveries.columns if name != "file_bytes"),
@@ -79,26 +100,32 @@ def open_files(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def split_records(files: DataFrame, *keep: Column | str) -> DataFrame:
-    """One row per record of the opened files: the kept columns, `record_no` and `fields`.
+def explode_records(files: DataFrame, *keep: Column | str) -> DataFrame:
+    """One row per entry of the opened files' `records`: the kept columns, `record_no` and the `record` as text.
 
-    A file without records gives one row with a null `record_no`. Records are dealt out in chunks,
-    so the fields of one very large file are split by many tasks.
+    A file without records gives one row with a null `record_no`. The records of large files, and only
+    those, are dealt out in chunks, so that many tasks split their fields.
     """
     chunks = F.expr(
         f"transform(sequence(1, greatest(size(records), 1), {RECORDS_PER_CHUNK}),"
         f" start -> slice(records, start, {RECORDS_PER_CHUNK}))"
     )
+    is_small = F.zeroifnull("size_bytes") <= SMALL_FILE_BYTES
+    small = files.where(is_small).select("file_id", *keep, F.lit(0).alias("chunk_no"), F.col("records").alias("chunk"))
+    large = files.where(~is_small).select("file_id", *keep, F.posexplode(chunks).alias("chunk_no", "chunk"))
     return (
-        files.select("file_id", *keep, F.posexplode(chunks).alias("chunk_no", "chunk"))
-        .repartition("file_id", "chunk_no")
+        small.unionByName(large.repartition("file_id", "chunk_no"))
         .select("*", F.posexplode_outer("chunk").alias("offset", "record"))
         .withColumn("record_no", F.expr(f"bigint(chunk_no) * {RECORDS_PER_CHUNK} + offset + 1"))
-        .withColumn("fields", _computed_once(_fields(F.col("record"))))
-        .drop("chunk_no", "chunk", "offset", "record")
+        .drop("chunk_no", "chunk", "offset")
     )
 
 
+def split_records(files: DataFrame, *keep: Column | str) -> DataFrame:
+    """`explode_records` with each record as an array of `fields`."""
+    return explode_records(files, *keep).withColumn("fields", computed_once(_fields(F.col("record")))).drop("record")
+
+
 def named_fields(files: DataFrame, names: Sequence[str], *keep: Column | str) -> DataFrame:
     """`split_records` with one text column per header name, wherever it stands in each file."""
     places = F.array(*(header_place(F.lit(name)) for name in names)).alias("places")
@@ -116,7 +143,7 @@ def field_at(place: Column) -> Column:
     return F.nullif(F.get("fields", place), F.lit(""))
 
 
-def _computed_once(costly: Column) -> Column:
+def computed_once(costly: Column) -> Column:
     """Catalyst copies a plain column's expression into every filter on it, but not a generated one's."""
     return F.explode(F.array(costly))
 

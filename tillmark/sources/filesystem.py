@@ -1,7 +1,7 @@
 """Listings and small text files on any file system that Spark can reach."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -68,17 +68,26 @@ class SharedPath:
         if not system.rename(source, (self / name)._resolve()[1]):
             raise OSError(f"could not publish {self / name}")
 
+    def create_folder(self) -> Callable[[], None] | None:
+        """Make this folder, and give the means to remove it again. Gives None if it was there before."""
+        system, path = self._resolve()
+        if system.exists(path):
+            return None
+        if not system.mkdirs(path):
+            raise OSError(f"could not create {self}")
+        return lambda: system.delete(path, True)
+
     @contextmanager
     def temporary_child(self, purpose: str) -> Iterator["SharedPath"]:
         """Make a folder with a new random name in this one, and remove that folder afterwards."""
         child = self / f"{purpose}-{uuid.uuid4().hex}"
-        system, path = child._resolve()
-        if system.exists(path) or not system.mkdirs(path):
-            raise OSError(f"could not create {child}")
+        remove = child.create_folder()
+        if remove is None:
+            raise OSError(f"{child} exists already")
         try:
             yield child
         finally:
-            system.delete(path, True)
+            remove()
 
     def set_modified(self, epoch_millis: int) -> None:
         system, path = self._resolve()

@@ -1,5 +1,9 @@
 """The columns and types of the tables that the library reads."""
 
+# Where the library chooses the type of money, it keeps fractions of a cent.
+MONEY_SCALE = 10
+PRICE, AMOUNT, TOTAL = (f"decimal({digits},{MONEY_SCALE})" for digits in (20, 31, 38))
+
 _LINE = {
     "invoice_no": "string",
     "stock_code": "string",
@@ -10,7 +14,7 @@ _LINE = {
     "customer_id": "string",
     "country": "string",
 }
-_PRICED_LINE = {**_LINE, "transaction_amount": "decimal(23,2)"}
+_PRICED_LINE = {**_LINE, "unit_price": PRICE, "transaction_amount": AMOUNT}
 _SCALED = {"recency_scaled": "double", "frequency_scaled": "double", "monetary_scaled": "double"}
 
 TABLES = {
@@ -114,9 +118,30 @@ TABLES = {
         "readable": "boolean",
         "row_count": "bigint",
     },
+    "handovers": {"handover_id": "bigint", "expected_rows": "bigint", "expected_customers": "bigint"},
+    "handover_lines": {
+        "handover_id": "bigint",
+        **{name: kind for name, kind in _PRICED_LINE.items() if name not in ("description", "country")},
+    },
+    "handover_customers": {
+        "handover_id": "bigint",
+        "customer_id": "string",
+        "last_purchase_date": "timestamp_ntz",
+        "recency": "bigint",
+        "frequency": "bigint",
+        "monetary": "double",
+    },
+    "raw_files": {
+        "file_id": "bigint",
+        "file_path": "string",
+        "required_columns": "array<string>",
+        "expected_rows": "bigint",
+        "file_bytes": "binary",
+    },
+    "till_manifest": {"file_id": "bigint", "file_path": "string", "expected_rows": "bigint"},
 }
 
-# Header names of delivered sales files and of delivered exception files.
+# Header names of delivered sales files, of the tills' raw files and of delivered exception files.
 SALES_HEADER = (
     "InvoiceNo",
     "StockCode",
@@ -128,6 +153,7 @@ SALES_HEADER = (
     "Country",
     "TransactionAmount",
 )
+TILL_HEADER = SALES_HEADER[:-1]
 EXCEPTIONS_HEADER = (
     "InvoiceNo",
     "StockCode",
@@ -143,3 +169,11 @@ EXCEPTIONS_HEADER = (
 
 def ddl(table: str) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in TABLES[table].items())
+
+
+def widened(kind: str) -> str:
+    """A decimal type with as many digits before the point and `MONEY_SCALE` after it; any other type as it is."""
+    if not kind.startswith("decimal"):
+        return kind
+    precision, scale = map(int, kind.removeprefix("decimal(").removesuffix(")").split(","))
+    return f"decimal({precision - scale + MONEY_SCALE},{MONEY_SCALE})"

@@ -19,7 +19,8 @@ COMPACT_AFTER = 16
 class StoredTable:
     """A table's columns and, if it takes upserts, how the rows of one key fold into one.
 
-    `merge` sees the extra column `version`, which is higher for later batches.
+    `merge` sees the extra column `version`, which is higher for later batches. A table that only grows, but by
+    many small batches, has `keep_all` for it.
     """
 
     schema: str
@@ -27,11 +28,17 @@ class StoredTable:
     merge: Callable[[DataFrame], DataFrame] | None = None
 
 
+def keep_all(versions: DataFrame) -> DataFrame:
+    return versions
+
+
 class BatchStore:
     """Tables that advance together, for one writer at a time.
 
     A batch writes to `<table>/version=<n>` for every table and is then recorded in `_commits`.
     Readers see committed versions only, so a batch that was cut short is simply written again.
+    Versions of tables that take upserts mean nothing one by one. They lie in `_versions`, and `publish`
+    writes such a table as plain Parquet.
     """
 
     def __init__(self, spark: SparkSession, location: str, tables: Mapping[str, StoredTable]) -> None:
@@ -43,17 +50,21 @@ class BatchStore:
         self.batches = [unquote(name.partition("-")[2]) for name in names]
         self._first_version = json.loads((self._commits / names[-1]).read_text()) if names else {}
         self._replaced: set[str] = set()
+        self._own_folders: dict[tuple[str, int], Callable[[], None]] = {}
 
     @property
     def next_version(self) -> int:
         return len(self.batches)
 
     def append(self, table: str, rows: DataFrame) -> None:
-        """Add rows with the next commit."""
+        """Add rows with the next commit, to a table that takes no upserts."""
         spec = self._tables[table]
         typed = rows.to(StructType.fromDDL(spec.schema))
         writer = typed.write.partitionBy(*spec.partition_by).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").parquet(str(self._folder(table, self.next_version)))
+        folder = self._folder(table, self.next_version)
+        if remove := folder.create_folder():
+            self._own_folders[table, self.next_version] = remove
+        writer.mode("overwrite").parquet(str(folder))
         self._replaced.discard(table)
 
     def replace(self, table: str, rows: DataFrame) -> None:
@@ -61,25 +72,41 @@ class BatchStore:
         self.append(table, rows)
         self._replaced.add(table)
 
-    def upsert(self, table: str, rows: DataFrame, compact: bool = False) -> None:
+    def upsert(self, table: str, rows: DataFrame) -> None:
         """Merge one row per changed key into the table: new keys are inserted, known ones updated.
 
-        A batch costs as much as its own rows, because `read` folds them into the stored ones.
-        On request, and whenever many batches have piled up, the folded table is written out whole.
+        Most batches write only their own rows, which `read` folds into the stored ones. Every 16th also takes in
+        the 15 before it, every 256th the 255 before it, and so on. After n batches a row has been rewritten
+        log16(n) times at most, and a reader opens at most 15 folders for each of those levels.
         """
-        live = self._live_versions(table)
-        if compact or len(live) >= COMPACT_AFTER:
+        first = self._first_batch_in(table, self.next_version)
+        if absorbed := [version for version in self._live_versions(table) if version >= first]:
             newest = rows.withColumn("version", F.lit(self.next_version))
-            self.replace(table, self._tables[table].merge(self.read_versions(table, live).unionByName(newest)))
-        else:
-            self.append(table, rows)
+            earlier = self.read_versions(table, absorbed)
+            rows = self._tables[table].merge(earlier.unionByName(newest.select(*earlier.columns)))
+        self.append(table, rows)
 
     def commit(self, batch: str) -> None:
-        """Make everything written since the last commit visible at once, under the batch's name."""
+        """Make everything written since the last commit visible at once, under the batch's name.
+
+        Versions that this object wrote and that are now superseded are removed, so read again after a commit.
+        """
         first_version = self._first_version | dict.fromkeys(self._replaced, self.next_version)
         self._commits.publish_text(f"{self.next_version:010d}-{quote(batch, safe='')}", json.dumps(first_version))
         self._first_version, self._replaced = first_version, set()
         self.batches.append(batch)
+        for table, version in list(self._own_folders):
+            if version not in self._live_versions(table):
+                self._own_folders.pop((table, version))()
+
+    def publish(self, table: str) -> None:
+        """Write a table that takes upserts to the folder of its name, as plain Parquet with one row per key."""
+        self.read(table).write.mode("overwrite").parquet(str(self.root / table))
+
+    def superseded(self, table: str) -> list[str]:
+        """Folders that earlier runs left and that no reader needs. Removing them is up to their owner."""
+        live = {f"version={version}" for version in (*self._live_versions(table), self.next_version)}
+        return [str(self._home(table) / name) for name in self._home(table).names() if name not in live]
 
     def read(self, table: str) -> DataFrame:
         """The table as of the last commit."""
@@ -93,15 +120,28 @@ class BatchStore:
         folders = [str(self._folder(table, version)) for version in versions]
         if not folders:
             return local_table(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("basePath", str(self.root / table))
+        reader = self.spark.read.schema(schema).option("basePath", str(self._home(table)))
         return reader.parquet(*folders).to(StructType.fromDDL(schema))
 
     def partitions(self, table: str, version: int) -> list[str]:
         """The values of the first partition column that a version holds, without a Spark job."""
         return [unquote(name.partition("=")[2]) for name in self._folder(table, version).names() if "=" in name]
 
-    def _folder(self, table: str, version: int) -> SharedPath:
-        return self.root / table / f"version={version}"
+    def _home(self, table: str) -> SharedPath:
+        return self.root / "_versions" / table if self._tables[table].merge else self.root / table
 
-    def _live_versions(self, table: str) -> range:
-        return range(self._first_version.get(table, 0), self.next_version)
+    def _folder(self, table: str, version: int) -> SharedPath:
+        return self._home(table) / f"version={version}"
+
+    def _first_batch_in(self, table: str, version: int) -> int:
+        batches = 1
+        while self._tables[table].merge and (version + 1) % (batches * COMPACT_AFTER) == 0:
+            batches *= COMPACT_AFTER
+        return version + 1 - batches
+
+    def _live_versions(self, table: str) -> list[int]:
+        live, version = [], self.next_version - 1
+        while version >= self._first_version.get(table, 0):
+            live.append(version)
+            version = self._first_batch_in(table, version) - 1
+        return live[::-1]

@@ -5,18 +5,22 @@ from collections.abc import Iterable, Sequence
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tillmark.errors import InputError
-from tillmark.functions.text import snake_case
+from tillmark.functions.text import any_timestamp, snake_case
 from tillmark.sources.filesystem import SharedPath
-from tillmark.sources.schemas import TABLES
+from tillmark.sources.schemas import TABLES, widened
 
 READ_FAILURES = (PySparkException, Py4JJavaError)
 
+# Session settings. Files that are declared free of quoted line breaks can be split between tasks.
+CSV_MULTI_LINE = "spark.tillmark.csv.multiLine"
+DATE_FORMAT = "spark.tillmark.dateFormat"
+
 # RFC 4180: quotes are doubled, a backslash is plain text and a field may span lines.
 CSV_READ_OPTIONS = {
     "header": True,
@@ -35,49 +39,85 @@ def locate_table(spark: SparkSession, folder: str, table: str) -> str | None:
     return next((str(place) for place in places if place.exists()), None)
 
 
-def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """The declared columns of a table. Extra columns are ignored; an absent one is an error."""
+def read_stored(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """A table with the columns and types that it was stored with. In CSV, every field is text."""
     location = locate_table(spark, folder, table)
     if location is None:
         raise InputError(f"{table} is missing from {folder}")
     try:
-        frame = _read_csv(spark, location) if location.endswith(".csv") else spark.read.parquet(location)
+        return _read_csv(spark, location) if location.endswith(".csv") else spark.read.parquet(location)
     except READ_FAILURES as failure:
         raise InputError(f"{table} is empty or unreadable at {location}") from failure
-    return conform(frame, table)
+
+
+def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """The declared columns of a table. Extra columns are ignored; an absent one is an error."""
+    return conform(read_stored(spark, folder, table), table)
 
 
 def conform(frame: DataFrame, table: str) -> DataFrame:
     """Give a frame the table's columns and types. Values that do not fit become null.
 
-    Decimals keep the precision they were stored with.
+    Decimals keep the precision they were stored with. Money stored as text or doubles keeps ten decimals.
     """
+    converted = _conversions(frame, table)
+    return frame.select(*(converted[name].alias(name) if name in converted else name for name in TABLES[table]))
+
+
+def coerced_values(frame: DataFrame, table: str) -> dict[str, int]:
+    """How many values of each column `conform` turns into null. Only a frame that needs converting is read."""
+    lost = [
+        F.count_if(F.isnotnull(name) & value.isNull()).alias(name) for name, value in _conversions(frame, table).items()
+    ]
+    return {name: count for name, count in frame.agg(*lost).first().asDict().items() if count} if lost else {}
+
+
+def _conversions(frame: DataFrame, table: str) -> dict[str, Column]:
     present = dict(frame.dtypes)
     missing = [name for name in TABLES[table] if name not in present]
     if missing:
         raise InputError(f"{table} lacks the columns {', '.join(missing)}")
-    return frame.selectExpr(
-        *(
-            name if present[name].split("(")[0] == kind.split("(")[0] else _lenient_cast(name, kind)
-            for name, kind in TABLES[table].items()
-        )
-    )
+    return {
+        name: _lenient_cast(frame.sparkSession, F.col(name), present[name], kind)
+        for name, kind in TABLES[table].items()
+        if present[name].split("(")[0] != kind.split("(")[0]
+    }
 
 
-def _lenient_cast(name: str, kind: str) -> str:
+def _lenient_cast(spark: SparkSession, value: Column, stored: str, kind: str) -> Column:
     if kind in ("int", "bigint"):
         # Spreadsheets write whole numbers as '6.0'. A real fraction does not fit and is not cut off.
-        number = f"try_cast({name} AS decimal(38,10))"
-        return f"try_cast(if({number} = floor({number}), {number}, NULL) AS {kind}) AS {name}"
-    return f"try_cast({name} AS {kind}) AS {name}"
+        number = value.try_cast("decimal(38,10)")
+        return F.when(number == F.floor(number), number).try_cast(kind)
+    if (stored, kind) == ("string", "timestamp_ntz"):
+        pattern = spark.conf.get(DATE_FORMAT, None)
+        return F.coalesce(value.try_cast(kind), _by_pattern(value, pattern) if pattern else any_timestamp(value))
+    return value.try_cast(widened(kind))
+
+
+def _by_pattern(text: Column, pattern: str) -> Column:
+    """Parsed as UTC, because in the session's zone a time in the gap of daylight saving would move."""
+    instant = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(f"{pattern}X"))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr("timestamp_ntz '1970-01-01'"))
 
 
 def _read_csv(spark: SparkSession, location: str) -> DataFrame:
-    """Every field as text, so that ids keep their zeros. The file's time stands in for `received_at`."""
-    raw = spark.read.options(**CSV_READ_OPTIONS).csv(location)
-    columns = {snake_case(header): F.col(f"`{header}`") for header in raw.columns}
+    """Every field as text, so that ids keep their zeros. The file's time stands in for `received_at`.
+
+    A short record is padded with nulls. One with a value beyond the header fails the read: its fields may have shifted.
+    """
+    options = CSV_READ_OPTIONS | {"mode": "PERMISSIVE", "multiLine": spark.conf.get(CSV_MULTI_LINE, "true")}
+    header = spark.read.options(**options).csv(location).schema
+    with_spare = StructType([*header, StructField("_uneven", StringType())])
+    raw = spark.read.options(**options, columnNameOfCorruptRecord="_uneven").schema(with_spare).csv(location)
+    beyond = F.from_csv("_uneven", with_spare.toDDL(), {"escape": '"'})["_uneven"]
+    columns = {snake_case(name): F.col(f"`{name}`") for name in header.names}
+    # Quoting every field also makes the reader count them all, whichever columns a query needs.
+    quoted = F.concat_ws(",", *columns.values())
+    refusal = F.raise_error(F.format_string("a record has more fields than the header: %.200s", quoted))
     columns.setdefault("received_at", F.col("_metadata.file_modification_time"))
-    return raw.select(*(column.alias(name) for name, column in columns.items()))
+    even = raw.where(F.when(beyond.isNotNull(), refusal.cast("boolean")).otherwise(True))
+    return even.select(*(column.alias(name) for name, column in columns.items()))
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

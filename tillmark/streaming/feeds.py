@@ -6,39 +6,42 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from tillmark.sources.filesystem import SharedPath
-from tillmark.sources.schemas import ddl
+from tillmark.sources.schemas import TABLES, widened
 from tillmark.sources.scratch import temporary_folder
-from tillmark.sources.tables import locate_table, read_table
+from tillmark.sources.tables import conform, locate_table, read_stored
 
 REPLAY_BATCHES = 3
 
 
-def watch_folder(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
-    """The Parquet files that land in a folder, oldest first, read with the table's declared schema.
+def watch_folder(
+    spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000, stored_as: StructType | None = None
+) -> DataFrame:
+    """The Parquet files that land in a folder, oldest first, with the table's columns and types.
 
+    The files have the declared types, unless `stored_as` states others. Money may have up to ten decimals.
     Spark would pass over a file that is dated a week before the newest one; here none is too old.
     """
-    reader = spark.readStream.schema(ddl(table)).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    return reader.parquet(folder)
+    declared = ", ".join(f"{name} {widened(kind)}" for name, kind in TABLES[table].items())
+    reader = spark.readStream.schema(stored_as or declared)
+    return conform(reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d").parquet(folder), table)
 
 
 @contextmanager
 def replayed_table(spark: SparkSession, folder: str, table: str, batches: int = REPLAY_BATCHES) -> Iterator[DataFrame]:
     """All rows of a stored table as a stream of about so many batches, to backfill a streaming job.
 
-    A table of enough Parquet files is read where it lies. Any other is copied into even, temporary files.
+    Parquet is read where it lies, partitioned or not. A batch cannot take part of a file, so CSV, and Parquet
+    in fewer files than batches, is first copied as it is into temporary files. Either way the rows are the same.
     """
+    stored, location = read_stored(spark, folder, table), locate_table(spark, folder, table)
 
-    def stream_of(location: SharedPath) -> DataFrame:
-        return watch_folder(spark, str(location), table, max(1, math.ceil(len(location.names()) / batches)))
+    def stream_of(place: str, files: int) -> DataFrame:
+        return watch_folder(spark, place, table, max(1, math.ceil(files / batches)), stored.schema)
 
-    stored = read_table(spark, folder, table)
-    original = SharedPath(spark, locate_table(spark, folder, table))
-    files = original.names()
-    if len(files) >= batches and all(name.endswith(".parquet") for name in files):
-        yield stream_of(original)
+    if location.endswith(".parquet") and (files := len(stored.inputFiles())) >= batches:
+        yield stream_of(location, files)
         return
     with temporary_folder(spark, f"{table}-feed") as copy:
         rows_per_file = math.ceil(stored.count() / (batches * spark.sparkContext.defaultParallelism))
@@ -47,4 +50,4 @@ def replayed_table(spark: SparkSession, folder: str, table: str, batches: int =
         now = time.time_ns() // 1_000_000
         for age, name in enumerate(reversed(copy.names())):
             (copy / name).set_modified(now - 1000 * age)
-        yield stream_of(copy)
+        yield stream_of(str(copy), len(copy.names()))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillmark.operators.deliveries import file_failures, first_failure
 from tillmark.sources.deliveries import open_files
-from tillmark.sources.store import StoredTable
+from tillmark.sources.store import StoredTable, keep_all
 from tillmark.streaming.job import StreamJob
 
 
@@ -29,7 +29,7 @@ class IntakeStream(StreamJob):
             " last_file_id bigint",
             merge=_merge_paths,
         ),
-        "quarantine": StoredTable("file_id bigint, file_path string, sha256 string, reason string"),
+        "quarantine": StoredTable("file_id bigint, file_path string, sha256 string, reason string", merge=keep_all),
     }
     output_mode = "append"
 
@@ -47,7 +47,7 @@ class IntakeStream(StreamJob):
             "file_id AS last_file_id",
         )
         self.store.upsert("paths", _merge_paths(states))
-        self.store.append("quarantine", batch.where("reason != 'PASS'"))
+        self.store.upsert("quarantine", batch.where("reason != 'PASS'"))
 
     def result(self) -> DataFrame:
         status = (

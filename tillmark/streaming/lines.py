@@ -13,11 +13,11 @@ from tillmark.functions.lines import LINE_COLUMNS, LINE_KEY, is_clean, is_eligib
 from tillmark.operators import customers
 from tillmark.operators.exceptions import daily_feed_health
 from tillmark.operators.relational import as_rows, last_per_key
-from tillmark.sources.schemas import ddl
-from tillmark.sources.store import StoredTable
+from tillmark.sources.schemas import TOTAL, ddl
+from tillmark.sources.store import StoredTable, keep_all
 from tillmark.streaming.job import StreamJob, first_sightings
 
-_ROUTED_LINES = StoredTable(f"{ddl('clean_lines')}, route string, is_eligible boolean")
+_ROUTED_LINES = StoredTable(f"{ddl('clean_lines')}, route string, is_eligible boolean", merge=keep_all)
 _SALES_TOTALS = ("line_rows", "unique_invoices", "unique_customers", "revenue")
 _LINE_FACT = (*LINE_KEY, "invoice_date", "quantity", "unit_price")
 
@@ -68,7 +68,7 @@ class CleanLinesStream(StreamJob):
 
     def write_batch(self, batch: DataFrame) -> None:
         for route in self.tables:
-            self.store.append(route, batch.where(F.col("route") == route))
+            self.store.upsert(route, batch.where(F.col("route") == route))
 
     def result(self) -> DataFrame:
         return self.store.read("clean").unionByName(self.store.read("exception"))
@@ -107,7 +107,7 @@ class MonthlySalesStream(StreamJob):
     tables = {
         "sales": StoredTable(
             "invoice_month string, country string, line_rows bigint, unique_invoices bigint, unique_customers bigint,"
-            " revenue decimal(38,2)",
+            f" revenue {TOTAL}",
             merge=_add_up_sales,
         )
     }

@@ -14,12 +14,12 @@ from tillmark.operators.clustering.points import (
 from tillmark.operators.relational import fetch_if_small
 from tillmark.operators.scaling import FEATURES
 from tillmark.sources.schemas import ddl
-from tillmark.sources.store import StoredTable
+from tillmark.sources.store import StoredTable, keep_all
 from tillmark.streaming.job import StreamJob, first_sightings
 
 _SEGMENT = [*MODEL, "cluster_id"]
 _FEATURE_SUMS = tuple(f"{name}_sum" for name in FEATURES)
-_SET_ASIDE = StoredTable(ddl("scaled_features"))
+_SET_ASIDE = StoredTable(ddl("scaled_features"), merge=keep_all)
 
 
 def _segment_totals(assigned: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ class SegmentScoringStream(ModelStream):
 
     tables = {
         "assignments": StoredTable(
-            "customer_id string, candidate string, k int, cluster_id int, squared_distance double"
+            "customer_id string, candidate string, k int, cluster_id int, squared_distance double", merge=keep_all
         ),
         "segments": StoredTable(
             "candidate string, k int, cluster_id int, customers bigint, inertia double, "
@@ -65,8 +65,8 @@ class SegmentScoringStream(ModelStream):
 
     def write_batch(self, batch: DataFrame) -> None:
         assigned = assign_nearest(batch.where(is_finite(*FEATURES)), self.centers)
-        self.store.append("set_aside", unusable_rows(batch))
-        self.store.append("assignments", assigned)
+        self.store.upsert("set_aside", unusable_rows(batch))
+        self.store.upsert("assignments", assigned)
         self.store.upsert("segments", _segment_totals(assigned))
 
     def result(self) -> DataFrame:
@@ -110,7 +110,7 @@ class OnlineKMeansStream(ModelStream):
         return self.centers.selectExpr(*_SEGMENT, *FEATURES, weight, "0L AS customers")
 
     def write_batch(self, batch: DataFrame) -> None:
-        self.store.append("set_aside", unusable_rows(batch))
+        self.store.upsert("set_aside", unusable_rows(batch))
         current = fetch_if_small(self.current_centers()).coalesce(1)
         arrived = _segment_totals(assign_nearest(batch.where(is_finite(*FEATURES)), current))
         kept = f"weight * {self.decay}"
