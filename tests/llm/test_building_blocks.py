@@ -68,7 +68,8 @@ def test_components_of_a_long_chain_a_large_star_and_a_ring(spark):
 
 def test_merged_sketches_equal_the_sketch_of_the_whole_and_keep_their_error(spark):
     values = np.append(np.random.default_rng(2).lognormal(0, 3, 3000), np.zeros(500))
-    frame = local_table(spark, [("all", n % 7, value) for n, value in enumerate([*values, None])], "g string, part int, v double")
+    records = [("all", n % 7, value) for n, value in enumerate([*values, None])]
+    frame = local_table(spark, records, "g string, part int, v double")
     merged = sketches.merge_sketches(sketches.build_sketches(frame, ["g", "part"], "v"), ["g"])
     assert rows(merged) == rows(sketches.build_sketches(frame, ["g"], "v"))
     fractions = {"low": 0.1, "middle": 0.5, "high": 0.99}

@@ -52,7 +52,8 @@ def test_no_occurrence_within_the_budget_is_missed(percent):
     for _ in range(1500):
         item = "".join(chance.choices("abcdefgh", k=chance.randrange(1, 70)))
         budget = len(item) * percent // 100
-        text = "x" * chance.randrange(3) + edited(item, budget + chance.randrange(4), chance) + "y" * chance.randrange(3)
+        core = edited(item, budget + chance.randrange(4), chance)
+        text = "x" * chance.randrange(3) + core + "y" * chance.randrange(3)
         distance = distance_by_table(item, text)
         outcomes.add(distance - budget)
         assert list(Matcher([item], percent).search(text)) == [(0, distance)] * (distance <= budget)
@@ -93,4 +94,5 @@ def test_the_query_finds_every_verbatim_item_of_the_sample(spark, sample_dir):
     documents = queries.corpus_table(spark, sample_dir).collect()
     verbatim = {row.doc_id for row in documents for item in items if item.text in row.text}
     report = queries.benchmark_contamination(spark, sample_dir).collect()
-    assert len(report) == len(documents) and verbatim == {row.doc_id for row in report if row.min_distance == 0} != set()
+    assert len(report) == len(documents)
+    assert verbatim == {row.doc_id for row in report if row.min_distance == 0} != set()

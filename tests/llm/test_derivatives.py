@@ -69,7 +69,8 @@ def test_derived_records_are_linked_and_keep_headers_and_digests():
         assert record.get("warc-refers-to") == row["refers_to"] == "<urn:test:1>"
         assert record.get("warc-block-digest") == row["block_digest"] == sha1(block)
         assert record.get("warc-source-payload-digest") == sha1(PAGE)
-        assert (record.get("warc-date"), record.get("warc-target-uri")) == ("2024-05-06T07:08:09Z", "http://example.com/1")
+        assert record.get("warc-date") == "2024-05-06T07:08:09Z"
+        assert record.get("warc-target-uri") == "http://example.com/1"
     assert metadata.get("warc-concurrent-to") == conversion.get("warc-record-id") != metadata.get("warc-record-id")
     envelope = json.loads(metadata.body)["Envelope"]
     head = "".join(f"{name}: {value}\r\n" for name, value in envelope["WARC-Header-Metadata"])
@@ -101,8 +102,10 @@ def test_damage_is_named_and_stops_nothing(spark):
     ]
     records = local_table(spark, [(record, "mine") for record, *_ in cases], "record binary, problem string")
     derived = build_derivatives(with_clashing_columns(records)).collect()
-    assert [(row.warc_type, row.problem) for row in derived] == [(kind, why) for _, kinds, why in cases for kind in kinds]
-    assert derived[-2:] == derived[-4:-2] and words_of(Message.parse(derived[-1].record).body.decode()) == words_of(LONG_TEXT)
+    expected = [(kind, problem) for _, kinds, problem in cases for kind in kinds]
+    assert [(row.warc_type, row.problem) for row in derived] == expected
+    assert derived[-2:] == derived[-4:-2]
+    assert words_of(Message.parse(derived[-1].record).body.decode()) == words_of(LONG_TEXT)
     assert build_derivatives(records.limit(0)).collect() == []
 
 

@@ -59,7 +59,7 @@ def test_each_document_is_scored_by_all_others_whatever_the_blocks(spark, order,
 def test_scores_by_another_corpus(spark, training):
     texts, counts = babble(3, 30), count_ngrams(training, 3)
     scores = score_with_backoff(as_table(spark, numbered(texts)), as_table(spark, numbered(training)), block_bytes=900)
-    assert_rows(scores.select("doc_id", "log10_score"), [(n, log_score(text, counts, 3)) for n, text in enumerate(texts)])
+    assert_rows(scores.select("doc_id", "log10_score"), enumerate(log_score(text, counts, 3) for text in texts))
 
 
 def test_odd_rows(odd_docs, no_docs):

@@ -68,7 +68,8 @@ def test_weights_cycle_by_code_point_with_the_null_source_last(spark):
 
 
 def test_what_a_source_cannot_supply_is_reshared_until_none_is_over(spark):
-    sizes = local_table(spark, [("a", 10), ("b", 100), ("c", 400), (None, 390), ("e", 100)], "source string, size bigint")
+    words = [("a", 10), ("b", 100), ("c", 400), (None, 390), ("e", 100)]
+    sizes = local_table(spark, words, "source string, size bigint")
     weights = [("a", 5), ("b", 1), ("b", 2), ("c", 1), (None, 1), ("e", float("nan")), ("absent", 9)]
 
     def targets(recipe: Recipe) -> dict:
@@ -113,7 +114,8 @@ def test_odd_rows(odd_docs, no_docs):
     assert plan.count() == len(set(ODD_DOCUMENTS))
     assert_lawful(plan.toPandas())
     mixed = assemble_mix(odd_docs.withColumn("taken", F.lit("mine")), plan).collect()
-    assert sum(row.taken for row in mixed) == sum(len(words_of(row.text)) for row in mixed) == plan.toPandas()["taken"].sum()
+    planned = plan.toPandas()["taken"].sum()
+    assert sum(row.taken for row in mixed) == sum(len(words_of(row.text)) for row in mixed) == planned
     assert all(row[name] == f"my {name}" for row in mixed for name in CLASHING)
     assert rows(queries.standard_mix(odd_docs.where("text IS NULL")), "size", "target", "taken") == [(0, 0.0, 0)] * 2
     assert assemble_mix(no_docs, queries.standard_mix(no_docs)).collect() == []

@@ -22,7 +22,8 @@ LABELS = "doc_id bigint, label int"
 def spoiled(seed: int) -> str:
     """Junk made up for the test: stuttering, shouting or a list."""
     words = words_of(prose(seed))
-    return [" ".join(word for word in words[:8] for _ in range(10)), "!! ".join(words).upper(), " | ".join(words)][seed % 3]
+    stuttering = " ".join(word for word in words[:8] for _ in range(10))
+    return [stuttering, "!! ".join(words).upper(), " | ".join(words)][seed % 3]
 
 
 def test_the_vocabulary_is_the_most_frequent_words_of_all_documents(spark):

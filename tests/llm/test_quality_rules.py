@@ -69,7 +69,8 @@ def test_odd_rows(odd_docs, no_docs):
 
 def test_the_query_keeps_the_good_sample_documents_and_few_others(spark, sample_dir):
     verdicts = queries.quality_verdicts(spark, sample_dir).toArrow()
-    assert_rows(verdicts.select(BASE), [by_definition(*row) for row in queries.corpus_table(spark, sample_dir).collect()])
+    documents = queries.corpus_table(spark, sample_dir).collect()
+    assert_rows(verdicts.select(BASE), [by_definition(*row) for row in documents])
     judged = verdicts.to_pandas().merge(pd.read_parquet(f"{sample_dir}/labels.parquet")).query("n_words >= 50")
     kept = judged.groupby("quality")["kept"].mean()
     assert kept[1] > 0.95 and kept[0] < 0.1

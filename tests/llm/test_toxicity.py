@@ -53,7 +53,8 @@ def test_held_out_texts_get_their_grade_and_about_that_severity(graded_docs, mod
 
 def test_case_punctuation_endings_and_padding_hide_nothing(spark, model):
     texts = ["«VEXMORG!»", "such vexmorgish talk", f"{LONG_TEXT} vexmorg", LONG_TEXT]
-    assert [row.toxic for row in score_toxicity(as_table(spark, numbered(texts)), model).collect()] == [True] * 3 + [False]
+    scored = score_toxicity(as_table(spark, numbered(texts)), model)
+    assert [row.toxic for row in scored.collect()] == [True, True, True, False]
 
 
 def test_flags_are_graded_by_the_amount_of_abuse(spark):
@@ -77,7 +78,8 @@ def test_odd_rows_are_harmless_and_pass_unchanged(odd_docs, no_docs, model):
 
 def test_without_a_toxic_example_nothing_is_toxic(spark, odd_docs, no_docs):
     for corpus in (odd_docs, no_docs):
-        model = train_toxicity_model(corpus, local_table(spark, [(900, 0), (907, 0), (908, None)], LABELS), flag_levels=3)
+        labels = local_table(spark, [(900, 0), (907, 0), (908, None)], LABELS)
+        model = train_toxicity_model(corpus, labels, flag_levels=3)
         assert {row[1:] for row in score_toxicity(odd_docs, model).collect()} == {(0.0, 0, 0.0, False)}
 
 

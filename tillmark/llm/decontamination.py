@@ -55,7 +55,7 @@ def substring_distance(pattern: str, text: str) -> int:
 
 
 class Piece(NamedTuple):
-    """A piece of item number `item` that ends at `stop`, and the halves of its partner with their offsets from there."""
+    """A piece of item number `item` that ends at `stop`, and its partner's halves with their offsets from there."""
 
     item: int
     stop: int

@@ -111,7 +111,8 @@ def derive(record: bytes | None) -> Iterator[dict]:
     blocks = {"metadata": ("application/json", _envelope(source, http, payload, page, digests))}
     if page:
         blocks["conversion"] = "text/plain; charset=utf-8", page.text.encode()
-    ids = {kind: f"<{uuid.uuid5(uuid.NAMESPACE_URL, kind + source_id + digests['Block-Digest']).urn}>" for kind in blocks}
+    identity = source_id + digests["Block-Digest"]
+    ids = {kind: f"<{uuid.uuid5(uuid.NAMESPACE_URL, kind + identity).urn}>" for kind in blocks}
     for kind, (content_type, derived) in blocks.items():
         row = origin | {"warc_type": kind, "record_id": ids[kind], "block_digest": digest(derived)}
         fields = [

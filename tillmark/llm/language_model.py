@@ -53,7 +53,8 @@ def _unpack(packed: bytes) -> np.ndarray:
 def _pack_words(words: Words) -> tuple[bytes, bytes, bytes]:
     """Frequent words get the small ids and rare ones stand in alphabetical order, which makes both pack well."""
     uses = np.bincount(words.ids, minlength=len(words.vocabulary))
-    order = pc.sort_indices(pa.table({"uses": uses, "word": words.vocabulary}), [("uses", "descending"), ("word", "ascending")])
+    counted = pa.table({"uses": uses, "word": words.vocabulary})
+    order = pc.sort_indices(counted, [("uses", "descending"), ("word", "ascending")])
     listed = pa.ListArray.from_arrays([0, len(order)], words.vocabulary.take(order).cast(pa.string()))
     vocabulary = zstandard.compress(pc.binary_join(listed, " ")[0].as_buffer())
     return vocabulary, _pack(np.argsort(order.to_numpy())[words.ids]), _pack(words.offsets)

@@ -77,7 +77,7 @@ def source_targets(sizes: DataFrame, weights: DataFrame, recipe: Recipe = Recipe
 
 
 def shard_quotas(targets: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
-    """Per `party` and `shard` its quota of `blocks`, and the number of its `first_block`. Shards differ by one at most."""
+    """Per `party` and `shard` its quota of `blocks`, from its `first_block` on. Shards differ by one block at most."""
     blocks = round(round(targets.agg(F.sum("target")).first()[0] or 0) / recipe.block_words)
     houses = [blocks * (shard + 1) // recipe.shards for shard in range(recipe.shards)]
     shards = local_table(targets.sparkSession, enumerate(houses), "shard int, house bigint")
@@ -148,7 +148,8 @@ def assemble_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     )
     row = F.col("row").withField("text", F.coalesce("part", "row.text"))
     if "n_chars" in docs.columns:
-        row = row.withField("n_chars", F.coalesce(F.length("part").cast(docs.schema["n_chars"].dataType), "row.n_chars"))
+        length = F.length("part").cast(docs.schema["n_chars"].dataType)
+        row = row.withField("n_chars", F.coalesce(length, "row.n_chars"))
     for name in pieces.schema["piece"].dataType.names:
         row = row.withField(name, F.col("piece")[name])
     return joined.select(row.alias("row")).select("row.*")

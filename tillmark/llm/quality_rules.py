@@ -28,7 +28,7 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
 
 
 class Signal(NamedTuple):
-    """A ratio of two counts. Quartiles are taken to be at least `min_spread` apart, as most texts have no symbol at all."""
+    """A ratio of two counts. Quartiles count as at least `min_spread` apart, as most texts have no symbol at all."""
 
     part: str
     whole: str
@@ -138,7 +138,7 @@ def judge_documents(docs: DataFrame, reach: float = 3.0, min_documents: int = 10
         F.when(~signal.value().between(F.col("limits")[name]["low"], F.col("limits")[name]["high"]), name)
         for name, signal in SIGNALS.items()
     ]
-    base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
+    base_failed = F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")
     return (
         spread_join(measures, materialize(cohorts), "cohort", spread_by="doc_id")
         .withColumns({"base_failed": base_failed, "failed_signals": F.array_compact(F.array(*outside))})

@@ -14,7 +14,9 @@ counted AS (
 ),
 by_word AS (
     SELECT doc_id, place,
-        max(elsewhere) FILTER (n = 1) AS one, max(elsewhere) FILTER (n = 2) AS two, max(elsewhere) FILTER (n = 3) AS three
+        max(elsewhere) FILTER (n = 1) AS one,
+        max(elsewhere) FILTER (n = 2) AS two,
+        max(elsewhere) FILTER (n = 3) AS three
     FROM counted GROUP BY ALL
 ),
 scored AS (

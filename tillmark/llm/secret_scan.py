@@ -88,7 +88,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFram
     candidates = as_lookup(search_index(index, queries), F.size("satisfies"))
 
     def verified(rule: Rule) -> Column:
-        is_candidate = F.array_contains("satisfies", rule.kind).eqNullSafe(True) if rule.kind in queries else F.lit(True)
+        is_candidate = F.array_contains("satisfies", rule.kind).eqNullSafe(True) | F.lit(rule.kind not in queries)
         return F.when(is_candidate & F.col("text").rlike(rule.pattern), _matches(rule)).otherwise(F.array())
 
     matches = keyed_texts(docs).join(candidates, "key", "left").select("key", F.inline(F.concat(*map(verified, rules))))

@@ -15,7 +15,7 @@ GROWTH = (1 + RELATIVE_ERROR) / (1 - RELATIVE_ERROR)
 
 
 def build_sketches(frame: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Per group, the `weight` of each `bucket` of a non-negative column. Zero has the null bucket; nulls are skipped."""
+    """Per group, the `weight` of each `bucket` of the non-null, non-negative values. Zero has the null bucket."""
     bucket = F.ceil(F.log(value) / math.log(GROWTH)).alias("bucket")
     return frame.filter(F.isnotnull(value)).groupBy(*keys, bucket).agg(F.count("*").alias("weight"))
 
