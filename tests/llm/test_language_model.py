@@ -9,7 +9,7 @@ import pytest
 from tests.llm.corpus import ODD_DOCUMENTS, as_table, numbered, words_of
 from tests.support import assert_matches_sql, assert_rows
 from tillmark import InputError
-from tillmark.llm import queries, queries_sql
+from tillmark.llm import count_tables, queries, queries_sql
 from tillmark.llm.language_model import score_with_backoff
 
 
@@ -62,6 +62,15 @@ def test_scores_by_another_corpus(spark, training):
     assert_rows(scores.select("doc_id", "log10_score"), enumerate(log_score(text, counts, 3) for text in texts))
 
 
+def test_counts_may_travel_through_levels_of_mergers(spark, monkeypatch):
+    monkeypatch.setattr(count_tables, "MAX_FAN_OUT", 3)
+    assert count_tables.CountTable.with_partitions(20).levels == 2
+    texts, training = babble(4, 3), babble(5, 70)
+    scores = score_with_backoff(as_table(spark, numbered(texts)), as_table(spark, numbered(training)), block_bytes=500)
+    expected = enumerate(log_score(text, count_ngrams(training, 3), 3) for text in texts)
+    assert_rows(scores.select("doc_id", "log10_score"), expected)
+
+
 def test_odd_rows(odd_docs, no_docs):
     scores = score_with_backoff(odd_docs, block_bytes=100_000)
     assert_rows(scores.select("doc_id", "log10_score"), leaving_one_out(ODD_DOCUMENTS, 3))

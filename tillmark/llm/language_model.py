@@ -7,10 +7,9 @@ The work is a join. Documents are exploded into n-grams, which are partitioned b
 its share of the count table and joins it to its n-grams. The counts return to their documents, which add up
 their words' scores.
 
-A row per n-gram would make the shuffle many times larger than the corpus. So documents travel in blocks, a
-block names each of its n-grams once however often it holds it, and all that a block sends to one partition is
-packed into one row. A frequent n-gram therefore weighs no more on its partition than one entry per block.
-N-grams are compared by 56-bit hashes; among 10^12 different ones, one in 70,000 shares its count with another.
+A row per n-gram would make the shuffle many times larger than the corpus. So documents travel in blocks, and a
+block names each of its n-grams once however often it holds it, in the packed rows of `count_tables`.
+N-grams are compared by 56-bit hashes; among 10^12 different trigrams, one in 24,000 shares its count with another.
 """
 
 from collections.abc import Iterator
@@ -26,30 +25,16 @@ from pyspark.sql import functions as F
 
 from tillmark.errors import InputError
 from tillmark.llm.batches import Columns, arrow_schema, map_slices, record_batch
+from tillmark.llm.count_tables import CELLS, KEY_RANGE, CountTable, pack, totals_by_cell, unpack
 from tillmark.llm.documents import doc_id, whole_text
 from tillmark.llm.words import Words, occurrences, run_lengths
 from tillmark.sources.scratch import materialize, stashed
 
-KEY_BITS = 56
 BLOCK_BYTES = 8 << 20
 BLOCKS = "doc_ids array<bigint>, vocabulary binary, ids binary, offsets binary, words bigint"
-NGRAMS = "part bigint, block bigint, scored boolean, gaps binary, counts binary"
-JOINED = "part bigint, block bigint, counts binary"
 SCORES = "doc_id bigint, n_words bigint, log10_score double, matched_words bigint, unseen_words bigint"
 
 
-def _pack(numbers: np.ndarray) -> bytes:
-    """Whole numbers with their bytes grouped by significance, and each group compressed by its own statistics."""
-    planes = numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T
-    stream = zstandard.ZstdCompressor(1).compressobj(planes.size)
-    blocks = [stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
-    return b"".join(blocks) + stream.flush()
-
-
-def _unpack(packed: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1).T.copy().view("<i8").ravel()
-
-
 def _pack_words(words: Words) -> tuple[bytes, bytes, bytes]:
     """Frequent words get the small ids and rare ones stand in alphabetical order, which makes both pack well."""
     uses = np.bincount(words.ids, minlength=len(words.vocabulary))
@@ -57,12 +42,12 @@ def _pack_words(words: Words) -> tuple[bytes, bytes, bytes]:
     order = pc.sort_indices(counted, [("uses", "descending"), ("word", "ascending")])
     listed = pa.ListArray.from_arrays([0, len(order)], words.vocabulary.take(order).cast(pa.string()))
     vocabulary = zstandard.compress(pc.binary_join(listed, " ")[0].as_buffer())
-    return vocabulary, _pack(np.argsort(order.to_numpy())[words.ids]), _pack(words.offsets)
+    return vocabulary, pack(np.argsort(order.to_numpy())[words.ids]), pack(words.offsets)
 
 
 def _unpack_words(block: dict) -> Words:
     vocabulary = pc.split_pattern(pa.array([zstandard.decompress(block["vocabulary"])]), " ").flatten()
-    return Words(vocabulary, _unpack(block["ids"]), _unpack(block["offsets"]))
+    return Words(vocabulary, unpack(block["ids"]), unpack(block["offsets"]))
 
 
 def _blocks(docs: DataFrame, block_bytes: int, counted: bool, scored: bool) -> DataFrame:
@@ -79,43 +64,23 @@ def _blocks(docs: DataFrame, block_bytes: int, counted: bool, scored: bool) -> D
 
 def _explode(words: Words, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """One length of n-gram at a time: whether one ends at each word, and their keys. Longer ones have higher keys."""
-    preceding, keys_per_length = np.minimum(words.positions, order).astype(np.int16), (1 << KEY_BITS) // order
+    preceding, keys_per_length = np.minimum(words.positions, order).astype(np.int16), KEY_RANGE // order
     for before, hashes in enumerate(words.ngram_hashes(order)):
         ends = preceding >= before
         yield ends, (hashes[ends] % keys_per_length + before * keys_per_length).view(np.int64)
 
 
-def _partition_ngrams(
-    order: int, parts: int, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Each block's different n-grams with their counts, as a row per length and hash partition."""
+def _partition_ngrams(order: int, table: CountTable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each block's different n-grams with their counts, as cells of the count table."""
     for block in (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch))):
-        for before, (_, found) in enumerate(_explode(_unpack_words(block), order)):
+        for _, found in _explode(_unpack_words(block), order):
             keys, counts = np.unique(found, return_counts=True)
-            part = keys // -(-(1 << KEY_BITS) // parts) + before
-            starts = np.flatnonzero(np.diff(part, prepend=-1))
-            cells = [slice(start, stop) for start, stop in pairwise([*starts, len(keys)])]
-            gaps = [_pack(np.diff(keys[cell], prepend=0)) for cell in cells]
-            added = [_pack(counts[cell] * block["counted"]) for cell in cells]
-            sender = [[block[name]] * len(cells) for name in ("block", "scored")]
-            yield record_batch([part[starts], *sender, gaps, added], schema)
-
-
-def _count_and_join(ngrams: pa.Table) -> pa.Table:
-    """Sum one partition of the count table, and give every n-gram of a scored block its count in the corpus."""
-    keys = [np.cumsum(_unpack(gaps)) for gaps in ngrams["gaps"].to_pylist()]
-    counts = np.concatenate([_unpack(counts) for counts in ngrams["counts"].to_pylist()])
-    entry = np.unique(np.concatenate(keys), return_inverse=True)[1]
-    count_table = np.bincount(entry, counts)
-    joined = np.split(count_table[entry], np.cumsum([len(cell) for cell in keys])[:-1])
-    packed = pa.array(map(_pack, joined), ngrams["counts"].type)
-    return ngrams.select(["part", "block"]).append_column("counts", packed).filter(ngrams["scored"])
+            yield table.cells(block["block"], keys, counts * block["counted"], asks=block["scored"])
 
 
 def _counts_by_word(words: Words, joined: pa.Table, order: int, leave_own_out: bool) -> Iterator[np.ndarray]:
     """One length at a time, the count of the n-gram that ends at each word; 0 where the text is too short for one."""
-    # In the order of their partitions, the counts follow the block's ascending keys.
-    cells = map(_unpack, joined.sort_by("part")["counts"].to_pylist())
+    cells = totals_by_cell(joined)
     for ends, keys in _explode(words, order):
         ascending = np.argsort(keys)
         repeats = run_lengths(keys[ascending])
@@ -174,17 +139,16 @@ def score_with_backoff(
         sizes = blocks.agg(F.sum("words"), F.sum(F.when(F.col("counted"), F.col("words")))).first()
         all_words, corpus_words = (size or 0 for size in sizes)
         # A partition of the count table takes about as much memory as a block does.
-        parts = max(docs.sparkSession.sparkContext.defaultParallelism, 4 * order * all_words // block_bytes)
-        explode = partial(_partition_ngrams, order, parts, arrow_schema(NGRAMS))
-        ngrams = blocks.drop("doc_ids", "words").mapInArrow(explode, NGRAMS)
-        joined = ngrams.groupBy("part").applyInArrow(_count_and_join, JOINED)
+        partitions = max(docs.sparkSession.sparkContext.defaultParallelism, 4 * order * all_words // block_bytes)
+        table = CountTable.with_partitions(partitions)
+        joined = table.join(blocks.drop("doc_ids", "words").mapInArrow(partial(_partition_ngrams, order, table), CELLS))
         schema = arrow_schema(SCORES)
 
         def score(block: pa.Table, counts: pa.Table) -> pa.Table:
             columns = _sum_by_document(block.to_pylist()[0], counts, order, backoff, corpus_words)
             return pa.table(record_batch(columns, schema))
 
-        by_block = blocks.filter("scored").groupBy("block").cogroup(joined.groupBy("block"))
+        by_block = blocks.filter("scored").groupBy("block").cogroup(joined.groupBy("sender"))
         scores = materialize(by_block.applyInArrow(score, SCORES))
     mean = F.try_divide("log10_score", "n_words")
     return scores.withColumns({"mean_log10_score": mean, "perplexity": F.pow(10.0, -mean)})
