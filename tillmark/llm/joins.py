@@ -9,6 +9,10 @@ MAX_BROADCAST_VALUES = 200_000
 PARTS_PER_PARTITION = 4
 
 
+def shuffle_partitions(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def as_lookup(narrow: DataFrame, values_in_row: Column | None = None) -> DataFrame:
     """Store rows of fixed-width values, to be joined to texts.
 
@@ -26,9 +30,8 @@ def spread_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) ->
     A key that has more than a fraction of one partition's fair share is salted by the column `spread_by`.
     Only those keys are broadcast, and there cannot be more than `PARTS_PER_PARTITION` of them per partition.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     uses = lookup.agg(F.sum("uses")).first()[0] or 0
-    parts = F.ceil(F.col("uses") / (uses // (PARTS_PER_PARTITION * partitions) + 1))
+    parts = F.ceil(F.col("uses") / (uses // (PARTS_PER_PARTITION * shuffle_partitions(rows)) + 1))
     hot = lookup.select(key, parts.alias("parts")).filter("parts > 1")
     salt = F.pmod(F.xxhash64(spread_by), F.coalesce("parts", F.lit(1)))
     salted = rows.join(F.broadcast(hot), key, "left").withColumn("salt", salt)

@@ -20,12 +20,14 @@ from pyspark.sql import functions as F
 from tillmark.llm.batches import Columns, matrix_rows, per_text, slices
 from tillmark.llm.components import connected_components
 from tillmark.llm.documents import keyed_rows, keyed_texts, without_documents
-from tillmark.llm.joins import as_lookup, spread_join
+from tillmark.llm.joins import as_lookup, shuffle_partitions, spread_join
 from tillmark.llm.minhash import MinHash
 from tillmark.llm.words import dense_ids
 from tillmark.sources.scratch import materialize, stashed
 
 TILE_SHINGLES = 500_000
+# Tiles shrink down to this size if a neighbourhood would otherwise keep few tasks busy.
+MIN_TILE_SHINGLES = 15_000
 
 
 def _signatures(texts: DataFrame, minhash: MinHash) -> DataFrame:
@@ -85,14 +87,16 @@ def _open_neighbourhoods(stars: DataFrame, candidates: DataFrame, components: Da
 
 def _tiles(members: DataFrame, tile_shingles: int) -> DataFrame:
     """Deal out each neighbourhood so that every stray meets every member in one `tile`."""
+    fair_share = (members.agg(F.sum("n_shingles")).first()[0] or 0) // shuffle_partitions(members)
+    side = min(tile_shingles, max(fair_share, MIN_TILE_SHINGLES))
     plans = (
         members.groupBy("neighbourhood", "root")
         .agg(F.sum("n_shingles").alias("size"), F.count("*").alias("uses"))
         .groupBy("neighbourhood")
         .agg(
             F.max(F.struct("size", "root"))["root"].alias("largest"),
-            F.ceil((F.sum("size") - F.max("size")) / tile_shingles).alias("height"),
-            F.ceil(F.sum("size") / tile_shingles).alias("width"),
+            F.ceil((F.sum("size") - F.max("size")) / side).alias("height"),
+            F.ceil(F.sum("size") / side).alias("width"),
             F.sum("uses").alias("uses"),
         )
     )
