@@ -1,9 +1,17 @@
+from pathlib import Path
+
 import pytest
 from pyspark.sql import DataFrame
 
 from tests.llm.corpus import ODD_DOCUMENTS, as_table, with_clashing_columns
 
 
+@pytest.fixture
+def labelled_dir(sample_dir) -> str:
+    """The smallest sample tables that have enough labels to learn from and to test on."""
+    return str(Path(sample_dir).with_name("sf0.01"))
+
+
 @pytest.fixture
 def odd_docs(spark) -> DataFrame:
     """Nulls in every column, blank and very long texts, repeated rows and ids, and columns with clashing names."""

@@ -92,15 +92,15 @@ def test_without_labels_every_score_is_a_half(spark, odd_docs, no_docs):
         assert {row.score for row in score_quality(odd_docs, model).collect()} == {0.5}
 
 
-def test_held_out_labels_are_predicted_and_have_no_influence(spark, sample_dir, tmp_path):
-    scored = queries.quality_scores(spark, sample_dir).toPandas()
+def test_held_out_labels_are_predicted_and_have_no_influence(spark, labelled_dir, tmp_path):
+    scored = queries.quality_scores(spark, labelled_dir).toPandas()
     assert list(scored["held_out"]) == [zlib.crc32(str(doc_id).encode()) % 5 == 0 for doc_id in scored["doc_id"]]
     assert list(scored["predicted"]) == list(scored["score"] >= 0.3)
-    labels = pd.read_parquet(f"{sample_dir}/labels.parquet")
+    labels = pd.read_parquet(f"{labelled_dir}/labels.parquet")
     held_out = scored[scored["held_out"]].merge(labels)
-    assert (held_out["predicted"] == held_out["quality"]).mean() >= 0.9
+    assert (held_out["predicted"] == held_out["quality"]).mean() >= 0.95
 
     labels.loc[labels["doc_id"].isin(held_out["doc_id"]), "quality"] ^= 1
     labels.to_parquet(tmp_path / "labels.parquet")
-    (tmp_path / "documents.parquet").symlink_to(f"{sample_dir}/documents.parquet")
+    (tmp_path / "documents.parquet").symlink_to(f"{labelled_dir}/documents.parquet")
     assert queries.quality_scores(spark, str(tmp_path)).toPandas().equals(scored)

@@ -83,9 +83,8 @@ def test_without_a_toxic_example_nothing_is_toxic(spark, odd_docs, no_docs):
         assert {row[1:] for row in score_toxicity(odd_docs, model).collect()} == {(0.0, 0, 0.0, False)}
 
 
-def test_the_query_agrees_with_the_sample_labels(spark, sample_dir):
-    larger = sample_dir.replace("sf0.001", "sf0.01")
-    scored = queries.toxicity_severity(spark, larger).toPandas()
-    labelled = scored.merge(pd.read_parquet(f"{larger}/labels.parquet"), on="doc_id", suffixes=("", "_label"))
+def test_the_query_agrees_with_the_sample_labels(spark, labelled_dir):
+    scored = queries.toxicity_severity(spark, labelled_dir).toPandas()
+    labelled = scored.merge(pd.read_parquet(f"{labelled_dir}/labels.parquet"), on="doc_id", suffixes=("", "_label"))
     found = labelled.groupby("toxic_label")["toxic"].mean()
     assert found[0] < 0.02 and found[1] > 0.85 and scored["severity"].between(0, 3).all()

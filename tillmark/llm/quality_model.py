@@ -64,11 +64,19 @@ class Network:
 def fit_network(features: np.ndarray, labels: np.ndarray, hidden_units: int, seed: int) -> Network:
     """Train on seeded mini-batches. Without examples every logit is 0."""
     random, (examples, width) = np.random.default_rng(seed), features.shape
-    center, scale = (features.mean(axis=0), features.std(axis=0)) if examples else (np.zeros(width), np.ones(width))
-    first_layer = random.normal(scale=width**-0.5, size=(width, hidden_units))
-    network = Network(center, scale + 1e-3, first_layer, np.zeros(hidden_units), np.zeros(hidden_units), np.zeros(1))
+    if not examples:
+        return Network(np.zeros(width), np.ones(width), np.zeros((width, 1)), np.zeros(1), np.zeros(1), np.zeros(1))
+    network = Network(
+        center=features.mean(axis=0),
+        scale=features.std(axis=0) + 1e-3,
+        hidden_weights=random.normal(scale=width**-0.5, size=(width, hidden_units)),
+        hidden_bias=np.zeros(hidden_units),
+        # Half of the units speak for each label. Left to choose, all may side with the more frequent one.
+        output_weights=np.resize([1.0, -1.0], hidden_units) / hidden_units,
+        output_bias=np.zeros(1),
+    )
     optimiser = Adam(network.parameters)
-    for step in range(TRAINING_STEPS if examples else 0):
+    for step in range(TRAINING_STEPS):
         drawn = random.integers(examples, size=STEP_EXAMPLES)
         gradients = network.gradients(features[drawn], labels[drawn], WEIGHT_PENALTY / examples)
         optimiser.step(gradients, LEARNING_RATE * (1 - step / TRAINING_STEPS))
