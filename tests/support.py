@@ -98,6 +98,12 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+def executed_plan(result: DataFrame, capsys) -> str:
+    result.collect()
+    result.explain()
+    return capsys.readouterr().out.rpartition("== Initial Plan ==")[0]
+
+
 def _arrow(result: DataFrame | pa.Table) -> pa.Table:
     return result.toArrow() if isinstance(result, DataFrame) else result
 

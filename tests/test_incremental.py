@@ -3,15 +3,13 @@
 import random
 import re
 import shutil
-from collections.abc import Iterator
-from contextlib import contextmanager
-from itertools import count
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tests.faults import stopped_at_commit
 from tests.odd_tables import ODD_TABLES
 from tests.support import assert_matches_sql, assert_rows, line, rows, table, write_rows, write_tables
 from tillmark.plans.customer_merge import CustomerMerge
@@ -29,24 +27,6 @@ from tillmark.streaming.lines import CleanLinesStream, CustomerStream, FeedHealt
 from tillmark.streaming.segments import OnlineKMeansStream, SegmentScoringStream
 
 
-@contextmanager
-def stopped_at_commit(number: int, after_it: bool = False) -> Iterator[None]:
-    """Let the enclosed work die just before or just after its commit of that number, counted from 1."""
-    commit, calls = BatchStore.commit, count(1)
-
-    def dying(self: BatchStore, batch: str) -> None:
-        fatal = next(calls) == number
-        if after_it or not fatal:
-            commit(self, batch)
-        if fatal:
-            raise InterruptedError("stopped by the test")
-
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(BatchStore, "commit", dying)
-        with pytest.raises((InterruptedError, StreamingQueryException), match="stopped by the test"):
-            yield
-
-
 def test_a_store_shows_committed_batches_only_and_compacts_them(spark, tmp_path, monkeypatch):
     def merge(versions):
         return versions.groupBy("name").sum("total").toDF("name", "total")

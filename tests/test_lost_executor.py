@@ -2,19 +2,11 @@
 
 import pytest
 
+from tests.faults import lose_executor
 from tests.support import assert_rows, rows
 from tillmark.queries import customers, measures, models, registries
 
 
-def lose_executor(spark) -> None:
-    """Forget what a lost executor would take with it. Checkpoints and written tables remain."""
-    context = spark.sparkContext._jsc
-    environment = context.sc().env()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for cached in context.getPersistentRDDs():
-        environment.blockManager().master().removeRdd(cached, True)
-
-
 @pytest.mark.usefixtures("many_partitions")
 @pytest.mark.parametrize(
     "query",

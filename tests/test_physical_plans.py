@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql import DataFrame
 
-from tests.support import session_settings
+from tests.support import executed_plan, session_settings
 from tillmark.operators import distribution, relational
 from tillmark.operators.customers import MEASURES
 from tillmark.operators.deliveries import latest_deliveries, sales_lines
@@ -13,12 +13,6 @@ from tillmark.sources.deliveries import open_files
 from tillmark.sources.tables import read_table
 
 
-def executed_plan(result: DataFrame, capsys) -> str:
-    result.collect()
-    result.explain()
-    return capsys.readouterr().out.rpartition("== Initial Plan ==")[0]
-
-
 def test_line_filters_reach_the_scan_and_texts_are_not_shuffled(spark, sample_dir, capsys):
     lines.monthly_trends(spark, sample_dir).explain("formatted")
     plan = capsys.readouterr().out

@@ -10,9 +10,9 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from tests.faults import stopped_at_commit
 from tests.odd_tables import ODD_TABLES, till_file
 from tests.support import assert_rows, at, rows, write_tables
-from tests.test_incremental import stopped_at_commit
 from tillmark.plans.tills import till_store
 from tillmark.queries import deliveries
 from tillmark.sources.schemas import TILL_HEADER
