@@ -18,7 +18,8 @@ from tillmark.llm.learning import Adam, labelled_sample, sigmoid
 from tillmark.llm.word_vectors import WordVectors, learn_word_vectors
 
 CALIBRATION_FOLDS = 5
-TRAINING_STEPS = 3000
+EPOCHS = 20
+MIN_STEPS = 250
 STEP_EXAMPLES = 256
 LEARNING_RATE = 0.005
 # The weight penalty, in units of one example's loss, so that it fades as labels become plentiful.
@@ -75,11 +76,11 @@ def fit_network(features: np.ndarray, labels: np.ndarray, hidden_units: int, see
         output_weights=np.resize([1.0, -1.0], hidden_units) / hidden_units,
         output_bias=np.zeros(1),
     )
-    optimiser = Adam(network.parameters)
-    for step in range(TRAINING_STEPS):
+    optimiser, steps = Adam(network.parameters), max(EPOCHS * examples // STEP_EXAMPLES, MIN_STEPS)
+    for step in range(steps):
         drawn = random.integers(examples, size=STEP_EXAMPLES)
         gradients = network.gradients(features[drawn], labels[drawn], WEIGHT_PENALTY / examples)
-        optimiser.step(gradients, LEARNING_RATE * (1 - step / TRAINING_STEPS))
+        optimiser.step(gradients, LEARNING_RATE * (1 - step / steps))
     return network
 
 
