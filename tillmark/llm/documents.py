@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillmark.llm.joins import as_lookup
 
 WORD = r"[^\x20\x09-\x0D]+"
+KEY_TYPE = "struct<unnamed: boolean, doc_id: bigint, text_hash: bigint>"
 
 
 def doc_id() -> Column:

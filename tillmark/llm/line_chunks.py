@@ -2,7 +2,8 @@
 
 A text is cut into chunks wherever a rolling hash of its last few lines has a certain remainder. Such borders
 depend on nearby lines alone, so a passage is cut alike wherever it stands. Only fingerprints of chunks are
-shuffled at first. The text of a chunk moves only if its fingerprint recurs, and is then compared byte for byte.
+shuffled at first. The chunks whose fingerprint recurs are then compared byte for byte. Documents cross one
+shuffle, which serves both to fetch those bytes and to rewrite the texts.
 """
 
 from collections.abc import Iterator
@@ -15,14 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.llm.batches import Columns, as_bytes, map_slices
-from tillmark.llm.documents import WORD, keyed_rows, keyed_texts
-from tillmark.llm.joins import as_lookup, spread_join
+from tillmark.llm.documents import KEY_TYPE, WORD, keyed_rows, keyed_texts
+from tillmark.llm.joins import spread_join
 from tillmark.sources.scratch import materialize, stashed
 
 # The base and the prime modulus of the polynomial that rolls over line hashes.
 BASE = 1_000_003
 MODULUS = (1 << 61) - 1
 PLACE = ("key", "first_line", "lines")
+PLACE_SCHEMA = f"key {KEY_TYPE}, first_line int, lines int"
 
 
 @dataclass(frozen=True)
@@ -74,8 +76,26 @@ def _fingerprints(texts: DataFrame, chunker: Chunker) -> DataFrame:
             rows, *columns = np.array(chunks, np.int64).reshape(-1, 4).T
             yield batch["key"].take(rows), *columns
 
-    key_type = texts.schema["key"].dataType.simpleString()
-    return map_slices(texts, cut, f"key {key_type}, first_line int, lines int, fingerprint bigint")
+    return map_slices(texts, cut, f"{PLACE_SCHEMA}, fingerprint bigint")
+
+
+def _contents(suspects: DataFrame) -> DataFrame:
+    """The bytes of the `spans` of each `row`.
+
+    The whole row is passed in, although only its text is read. That keeps the shuffle before this step equal to the
+    one in `remove_chunks`, and Spark runs equal shuffles once.
+    """
+
+    def copy_out(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            lines = [text.split(b"\n") for text in as_bytes(batch["text"])]
+            rows = np.repeat(np.arange(len(batch)), batch["spans"].value_lengths())
+            starts, lengths = (values.to_numpy() for values in batch["spans"].flatten().flatten())
+            contents = [b"\n".join(lines[row][start:stop]) for row, start, stop in zip(rows, starts, starts + lengths)]
+            yield batch["key"].take(rows), starts, lengths, contents
+
+    with_bytes = suspects.withColumn("text", F.col("row.text").cast("binary"))
+    return map_slices(with_bytes, copy_out, f"{PLACE_SCHEMA}, content binary")
 
 
 def find_repeated_chunks(docs: DataFrame, chunker: Chunker = Chunker()) -> DataFrame:
@@ -84,23 +104,15 @@ def find_repeated_chunks(docs: DataFrame, chunker: Chunker = Chunker()) -> DataF
     Earlier means in a document with a smaller id, or further up in the same one. Lines end at line feeds.
     Repeated rows are one document, and do not count as repeats of each other.
     """
-    texts = keyed_texts(docs)
-    with stashed(_fingerprints(texts, chunker)) as chunks:
+    with stashed(_fingerprints(keyed_texts(docs), chunker)) as chunks:
         recurring = materialize(chunks.groupBy("fingerprint").agg(F.count("*").alias("uses")).filter("uses > 1"))
-        suspects = as_lookup(
+        suspects = materialize(
             spread_join(chunks, recurring, "fingerprint", spread_by="key")
             .groupBy("key")
-            .agg(F.collect_set(F.struct("first_line", "lines")).alias("spans")),
-            F.size("spans"),
+            .agg(F.collect_set(F.struct("first_line", "lines")).alias("spans"))
         )
-    originals = (
-        texts.join(suspects, "key")
-        .select("key", "spans", F.split("text", "\n").alias("all_lines"))
-        .select("key", "all_lines", F.inline("spans"))
-        .groupBy(F.array_join(F.slice("all_lines", F.col("first_line") + 1, "lines"), "\n").cast("binary"))
-        .agg(F.min(F.struct(*PLACE)).alias("place"))
-        .select("place.*")
-    )
+    contents = _contents(keyed_rows(docs).join(suspects, "key"))
+    originals = contents.groupBy("content").agg(F.min(F.struct(*PLACE)).alias("place")).select("place.*")
     return suspects.select("key", F.inline("spans")).join(originals, list(PLACE), "left_anti")
 
 
@@ -123,7 +135,7 @@ def remove_chunks(docs: DataFrame, chunks: DataFrame, drop_emptied: bool = False
     touched = F.col("cut").isNotNull()
     rewritten = (
         keyed_rows(docs)
-        .join(as_lookup(cuts, F.size("cut")), "key", "left")
+        .join(cuts, "key", "left")
         .withColumn("rest", F.when(touched, _without_lines(F.col("row.text"), F.col("cut"))))
     )
     if drop_emptied:
