@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillmark.errors import InputError
 from tillmark.llm.batches import Columns, map_slices
-from tillmark.llm.documents import doc_key, keyed_texts, whole_text, without_documents
+from tillmark.llm.documents import KEY_TYPE, doc_key, keyed_texts, whole_text, without_documents
 from tillmark.operators.relational import union_all
 from tillmark.sources.scratch import materialize
 
@@ -133,7 +133,7 @@ def _scan(texts: DataFrame, block: DataFrame, error_percent: int, min_chars: int
                 rows, item_ids, distances = zip(*hits)
                 yield batch["key"].take(list(rows)), item_ids, distances
 
-    columns = f"key {texts.schema['key'].dataType.simpleString()}, item_id bigint, distance int"
+    columns = f"key {KEY_TYPE}, item_id bigint, distance int"
     return materialize(map_slices(texts.filter(F.lit(bool(items))), search, columns))
 
 

@@ -78,25 +78,28 @@ def _partition_ngrams(order: int, table: CountTable, batches: Iterator[pa.Record
             yield table.cells(block["block"], keys, counts * block["counted"], asks=block["scored"])
 
 
+def _look_up(keys: np.ndarray, cells: Iterator[np.ndarray]) -> np.ndarray:
+    """The total of every key, taking as many cells as answer the different keys in ascending order."""
+    ascending = np.argsort(keys)
+    repeats, totals = run_lengths(keys[ascending]), np.empty(len(keys), np.int64)
+    while len(repeats):
+        cell = next(cells)
+        spread = np.repeat(cell, repeats[: len(cell)])
+        totals[ascending[: len(spread)]] = spread
+        repeats, ascending = repeats[len(cell) :], ascending[len(spread) :]
+    return totals
+
+
 def _counts_by_word(words: Words, joined: pa.Table, order: int, leave_own_out: bool) -> Iterator[np.ndarray]:
     """One length at a time, the count of the n-gram that ends at each word; 0 where the text is too short for one."""
     cells = totals_by_cell(joined)
     for ends, keys in _explode(words, order):
-        ascending = np.argsort(keys)
-        repeats = run_lengths(keys[ascending])
-        counts, done, placed = np.empty(len(keys), np.int64), 0, 0
-        while placed < len(keys):
-            cell = next(cells)
-            spread = np.repeat(cell, repeats[done : done + len(cell)])
-            counts[ascending[placed : placed + len(spread)]] = spread
-            done, placed = done + len(cell), placed + len(spread)
-        del ascending, repeats
-        for start, stop in pairwise(np.append(0, np.cumsum(ends))[words.offsets]) if leave_own_out else ():
-            counts[start:stop] -= occurrences(keys[start:stop])
-        by_word = np.zeros(len(ends), np.int64)
-        by_word[ends] = counts
-        del counts, keys
-        yield by_word
+        counts = np.zeros(len(ends), np.int64)
+        counts[ends] = _look_up(keys, cells)
+        if leave_own_out:
+            texts = pairwise(np.append(0, np.cumsum(ends))[words.offsets])
+            counts[ends] -= np.concatenate([occurrences(keys[start:stop]) for start, stop in texts])
+        yield counts
 
 
 def _sum_by_document(block: dict, joined: pa.Table, order: int, backoff: float, corpus_words: int) -> Columns:
@@ -125,7 +128,7 @@ def score_with_backoff(
     always be found. Repeated rows each count and each get a result, so copies vouch for one another.
 
     Gives `doc_id`, `n_words`, `log10_score` (the sum over the words), `matched_words` (found with their full
-    context), `unseen_words` (not found at all; each scores `backoff` / words of the corpus), `mean_log10_score`
+    context), `unseen_words` (not found at all; they back off once more, to a count of 1), `mean_log10_score`
     and `perplexity`. A null or wordless text has a sum of 0, and nulls for the last two.
     `block_bytes` bounds the memory of a task and has no effect on the result.
     """

@@ -138,8 +138,8 @@ def _stray_links(tiles: DataFrame, minhash: MinHash) -> DataFrame:
 
 def _components(texts: DataFrame, nodes: DataFrame, minhash: MinHash, tile_shingles: int) -> DataFrame:
     with stashed(_stars(nodes)) as stars:
-        first_hubs = stars.groupBy("node").agg(F.min("hub").alias("hub")).join(nodes.select("node", "n_shingles"), "node")
-        wanted = texts.withColumnRenamed("key", "node").join(as_lookup(first_hubs), "node")
+        edges = stars.groupBy("node").agg(F.min("hub").alias("hub")).join(nodes.select("node", "n_shingles"), "node")
+        wanted = texts.withColumnRenamed("key", "node").join(as_lookup(edges), "node")
         with stashed(wanted.dropDuplicates(["node"])) as candidates:
             components = _star_components(candidates, minhash)
             members = materialize(_open_neighbourhoods(stars, candidates, components))
@@ -150,7 +150,7 @@ def _components(texts: DataFrame, nodes: DataFrame, minhash: MinHash, tile_shing
 def group_near_duplicates(
     docs: DataFrame, minhash: MinHash = MinHash(), tile_shingles: int = TILE_SHINGLES
 ) -> DataFrame:
-    """For every row `doc_id`, `n_shingles`, `component_id` (the smallest id it reaches through links), `kept` and `key`.
+    """For every row `doc_id`, `n_shingles`, `component_id` (the smallest id that links lead to), `kept` and `key`.
 
     The first document of each component is kept. Null and wordless texts are linked with nothing, and a similarity
     right on the limit is a link. Repeated rows get the same result. `tile_shingles` bounds the memory of a task
