@@ -88,7 +88,7 @@ class KMeansTrainer:
 
     Every start of every model is seeded from all points and iterated on all points. They share their passes:
     seeding takes one more than the largest k, and each Lloyd iteration takes one for all starts that have not
-    converged yet. The driver holds nothing but centres.
+    converged yet. Only a few numbers per centre leave the tasks.
     """
 
     def __init__(self, points: DataFrame, starts: int = STARTS, max_iterations: int = MAX_ITERATIONS) -> None:

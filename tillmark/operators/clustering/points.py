@@ -96,12 +96,15 @@ def _assign_in_tasks(points: DataFrame, centers: DataFrame, model_columns: list[
 
 
 def _assign_by_join(points: DataFrame, centers: DataFrame, model_columns: list[str]) -> DataFrame:
+    """There are only a few candidates, so the join is salted."""
+    salts = points.sparkSession.sparkContext.defaultParallelism
     models = centers.groupBy("candidate", *model_columns).agg(
         F.collect_set(F.struct("cluster_id", *FEATURES)).alias("centers")
     )
     nearest = f"array_min(transform(centers, c -> struct({squared_distance('c')} AS squared_distance, c.cluster_id)))"
     return (
-        points.join(models, "candidate")
+        points.withColumn("_salt", F.pmod(F.xxhash64(*points.columns), F.lit(salts)))
+        .join(models.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))), ["candidate", "_salt"])
         .withColumn("nearest", F.expr(nearest))
         .select(*points.columns, *model_columns, "nearest.cluster_id", "nearest.squared_distance")
     )
