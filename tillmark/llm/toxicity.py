@@ -24,6 +24,8 @@ PUNCTUATION = string.punctuation + "¡¿«»‘’“”„…"
 STEM_LETTERS = (4, 6)
 # The likelihood-ratio statistic that a feature needs to be considered; chance reaches it once in 200 tries.
 MIN_EVIDENCE = 6.63
+# It must also multiply the odds of a toxic text by this. Given enough labels, even everyday words pass the first test.
+MIN_ODDS_RATIO = 3
 TRAINING_STEPS = 600
 LEARNING_RATE = 0.3
 # The cost of one unit of weight, in units of one example's loss.
@@ -118,7 +120,7 @@ def fit_cumulative_link(presence: Presence, grades: np.ndarray) -> tuple[np.ndar
 
 
 def grade_flags(presence: Presence, flagged: np.ndarray, levels: int) -> np.ndarray:
-    """Grades for texts that were only flagged: 1 to `levels`, in equal shares, by how much abusive wording they hold."""
+    """Grades for texts that were only flagged: 1 to `levels` in equal shares, by their amount of abusive wording."""
     if not flagged.any():
         return flagged.astype(np.int64)
     amount = presence.row_sums(fit_cumulative_link(presence, flagged.astype(np.int64))[0])
@@ -149,7 +151,7 @@ def telling_features(examples: DataFrame, max_features: int) -> np.ndarray:
         return F.when(seen > 0, 2 * seen * F.log(seen / ((flagged + clean) * share))).otherwise(0.0)
 
     best = (
-        counts.filter(flagged > (flagged + clean) * rate)
+        counts.filter(flagged * (1 - rate) >= MIN_ODDS_RATIO * clean * rate)
         .select("feature", (surprise(flagged, rate) + surprise(clean, 1 - rate)).alias("evidence"))
         .filter(F.col("evidence") >= MIN_EVIDENCE)
         .orderBy(F.desc("evidence"), "feature")
@@ -183,7 +185,8 @@ def train_toxicity_model(
         .toArrow()
     )
     lists, grades = examples["columns"].combine_chunks(), examples["label"].to_numpy()
-    presence = Presence(lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy(), (len(lists), len(features)))
+    rows, columns = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
+    presence = Presence(rows, columns, (len(lists), len(features)))
     if flag_levels:
         grades = grade_flags(presence, grades > 0, flag_levels)
     weights, thresholds = fit_cumulative_link(presence, grades)
