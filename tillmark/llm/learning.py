@@ -1,6 +1,7 @@
-"""What the trained text models share: a bounded sample of labelled texts and an optimiser."""
+"""What the trained text models share: bounded selections of rows, and an optimiser."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -10,21 +11,33 @@ from tillmark.llm.documents import doc_id, whole_text
 from tillmark.sources.scratch import materialize
 
 
+def top_rows(frame: DataFrame, score: str, tie_break: str, limit: int) -> DataFrame:
+    """The `limit` rows with the highest positive score.
+
+    A plain limit would send that many rows from every partition to one task. So rows are first counted by
+    narrow levels of score, and only the levels that are needed take part.
+    """
+    stored, level = materialize(frame), F.floor(32 * F.log(score))
+    sizes = dict(sorted(stored.groupBy(level).count().collect(), reverse=True))
+    lowest = next((at for at, reached in zip(sizes, accumulate(sizes.values())) if reached >= limit), None)
+    return (stored if lowest is None else stored.filter(level >= lowest)).orderBy(F.desc(score), tie_break).limit(limit)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int, seed: int) -> DataFrame:
     """`text` and `label` of at most `max_examples` documents, chosen by a seeded hash of their id.
 
     `labels` has `doc_id` and a whole-number `label`. Rows with a null or a negative label are ignored, and
     of several labels for one id the highest counts. Only the chosen labels are broadcast.
     """
-    chosen = (
+    drawn = (
         labels.select(doc_id(), F.col("label").cast("int"))
         .filter("doc_id IS NOT NULL AND label >= 0")
         .groupBy("doc_id")
         .agg(F.max("label").alias("label"))
-        .orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id")
-        .limit(max_examples)
+        .withColumn("luck", 1 / (F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 52)) + 1))
     )
-    return docs.select(doc_id(), whole_text()).join(F.broadcast(materialize(chosen)), "doc_id").drop("doc_id")
+    chosen = materialize(top_rows(drawn, "luck", "doc_id", max_examples).drop("luck"))
+    return docs.select(doc_id(), whole_text()).join(F.broadcast(chosen), "doc_id").drop("doc_id")
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:

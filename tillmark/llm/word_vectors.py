@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillmark.llm.batches import Columns, map_slices
 from tillmark.llm.documents import whole_text
+from tillmark.llm.learning import top_rows
 from tillmark.llm.words import Words
 
 # A word outside the vocabulary is known by its case and by which of these characters it ends in, if any.
@@ -83,7 +84,7 @@ def frequent_words(docs: DataFrame, size: int) -> np.ndarray:
             yield words.vocabulary_hashes().view(np.int64)[uses > 0], uses[uses > 0]
 
     counts = map_slices(docs.select(whole_text()), count, "word bigint, uses bigint")
-    top = counts.groupBy("word").agg(F.sum("uses").alias("uses")).orderBy(F.desc("uses"), "word").limit(size)
+    top = top_rows(counts.groupBy("word").agg(F.sum("uses").alias("uses")), "uses", "word", size)
     return np.sort(top.toArrow()["word"].to_numpy().view(np.uint64))
 
 
