@@ -1,25 +1,44 @@
-"""Removal of repeated chunks, against one dictionary of all chunks."""
+"""Removal of repeated chunks and passages, against one dictionary of all chunks and all windows of words."""
 
 import random
+import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import as_table, document, numbered, prose
 from tests.support import executed_plan, rows
 from tillmark.llm import queries
 from tillmark.llm.line_chunks import Chunker, dedup_lines
+from tillmark.llm.passages import Passages
 
 PASSAGE = prose(1, 400)
 
 
-def without_repeats(texts: list[str], chunker: Chunker) -> list[str]:
-    seen, results = set(), []
+def without_repeats(texts: list[str], chunker: Chunker, passage_words: int | None = None) -> list[str]:
+    seen, seen_windows, results = set(), set(), []
     for text in texts:
         lines, cut = text.encode().split(b"\n"), set()
         for start, stop in sorted(chunker.spans(lines)):
             if tuple(lines[start:stop]) in seen:
                 cut.update(range(start, stop))
             seen.add(tuple(lines[start:stop]))
+        if passage_words:
+            words = [(at, found) for at, line in enumerate(lines) for found in re.finditer(rb"\s*(\S+)", line)]
+            spelt = [found[1] for _, found in words]
+            windows = [b" ".join(spelt[at : at + passage_words]) for at in range(len(words) - passage_words + 1)]
+            known = [at for at, window in enumerate(windows) if window in seen_windows]
+            for position in sorted({at + step for at in known for step in range(passage_words)}, reverse=True):
+                at, found = words[position]
+                after = lines[at][found.end() :]
+                if found.start():
+                    lines[at] = lines[at][: found.start()] + after
+                else:
+                    lines[at] = lines[at][: found.start(1)] + after.lstrip()
+                if not lines[at].strip():
+                    cut.add(at)
+            seen_windows.update(windows)
         results.append(b"\n".join(line for at, line in enumerate(lines) if at not in cut).decode())
     return results
 
@@ -59,8 +78,9 @@ def test_equals_one_dictionary_of_all_chunks(spark, shuffled, request):
     assert texts_by_id(dedup_lines(as_table(spark, numbered(texts)))) == without_repeats(texts, Chunker()) != texts
 
 
-def test_documents_cross_one_shuffle(spark, sample_dir, nothing_is_broadcast, capsys):
-    deduplicated = dedup_lines(queries.corpus_table(spark, sample_dir), drop_emptied=True)
+@pytest.mark.parametrize("passages", [None, Passages()])
+def test_documents_cross_one_shuffle(spark, sample_dir, nothing_is_broadcast, capsys, passages):
+    deduplicated = dedup_lines(queries.corpus_table(spark, sample_dir), drop_emptied=True, passages=passages)
     plan = executed_plan(deduplicated, capsys)
     assert plan.count("FileScan") == 1 and "ReusedExchange" in plan
 
@@ -92,9 +112,48 @@ def test_a_null_id_comes_last_and_repeated_rows_share_their_fate(spark):
     assert rows(dedup_lines(docs), "doc_id", "text") == [(5, PASSAGE), (5, PASSAGE), (6, ""), (6, ""), (None, "")]
 
 
+def one_line(seed: int, words: int) -> str:
+    return prose(seed, words, per_line=words)
+
+
+def test_every_long_passage_has_an_anchor_wherever_it_stands():
+    for seed in range(200):
+        passage = one_line(seed, 51)
+        texts = [passage, "", f"{one_line(1000 + seed, seed + 1)} {passage} {one_line(2000 + seed, 30)}"]
+        anchors = set(zip(*Passages().anchors(pa.array(texts))))
+        [(_, position, fingerprint)] = [anchor for anchor in anchors if anchor[0] == 0]
+        assert (2, position + seed + 1, fingerprint) in anchors
+
+
+def test_a_passage_goes_from_inside_a_line_only_if_it_is_long(spark):
+    long, short = one_line(1, 51), one_line(2, 50)
+    rewrapped = long.replace(" ", "\r\n", 3)
+    texts = [f"a {long} b {short} c", f"d  e {long} f\r", f"g {short} h", f"i {rewrapped} j", f"\t{long} k\n\nl"]
+    docs = as_table(spark, numbered(texts))
+    assert texts_by_id(dedup_lines(docs, passages=Passages())) == [texts[0], "d  e f\r", texts[2], "i\r\nj", "\tk\n\nl"]
+    assert texts_by_id(dedup_lines(docs, passages=Passages(), min_share=0.2)) == [texts[0], texts[2]]
+
+
+def test_a_passage_in_most_documents_stays_in_the_first(spark, nothing_is_broadcast, many_partitions):
+    own = [(f"{one_line(100 + n, n + 1)} before{n}", f"after{n} {one_line(300 + n, 9)}") for n in range(90)]
+    texts = [f"{before} {one_line(1, 200)} {after}" for before, after in own]
+    found = texts_by_id(dedup_lines(as_table(spark, numbered(texts)), passages=Passages()))
+    assert found == [texts[0], *map(" ".join, own[1:])]
+
+
+def test_colliding_anchors_and_odd_rows_lose_no_passage(odd_docs, no_docs):
+    class Colliding(Passages):
+        def anchors(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            *places, fingerprints = super().anchors(texts)
+            return *places, fingerprints % 3
+
+    assert rows(dedup_lines(odd_docs, drop_emptied=True, passages=Colliding(), min_share=0.2)) == rows(odd_docs)
+    assert dedup_lines(no_docs, passages=Passages()).collect() == []
+
+
 def test_the_query_on_the_sample_documents(spark, sample_dir):
     texts = texts_by_id(queries.corpus_table(spark, sample_dir))
     found = queries.deduplicated_lines(spark, sample_dir).orderBy("doc_id").collect()
-    assert [row.text for row in found] == without_repeats(texts, Chunker())
+    assert [row.text for row in found] == without_repeats(texts, Chunker(), passage_words=51)
     assert [row.removed_chars + len(row.text) for row in found] == list(map(len, texts))
     assert [row.changed for row in found] == [row.text != text for row, text in zip(found, texts)]

@@ -34,6 +34,15 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(doc_key(), F.struct("*").alias("row"))
 
 
+def with_text_bytes(docs: DataFrame, keyed: DataFrame) -> DataFrame:
+    """The rows of `keyed` with their document's `row`, and its bytes as `text`.
+
+    The whole row comes along even where only the text is read. That keeps this shuffle equal to any other
+    of `keyed_rows`, and Spark runs equal shuffles once.
+    """
+    return keyed_rows(docs).join(keyed, "key").withColumn("text", F.col("row.text").cast("binary"))
+
+
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows whose key is not in `unwanted`."""
     return keyed_rows(docs).join(as_lookup(unwanted.select("key").distinct()), "key", "left_anti").select("row.*")

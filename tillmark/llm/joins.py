@@ -24,15 +24,19 @@ def as_lookup(narrow: DataFrame, values_in_row: Column | None = None) -> DataFra
     return F.broadcast(stored) if values <= MAX_BROADCAST_VALUES else stored
 
 
-def spread_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
+def spread_join(
+    rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, counts: DataFrame | None = None
+) -> DataFrame:
     """Inner join with a stored `lookup` that has one row per key, and in `uses` the number of rows with that key.
 
     A key that has more than a fraction of one partition's fair share is salted by the column `spread_by`.
     Only those keys are broadcast, and there cannot be more than `PARTS_PER_PARTITION` of them per partition.
+    A lookup too large to store is computed just once if its keys and `uses` are given as the stored `counts`.
     """
-    uses = lookup.agg(F.sum("uses")).first()[0] or 0
+    counts = lookup if counts is None else counts
+    uses = counts.agg(F.sum("uses")).first()[0] or 0
     parts = F.ceil(F.col("uses") / (uses // (PARTS_PER_PARTITION * shuffle_partitions(rows)) + 1))
-    hot = lookup.select(key, parts.alias("parts")).filter("parts > 1")
+    hot = counts.select(key, parts.alias("parts")).filter("parts > 1")
     salt = F.pmod(F.xxhash64(spread_by), F.coalesce("parts", F.lit(1)))
     salted = rows.join(F.broadcast(hot), key, "left").withColumn("salt", salt)
     copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), parts - 1)))

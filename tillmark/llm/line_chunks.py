@@ -6,8 +6,10 @@ shuffled at first. The chunks whose fingerprint recurs are then compared byte fo
 shuffle, which serves both to fetch those bytes and to rewrite the texts.
 """
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.llm.batches import Columns, as_bytes, map_slices
-from tillmark.llm.documents import KEY_TYPE, WORD, keyed_rows, keyed_texts
+from tillmark.llm.documents import KEY_TYPE, WORD, keyed_rows, keyed_texts, with_text_bytes
 from tillmark.llm.joins import spread_join
+from tillmark.llm.passages import Passages, earlier_excerpts
 from tillmark.sources.scratch import materialize, stashed
 
 # The base and the prime modulus of the polynomial that rolls over line hashes.
@@ -25,6 +28,7 @@ BASE = 1_000_003
 MODULUS = (1 << 61) - 1
 PLACE = ("key", "first_line", "lines")
 PLACE_SCHEMA = f"key {KEY_TYPE}, first_line int, lines int"
+SPACED_WORD = re.compile(rb"\s*\S+")
 
 
 @dataclass(frozen=True)
@@ -80,11 +84,7 @@ def _fingerprints(texts: DataFrame, chunker: Chunker) -> DataFrame:
 
 
 def _contents(suspects: DataFrame) -> DataFrame:
-    """The bytes of the `spans` of each `row`.
-
-    The whole row is passed in, although only its text is read. That keeps the shuffle before this step equal to the
-    one in `remove_chunks`, and Spark runs equal shuffles once.
-    """
+    """The bytes of the `spans` of each `text`."""
 
     def copy_out(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
@@ -94,8 +94,7 @@ def _contents(suspects: DataFrame) -> DataFrame:
             contents = [b"\n".join(lines[row][start:stop]) for row, start, stop in zip(rows, starts, starts + lengths)]
             yield batch["key"].take(rows), starts, lengths, contents
 
-    with_bytes = suspects.withColumn("text", F.col("row.text").cast("binary"))
-    return map_slices(with_bytes, copy_out, f"{PLACE_SCHEMA}, content binary")
+    return map_slices(suspects, copy_out, f"{PLACE_SCHEMA}, content binary")
 
 
 def find_repeated_chunks(docs: DataFrame, chunker: Chunker = Chunker()) -> DataFrame:
@@ -111,41 +110,76 @@ def find_repeated_chunks(docs: DataFrame, chunker: Chunker = Chunker()) -> DataF
             .groupBy("key")
             .agg(F.collect_set(F.struct("first_line", "lines")).alias("spans"))
         )
-    contents = _contents(keyed_rows(docs).join(suspects, "key"))
+    contents = _contents(with_text_bytes(docs, suspects))
     originals = contents.groupBy("content").agg(F.min(F.struct(*PLACE)).alias("place")).select("place.*")
     return suspects.select("key", F.inline("spans")).join(originals, list(PLACE), "left_anti")
 
 
-def _without_lines(text: Column, numbers: Column) -> Column:
-    def staying(lines: Column) -> Column:
-        return F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers), lambda at: lines[at])
+def _without_words(line: bytes, repeated: np.ndarray) -> bytes:
+    """The line's other words as they were spaced, between its own indentation and ending."""
+    staying = b"".join(compress(SPACED_WORD.findall(line.strip()), ~repeated)).lstrip()
+    return line[: -len(line.lstrip())] + staying + line[len(line.rstrip()) :]
+
+
+def _staying_lines(text: bytes, cut: set[int], repeated: np.ndarray) -> Iterator[bytes]:
+    """The lines that are not `cut`, less their `repeated` words. A line goes with its last word."""
+    stop = 0
+    for number, line in enumerate(text.split(b"\n")):
+        start, stop = stop, stop + len(line.split())
+        if number in cut:
+            continue
+        if not repeated[start:stop].any():
+            yield line
+        elif not repeated[start:stop].all():
+            yield _without_words(line, repeated[start:stop])
+
 
-    # As the argument of a function, the text is split once and not again for every line.
-    return F.array_join(F.transform(F.array(F.split(text, "\n")), staying)[0], "\n")
+def _rest(text: Column, cut: Column, excerpts: Column, passages: Passages) -> Column:
+    """What stays of a text without the lines `cut` and the passages that its `excerpts` confirm."""
 
+    def rewrite(text: bytes | None, cut: list[int] | None, excerpts: list[dict] | None) -> bytes | None:
+        if text is None:
+            return None
+        return b"\n".join(_staying_lines(text, set(cut or ()), passages.repeated_words(text.split(), excerpts or ())))
 
-def remove_chunks(docs: DataFrame, chunks: DataFrame, drop_emptied: bool = False) -> DataFrame:
-    """All rows and columns, with the chunks' lines taken out of `text`.
+    def run(texts: pa.Array, cuts: pa.Array, excerpts: pa.Array) -> pa.Array:
+        return pa.array([rewrite(*(value.as_py() for value in row)) for row in zip(texts, cuts, excerpts)], pa.binary())
 
+    return F.arrow_udf(run, "binary")(text.cast("binary"), cut, excerpts).cast("string")
+
+
+def dedup_lines(
+    docs: DataFrame,
+    chunker: Chunker = Chunker(),
+    drop_emptied: bool = False,
+    passages: Passages | None = None,
+    min_share: float = 0.0,
+) -> DataFrame:
+    """All rows and columns, with the lines that `find_repeated_chunks` finds taken out of `text`.
+
+    With `passages`, long runs of words that an earlier document holds go too, even from the middle of a line.
     Other texts, null and empty ones among them, stay byte for byte. A text that loses every line becomes empty;
-    with `drop_emptied`, rows that lose all their words go. A column `n_chars` is updated where the text changes.
+    with `drop_emptied`, rows that lose all their words go. So do rows that keep less than `min_share` of their
+    characters. A column `n_chars` is updated where the text changes.
     """
     numbers = F.sequence("first_line", F.col("first_line") + F.col("lines") - 1)
-    cuts = chunks.groupBy("key").agg(F.flatten(F.collect_list(numbers)).alias("cut"))
-    touched = F.col("cut").isNotNull()
-    rewritten = (
-        keyed_rows(docs)
-        .join(cuts, "key", "left")
-        .withColumn("rest", F.when(touched, _without_lines(F.col("row.text"), F.col("cut"))))
-    )
+    cuts = find_repeated_chunks(docs, chunker).groupBy("key").agg(F.flatten(F.collect_list(numbers)).alias("cut"))
+    marked = keyed_rows(docs).join(cuts, "key", "left")
+    if passages:
+        marked = marked.join(earlier_excerpts(docs, passages), "key", "left")
+    else:
+        marked = marked.withColumn("excerpts", F.lit(None))
+    text, rest = F.col("row.text"), F.col("rest")
+    suspect = F.when(F.col("cut").isNotNull() | F.col("excerpts").isNotNull(), text)
+    shortened = _rest(suspect, F.col("cut"), F.col("excerpts"), passages or Passages())
+    # No filter is pushed through a generator, so a text is rewritten once and not again for the filter.
+    rewritten = marked.select("row", F.explode(F.array(shortened)).alias("rest"))
+    touched = F.coalesce(rest != text, F.lit(False))
     if drop_emptied:
-        rewritten = rewritten.filter(~touched | F.col("rest").rlike(WORD))
-    row = F.col("row").withField("text", F.col("rest"))
+        rewritten = rewritten.filter(~touched | rest.rlike(WORD))
+    if min_share:
+        rewritten = rewritten.filter(~touched | (F.length(rest) >= min_share * F.length(text)))
+    row = F.col("row").withField("text", rest)
     if "n_chars" in docs.columns:
-        row = row.withField("n_chars", F.length("rest").cast(docs.schema["n_chars"].dataType))
+        row = row.withField("n_chars", F.length(rest).cast(docs.schema["n_chars"].dataType))
     return rewritten.select(F.when(touched, row).otherwise(F.col("row")).alias("row")).select("row.*")
-
-
-def dedup_lines(docs: DataFrame, chunker: Chunker = Chunker(), drop_emptied: bool = False) -> DataFrame:
-    """`remove_chunks` for all that `find_repeated_chunks` finds."""
-    return remove_chunks(docs, find_repeated_chunks(docs, chunker), drop_emptied)

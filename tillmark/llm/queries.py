@@ -14,6 +14,7 @@ from tillmark.llm.line_chunks import dedup_lines
 from tillmark.llm.minhash import MinHash
 from tillmark.llm.mixing import cycling_weights, measure_sizes, plan_mix
 from tillmark.llm.near_duplicates import group_near_duplicates
+from tillmark.llm.passages import Passages
 from tillmark.llm.quality_model import score_quality, train_quality_model
 from tillmark.llm.quality_rules import judge_documents
 from tillmark.llm.secret_scan import BASE_RULES, find_secrets, spans_by_document
@@ -64,11 +65,12 @@ def toxicity_severity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's text without the chunks of lines seen before, and how much it lost."""
+    """Every document's text without the chunks of lines and the long passages seen before, and how much it lost."""
     length = F.length(whole_text()).cast("bigint")
     docs = corpus_table(spark, data_dir).select("doc_id", "text", length.alias("before"))
     removed = F.col("before") - length
-    return dedup_lines(docs).select("doc_id", "text", removed.alias("removed_chars"), (removed > 0).alias("changed"))
+    shortened = dedup_lines(docs, passages=Passages())
+    return shortened.select("doc_id", "text", removed.alias("removed_chars"), (removed > 0).alias("changed"))
 
 
 def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
