@@ -62,9 +62,12 @@ class SharedPath:
 
     def publish_text(self, name: str, text: str) -> None:
         """Add a new file to the folder so that readers see all of it or nothing."""
-        draft = self / f"_{name}"
-        draft.write_text(text)
-        system, source = draft._resolve()
+        (self / f"_{name}").write_text(text)
+        self.publish(f"_{name}", name)
+
+    def publish(self, draft: str, name: str) -> None:
+        """Give a finished file in the folder its final name."""
+        system, source = (self / draft)._resolve()
         if not system.rename(source, (self / name)._resolve()[1]):
             raise OSError(f"could not publish {self / name}")
 
