@@ -8,6 +8,7 @@ import gzip
 import hashlib
 import json
 import time
+import zlib
 
 import pytest
 
@@ -128,3 +129,22 @@ def test_responses_and_derivatives_survive_a_round_trip(spark, tmp_path, compres
     write_archives(build_derivatives(crawl), str(tmp_path / "derived"), compression)
     expected = sorted(row["record"] for source in sources for row in derive(source))
     assert sorted(row.record for row in read_archives(spark, str(tmp_path / "derived")).collect()) == expected
+
+
+def test_each_written_record_can_be_unpacked_by_itself(spark, tmp_path):
+    sources = [response(PAGE + b" " * padding, number=padding) for padding in (0, 17 << 20, 1)]
+    write_archives(local_table(spark, zip(sources), "record binary").coalesce(1), str(tmp_path / "crawl"))
+    [archive] = (tmp_path / "crawl").glob("part-*")
+    rest, members = archive.read_bytes(), []
+    while rest:
+        unpacker = zlib.decompressobj(zlib.MAX_WBITS + 16)
+        members.append(unpacker.decompress(rest))
+        rest = unpacker.unused_data
+        assert unpacker.eof
+    assert archive.name.endswith(".warc.gz") and [member for member in members if member] == sources
+    assert [record for _, record in split_records(archive.read_bytes())] == sources
+
+
+def test_no_records_make_an_empty_archive(spark, tmp_path):
+    write_archives(local_table(spark, [], "record binary"), str(tmp_path / "crawl"))
+    assert read_archives(spark, str(tmp_path / "crawl")).collect() == []

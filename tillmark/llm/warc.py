@@ -14,12 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.llm.batches import SLICE_BYTES, arrow_schema
+from tillmark.sources.filesystem import SharedPath
 
 BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 FOLD = re.compile(r"\r?\n[ \t]+")
 LINE_BREAKS = re.compile(r"[\r\n]+")
 RECORD_END = b"\r\n\r\n"
 GZIP_MAGIC = b"\x1f\x8b"
+GZIP_LEVEL = 6
+MEMBER_END = b"\x00"
+EXTENSIONS = {"gzip": ".warc.gz", "none": ".warc"}
 DIGESTS = ("md5", "sha1", "sha256", "sha512")
 RECORDS = "path string, offset bigint, record binary"
 
@@ -135,11 +139,33 @@ def read_archives(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.format("binaryFile").load(location).select("path", "content").mapInArrow(split, RECORDS)
 
 
+def gzip_member(record: bytes) -> bytes:
+    """The record packed by itself, ending in `MEMBER_END`.
+
+    A member ends with the highest byte of its unpacked length. Where that is not zero, an empty member follows.
+    """
+    member = gzip.compress(record, GZIP_LEVEL, mtime=0)
+    return member if member.endswith(MEMBER_END) else member + gzip.compress(b"", mtime=0)
+
+
 def write_archives(records: DataFrame, location: str, compression: str = "gzip") -> None:
-    """Write the non-null values of `record` to a new folder, as one archive file per partition.
+    """Write the non-null values of `record` to a new folder, as one `.warc.gz` or `.warc` file per partition.
 
-    Spark's text writer passes the bytes on as they are, and its commit makes a retried task harmless.
+    `compression` is "gzip" or "none". Each record is a gzip member of its own, as the standard advises, so that
+    indexers and replay tools can seek to it. Spark's text writer passes the bytes on as they are, with the ending
+    that all records share for its line end, and its commit makes a retried task harmless.
     """
-    unterminated = F.expr(f"cast(substring(record, 1, length(record) - {len(RECORD_END)}) AS string)")
-    writer = records.filter("record IS NOT NULL").select(unterminated).write
-    writer.text(location, compression=compression, lineSep=RECORD_END.decode())
+    if compression not in EXTENSIONS:
+        raise ValueError(f"compression must be one of {', '.join(EXTENSIONS)}")
+
+    def pack(plain: pa.Array) -> pa.Array:
+        return pa.array([gzip_member(record.as_py()) for record in plain], pa.binary())
+
+    stored, ending = records.filter("record IS NOT NULL").select("record"), RECORD_END
+    if compression == "gzip":
+        stored, ending = stored.select(F.arrow_udf(pack, "binary")("record").alias("record")), MEMBER_END
+    unterminated = F.expr(f"cast(substring(record, 1, length(record) - {len(ending)}) AS string)")
+    stored.select(unterminated).write.text(location, compression="none", lineSep=ending.decode())
+    folder = SharedPath(records.sparkSession, location)
+    for name in folder.names():
+        folder.publish(name, name.removesuffix(".txt") + EXTENSIONS[compression])
