@@ -2,8 +2,10 @@
 
 The idea of content-defined chunks is carried from lines to words: a rolling hash over word hashes picks anchors,
 the lowest of each window (winnowing; Schleimer, Wilkerson and Aiken, 2003), so every long passage has the same
-anchor wherever it stands. An anchor that recurs points to its first occurrence alone, never to all the others.
-The words around that occurrence travel to the later document, where they are compared byte for byte.
+anchor wherever it stands. Occurrences of an anchor that were picked by the same windows point to the first of them
+alone. Where the windows differ, as at the edge of a quote, those first occurrences are matched window by window,
+so every window finds an earlier holder if it has one. The words of that holder travel to the later document,
+where they are compared byte for byte.
 """
 
 from collections import defaultdict
@@ -18,12 +20,13 @@ from pyspark.sql import functions as F
 from tillmark.functions.hashing import scramble
 from tillmark.llm.batches import Columns, as_bytes, map_slices
 from tillmark.llm.documents import KEY_TYPE, keyed_texts, with_text_bytes
-from tillmark.llm.joins import spread_join
+from tillmark.llm.joins import as_lookup, spread_join
 from tillmark.llm.words import GOLDEN_GAMMA, Words
 from tillmark.sources.scratch import materialize, stashed
 
 # Earlier documents are quoted in fixed blocks of words, so each is copied out once however many others ask for it.
 BLOCK_WORDS = 64
+MARKS = f"key {KEY_TYPE}, position int, fingerprint bigint"
 
 
 def _rolling(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -46,8 +49,7 @@ def _sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
 class Passages:
     """A passage has at least `min_words` words; the white space between them does not matter.
 
-    Anchors are `anchor_words` long. Shorter ones are fewer, but more often recur outside a passage. A passage is
-    overlooked only if each of its anchors first occurs in a place that does not share `min_words` words with it.
+    Anchors are `anchor_words` long. Shorter ones are fewer, but more often recur outside a passage.
     """
 
     min_words: int = 51
@@ -72,6 +74,28 @@ class Passages:
         fresh = np.diff([rows, positions // self.anchor_words, fingerprints], prepend=-1).any(axis=0)
         return rows[fresh], positions[fresh], fingerprints[fresh]
 
+    def windows(self, texts: pa.Array, rows: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For each run of `min_words` words that picks one of the anchors: which one, the run's start, and its hash."""
+        if not len(rows):
+            return tuple(np.empty((3, 0), np.int64))
+        words, choices = Words.of(texts), self.min_words - self.anchor_words + 1
+        singles = words.vocabulary_hashes()[words.ids]
+        hashes, offsets = _rolling(singles, self.anchor_words), words.offsets[rows]
+        # An anchor also stands for the ties that follow it within its own length.
+        starts = positions[:, None] + np.arange(1 - choices, self.anchor_words)
+        inside = (starts >= 0) & (starts <= words.counts[rows, None] - self.min_words)
+        lowest = _sliding(np.minimum, hashes, choices).take(offsets[:, None] + starts, mode="clip")
+        anchors, places = np.nonzero(inside & (lowest == hashes[offsets + positions, None]))
+        starts = starts[anchors, places]
+        return anchors, starts, _rolling(singles, self.min_words)[offsets[anchors] + starts].view(np.int64)
+
+    def contexts(self, texts: pa.Array, rows: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        """For each anchor, one hash of all its `windows` and of where it lies in them."""
+        anchors, starts, hashes = self.windows(texts, rows, positions)
+        sums = np.zeros(len(rows), np.uint64)
+        np.add.at(sums, anchors, scramble((hashes + starts - positions[anchors]).view(np.uint64)))
+        return sums.view(np.int64)
+
     def repeated_words(self, words: list[bytes], excerpts: Iterable[dict]) -> np.ndarray:
         """Which words lie in a run of `min_words` or more that equals the excerpts of one alignment."""
         agreeing = defaultdict(list)
@@ -86,34 +110,73 @@ class Passages:
         return repeated
 
 
+def _recurring(marks: DataFrame) -> DataFrame:
+    """The marks whose fingerprint occurs more than once, stored."""
+    recurring = materialize(marks.groupBy("fingerprint").agg(F.count("*").alias("uses")).filter("uses > 1"))
+    return materialize(spread_join(marks, recurring, "fingerprint", spread_by="key"))
+
+
 def _recurring_anchors(docs: DataFrame, passages: Passages) -> DataFrame:
-    """`key`, `position` and `fingerprint` of the anchors that occur more than once, stored."""
+    """`key`, `position`, `fingerprint` and `context` of the anchors that occur more than once, stored."""
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            rows, *columns = passages.anchors(batch["text"])
-            yield batch["key"].take(rows), *columns
+            rows, positions, fingerprints = passages.anchors(batch["text"])
+            yield batch["key"].take(rows), positions, fingerprints, passages.contexts(batch["text"], rows, positions)
+
+    with stashed(map_slices(keyed_texts(docs), pick, f"{MARKS}, context bigint")) as anchors:
+        return _recurring(anchors)
+
+
+def _firsts(marks: DataFrame, *alike: str) -> DataFrame:
+    """The `first` place and the number of `uses` of the marks that agree in the columns `alike`."""
+    return marks.groupBy(*alike).agg(F.min(F.struct("key", "position")).alias("first"), F.count("*").alias("uses"))
+
+
+def _windows(docs: DataFrame, anchors: DataFrame, passages: Passages) -> DataFrame:
+    """`key`, `position` and `fingerprint` of the windows that pick the given anchors."""
+
+    def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            rows = np.repeat(np.arange(len(batch)), batch["positions"].value_lengths())
+            picked, *columns = passages.windows(batch["text"], rows, batch["positions"].flatten().to_numpy())
+            yield batch["key"].take(rows[picked]), *columns
 
-    with stashed(map_slices(keyed_texts(docs), pick, f"key {KEY_TYPE}, position int, fingerprint bigint")) as anchors:
-        recurring = materialize(anchors.groupBy("fingerprint").agg(F.count("*").alias("uses")).filter("uses > 1"))
-        return materialize(spread_join(anchors, recurring, "fingerprint", spread_by="key"))
+    by_document = materialize(anchors.groupBy("key").agg(F.collect_set("position").alias("positions")))
+    texts = keyed_texts(docs).join(as_lookup(by_document.select("key")), "key")
+    return map_slices(texts.join(by_document.hint("shuffle_hash"), "key"), unfold, MARKS)
 
 
-def _requests(anchors: DataFrame, passages: Passages) -> DataFrame:
-    """Each `block` of an earlier document that a document must see, and by what `shift` its words are laid over."""
-    first = F.min(F.struct("key", "position")).alias("first")
-    firsts = materialize(anchors.groupBy("fingerprint").agg(first, F.count("*").alias("uses")))
+def _blocks_around(matched: DataFrame, before: int, after: int) -> DataFrame:
+    """Requests for the words from `before` to `after` each mark's `first` place, if that is in another document."""
     there = F.col("first.position")
-    reach = F.greatest(there - passages.min_words, F.lit(0)), there + passages.anchor_words + passages.min_words
+    reach = F.greatest(there - before, F.lit(0)), there + after
     return (
-        spread_join(anchors, firsts, "fingerprint", spread_by="key")
-        .filter("key != first.key")
+        matched.filter("key != first.key")
         .withColumn("number", F.explode(F.sequence(*(F.floor(end / BLOCK_WORDS) for end in reach))))
         .select("key", F.struct("first.key", "number").alias("block"), (F.col("position") - there).alias("shift"))
-        .distinct()
     )
 
 
+def _requests(docs: DataFrame, passages: Passages) -> DataFrame:
+    """Each `block` of an earlier document that a document must see, and by what `shift` it is laid over, stored."""
+    anchors = _recurring_anchors(docs, passages).withColumn("context", F.xxhash64("fingerprint", "context"))
+    contexts = materialize(_firsts(anchors, "fingerprint", "context"))
+    by_context = materialize(spread_join(anchors, contexts.drop("fingerprint"), "context", spread_by="key"))
+    disputed = materialize(
+        contexts.groupBy("fingerprint")
+        .agg(F.count("*").alias("uses"), (F.min("first.key") != F.max("first.key")).alias("disputed"))
+        .filter("disputed")
+    )
+    unsettled = spread_join(by_context.filter("key = first.key"), disputed, "fingerprint", spread_by="key")
+    with stashed(_windows(docs, unsettled, passages)) as windows:
+        shared = _recurring(windows)
+    by_window = spread_join(shared, materialize(_firsts(shared, "fingerprint")), "fingerprint", spread_by="key")
+    width, anchor = passages.min_words, passages.anchor_words
+    requests = _blocks_around(by_context, width - anchor, width + anchor).union(_blocks_around(by_window, 0, width - 1))
+    return materialize(requests.distinct())
+
+
 def _quoted(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows of `wanted` (`block`, `uses`) with the block's words as `content`."""
 
@@ -131,11 +194,11 @@ def _quoted(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def earlier_excerpts(docs: DataFrame, passages: Passages) -> DataFrame:
-    """`key` and the `excerpts` for `Passages.repeated_words`, for documents that share an anchor with an earlier one.
+    """`key` and the `excerpts` for `Passages.repeated_words`, for documents that share a window with an earlier one.
 
-    A document gets a few blocks for each of its own anchors, so its list is bounded by its length.
+    A document gets a few blocks for each of its own windows at most, so its list is bounded by its length.
     """
-    requests = materialize(_requests(_recurring_anchors(docs, passages), passages))
+    requests = _requests(docs, passages)
     wanted = materialize(requests.groupBy("block").agg(F.count("*").alias("uses")))
     excerpt = F.struct(
         F.xxhash64("block.key", "shift").alias("alignment"),
