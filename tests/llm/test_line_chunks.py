@@ -157,3 +157,10 @@ def test_the_query_on_the_sample_documents(spark, sample_dir):
     assert [row.text for row in found] == without_repeats(texts, Chunker(), passage_words=51)
     assert [row.removed_chars + len(row.text) for row in found] == list(map(len, texts))
     assert [row.changed for row in found] == [row.text != text for row, text in zip(found, texts)]
+
+
+def test_runs_of_equal_or_alternating_lines_are_cut_whatever_their_hashes(spark):
+    periods = [1, 2, 3] * 20
+    texts = ["\n".join([prose(seed, 10 * period)] * 30) for seed, period in enumerate(periods)]
+    for text, rest, period in zip(texts, texts_by_id(dedup_lines(as_table(spark, numbered(texts)))), periods):
+        assert set(rest.split("\n")) == set(text.split("\n")) and len(rest.split("\n")) <= 3 * period

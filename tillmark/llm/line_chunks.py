@@ -7,6 +7,7 @@ shuffle, which serves both to fetch those bytes and to rewrite the texts.
 """
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import compress
@@ -37,6 +38,8 @@ class Chunker:
 
     A border falls after one line in `border_every` on average, decided by the last `window` lines, and at the
     end of the text. A chunk reaches back to the border before, or over the whole window if that is further.
+    Lines that repeat in a cycle may never give such a border. So between two of them, every window that occurs
+    more than once is followed by a border too.
     Chunks with fewer than `window` lines that hold a word are ignored, so a heading or a rule never counts.
     A line of more than `paragraph_words` words is an unwrapped passage and also a chunk by itself.
     """
@@ -48,11 +51,18 @@ class Chunker:
     def borders(self, lines: list[bytes]) -> Iterator[int]:
         """The numbers of lines after which a chunk ends."""
         hashes = list(map(xxhash.xxh3_64_intdigest, lines))
-        leaving, rolling = pow(BASE, self.window, MODULUS), 0
+        leaving, rolling, passed = pow(BASE, self.window, MODULUS), 0, []
         for seen, (newest, oldest) in enumerate(zip(hashes, [0] * self.window + hashes), 1):
             rolling = (rolling * BASE + newest - oldest * leaving) % MODULUS
-            if seen >= self.window and (rolling % self.border_every == 0 or seen == len(lines)):
+            if seen < self.window:
+                continue
+            passed.append(rolling)
+            if rolling % self.border_every == 0 or seen == len(lines):
+                if len(set(passed)) < len(passed):
+                    uses = Counter(passed)
+                    yield from (at for at, value in enumerate(passed[:-1], seen + 1 - len(passed)) if uses[value] > 1)
                 yield seen
+                passed.clear()
 
     def spans(self, lines: list[bytes]) -> set[tuple[int, int]]:
         """Each chunk's first line and the line after its last."""
