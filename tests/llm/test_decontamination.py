@@ -78,13 +78,14 @@ def test_leaks_equal_a_comparison_of_every_pair(spark, block_chars):
 
 
 def test_odd_rows_and_odd_items(spark, odd_docs, no_docs, nothing_is_broadcast):
-    harmless = [(1, None), (2, ""), (3, " \n"), (4, "alone")]
+    harmless = [(1, None), (2, ""), (3, " \n"), (4, "alon")]
     assert rows(drop_contaminated(odd_docs, local_table(spark, harmless, ITEMS))) == rows(odd_docs)
     assert drop_contaminated(odd_docs, local_table(spark, [], ITEMS)).count() == len(ODD_DOCUMENTS)
 
     leaked = [(None, LONG_TEXT[-200:]), (5, prose(907)), (5, prose(907)), (6, prose(909)), (7, prose(910))]
+    leaked += [(8, "alone")]
     items = local_table(spark, harmless + leaked, ITEMS)
-    gone = {LONG_TEXT, prose(907), prose(909), prose(910)}
+    gone = {LONG_TEXT, prose(907), prose(909), prose(910), "alone"}
     assert rows(drop_contaminated(odd_docs, items)) == [row for row in rows(odd_docs) if row[1] not in gone]
     assert contamination_report(no_docs, find_leaks(no_docs, items)).collect() == []
 
@@ -96,3 +97,10 @@ def test_the_query_finds_every_verbatim_item_of_the_sample(spark, sample_dir):
     report = queries.benchmark_contamination(spark, sample_dir).collect()
     assert len(report) == len(documents)
     assert verbatim == {row.doc_id for row in report if row.min_distance == 0} != set()
+
+
+def test_short_items_are_found_as_exact_whole_words(spark):
+    texts = ["Who wrote  EMMA?", "so (who wrote\nemma?) then", "who wrote emmy?", "cats scat", "a bobcat, a cat.", "cat"]
+    items = local_table(spark, [(1, "Who wrote Emma?"), (2, "cat")], ITEMS)
+    leaks = find_leaks(as_table(spark, numbered(texts)), items).select("key.doc_id", "item_id", "distance")
+    assert sorted(rows(leaks)) == [(0, 1, 0), (1, 1, 0), (4, 2, 0), (5, 2, 0)]

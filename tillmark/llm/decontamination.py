@@ -72,12 +72,16 @@ class Piece(NamedTuple):
         return not self.partner_halves
 
 
+def _splits_word(text: str, at: int) -> bool:
+    return 0 < at < len(text) and text[at - 1 : at + 1].isalnum()
+
+
 class Matcher:
-    """Searches texts for normalised, non-empty items."""
+    """Searches texts for normalised, non-empty items. Those under `min_chars` match only exactly, as whole words."""
 
-    def __init__(self, items: Sequence[str], error_percent: int) -> None:
-        self._items = items
-        self._budgets = [len(item) * error_percent // 100 for item in items]
+    def __init__(self, items: Sequence[str], error_percent: int, min_chars: int = 0) -> None:
+        self._items, self._min_chars = items, min_chars
+        self._budgets = [len(item) * error_percent // 100 if len(item) >= min_chars else 0 for item in items]
         pieces = defaultdict(list)
         for number, (item, budget) in enumerate(zip(items, self._budgets)):
             spans = list(pairwise(len(item) * cut // (budget + 1) for cut in range(budget + 2)))
@@ -101,6 +105,10 @@ class Matcher:
                     starts[piece.item].add(last + 1 - piece.stop)
         for number, places in starts.items():
             item, budget = self._items[number], self._budgets[number]
+            if len(item) < self._min_chars:
+                if not all(_splits_word(text, start) or _splits_word(text, start + len(item)) for start in places):
+                    yield number, 0
+                continue
             windows = _merged((max(start - budget, 0), start + len(item) + budget) for start in sorted(places))
             distance = min(substring_distance(item, text[low:high]) for low, high in windows)
             if distance <= budget:
@@ -119,10 +127,10 @@ def _merged(ascending: Iterable[tuple[int, int]]) -> list[list[int]]:
 
 def _scan(texts: DataFrame, block: DataFrame, error_percent: int, min_chars: int) -> DataFrame:
     found = [(item_id, normalize(text)) for item_id, text in block.collect()]
-    items = [(item_id, text) for item_id, text in found if len(text) >= max(min_chars, 1)]
+    items = [(item_id, text) for item_id, text in found if text]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        matcher = Matcher([text for _, text in items], error_percent)
+        matcher = Matcher([text for _, text in items], error_percent, min_chars)
         for batch in batches:
             hits = [
                 (row, items[number][0], distance)
@@ -143,7 +151,8 @@ def find_leaks(
     """`key`, `item_id` and edit `distance`, once for every document and every item (`item_id`, `text`) that it holds.
 
     An item may differ in `error_percent` of its characters, after `normalize`. Null and blank items match
-    nothing, nor do items under `min_chars` characters, which any text might hold by chance.
+    nothing. Items under `min_chars` characters, which any text might resemble by chance, must occur without an edit
+    and may not start or end within a run of letters and digits.
     The items are measured first and sent to the executors in blocks of about `block_chars` characters,
     with one pass over the documents per block.
     """
