@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import LONG_TEXT, ODD_DOCUMENTS, as_table, document, numbered, prose, words_of
 from tests.support import assert_matches_sql, assert_rows, rows
@@ -84,3 +85,11 @@ def test_one_row_of_a_large_group_stays(spark):
 
 def test_the_query_matches_sql(spark, sample_dir):
     assert_matches_sql(queries.near_duplicate_groups(spark, sample_dir), sample_dir, queries_sql.NEAR_DUPLICATE_GROUPS)
+
+
+def test_only_one_number_per_candidate_is_broadcast(spark, monkeypatch):
+    sent, broadcast = [], F.broadcast
+    monkeypatch.setattr(F, "broadcast", lambda frame: sent.append(frame.dtypes) or broadcast(frame))
+    texts = [prose(1), f"{prose(1)} more", prose(2)]
+    assert_rows(group_near_duplicates(as_table(spark, numbered(texts))).drop("key"), by_all_pairs(texts, 5))
+    assert [[kind for _, kind in columns] for columns in sent] == [["bigint"]]

@@ -1,5 +1,7 @@
 """Joins that leave texts where they lie if they can, and never send a hot key to one task."""
 
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,17 @@ def as_lookup(narrow: DataFrame, values_in_row: Column | None = None) -> DataFra
     return F.broadcast(stored) if values <= MAX_BROADCAST_VALUES else stored
 
 
+def thinned_out(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """At least the rows whose `key` is in the stored frame `wanted`, to go into a shuffle join with it.
+
+    Only the keys' hashes pass through the driver, and only if they are few. Otherwise all rows stay.
+    """
+    if wanted.count() > MAX_BROADCAST_VALUES:
+        return rows
+    hashes = F.broadcast(wanted.select(F.xxhash64(key).alias("wanted_hash")))
+    return rows.join(hashes, F.xxhash64(key) == F.col("wanted_hash"), "left_semi")
+
+
 def spread_join(
     rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, counts: DataFrame | None = None
 ) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tillmark.llm.batches import Columns, matrix_rows, per_text, slices
 from tillmark.llm.components import connected_components
 from tillmark.llm.documents import keyed_rows, keyed_texts, without_documents
-from tillmark.llm.joins import as_lookup, shuffle_partitions, spread_join
+from tillmark.llm.joins import as_lookup, shuffle_partitions, spread_join, thinned_out
 from tillmark.llm.minhash import MinHash
 from tillmark.llm.words import dense_ids
 from tillmark.sources.scratch import materialize, stashed
@@ -138,8 +138,9 @@ def _stray_links(tiles: DataFrame, minhash: MinHash) -> DataFrame:
 
 def _components(texts: DataFrame, nodes: DataFrame, minhash: MinHash, tile_shingles: int) -> DataFrame:
     with stashed(_stars(nodes)) as stars:
-        edges = stars.groupBy("node").agg(F.min("hub").alias("hub")).join(nodes.select("node", "n_shingles"), "node")
-        wanted = texts.withColumnRenamed("key", "node").join(as_lookup(edges), "node")
+        first_hubs = stars.groupBy("node").agg(F.min("hub").alias("hub"))
+        edges = materialize(first_hubs.join(nodes.select("node", "n_shingles"), "node"))
+        wanted = thinned_out(texts.withColumnRenamed("key", "node"), edges, "node").join(edges.hint("merge"), "node")
         with stashed(wanted.dropDuplicates(["node"])) as candidates:
             components = _star_components(candidates, minhash)
             members = materialize(_open_neighbourhoods(stars, candidates, components))
