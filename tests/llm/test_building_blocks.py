@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import words_of
-from tests.support import rows
+from tests.support import executed_plan, rows
 from tillmark.llm import sketches
 from tillmark.llm.batches import slices
 from tillmark.llm.components import connected_components
@@ -59,6 +59,15 @@ def test_a_hot_key_is_spread_and_loses_no_row(spark, many_partitions, nothing_is
     assert max(Counter(joined["task"].to_pylist()).values()) < 2000
 
 
+def test_salting_takes_no_join_of_its_own(spark, nothing_is_broadcast, capsys):
+    facts = spark.range(900).selectExpr("id", "struct(if(id % 3 = 0, -1, id % 100) AS number) AS key")
+    lookup = facts.groupBy("key").agg(F.count("*").alias("uses"))
+    joined = spread_join(facts, lookup, "key", spread_by="id")
+    plan = executed_plan(joined, capsys)
+    assert "salt" in plan and plan.count("Join") == 1 and "Broadcast" not in plan
+    assert sorted(row.id for row in joined.collect()) == list(range(900))
+
+
 def test_components_of_a_long_chain_a_large_star_and_a_ring(spark):
     chain = random.Random(1).sample(range(100, 164), 64)
     links = [*zip(chain, chain[1:]), *((300, leaf) for leaf in range(200, 300)), (1, 2), (2, 3), (3, 1), (2, 1), (7, 7)]

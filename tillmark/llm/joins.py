@@ -37,20 +37,32 @@ def thinned_out(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return rows.join(hashes, F.xxhash64(key) == F.col("wanted_hash"), "left_semi")
 
 
+def _parts(counts: DataFrame, key: str) -> Column | None:
+    """Into how many parts the rows of a key are dealt, as a function of its hash; None if no key needs several."""
+    total, most = counts.agg(F.sum("uses"), F.max("uses")).first()
+    share = (total or 0) // (PARTS_PER_PARTITION * shuffle_partitions(counts)) + 1
+    if (most or 0) <= share:
+        return None
+    # Rounding up to powers of two leaves a few sets to look into, however many keys are hot.
+    by_parts = defaultdict(list)
+    for key_hash, uses in sorted(counts.filter(F.col("uses") > share).select(F.xxhash64(key), "uses").collect()):
+        by_parts[1 << ((uses - 1) // share).bit_length()].append(f"{key_hash}L")
+    cases = (f"WHEN xxhash64(`{key}`) IN ({', '.join(hashes)}) THEN {parts}" for parts, hashes in by_parts.items())
+    return F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
+
+
 def spread_join(
     rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, counts: DataFrame | None = None
 ) -> DataFrame:
     """Inner join with a stored `lookup` that has one row per key, and in `uses` the number of rows with that key.
 
     A key that has more than a fraction of one partition's fair share is salted by the column `spread_by`.
-    Only those keys are broadcast, and there cannot be more than `PARTS_PER_PARTITION` of them per partition.
+    Only those keys' hashes are fetched, and there cannot be more than `PARTS_PER_PARTITION` of them per partition.
     A lookup too large to store is computed just once if its keys and `uses` are given as the stored `counts`.
     """
-    counts = lookup if counts is None else counts
-    uses = counts.agg(F.sum("uses")).first()[0] or 0
-    parts = F.ceil(F.col("uses") / (uses // (PARTS_PER_PARTITION * shuffle_partitions(rows)) + 1))
-    hot = counts.select(key, parts.alias("parts")).filter("parts > 1")
-    salt = F.pmod(F.xxhash64(spread_by), F.coalesce("parts", F.lit(1)))
-    salted = rows.join(F.broadcast(hot), key, "left").withColumn("salt", salt)
-    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), parts - 1)))
-    return salted.join(copies, [key, "salt"]).drop("salt", "parts", "uses")
+    parts = _parts(lookup if counts is None else counts, key)
+    if parts is None:
+        return rows.join(lookup, key).drop("uses")
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), parts))
+    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("bigint"), parts - 1)))
+    return salted.join(copies, [key, "salt"]).drop("salt", "uses")
