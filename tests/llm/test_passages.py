@@ -2,10 +2,15 @@
 
 import random
 
-from tests.llm.corpus import as_table, numbered
+import pyarrow as pa
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from tests.llm.corpus import as_table, numbered, words_of
 from tests.llm.test_line_chunks import one_line, texts_by_id, without_repeats
 from tillmark.llm.line_chunks import Chunker, dedup_lines
-from tillmark.llm.passages import Passages
+from tillmark.llm.passages import BLOCK_WORDS, Passages
+from tillmark.llm.words import hash_words
 
 
 def test_early_partial_quotes_do_not_shield_the_full_copies(spark):
@@ -26,3 +31,31 @@ def test_overlapping_and_stuttering_quotes_equal_one_dictionary_of_all_windows(s
     texts = [f" own{n} ".join([quote(), quote()] * chance.randrange(1, 3)) for n in range(150)]
     found = texts_by_id(dedup_lines(as_table(spark, numbered(texts)), passages=Passages()))
     assert found == without_repeats(texts, Chunker(), passage_words=51)
+
+
+@settings(deadline=None)
+@given(st.lists(st.text("aaab é\x00\x08\t\n\x0b\x0c\r\x0e\x1c😀", max_size=40), max_size=6))
+def test_word_hashes_are_equal_exactly_where_the_words_are(texts):
+    texts = [*texts, *(" ".join(f"{'a' * at}b".ljust(size, "a") for at in range(size)) for size in range(36))]
+    hashes, offsets = hash_words(pa.array(["skipped", *texts])[1:])
+    words = [word for text in texts for word in words_of(text)]
+    assert [words[start:stop] for start, stop in zip(offsets, offsets[1:])] == list(map(words_of, texts))
+    assert len(set(zip(words, hashes, strict=True))) == len(set(words)) == len(set(hashes))
+
+
+def test_anchors_and_contexts_share_one_reading_of_the_texts(monkeypatch):
+    readings, passages = [], Passages()
+    monkeypatch.setattr("tillmark.llm.passages.hash_words", lambda texts: readings.append(texts) or hash_words(texts))
+    hashed = passages.hashed(pa.array([one_line(1, 200), "short", one_line(1, 200)]))
+    rows, positions, _ = passages.anchors(hashed)
+    contexts = passages.contexts(hashed, rows, positions)
+    assert len(readings) == 1 and set(rows) == {0, 2} and list(contexts[rows == 0]) == list(contexts[rows == 2])
+
+
+def test_a_run_spans_adjacent_blocks_of_one_alignment_only():
+    earlier = one_line(1, 2 * BLOCK_WORDS).encode().split()
+    first, second = b" ".join(earlier[:BLOCK_WORDS]), b" ".join(earlier[BLOCK_WORDS:])
+    words = [b"own", *earlier[31:91], b"own"]
+    for alignment, repeated in ((7, 1), (8, 0)):
+        excerpts = [(alignment, BLOCK_WORDS - 30, second), (7, -30, first), (7, -30, first)]
+        assert list(Passages().repeated_words(words, excerpts)) == [0, *[repeated] * 60, 0]

@@ -66,3 +66,9 @@ def spread_join(
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), parts))
     copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("bigint"), parts - 1)))
     return salted.join(copies, [key, "salt"]).drop("salt", "uses")
+
+
+def recurring_rows(rows: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """The stored rows whose numeric `key` occurs more than once. They are looked up by hash, without a sort."""
+    recurring = materialize(rows.groupBy(key).agg(F.count("*").alias("uses")).filter("uses > 1"))
+    return spread_join(rows, recurring.hint("shuffle_hash"), key, spread_by, counts=recurring)

@@ -8,9 +8,10 @@ shuffle, which serves both to fetch those bytes and to rewrite the texts.
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import compress
+from operator import not_
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,8 @@ from pyspark.sql import functions as F
 
 from tillmark.llm.batches import Columns, as_bytes, map_slices
 from tillmark.llm.documents import KEY_TYPE, WORD, keyed_rows, keyed_texts, with_text_bytes
-from tillmark.llm.joins import spread_join
-from tillmark.llm.passages import Passages, earlier_excerpts
+from tillmark.llm.joins import recurring_rows
+from tillmark.llm.passages import Excerpt, Passages, earlier_excerpts
 from tillmark.sources.scratch import materialize, stashed
 
 # The base and the prime modulus of the polynomial that rolls over line hashes.
@@ -67,7 +68,8 @@ class Chunker:
     def spans(self, lines: list[bytes]) -> set[tuple[int, int]]:
         """Each chunk's first line and the line after its last."""
         limit = self.paragraph_words
-        found = {(at, at + 1) for at, line in enumerate(lines) if len(line.split(None, limit)) > limit}
+        long_lines = ((at, line) for at, line in enumerate(lines) if len(line) > 2 * limit)
+        found = {(at, at + 1) for at, line in long_lines if len(line.split(None, limit)) > limit}
         previous = 0
         for border in self.borders(lines):
             start, previous = min(previous, border - self.window), border
@@ -114,9 +116,8 @@ def find_repeated_chunks(docs: DataFrame, chunker: Chunker = Chunker()) -> DataF
     Repeated rows are one document, and do not count as repeats of each other.
     """
     with stashed(_fingerprints(keyed_texts(docs), chunker)) as chunks:
-        recurring = materialize(chunks.groupBy("fingerprint").agg(F.count("*").alias("uses")).filter("uses > 1"))
         suspects = materialize(
-            spread_join(chunks, recurring, "fingerprint", spread_by="key")
+            recurring_rows(chunks, "fingerprint", spread_by="key")
             .groupBy("key")
             .agg(F.collect_set(F.struct("first_line", "lines")).alias("spans"))
         )
@@ -125,35 +126,49 @@ def find_repeated_chunks(docs: DataFrame, chunker: Chunker = Chunker()) -> DataF
     return suspects.select("key", F.inline("spans")).join(originals, list(PLACE), "left_anti")
 
 
-def _without_words(line: bytes, repeated: np.ndarray) -> bytes:
+def _without_words(line: bytes, repeated: bytearray) -> bytes:
     """The line's other words as they were spaced, between its own indentation and ending."""
-    staying = b"".join(compress(SPACED_WORD.findall(line.strip()), ~repeated)).lstrip()
+    staying = b"".join(compress(SPACED_WORD.findall(line.strip()), map(not_, repeated))).lstrip()
     return line[: -len(line.lstrip())] + staying + line[len(line.rstrip()) :]
 
 
-def _staying_lines(text: bytes, cut: set[int], repeated: np.ndarray) -> Iterator[bytes]:
+def _staying_lines(lines: list[bytes], cut: set[int], repeated: bytearray) -> Iterator[bytes]:
     """The lines that are not `cut`, less their `repeated` words. A line goes with its last word."""
     stop = 0
-    for number, line in enumerate(text.split(b"\n")):
+    for number, line in enumerate(lines):
         start, stop = stop, stop + len(line.split())
         if number in cut:
             continue
-        if not repeated[start:stop].any():
+        own = repeated[start:stop]
+        if 1 not in own:
             yield line
-        elif not repeated[start:stop].all():
-            yield _without_words(line, repeated[start:stop])
+        elif 0 in own:
+            yield _without_words(line, own)
 
 
 def _rest(text: Column, cut: Column, excerpts: Column, passages: Passages) -> Column:
     """What stays of a text without the lines `cut` and the passages that its `excerpts` confirm."""
 
-    def rewrite(text: bytes | None, cut: list[int] | None, excerpts: list[dict] | None) -> bytes | None:
-        if text is None:
-            return None
-        return b"\n".join(_staying_lines(text, set(cut or ()), passages.repeated_words(text.split(), excerpts or ())))
+    def rewrite(text: bytes, cut: set[int], excerpts: Iterable[Excerpt]) -> bytes:
+        lines = text.split(b"\n")
+        if len(cut) == len(lines):
+            return b""
+        return b"\n".join(_staying_lines(lines, cut, passages.repeated_words(text.split(), excerpts)))
+
+    def plain(values: pa.Array) -> list:
+        """By way of NumPy, which makes no Arrow scalar of each value."""
+        return values.to_numpy(zero_copy_only=False).tolist()
 
     def run(texts: pa.Array, cuts: pa.Array, excerpts: pa.Array) -> pa.Array:
-        return pa.array([rewrite(*(value.as_py() for value in row)) for row in zip(texts, cuts, excerpts)], pa.binary())
+        rests = [None] * len(texts)
+        for row in compress(range(len(texts)), plain(texts.is_valid())):
+            cut, quoted = cuts[row], excerpts[row]
+            rests[row] = rewrite(
+                texts[row].as_py(),
+                set(plain(cut.values) if cut.is_valid else ()),
+                zip(*map(plain, quoted.values.flatten())) if quoted.is_valid else (),
+            )
+        return pa.array(rests, pa.binary())
 
     return F.arrow_udf(run, "binary")(text.cast("binary"), cut, excerpts).cast("string")
 

@@ -8,33 +8,77 @@ so every window finds an earlier holder if it has one. The words of that holder
 where they are compared byte for byte.
 """
 
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
+from operator import eq
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.hashing import scramble
-from tillmark.llm.batches import Columns, as_bytes, map_slices
+from tillmark.llm.batches import Columns, as_bytes, map_slices, slices
 from tillmark.llm.documents import KEY_TYPE, keyed_texts, with_text_bytes
-from tillmark.llm.joins import as_lookup, spread_join
-from tillmark.llm.words import GOLDEN_GAMMA, Words
+from tillmark.llm.joins import recurring_rows, spread_join, thinned_out
+from tillmark.llm.words import GOLDEN_GAMMA, hash_words
 from tillmark.sources.scratch import materialize, stashed
 
 # Earlier documents are quoted in fixed blocks of words, so each is copied out once however many others ask for it.
 BLOCK_WORDS = 64
 MARKS = f"key {KEY_TYPE}, position int, fingerprint bigint"
+# Texts are hashed in portions whose arrays fit the processor's cache.
+HASHED_BYTES = 256 << 10
+AGREEING = re.compile(b"\x01+")
 
+# An alignment, the position in the later text, and the earlier text's words.
+Excerpt = tuple[int, int, bytes]
 
-def _rolling(hashes: np.ndarray, width: int) -> np.ndarray:
-    """A polynomial hash of every run of `width` values."""
-    powers = np.cumprod(np.full(len(hashes), GOLDEN_GAMMA, np.uint64))
-    inverses = np.cumprod(np.full(len(hashes) - width + 1, pow(GOLDEN_GAMMA, -1, 1 << 64), np.uint64))
-    sums = np.pad(np.cumsum(hashes * powers), (1, 0))
-    return scramble((sums[width:] - sums[:-width]) * inverses)
+
+class Hashed(NamedTuple):
+    """The words of several texts in a row, of which text `i` starts at `offsets[i]`.
+
+    From each word on, `anchors` has the hash of an anchor and `lowest` the least of those in a window, or 0 if
+    the window leaves its text. `sums` is what `_rolling` takes.
+    """
+
+    offsets: np.ndarray
+    sums: np.ndarray
+    anchors: np.ndarray
+    lowest: np.ndarray
+
+
+@lru_cache(maxsize=8)
+def _power_table(exponent: int, bits: int) -> np.ndarray:
+    return np.cumprod(np.full(1 << bits, pow(GOLDEN_GAMMA, exponent, 1 << 64), np.uint64))
+
+
+def _powers(exponent: int, count: int) -> np.ndarray:
+    return _power_table(exponent, count.bit_length())[:count]
+
+
+def _rolling(sums: np.ndarray, width: int, starts: np.ndarray | slice = slice(None)) -> np.ndarray:
+    """A polynomial hash of the runs of `width` words, from the running sums of the words' weighted hashes."""
+    differences = sums[width:][starts] - sums[:-width][starts]
+    return scramble(differences * _powers(-1, len(sums))[:-width][starts])
+
+
+def _stretches(excerpts: Iterable[Excerpt]) -> Iterator[tuple[int, list[bytes]]]:
+    """The position and the words of every series of adjacent blocks of one alignment."""
+    alignments = defaultdict(dict)
+    for alignment, offset, content in excerpts:
+        alignments[alignment][offset] = content
+    for blocks in alignments.values():
+        for start in (offset for offset in blocks if offset - BLOCK_WORDS not in blocks):
+            words = []
+            while content := blocks.get(start + len(words)):
+                words += content.split()
+            yield start, words
 
 
 def _sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
@@ -59,70 +103,80 @@ class Passages:
         if not 0 < self.anchor_words <= self.min_words:
             raise ValueError("anchor_words must be from 1 to min_words")
 
-    def anchors(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def hashed(self, texts: pa.Array | Hashed) -> Hashed:
+        """What the methods below need of the texts. They take it in their place, and then share the work."""
+        if isinstance(texts, Hashed):
+            return texts
+        singles, offsets = hash_words(texts)
+        sums = np.zeros(len(singles) + 1, np.uint64)
+        np.cumsum(singles * _powers(1, len(singles)), out=sums[1:])
+        anchors = _rolling(sums, self.anchor_words)
+        lowest = _sliding(np.minimum, anchors, self.min_words - self.anchor_words + 1).copy()
+        crossing = offsets[1:, None] - np.arange(1, self.min_words)
+        lowest[crossing[(crossing >= 0) & (crossing < len(lowest))]] = 0
+        return Hashed(offsets, sums, anchors, lowest)
+
+    def anchors(self, texts: pa.Array | Hashed) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each anchor, the number of its text, the position of its first word, and its fingerprint."""
-        words = Words.of(texts)
-        if len(words.ids) < self.min_words:
+        offsets, _, hashes, lowest = self.hashed(texts)
+        if not len(lowest):
             return tuple(np.empty((3, 0), np.int64))
-        owners, choices = words.owners, self.min_words - self.anchor_words + 1
-        hashes = _rolling(words.vocabulary_hashes()[words.ids], self.anchor_words)
-        lowest = _sliding(np.minimum, hashes, choices)
-        lowest[owners[: len(lowest)] != owners[self.min_words - 1 :]] = 0
+        choices = self.min_words - self.anchor_words + 1
         chosen = np.flatnonzero(hashes == _sliding(np.maximum, np.pad(lowest, choices - 1), choices))
-        rows, positions, fingerprints = owners[chosen], words.positions[chosen], hashes[chosen].view(np.int64)
+        rows = np.searchsorted(offsets, chosen, "right") - 1
+        positions, fingerprints = chosen - offsets[rows], hashes[chosen].view(np.int64)
         # Where a text stutters, all positions tie. One for each length of an anchor is enough.
         fresh = np.diff([rows, positions // self.anchor_words, fingerprints], prepend=-1).any(axis=0)
         return rows[fresh], positions[fresh], fingerprints[fresh]
 
-    def windows(self, texts: pa.Array, rows: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, ...]:
+    def windows(self, texts: pa.Array | Hashed, rows: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, ...]:
         """For each run of `min_words` words that picks one of the anchors: which one, the run's start, and its hash."""
         if not len(rows):
             return tuple(np.empty((3, 0), np.int64))
-        words, choices = Words.of(texts), self.min_words - self.anchor_words + 1
-        singles = words.vocabulary_hashes()[words.ids]
-        hashes, offsets = _rolling(singles, self.anchor_words), words.offsets[rows]
+        offsets, sums, hashes, lowest = self.hashed(texts)
+        before, at = self.min_words - self.anchor_words, offsets[rows] + positions
         # An anchor also stands for the ties that follow it within its own length.
-        starts = positions[:, None] + np.arange(1 - choices, self.anchor_words)
-        inside = (starts >= 0) & (starts <= words.counts[rows, None] - self.min_words)
-        lowest = _sliding(np.minimum, hashes, choices).take(offsets[:, None] + starts, mode="clip")
-        anchors, places = np.nonzero(inside & (lowest == hashes[offsets + positions, None]))
-        starts = starts[anchors, places]
-        return anchors, starts, _rolling(singles, self.min_words)[offsets[anchors] + starts].view(np.int64)
-
-    def contexts(self, texts: pa.Array, rows: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        around = sliding_window_view(np.pad(lowest, (before, self.min_words)), self.min_words)[at]
+        anchors, places = np.divmod(np.flatnonzero(around == hashes[at, None]), self.min_words)
+        places -= before
+        return anchors, positions[anchors] + places, _rolling(sums, self.min_words, at[anchors] + places).view(np.int64)
+
+    def contexts(self, texts: pa.Array | Hashed, rows: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """For each anchor, one hash of all its `windows` and of where it lies in them."""
         anchors, starts, hashes = self.windows(texts, rows, positions)
         sums = np.zeros(len(rows), np.uint64)
         np.add.at(sums, anchors, scramble((hashes + starts - positions[anchors]).view(np.uint64)))
         return sums.view(np.int64)
 
-    def repeated_words(self, words: list[bytes], excerpts: Iterable[dict]) -> np.ndarray:
-        """Which words lie in a run of `min_words` or more that equals the excerpts of one alignment."""
-        agreeing = defaultdict(list)
-        for excerpt in excerpts:
-            placed = enumerate(excerpt["content"].split(), excerpt["offset"])
-            agreeing[excerpt["alignment"]] += [at for at, word in placed if 0 <= at < len(words) and words[at] == word]
-        repeated = np.zeros(len(words), bool)
-        for positions in map(np.unique, agreeing.values()):
-            for run in np.split(positions, np.flatnonzero(np.diff(positions) > 1) + 1):
-                if len(run) >= self.min_words:
-                    repeated[run] = True
+    def repeated_words(self, words: list[bytes], excerpts: Iterable[Excerpt]) -> bytearray:
+        """For each word 1 if it lies in a run of `min_words` or more that equals the excerpts of one alignment."""
+        repeated = bytearray(len(words))
+        for offset, quoted in _stretches(excerpts):
+            start, stop = max(offset, 0), max(offset + len(quoted), 0)
+            if 0 in repeated[start:stop]:
+                for run in AGREEING.finditer(bytes(map(eq, words[start:stop], quoted[start - offset :]))):
+                    if len(run[0]) >= self.min_words:
+                        repeated[start + run.start() : start + run.end()] = run[0]
         return repeated
 
 
 def _recurring(marks: DataFrame) -> DataFrame:
     """The marks whose fingerprint occurs more than once, stored."""
-    recurring = materialize(marks.groupBy("fingerprint").agg(F.count("*").alias("uses")).filter("uses > 1"))
-    return materialize(spread_join(marks, recurring, "fingerprint", spread_by="key"))
+    return materialize(recurring_rows(marks, "fingerprint", spread_by="key"))
 
 
 def _recurring_anchors(docs: DataFrame, passages: Passages) -> DataFrame:
     """`key`, `position`, `fingerprint` and `context` of the anchors that occur more than once, stored."""
 
+    def mark(texts: pa.Array, part: slice) -> Columns:
+        hashed = passages.hashed(texts[part])
+        rows, positions, fingerprints = passages.anchors(hashed)
+        return rows + part.start, positions, fingerprints, passages.contexts(hashed, rows, positions)
+
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            rows, positions, fingerprints = passages.anchors(batch["text"])
-            yield batch["key"].take(rows), positions, fingerprints, passages.contexts(batch["text"], rows, positions)
+            rows, *columns = np.hstack([mark(batch["text"], part) for part in slices(batch["text"], HASHED_BYTES)])
+            yield batch["key"].take(rows), *columns
 
     with stashed(map_slices(keyed_texts(docs), pick, f"{MARKS}, context bigint")) as anchors:
         return _recurring(anchors)
@@ -143,8 +197,8 @@ def _windows(docs: DataFrame, anchors: DataFrame, passages: Passages) -> DataFra
             yield batch["key"].take(rows[picked]), *columns
 
     by_document = materialize(anchors.groupBy("key").agg(F.collect_set("position").alias("positions")))
-    texts = keyed_texts(docs).join(as_lookup(by_document.select("key")), "key")
-    return map_slices(texts.join(by_document.hint("shuffle_hash"), "key"), unfold, MARKS)
+    texts = thinned_out(keyed_texts(docs), by_document, "key")
+    return map_slices(texts.join(by_document.hint("shuffle_hash"), "key"), unfold, MARKS, HASHED_BYTES)
 
 
 def _blocks_around(matched: DataFrame, before: int, after: int) -> DataFrame:

@@ -13,23 +13,51 @@ BYTE_MASKS = np.array([(1 << 8 * kept) - 1 for kept in range(9)], np.uint64)
 GOLDEN_GAMMA = 0x9E3779B97F4A7C15
 
 
-def hash_each(strings: pa.Array) -> np.ndarray:
-    """A 64-bit hash of each string, summed over its pieces of eight bytes straight from Arrow's buffers."""
+def _content(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The strings' bytes straight from Arrow's buffers, and the offsets of their borders."""
     binary = strings.cast(pa.large_binary())
     _, borders, content = binary.buffers()
     offsets = np.frombuffer(borders, np.int64)[binary.offset :][: len(binary) + 1]
-    padded = np.append(np.frombuffer(content or b"", np.uint8), np.zeros(8, np.uint8))
-    eight_from = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
-    lengths = np.diff(offsets)
+    return np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def _eight_from(content: np.ndarray) -> np.ndarray:
+    """For each position, the eight bytes from there on as one number."""
+    padded = np.append(content, np.zeros(8, np.uint8))
+    return np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
+
+
+def _hash_spans(eight_from: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     pieces = np.maximum((lengths + 7) >> 3, 1)
     firsts = np.cumsum(pieces) - pieces
     skipped = (np.arange(pieces.sum()) - np.repeat(firsts, pieces)) << 3
-    values = eight_from[np.repeat(offsets[:-1], pieces) + skipped]
+    values = eight_from[np.repeat(starts, pieces) + skipped]
     values &= BYTE_MASKS[np.minimum(np.repeat(lengths, pieces) - skipped, 8)]
     placed = scramble(values + (skipped.view(np.uint64) + 1) * GOLDEN_GAMMA)
     return scramble(np.add.reduceat(placed, firsts) + lengths.view(np.uint64))
 
 
+def hash_each(strings: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string, summed over its pieces of eight bytes."""
+    content, offsets = _content(strings)
+    return _hash_spans(_eight_from(content), offsets[:-1], np.diff(offsets))
+
+
+def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word, and the `offsets` of `Words`, at a fraction of the cost of a vocabulary."""
+    nothing, space = (pa.scalar(text, texts.type) for text in ("", " "))
+    content, borders = _content(pc.binary_join_element_wise(texts, nothing, space))
+    # Bytes wrap around, so one comparison tests for the five from tab to carriage return.
+    edges = np.flatnonzero(np.diff((content != ord(" ")) & (content - ord("\t") > 4), prepend=False))
+    starts, lengths, eight_from = edges[::2].copy(), edges[1::2] - edges[::2], _eight_from(content)
+    values = (eight_from[starts] & BYTE_MASKS.take(lengths, mode="clip")) + lengths.view(np.uint64) * GOLDEN_GAMMA
+    longer = np.flatnonzero(lengths > 8)
+    values[longer] += scramble(eight_from[starts[longer] + lengths[longer] - 8])
+    longest = longer[lengths[longer] > 16]
+    values[longest] += _hash_spans(eight_from, starts[longest] + 8, lengths[longest] - 16)
+    return scramble(values), np.searchsorted(starts, borders)
+
+
 def distinct(values: np.ndarray) -> np.ndarray:
     """The different values in ascending order."""
     ordered = np.sort(values)
