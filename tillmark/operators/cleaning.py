@@ -1,5 +1,7 @@
 """Audit raw invoice lines, drop resent copies and sort purchases from exceptions."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,19 +19,54 @@ from tillmark.functions.lines import (
     line_key,
 )
 from tillmark.functions.numbers import percent, sum_of
-from tillmark.operators.relational import as_rows, broadcast_if_few, named
+from tillmark.operators.relational import as_rows, broadcast_if_few
 from tillmark.sources.scratch import materialize
 
 PURCHASE_COLUMNS = ("customer_id", "invoice_no", "invoice_date")
 
+LINES_PER_TASK = 500_000
+_INVOICE = ("customer_id", "invoice_no")
+_INVOICE_BUCKETS = 4096
+
+
+def group_copies(lines: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """One row per line with its `keys`, which must identify it, its number of `copies` and the aggregates.
+
+    Few lines have copies, so combining them before the shuffle would only hold and spill each task's whole input.
+    Instead they are counted, and dealt by invoice to as many tasks as they need. An invoice's lines stay side by
+    side, where they compress well and add up in place. Invoices too large for a task are combined first after all,
+    and dealt line by line.
+    """
+
+    def grouped(rows: DataFrame) -> DataFrame:
+        added = [name for name in _INVOICE if name not in keys]
+        return rows.groupBy(*keys, *added).agg(F.count("*").alias("copies"), *aggregates).drop(*added)
+
+    bucket = F.pmod(F.xxhash64(*_INVOICE), F.lit(_INVOICE_BUCKETS))
+    sizes = dict(lines.groupBy(bucket).count().collect())
+    total = sum(sizes.values())
+    if total <= LINES_PER_TASK:
+        return grouped(lines)
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    tasks = cores * (total // (cores * LINES_PER_TASK) + 1)
+    crowded = [number for number, size in sizes.items() if size > LINES_PER_TASK + 2 * total // _INVOICE_BUCKETS]
+    if not crowded:
+        return grouped(lines.repartition(tasks, *_INVOICE))
+    is_crowded = bucket.isin(crowded)
+    return grouped(lines.where(~is_crowded).repartition(tasks, *_INVOICE)).union(grouped(lines.where(is_crowded)))
+
+
+def _group_by_key(lines: DataFrame, columns: Sequence[str], *aggregates: Column) -> DataFrame:
+    """`group_copies` with the given columns, the quantity, the price and the line's key."""
+    return group_copies(lines.withColumns(line_key()), [*columns, "quantity", "unit_price", *LINE_KEY], *aggregates)
+
 
 def distinct_lines(lines: DataFrame, *columns: str) -> DataFrame:
     """Each line once, with the given columns, its quantity, its price and `transaction_amount`.
 
     The columns that the caller does not need cross the shuffle only as part of the line's key.
     """
-    narrow = lines.select(*columns, "quantity", "unit_price", *named(line_key()))
-    return narrow.distinct().drop(*LINE_KEY).withColumn("transaction_amount", line_amount())
+    return _group_by_key(lines, columns).drop(*LINE_KEY, "copies").withColumn("transaction_amount", line_amount())
 
 
 def eligible_lines(lines: DataFrame, *more_columns: str) -> DataFrame:
