@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.operators.clustering import kernels
+from tillmark.operators.clustering.leaves import LEAF_POINTS, Leaves, leaf_order, summarize
 from tillmark.operators.scaling import FEATURES
 from tillmark.sources.scratch import materialize
 
@@ -21,7 +22,11 @@ SUM_COLUMNS = ("size", *FEATURES, "inertia")
 # With more tasks than this, their partial sums are added up by a shuffle before they are fetched.
 MAX_UNREDUCED_TASKS = 64
 
-# Models are compared with a block in stacks of about this many distances, which fit the processor's cache.
+# A task packs this many points at a time. The more a block has, the smaller are the boxes of its leaves.
+PACKED_POINTS = 1 << 20
+MIN_POINTS_FOR_LEAVES = 8192
+
+# Models are compared with a plain block in stacks of about this many distances, which fit the processor's cache.
 _STACK_DISTANCES = 20_000
 _PICK_COLUMNS = ("priority", *(f"picked_{name}" for name in FEATURES))
 
@@ -44,20 +49,47 @@ class Trials(NamedTuple):
     salts: np.ndarray
 
 
-def _pack(batches: Batches) -> Batches:
+def _gathered(batches: Batches) -> Iterator[pa.Table]:
+    held, rows = [], 0
     for batch in batches:
-        candidates = batch.column("candidate").dictionary_encode()
-        members = [candidates.indices.to_numpy() == code for code in range(len(candidates.dictionary))]
-        arrays = {"points": np.array([batch[name].to_numpy() for name in FEATURES]), "lots": batch["lot"].to_numpy()}
-        packed = {name: pa.array([values[..., own].tobytes() for own in members]) for name, values in arrays.items()}
-        yield pa.record_batch({"candidate": candidates.dictionary, **packed})
+        held.append(batch)
+        rows += len(batch)
+        if rows >= PACKED_POINTS:
+            yield pa.Table.from_batches(held)
+            held, rows = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _as_blocks(points: np.ndarray, lots: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """The points, lots and summary of a block of whole leaves, if that pays, and of a plain block of the rest."""
+    in_leaves = len(lots) - len(lots) % LEAF_POINTS if len(lots) >= MIN_POINTS_FOR_LEAVES else 0
+    if in_leaves:
+        order = leaf_order(points[:, :in_leaves])
+        ordered = points.take(order, axis=1)
+        yield ordered, lots[order], summarize(ordered)
+    if in_leaves < len(lots):
+        yield points[:, in_leaves:], lots[in_leaves:], np.empty(0)
+
+
+def _pack(batches: Batches) -> Batches:
+    for rows in _gathered(batches):
+        candidates = rows["candidate"].combine_chunks().dictionary_encode()
+        points, lots = np.array([rows[name].to_numpy() for name in FEATURES]), rows["lot"].to_numpy()
+        for code, candidate in enumerate(candidates.dictionary.to_pylist()):
+            own = candidates.indices.to_numpy() == code
+            for arrays in _as_blocks(points.compress(own, axis=1), lots[own]):
+                packed = {name: [values.tobytes()] for name, values in zip(("points", "lots", "leaves"), arrays)}
+                yield pa.record_batch({"candidate": [candidate], **packed})
 
 
-def _unpack(batches: Batches) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+def _unpack(batches: Batches) -> Iterator[tuple[str, np.ndarray, np.ndarray, Leaves | None]]:
     for batch in batches:
         for block in batch.to_pylist():
             points = np.frombuffer(block["points"]).reshape(len(FEATURES), -1)
-            yield block["candidate"], points, np.frombuffer(block["lots"], np.uint64)
+            summary = np.frombuffer(block["leaves"]).reshape(len(Leaves._fields) - 1, len(FEATURES), -1)
+            leaves = Leaves(points, *summary) if summary.size else None
+            yield block["candidate"], points, np.frombuffer(block["lots"], np.uint64), leaves
 
 
 class PointBlocks:
@@ -67,7 +99,8 @@ class PointBlocks:
         self.spark = points.sparkSession
         # A point's lot stands in for its random numbers. Equal points get different lots from their other columns.
         drawn = points.select("candidate", *FEATURES, F.xxhash64(*sorted(points.columns)).alias("lot"))
-        self._blocks = materialize(drawn.mapInArrow(_pack, "candidate string, points binary, lots binary"))
+        schema = "candidate string, points binary, lots binary, leaves binary"
+        self._blocks = materialize(drawn.mapInArrow(_pack, schema))
         self._tasks = self._blocks.rdd.getNumPartitions()
 
     def __enter__(self) -> "PointBlocks":
@@ -88,11 +121,12 @@ class PointBlocks:
             alike[candidate, len(centers)].append((first + np.arange(len(centers)), centers))
         stacks = [(candidate, *map(np.array, zip(*members))) for (candidate, _), members in alike.items()]
 
-        def visit(candidate: str, points: np.ndarray, _: np.ndarray) -> Iterator[tuple]:
-            step = _STACK_DISTANCES // points.shape[1] + 1
+        def visit(candidate: str, points: np.ndarray, _: np.ndarray, leaves: Leaves | None) -> Iterator[tuple]:
+            step = 1 if leaves else _STACK_DISTANCES // points.shape[1] + 1
             for _, slots, centers in (stack for stack in stacks if stack[0] == candidate):
                 for at in range(0, len(centers), step):
-                    sums, farthest = kernels.cluster_sums(points, centers[at : at + step])
+                    stacked = centers[at : at + step]
+                    sums, farthest = leaves.cluster_sums(*stacked) if leaves else kernels.cluster_sums(points, stacked)
                     yield slots[at : at + step], sums, farthest[:, None]
 
         sums, picks = self._tally(firsts[-1], visit)
@@ -106,15 +140,12 @@ class PointBlocks:
         draws = len(steps[0].salts)
         slots = np.arange(len(steps) * draws * draws).reshape(-1, draws, draws)
 
-        def visit(candidate: str, points: np.ndarray, lots: np.ndarray) -> Iterator[tuple]:
-            for own, step in zip(slots, steps):
-                if step.candidate != candidate:
+        def visit(candidate: str, points: np.ndarray, lots: np.ndarray, leaves: Leaves | None) -> Iterator[tuple]:
+            for own, (name, *step) in zip(slots, steps):
+                if name != candidate:
                     continue
-                first = step.proposals is None
-                odds = np.ones((1, len(lots))) if first else kernels.squared_distances(points, step.proposals)
-                if len(step.chosen):
-                    np.minimum(odds, kernels.squared_distances(points, step.chosen).min(axis=0), out=odds)
-                yield own, odds.sum(axis=1)[:, None, None], kernels.weighted_draws(points, lots, odds, step.salts)
+                inertias, drawn = leaves.try_seeds(lots, *step) if leaves else kernels.try_seeds(points, lots, *step)
+                yield own, inertias[:, None, None], drawn
 
         sums, picks = self._tally(slots.size, visit)
         return sums[slots[:, :, 0], -1], picks[slots, 1:]
@@ -157,7 +188,7 @@ class PointBlocks:
 
         def count(batches: Batches) -> Batches:
             counts = defaultdict(Counter)
-            for candidate, points, _ in _unpack(batches):
+            for candidate, points, *_ in _unpack(batches):
                 for model in (model for model in fits if model[0] == candidate):
                     labels = [kernels.nearest(points, centers)[0].tolist() for centers in fits[model].values()]
                     counts[model].update(zip(*labels))

@@ -55,14 +55,28 @@ def _highest(priorities: np.ndarray, points: np.ndarray) -> np.ndarray:
     return np.concatenate([np.take_along_axis(priorities, at[..., None], -1), points.T[at]], axis=-1)
 
 
+def exponentials(hashes: np.ndarray) -> np.ndarray:
+    """Exponentially distributed numbers, which fall as the hashes rise."""
+    return -np.log(((hashes >> 12) + 0.5) / 2**52)
+
+
 def weighted_draws(points: np.ndarray, lots: np.ndarray, odds: np.ndarray, salts: np.ndarray) -> np.ndarray:
     """For each row of `odds` and each salt, one point drawn in proportion to its odds, after its priority.
 
     A point's priority is its odds over an exponential number that follows from its lot and the salt. The highest
     priority of all wins (Efraimidis and Spirakis, 2006), so draws from separate blocks combine into one fair draw.
     """
-    uniform = ((scramble(lots + salts[:, None]) >> 12) + 0.5) / 2**52
-    return _highest(odds[:, None] / -np.log(uniform), points)
+    return _highest(odds[:, None] / exponentials(scramble(lots + salts[:, None])), points)
+
+
+def try_seeds(
+    points: np.ndarray, lots: np.ndarray, chosen: np.ndarray, proposals: np.ndarray | None, salts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per proposal, the inertia if it joined the `chosen` centres, and `weighted_draws` by those distances."""
+    odds = np.ones((1, len(lots))) if proposals is None else squared_distances(points, proposals)
+    if len(chosen):
+        np.minimum(odds, squared_distances(points, chosen).min(axis=0), out=odds)
+    return odds.sum(axis=1), weighted_draws(points, lots, odds, salts)
 
 
 def moved_centers(centers: np.ndarray, sums: np.ndarray) -> np.ndarray:
