@@ -29,3 +29,11 @@ def test_sums_equal_those_of_every_point(cloud, k):
         sums, farthest = leaves.cluster_sums(centers)
         expected = kernels.cluster_sums(leaves.points, centers[None])
         assert sums == pytest.approx(expected[0], rel=1e-11, abs=0) and np.array_equal(farthest, expected[1])
+
+
+def test_a_fit_is_the_same_on_large_blocks_and_on_small_ones(spark):
+    points, fits = as_features(spark, even=np.random.default_rng(3).lognormal(size=(9001, 3))), []
+    for tasks in (1, 4):
+        with KMeansTrainer(points.repartition(tasks), starts=2, max_iterations=3) as trainer:
+            fits += trainer.fit([("even", 3, 0)])
+    assert fits[0].sizes == fits[1].sizes and fits[0].centers == pytest.approx(fits[1].centers, rel=1e-11)
