@@ -31,6 +31,19 @@ def test_sums_equal_those_of_every_point(cloud, k):
         assert sums == pytest.approx(expected[0], rel=1e-11, abs=0) and np.array_equal(farthest, expected[1])
 
 
+@pytest.mark.parametrize("cloud", CLOUDS)
+@pytest.mark.parametrize("unlikely", [1 / 16, 1, 10**6])
+def test_seeds_equal_those_drawn_from_every_point(cloud, unlikely, monkeypatch):
+    monkeypatch.setattr("tillmark.operators.clustering.leaves._UNLIKELY", unlikely)
+    chance = np.random.default_rng(2)
+    leaves, lots = as_leaves(CLOUDS[cloud](chance, 16_000)), chance.integers(2**64, size=16_000, dtype=np.uint64)
+    seeds = chance.choice(leaves.points.T, 12)
+    for chosen, proposals in [(seeds[:0], None), (seeds[:0], seeds[:1]), *((seeds[:n], seeds[8:]) for n in range(9))]:
+        step = lots, chosen, proposals, chance.integers(2**64, size=4, dtype=np.uint64)
+        (inertias, draws), expected = leaves.try_seeds(*step), kernels.try_seeds(leaves.points, *step)
+        assert inertias == pytest.approx(expected[0], rel=1e-11, abs=0) and np.array_equal(draws, expected[1])
+
+
 def test_a_fit_is_the_same_on_large_blocks_and_on_small_ones(spark):
     points, fits = as_features(spark, even=np.random.default_rng(3).lognormal(size=(9001, 3))), []
     for tasks in (1, 4):
