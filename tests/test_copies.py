@@ -52,3 +52,12 @@ def test_no_task_gets_much_more_than_its_share_of_lines(spark, monkeypatch, many
     grouped = cleaning.group_copies(lines, LINE_COLUMNS)
     assert_rows(grouped, rows(lines.groupBy(*LINE_COLUMNS).count()))
     assert max(size for _, size in grouped.groupBy(F.spark_partition_id()).count().collect()) <= 300
+
+
+def test_invoices_are_added_up_without_a_second_shuffle(assert_dealt_by_invoice):
+    plan = assert_dealt_by_invoice(lambda lines: sales.invoice_totals(cleaning.eligible_lines(lines, "stock_code")))
+    assert plan.count("Exchange") == 1
+
+
+def test_net_lines(assert_dealt_by_invoice):
+    assert_dealt_by_invoice(lambda lines: cleaning.net_clean_lines(lines, "country"))

@@ -86,15 +86,14 @@ def net_lines(lines: DataFrame, *summed_by: str) -> DataFrame:
     is negative in both and null in the other columns, so distinct counts and extremes of customers,
     invoices and dates hold as well.
 
-    `distinct_lines` scatters an invoice over all partitions, and grouping it again takes a second shuffle
-    of every line. Here an invoice's rows are combined where they lie, and only the reversals travel twice.
+    An invoice's rows are combined where they lie, and only the search for copies shuffles every line.
     """
     booked = lines.groupBy(*dict.fromkeys([*PURCHASE_COLUMNS, *summed_by])).agg(
         F.count("*").alias("line_rows"), F.sum(line_amount()).alias("transaction_amount")
     )
     reversals = (
-        lines.groupBy(*summed_by, "quantity", "unit_price", *named(line_key()))
-        .agg((1 - F.count("*")).alias("line_rows"))
+        _group_by_key(lines, summed_by)
+        .withColumn("line_rows", 1 - F.col("copies"))
         .where("line_rows < 0")
         .select(*summed_by, "line_rows", (F.col("line_rows") * line_amount()).alias("transaction_amount"))
     )
