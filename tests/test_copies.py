@@ -61,3 +61,7 @@ def test_invoices_are_added_up_without_a_second_shuffle(assert_dealt_by_invoice)
 
 def test_net_lines(assert_dealt_by_invoice):
     assert_dealt_by_invoice(lambda lines: cleaning.net_clean_lines(lines, "country"))
+
+
+def test_lines_to_merge(spark, assert_dealt_by_invoice, tmp_path):
+    assert_dealt_by_invoice(CustomerMerge(spark, str(tmp_path)).unseen_lines)

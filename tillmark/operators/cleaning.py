@@ -115,11 +115,8 @@ def line_count(lines: DataFrame) -> Column:
 
 def first_deliveries(lines: DataFrame, *columns: str) -> DataFrame:
     """`distinct_lines` that keeps the line's key and the time it was first `received_at`."""
-    return (
-        lines.groupBy(*columns, "quantity", "unit_price", *named(line_key()))
-        .agg(F.min("received_at").alias("received_at"))
-        .withColumn("transaction_amount", line_amount())
-    )
+    firsts = _group_by_key(lines, columns, F.min("received_at").alias("received_at"))
+    return firsts.drop("copies").withColumn("transaction_amount", line_amount())
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
