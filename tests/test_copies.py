@@ -65,3 +65,7 @@ def test_net_lines(assert_dealt_by_invoice):
 
 def test_lines_to_merge(spark, assert_dealt_by_invoice, tmp_path):
     assert_dealt_by_invoice(CustomerMerge(spark, str(tmp_path)).unseen_lines)
+
+
+def test_classified_lines(assert_dealt_by_invoice):
+    assert_dealt_by_invoice(cleaning.classify_lines)

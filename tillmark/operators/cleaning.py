@@ -122,9 +122,8 @@ def first_deliveries(lines: DataFrame, *columns: str) -> DataFrame:
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Each line once and in full, with its amount, its number of `copies` and all five flags."""
     return (
-        lines.groupBy(*LINE_COLUMNS)
-        .count()
-        .select(*LINE_COLUMNS, line_amount().alias("transaction_amount"), F.col("count").alias("copies"))
+        group_copies(lines, LINE_COLUMNS)
+        .select(*LINE_COLUMNS, line_amount().alias("transaction_amount"), "copies")
         .transform(with_line_flags)
     )
 

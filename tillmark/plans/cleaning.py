@@ -22,14 +22,14 @@ def run_cleaning(spark: SparkSession, input_dir: str, output_dir: str, baselines
     with JobRun(spark, JOB, input_dir, output_dir) as run:
         [raw] = run.open(*INPUTS, baselines=baselines)
         clean = run.publish(
-            "clean_lines.parquet", classify_lines(raw.where(is_clean())).select(*_STORED), may_be_empty=True
+            "clean_lines.parquet", lambda: classify_lines(raw.where(is_clean())).select(*_STORED), may_be_empty=True
         )
         exceptions = run.publish(
             "exception_lines.parquet",
-            classify_lines(raw.where(~is_clean())).select(*_STORED, *EXCEPTION_FLAGS),
+            lambda: classify_lines(raw.where(~is_clean())).select(*_STORED, *EXCEPTION_FLAGS),
             may_be_empty=True,
         )
-        run.publish("line_quality_audit.csv", quality_audit(raw))
+        run.publish("line_quality_audit.csv", lambda: quality_audit(raw))
         run.publish("eligible_lines.parquet", clean.result().where(is_eligible()), may_be_empty=True)
 
         stored = clean.result().unionByName(exceptions.result().select(*_STORED))
