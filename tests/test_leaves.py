@@ -31,6 +31,14 @@ def test_sums_equal_those_of_every_point(cloud, k):
         assert sums == pytest.approx(expected[0], rel=1e-11, abs=0) and np.array_equal(farthest, expected[1])
 
 
+def test_most_points_are_not_compared_with_any_centre(monkeypatch):
+    chance, compared, nearest = np.random.default_rng(1), [], kernels.nearest
+    leaves = as_leaves(chance.normal(size=(3, 64_000)))
+    monkeypatch.setattr(kernels, "nearest", lambda points, to: compared.append(points.shape[1]) or nearest(points, to))
+    sums, _ = leaves.cluster_sums(chance.normal(size=(3, 3)))
+    assert sums[0, :, 0].sum() == 64_000 and sum(compared) < 16_000
+
+
 @pytest.mark.parametrize("cloud", CLOUDS)
 @pytest.mark.parametrize("unlikely", [1 / 16, 1, 10**6])
 def test_seeds_equal_those_drawn_from_every_point(cloud, unlikely, monkeypatch):
