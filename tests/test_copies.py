@@ -69,3 +69,11 @@ def test_lines_to_merge(spark, assert_dealt_by_invoice, tmp_path):
 
 def test_classified_lines(assert_dealt_by_invoice):
     assert_dealt_by_invoice(cleaning.classify_lines)
+
+
+def test_an_invoice_is_exported_to_one_file(spark, monkeypatch, many_partitions, tmp_path):
+    monkeypatch.setattr(cleaning, "LINES_PER_TASK", 500)
+    report = export_clean_lines(invoice_lines(spark), str(tmp_path))
+    assert rows(report, "invoice_month", "row_count") == [("2011-01", 1800), ("2011-02", 1800)]
+    exported = spark.read.csv(str(tmp_path / "clean_lines.csv"), header=True)
+    assert exported.select("invoice_no", F.input_file_name()).distinct().count() == 400

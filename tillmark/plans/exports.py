@@ -7,7 +7,7 @@ from tillmark.errors import AcceptanceError, InputError
 from tillmark.functions.dates import month_label
 from tillmark.functions.hashing import hash_total
 from tillmark.functions.lines import LINE_COLUMNS, is_clean, line_amount
-from tillmark.operators.cleaning import changed_days, daily_baseline
+from tillmark.operators.cleaning import changed_days, daily_baseline, group_copies
 from tillmark.operators.validation import stop_if_any
 from tillmark.sources.filesystem import SharedPath
 from tillmark.sources.sinks import write_table
@@ -25,7 +25,8 @@ def export_clean_lines(lines: DataFrame, output_dir: str) -> DataFrame:
     if purchases.isEmpty():
         raise InputError("there are no clean lines to export")
     texts = {name: F.nullif(name, F.lit("")) for name, kind in purchases.dtypes if kind == "string"}
-    clean = purchases.distinct().withColumns({**texts, "transaction_amount": line_amount()})
+    distinct = group_copies(purchases, LINE_COLUMNS).drop("copies")
+    clean = distinct.withColumns({**texts, "transaction_amount": line_amount()})
     hashes, written = hash_total(clean.columns).alias("hashes"), Observation()
     folder = SharedPath(spark, output_dir) / "clean_lines.csv"
     by_month = clean.observe(written, hashes).withColumn("invoice_month", month_label("invoice_date"))
