@@ -77,3 +77,8 @@ def test_an_invoice_is_exported_to_one_file(spark, monkeypatch, many_partitions,
     assert rows(report, "invoice_month", "row_count") == [("2011-01", 1800), ("2011-02", 1800)]
     exported = spark.read.csv(str(tmp_path / "clean_lines.csv"), header=True)
     assert exported.select("invoice_no", F.input_file_name()).distinct().count() == 400
+
+
+def test_headline_findings(assert_dealt_by_invoice):
+    columns = *cleaning.PURCHASE_COLUMNS, "country"
+    assert_dealt_by_invoice(lambda lines: findings.headline_findings(cleaning.distinct_lines(lines, *columns)))
