@@ -82,3 +82,11 @@ def test_an_invoice_is_exported_to_one_file(spark, monkeypatch, many_partitions,
 def test_headline_findings(assert_dealt_by_invoice):
     columns = *cleaning.PURCHASE_COLUMNS, "country"
     assert_dealt_by_invoice(lambda lines: findings.headline_findings(cleaning.distinct_lines(lines, *columns)))
+
+
+def test_duplicates_are_searched_in_more_tasks_as_lines_grow(spark, monkeypatch):
+    expected, tasks, store = rows(cleaning.duplicate_lines(invoice_lines(spark))), [], cleaning.materialize
+    monkeypatch.setattr(cleaning, "LINES_PER_TASK", 200)
+    monkeypatch.setattr(cleaning, "materialize", lambda new: tasks.append(new.rdd.getNumPartitions()) or store(new))
+    assert_rows(cleaning.duplicate_lines(invoice_lines(spark)), expected)
+    assert len(expected) == 400 and tasks[0] >= 22

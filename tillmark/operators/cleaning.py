@@ -164,16 +164,8 @@ def duplicate_lines(lines: DataFrame) -> DataFrame:
     A distinct count of all lines' deliveries would shuffle them a second time. The first and the last
     delivery mostly tell, so only the few lines with copies in between are looked up again.
     """
-    repeated = materialize(
-        lines.groupBy(*LINE_COLUMNS)
-        .agg(
-            F.count("*").alias("copies"),
-            F.min("received_at").alias("first_received_at"),
-            F.max("received_at").alias("last_received_at"),
-        )
-        .where("copies > 1")
-        .withColumns(line_key())
-    )
+    received = F.min("received_at").alias("first_received_at"), F.max("received_at").alias("last_received_at")
+    repeated = materialize(group_copies(lines, LINE_COLUMNS, *received).where("copies > 1").withColumns(line_key()))
     in_doubt = repeated.where("copies > 2 AND first_received_at < last_received_at").select(*LINE_KEY)
     counted = (
         lines.withColumns(line_key())
