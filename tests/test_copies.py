@@ -90,3 +90,8 @@ def test_duplicates_are_searched_in_more_tasks_as_lines_grow(spark, monkeypatch)
     monkeypatch.setattr(cleaning, "materialize", lambda new: tasks.append(new.rdd.getNumPartitions()) or store(new))
     assert_rows(cleaning.duplicate_lines(invoice_lines(spark)), expected)
     assert len(expected) == 400 and tasks[0] >= 22
+
+
+def test_recount(spark, assert_dealt_by_invoice):
+    table = customers.build_customers(cleaning.eligible_lines(invoice_lines(spark)))
+    assert_dealt_by_invoice(lambda lines: validation.recount(table, lines))

@@ -9,6 +9,7 @@ from tillmark.errors import AcceptanceError
 from tillmark.functions.dates import calendar_days, day_after
 from tillmark.functions.lines import LINE_COLUMNS, is_eligible, line_amount
 from tillmark.functions.numbers import is_close, verdict
+from tillmark.operators.cleaning import group_copies
 from tillmark.operators.customers import CUSTOMER_COLUMNS, MEASURES, VALID_WHEN
 from tillmark.operators.relational import summary_rows, union_all, with_summary
 from tillmark.sources.tables import local_table
@@ -78,7 +79,7 @@ def recount(customers: DataFrame, lines: DataFrame, only: Sequence[str] | None =
     if only is not None:
         customers, eligible = (side.where(F.col("customer_id").isin(list(only))) for side in (customers, eligible))
     recomputed = (
-        eligible.distinct()
+        group_copies(eligible, LINE_COLUMNS)
         .groupBy("customer_id", "invoice_no")
         .agg(F.max("invoice_date").alias("sold_at"), F.sum(line_amount()).alias("value"))
         .groupBy("customer_id")
