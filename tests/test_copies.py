@@ -95,3 +95,7 @@ def test_duplicates_are_searched_in_more_tasks_as_lines_grow(spark, monkeypatch)
 def test_recount(spark, assert_dealt_by_invoice):
     table = customers.build_customers(cleaning.eligible_lines(invoice_lines(spark)))
     assert_dealt_by_invoice(lambda lines: validation.recount(table, lines))
+
+
+def test_late_reconciliation(assert_dealt_by_invoice):
+    assert_dealt_by_invoice(customers.late_reconciliation)
