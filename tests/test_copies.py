@@ -99,3 +99,7 @@ def test_recount(spark, assert_dealt_by_invoice):
 
 def test_late_reconciliation(assert_dealt_by_invoice):
     assert_dealt_by_invoice(customers.late_reconciliation)
+
+
+def test_quality_audit(assert_dealt_by_invoice):
+    assert_dealt_by_invoice(cleaning.quality_audit)

@@ -141,16 +141,13 @@ def quality_audit(lines: DataFrame) -> DataFrame:
         "zero_quantity": F.expr("quantity <=> 0"),
         "invalid_unit_price": is_invalid_unit_price(),
     }
-    # One bit per check, so that a single scan and one narrow shuffle also find the duplicates.
+    # One bit per check, so that one narrow shuffle also finds the duplicates.
     failures = sum_of(F.shiftleft(fails.cast("int"), bit) for bit, fails in enumerate(checks.values()))
-    counts = (
-        lines.groupBy(failures.alias("failures"), *named(line_key()))
-        .count()
-        .selectExpr(
-            *(f"sum(count * getbit(failures, {bit})) AS {name}" for bit, name in enumerate(checks)),
-            "sum(count - 1) AS duplicate",
-            "coalesce(sum(count), 0) AS total_rows",
-        )
+    keyed = lines.withColumns({"failures": failures, **line_key()})
+    counts = group_copies(keyed, ["failures", *LINE_KEY]).selectExpr(
+        *(f"sum(copies * getbit(failures, {bit})) AS {name}" for bit, name in enumerate(checks)),
+        "sum(copies - 1) AS duplicate",
+        "coalesce(sum(copies), 0) AS total_rows",
     )
     rows = {name: {"failed_rows": F.zeroifnull(name)} for name in (*checks, "duplicate")}
     return counts.select(as_rows("check_name", rows), "total_rows").withColumn(
