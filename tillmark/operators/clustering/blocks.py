@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillmark.operators.clustering import kernels
 from tillmark.operators.clustering.leaves import LEAF_POINTS, Leaves, leaf_order, summarize
+from tillmark.operators.clustering.regions import by_candidate, dealt_by_region
 from tillmark.operators.scaling import FEATURES
 from tillmark.sources.scratch import materialize
 
@@ -74,11 +75,8 @@ def _as_blocks(points: np.ndarray, lots: np.ndarray) -> Iterator[tuple[np.ndarra
 
 def _pack(batches: Batches) -> Batches:
     for rows in _gathered(batches):
-        candidates = rows["candidate"].combine_chunks().dictionary_encode()
-        points, lots = np.array([rows[name].to_numpy() for name in FEATURES]), rows["lot"].to_numpy()
-        for code, candidate in enumerate(candidates.dictionary.to_pylist()):
-            own = candidates.indices.to_numpy() == code
-            for arrays in _as_blocks(points.compress(own, axis=1), lots[own]):
+        for candidate, points, lots in by_candidate(rows):
+            for arrays in _as_blocks(points, lots):
                 packed = {name: [values.tobytes()] for name, values in zip(("points", "lots", "leaves"), arrays)}
                 yield pa.record_batch({"candidate": [candidate], **packed})
 
@@ -100,7 +98,7 @@ class PointBlocks:
         # A point's lot stands in for its random numbers. Equal points get different lots from their other columns.
         drawn = points.select("candidate", *FEATURES, F.xxhash64(*sorted(points.columns)).alias("lot"))
         schema = "candidate string, points binary, lots binary, leaves binary"
-        self._blocks = materialize(drawn.mapInArrow(_pack, schema))
+        self._blocks = materialize(dealt_by_region(drawn, PACKED_POINTS).mapInArrow(_pack, schema))
         self._tasks = self._blocks.rdd.getNumPartitions()
 
     def __enter__(self) -> "PointBlocks":

@@ -173,7 +173,7 @@ def continue_training(
     `on_iteration` sees all models after each pass; training can be resumed from any such state.
     """
     variance = sum_of(map(F.var_pop, FEATURES)) / len(FEATURES)
-    points = points.where(F.col("candidate").isin(sorted({fit.candidate for fit in fits})))
+    points = materialize(points.where(F.col("candidate").isin(sorted({fit.candidate for fit in fits}))))
     tolerances = dict(points.groupBy("candidate").agg(SETTLED_SHIFT * variance).collect())
     current = {fit.key: fit for fit in fits if fit.candidate in tolerances}
     with PointBlocks(points) as blocks:
