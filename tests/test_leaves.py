@@ -58,3 +58,11 @@ def test_a_fit_is_the_same_on_large_blocks_and_on_small_ones(spark):
         with KMeansTrainer(points.repartition(tasks), starts=2, max_iterations=3) as trainer:
             fits += trainer.fit([("even", 3, 0)])
     assert fits[0].sizes == fits[1].sizes and fits[0].centers == pytest.approx(fits[1].centers, rel=1e-11)
+
+
+def test_most_leaves_are_not_compared_with_any_centre(monkeypatch):
+    chance, compared, distances = np.random.default_rng(4), [], kernels.squared_distances
+    leaves = as_leaves(chance.random((3, 128_032)) * [[1000], [1], [1]])
+    monkeypatch.setattr(kernels, "squared_distances", lambda of, to: compared.append(of.shape[1]) or distances(of, to))
+    sums, _ = leaves.cluster_sums(np.array([[200.0, 0, 0], [700, 1, 1]]))
+    assert sums[0, :, 0].sum() == 128_032 and max(compared) < 1000

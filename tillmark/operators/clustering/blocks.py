@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.operators.clustering import kernels
-from tillmark.operators.clustering.leaves import LEAF_POINTS, Leaves, leaf_order, summarize
+from tillmark.operators.clustering.leaves import LEAF_POINTS, Boxes, Leaves, leaf_order, summarize
 from tillmark.operators.clustering.regions import by_candidate, dealt_by_region
 from tillmark.operators.scaling import FEATURES
 from tillmark.sources.scratch import materialize
@@ -85,7 +85,7 @@ def _unpack(batches: Batches) -> Iterator[tuple[str, np.ndarray, np.ndarray, Lea
     for batch in batches:
         for block in batch.to_pylist():
             points = np.frombuffer(block["points"]).reshape(len(FEATURES), -1)
-            summary = np.frombuffer(block["leaves"]).reshape(len(Leaves._fields) - 1, len(FEATURES), -1)
+            summary = np.frombuffer(block["leaves"]).reshape(len(Boxes._fields) - 1, len(FEATURES), -1)
             leaves = Leaves(points, *summary) if summary.size else None
             yield block["candidate"], points, np.frombuffer(block["lots"], np.uint64), leaves
 

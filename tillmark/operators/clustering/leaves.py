@@ -1,9 +1,11 @@
 """A block's points in small boxes, so that a pass need not look into most of them (Kanungo et al., 2002).
 
 A box that lies wholly on one centre's side of all borders adds its stored sums to that centre. Only the others are
-opened. Nothing is estimated: apart from rounding, the results are those of `kernels` on every point.
+opened: a branch into its leaves, and a leaf into its points. Nothing is estimated: apart from rounding, the results
+are those of `kernels` on every point.
 """
 
+import math
 from typing import NamedTuple
 
 import numpy as np
@@ -12,6 +14,7 @@ from tillmark.functions.hashing import scramble
 from tillmark.operators.clustering import kernels
 
 LEAF_POINTS = 32
+BRANCH_LEAVES = 16
 
 # A bound must hold by this margin, which is far above the rounding error.
 _SURELY = 1 - 1e-9
@@ -22,8 +25,9 @@ _LEAVES_PER_STRIP = 400
 
 
 def leaf_order(points: np.ndarray) -> np.ndarray:
-    """An order of whole leaves of points in which each leaf is compact, by halving along the widest feature."""
-    middle = points.shape[1] // (2 * LEAF_POINTS) * LEAF_POINTS
+    """An order of whole leaves in which each leaf and each branch is compact, by halving along the widest feature."""
+    unit = LEAF_POINTS * (BRANCH_LEAVES if points.shape[1] > LEAF_POINTS * BRANCH_LEAVES else 1)
+    middle = math.ceil(points.shape[1] / unit) // 2 * unit
     if not middle:
         return np.arange(points.shape[1])
     order = np.argpartition(points[np.ptp(points, axis=1).argmax()], middle)
@@ -31,7 +35,7 @@ def leaf_order(points: np.ndarray) -> np.ndarray:
 
 
 def summarize(points: np.ndarray) -> np.ndarray:
-    """The last four fields of `Leaves`, for points in `leaf_order`."""
+    """The last four fields of the leaves' `Boxes`, for points in `leaf_order`."""
     leaves = points.reshape(len(points), -1, LEAF_POINTS)
     low, high = leaves.min(axis=2), leaves.max(axis=2)
     # Measured from a corner, equal points keep their exact coordinates.
@@ -40,21 +44,31 @@ def summarize(points: np.ndarray) -> np.ndarray:
     return np.array([middle, np.maximum(high - middle, middle - low), mean, scatter])
 
 
-class Leaves(NamedTuple):
-    """Points, and per feature and leaf the `middle` and `half` width of its box, its `mean` and its `scatter`."""
+class Boxes(NamedTuple):
+    """Per box the `size` in points, and per feature and box its `middle`, `half` width, `mean` and `scatter`."""
 
-    points: np.ndarray
+    size: np.ndarray
     middle: np.ndarray
     half: np.ndarray
     mean: np.ndarray
     scatter: np.ndarray
 
-    def _opened(self, which: np.ndarray) -> np.ndarray:
-        features = len(self.points)
-        return self.points.reshape(features, -1, LEAF_POINTS).compress(which, axis=1).reshape(features, -1)
-
-    def _assigned(self, centers: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Per leaf: the centre nearest to its middle, whether it is nearest to the whole box, the points' summed
+    def take(self, which: np.ndarray) -> "Boxes":
+        return Boxes(*(values.take(which, axis=-1) for values in self))
+
+    def merged(self, count: int) -> "Boxes":
+        """One box around every run of `count` boxes."""
+        firsts, parents = np.arange(0, len(self.size), count), np.arange(len(self.size)) // count
+        size, origin = np.add.reduceat(self.size, firsts), self.mean[:, firsts]
+        mean = origin + np.add.reduceat(self.size * (self.mean - origin[:, parents]), firsts, axis=1) / size
+        scatter = np.add.reduceat(self.scatter + self.size * np.square(self.mean - mean[:, parents]), firsts, axis=1)
+        low = np.minimum.reduceat(self.middle - self.half, firsts, axis=1)
+        middle = low + (np.maximum.reduceat(self.middle + self.half, firsts, axis=1) - low) / 2
+        half = np.maximum.reduceat(np.abs(self.middle - middle[:, parents]) + self.half, firsts, axis=1)
+        return Boxes(size, middle, half, mean, scatter)
+
+    def assigned(self, centers: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Per box: the centre nearest to its middle, whether it is nearest to the whole box, the points' summed
         squared distance to it, and a bound on that of any one point.
         """
         distances = kernels.squared_distances(self.middle, centers)
@@ -62,19 +76,42 @@ class Leaves(NamedTuple):
         own = centers.T.take(owners, axis=1)
         for values, half in zip(centers.T, self.half):
             lead -= (2 * np.abs(values[:, None] - values)).take(owners, axis=1) * half
-        inertias = (self.scatter + LEAF_POINTS * np.square(self.mean - own)).sum(axis=0)
+        inertias = (self.scatter + self.size * np.square(self.mean - own)).sum(axis=0)
         reach = np.square(np.abs(self.middle - own) + self.half).sum(axis=0) / _SURELY
         return owners, (lead > 0).sum(axis=0) == len(centers) - 1, inertias, reach
 
+
+class Leaves:
+    """Points in `leaf_order`, with the boxes of their leaves, from `summarize`, and those of their branches."""
+
+    def __init__(self, points: np.ndarray, *summary: np.ndarray) -> None:
+        self.points = points
+        self._leaves = Boxes(np.full(points.shape[1] // LEAF_POINTS, float(LEAF_POINTS)), *summary)
+        self._branches = self._leaves.merged(BRANCH_LEAVES)
+
+    def _per_leaf(self, per_branch: np.ndarray) -> np.ndarray:
+        return per_branch.repeat(BRANCH_LEAVES)[: len(self._leaves.size)]
+
+    def _opened(self, leaves: np.ndarray) -> np.ndarray:
+        features = len(self.points)
+        return self.points.reshape(features, -1, LEAF_POINTS).take(leaves, axis=1).reshape(features, -1)
+
     def cluster_sums(self, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """`kernels.cluster_sums` for a stack of this one model."""
-        owners, whole, inertias, reach = self._assigned(centers)
-        # The leaves that may hold the farthest point are opened too.
-        whole &= reach < inertias.max(where=whole, initial=0) / LEAF_POINTS
-        sums, farthest = kernels.cluster_sums(self._opened(~whole), centers[None])
-        cells, k = np.where(whole, owners, len(centers)), len(centers)
-        means = (None, *self.mean, inertias / LEAF_POINTS)
-        return sums + LEAF_POINTS * np.column_stack([np.bincount(cells, values, k)[:k] for values in means]), farthest
+
+        def settle(boxes: Boxes) -> tuple[np.ndarray, np.ndarray]:
+            owners, whole, inertias, reach = boxes.assigned(centers)
+            # The boxes that may hold the farthest point are opened too.
+            whole &= reach < (inertias / boxes.size).max(where=whole, initial=0)
+            cells, k = np.where(whole, owners, len(centers)), len(centers)
+            summed = (boxes.size, *(boxes.size * boxes.mean), inertias)
+            return np.column_stack([np.bincount(cells, values, k)[:k] for values in summed]), ~whole
+
+        of_branches, open_branches = settle(self._branches)
+        leaves = np.flatnonzero(self._per_leaf(open_branches))
+        of_leaves, open_leaves = settle(self._leaves.take(leaves))
+        of_points, farthest = kernels.cluster_sums(self._opened(leaves[open_leaves]), centers[None])
+        return of_points + of_leaves + of_branches, farthest
 
     def try_seeds(
         self, lots: np.ndarray, chosen: np.ndarray, proposals: np.ndarray | None, salts: np.ndarray
@@ -87,8 +124,8 @@ class Leaves(NamedTuple):
         by_leaf, least = lots.reshape(-1, LEAF_POINTS), _UNLIKELY * totals[:, None]
         strips = (by_leaf[at : at + _LEAVES_PER_STRIP].T.copy() for at in range(0, len(by_leaf), _LEAVES_PER_STRIP))
         luckiest = np.hstack([[scramble(strip + salt).max(axis=0) for salt in salts] for strip in strips]).max(axis=0)
-        hopeful = (reach / kernels.exponentials(luckiest) >= least).any(axis=0)
-        if hopeful.any():
+        hopeful = np.flatnonzero((reach / kernels.exponentials(luckiest) >= least).any(axis=0))
+        if len(hopeful):
             _, draws = kernels.try_seeds(self._opened(hopeful), by_leaf[hopeful].ravel(), chosen, proposals, salts)
             if (draws[..., 0] >= least).all():
                 return totals, draws
@@ -96,5 +133,7 @@ class Leaves(NamedTuple):
 
     def _odds(self, centers: np.ndarray) -> tuple[float, np.ndarray]:
         """The inertia of all points, and per leaf a bound on any one point's share of it."""
-        _, whole, inertias, reach = self._assigned(centers)
-        return inertias[whole].sum() + kernels.nearest(self._opened(~whole), centers)[1].sum(), reach
+        _, whole, inertias, bounds = self._branches.assigned(centers)
+        total, reach, leaves = inertias[whole].sum(), self._per_leaf(bounds), np.flatnonzero(self._per_leaf(~whole))
+        _, whole, inertias, reach[leaves] = self._leaves.take(leaves).assigned(centers)
+        return total + inertias[whole].sum() + kernels.nearest(self._opened(leaves[~whole]), centers)[1].sum(), reach
