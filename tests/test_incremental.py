@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from tests.faults import stopped_at_commit
 from tests.odd_tables import ODD_TABLES
 from tests.support import assert_matches_sql, assert_rows, line, rows, table, write_rows, write_tables
+from tillmark.functions.lines import LINE_COLUMNS
 from tillmark.plans.customer_merge import CustomerMerge
 from tillmark.plans.monthly_refresh import MonthlySales
 from tillmark.plans.output_checks import upsert_checks, verification_store
@@ -203,3 +204,23 @@ def test_replayed_online_update_is_repeatable(spark, sample_dir):
     first = rows(streams.stream_kmeans_update(spark, sample_dir))
     assert len(first) == read_table(spark, sample_dir, "model_centers").count()
     assert_rows(streams.stream_kmeans_update(spark, sample_dir), first)
+
+
+def lines_streamed(spark, tmp_path, *deliveries: list[tuple]) -> CleanLinesStream:
+    job = CleanLinesStream(spark, str(tmp_path / "out"))
+    for number, delivery in enumerate(deliveries):
+        write_rows(tmp_path / f"landing/{number}.parquet", "invoice_lines", delivery)
+        job.catch_up(watch_folder(spark, str(tmp_path / "landing"), "invoice_lines"))
+    return job
+
+
+@pytest.mark.parametrize("large", [False, True])
+def test_late_copies_are_dropped_without_any_state_beside_the_tables(spark, tmp_path, monkeypatch, large):
+    if large:
+        monkeypatch.setattr("tillmark.streaming.lines.MAX_SMALL_ROWS", 0)
+        monkeypatch.setattr("tillmark.operators.cleaning.LINES_PER_TASK", 3)
+    early = [line(sold="2011-03-27 01:30:00.000001"), line(sold=None), line(None, None, None, None), line(text=None)]
+    late = [line(sold="2025-01-01"), line(text="Lamp"), line(quantity=-1)]
+    job = lines_streamed(spark, tmp_path, early, late + early + early[:1] * 5)
+    assert_rows(job.result().select(*LINE_COLUMNS), [row[:-1] for row in early + late])
+    assert not (tmp_path / "out/_progress/state").exists()

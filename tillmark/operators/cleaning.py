@@ -1,5 +1,6 @@
 """Audit raw invoice lines, drop resent copies and sort purchases from exceptions."""
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -29,21 +30,31 @@ _INVOICE = ("customer_id", "invoice_no")
 _INVOICE_BUCKETS = 4096
 
 
-def group_copies(lines: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+def invoice_bucket() -> Column:
+    return F.pmod(F.xxhash64(*_INVOICE), F.lit(_INVOICE_BUCKETS))
+
+
+def bucket_sizes(lines: DataFrame) -> Counter[int]:
+    """The number of lines in each `invoice_bucket`."""
+    return Counter(dict(lines.groupBy(invoice_bucket()).count().collect()))
+
+
+def group_copies(
+    lines: DataFrame, keys: Sequence[str], *aggregates: Column, sizes: Counter[int] | None = None
+) -> DataFrame:
     """One row per line with its `keys`, which must identify it, its number of `copies` and the aggregates.
 
     Few lines have copies, so combining them before the shuffle would only hold and spill each task's whole input.
     Instead they are counted, and dealt by invoice to as many tasks as they need. An invoice's lines stay side by
     side, where they compress well and add up in place. Invoices too large for a task are combined first after all,
-    and dealt line by line.
+    and dealt line by line. A caller that knows the lines' `bucket_sizes` saves the count by giving them as `sizes`.
     """
 
     def grouped(rows: DataFrame) -> DataFrame:
         added = [name for name in _INVOICE if name not in keys]
         return rows.groupBy(*keys, *added).agg(F.count("*").alias("copies"), *aggregates).drop(*added)
 
-    bucket = F.pmod(F.xxhash64(*_INVOICE), F.lit(_INVOICE_BUCKETS))
-    sizes = dict(lines.groupBy(bucket).count().collect())
+    sizes = bucket_sizes(lines) if sizes is None else sizes
     total = sum(sizes.values())
     if total <= LINES_PER_TASK:
         return grouped(lines)
@@ -52,7 +63,7 @@ def group_copies(lines: DataFrame, keys: Sequence[str], *aggregates: Column) ->
     crowded = [number for number, size in sizes.items() if size > LINES_PER_TASK + 2 * total // _INVOICE_BUCKETS]
     if not crowded:
         return grouped(lines.repartition(tasks, *_INVOICE))
-    is_crowded = bucket.isin(crowded)
+    is_crowded = invoice_bucket().isin(crowded)
     return grouped(lines.where(~is_crowded).repartition(tasks, *_INVOICE)).union(grouped(lines.where(is_crowded)))
 
 

@@ -59,6 +59,8 @@ class StreamJob(ABC):
     source: str
     tables: Mapping[str, StoredTable]
     output_mode = "update"
+    # A batch that changes Spark's state must be computed only once. Any other is just read again.
+    stateful = True
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
@@ -106,7 +108,7 @@ class StreamJob(ABC):
             return
         if batch_id != self.store.next_version:
             raise InputError(f"the progress saved in {self.store.root} does not belong to its tables")
-        if len(self.tables) > 1:
+        if self.stateful and len(self.tables) > 1:
             batch.persist()
         try:
             self.write_batch(batch)

@@ -1,19 +1,19 @@
 """Streaming jobs on invoice lines. None has a watermark: a line counts however late it comes."""
 
-from collections.abc import Iterator
+from collections import Counter
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillmark.functions.dates import month_label, month_start
 from tillmark.functions.lines import LINE_COLUMNS, LINE_KEY, is_clean, is_eligible, line_amount, line_key
 from tillmark.operators import customers
+from tillmark.operators.cleaning import PURCHASE_COLUMNS, bucket_sizes, group_copies, invoice_bucket
 from tillmark.operators.exceptions import daily_feed_health
-from tillmark.operators.relational import as_rows, last_per_key
-from tillmark.sources.schemas import TOTAL, ddl
+from tillmark.operators.relational import MAX_SMALL_ROWS, as_rows, last_per_key
+from tillmark.session import run_together
+from tillmark.sources.schemas import MONEY_SCALE, TOTAL, ddl
 from tillmark.sources.store import StoredTable, keep_all
 from tillmark.streaming.job import StreamJob, first_sightings
 
@@ -37,38 +37,77 @@ def _new_facts(lines: DataFrame, group: list[str], counted: list[str]) -> DataFr
     return first_sightings(lines.withColumns(line_key()).select(*group, as_rows("fact", rows)).drop("fact"))
 
 
-def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep one of each line per Arrow batch.
+def _census(batch: DataFrame) -> list[Row]:
+    """For the `clean` lines and the others, by `bucket` of invoices: how many `lines` there are and when they sold."""
+    return (
+        batch.groupBy(is_clean().alias("clean"), invoice_bucket().alias("bucket"))
+        .agg(
+            F.expr("count(*) AS lines"),
+            F.expr("min(unix_date(date(invoice_date))) AS first_day"),
+            F.expr("max(unix_date(date(invoice_date))) AS last_day"),
+            F.expr("any(invoice_date IS NULL) AS undated"),
+        )
+        .collect()
+    )
+
 
-    A stream's `dropDuplicates` combines nothing before its shuffle, so all copies of a line that is
-    resent over and over would land on one task.
+def _possible_originals(stored: DataFrame, arrived: DataFrame, census: list[Row]) -> DataFrame:
+    """At least the stored lines of which a copy has arrived, in the types of the arrived ones.
+
+    A copy has its original's date of sale, so Parquet skips what was sold at other times. A few arrived lines also
+    name their invoices.
     """
-    for batch in batches:
-        keys = np.column_stack([batch[name].to_numpy() for name in LINE_KEY]).view("S16")
-        yield batch.take(np.sort(np.unique(keys, return_index=True)[1]))
+    sold, dated = F.col("invoice_date"), [row for row in census if row.first_day is not None]
+    in_time = sold.isNull() & F.lit(any(row.undated for row in census))
+    if dated:
+        days = min(row.first_day for row in dated), max(row.last_day for row in dated) + 1
+        in_time |= sold.between(*(F.date_from_unix_date(F.lit(day)).cast("timestamp_ntz") for day in days))
+    price = F.col("unit_price").try_cast(arrived.schema["unit_price"].dataType)
+    found = stored.where(in_time & price.eqNullSafe(F.col("unit_price"))).withColumn("unit_price", price)
+    if sum(row.lines for row in census) <= MAX_SMALL_ROWS:
+        invoice = F.xxhash64(*PURCHASE_COLUMNS)
+        found = found.join(F.broadcast(arrived.select(invoice.alias("named"))), invoice == F.col("named"), "left_semi")
+    return found.select(*LINE_COLUMNS)
+
+
+def _unseen_lines(stored: DataFrame, arrived: DataFrame, census: list[Row]) -> DataFrame:
+    """Each arrived line once, unless it is stored."""
+    known = _possible_originals(stored, arrived, census)
+    sizes = bucket_sizes(known) + Counter({row.bucket: row.lines for row in census})
+    both = arrived.withColumn("known", F.lit(False)).union(known.withColumn("known", F.lit(True)))
+    grouped = group_copies(both, LINE_COLUMNS, F.max("known").alias("known"), sizes=sizes)
+    return grouped.where("NOT known").select(*LINE_COLUMNS)
 
 
 class CleanLinesStream(StreamJob):
-    """Drop resent copies, and append each line to the clean or the exception table."""
+    """Drop resent copies, and append each line to the clean or the exception table.
+
+    The two tables hold every line seen so far, so batches are compared with them and no state is kept beside them.
+    """
 
     source = "invoice_lines"
     tables = dict.fromkeys(("clean", "exception"), _ROUTED_LINES)
     output_mode = "append"
+    stateful = False
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        # Deduplicating on the key keeps the lines' texts out of the state.
-        keyed = stream.select(*LINE_COLUMNS).withColumns(line_key())
-        unseen = keyed.mapInArrow(_drop_nearby_copies, keyed.schema).dropDuplicates(list(LINE_KEY))
-        return unseen.select(
-            *LINE_COLUMNS,
-            line_amount().alias("transaction_amount"),
-            F.when(is_clean(), "clean").otherwise("exception").alias("route"),
-            is_eligible().alias("is_eligible"),
-        )
+        lines = stream.select(*LINE_COLUMNS)
+        if lines.schema["unit_price"].dataType.scale <= MONEY_SCALE:
+            return lines
+        # Lines are compared as they are stored.
+        return lines.withColumn("unit_price", F.round("unit_price", MONEY_SCALE))
 
     def write_batch(self, batch: DataFrame) -> None:
-        for route in self.tables:
-            self.store.upsert(route, batch.where(F.col("route") == route))
+        census = _census(batch)
+
+        def append(route: str) -> None:
+            clean = route == "clean"
+            own = [row for row in census if row.clean == clean]
+            unseen = _unseen_lines(self.store.read(route), batch.where(is_clean() == clean), own)
+            added = {"transaction_amount": line_amount(), "route": F.lit(route), "is_eligible": is_eligible()}
+            self.store.upsert(route, unseen.withColumns(added))
+
+        run_together(self.spark, *(partial(append, route) for route in self.tables))
 
     def result(self) -> DataFrame:
         return self.store.read("clean").unionByName(self.store.read("exception"))
