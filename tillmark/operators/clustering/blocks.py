@@ -11,6 +11,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillmark.operators.clustering import kernels
 from tillmark.operators.clustering.leaves import LEAF_POINTS, Boxes, Leaves, leaf_order, summarize
@@ -177,6 +179,17 @@ class PointBlocks:
         picks[slot[best]] = np.column_stack(picked)[best]
         return np.column_stack([np.bincount(slot, column, slots) for column in added]).astype(float), picks
 
+    def summaries(self, summarize_block: Callable[[str, np.ndarray], Iterator[Sequence]], schema: str) -> DataFrame:
+        """The rows that are made from each block's candidate and points. They come as columns, or single values."""
+        arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+        def run(batches: Batches) -> Batches:
+            for candidate, points, *_ in _unpack(batches):
+                for columns in summarize_block(candidate, points):
+                    yield pa.record_batch([*map(np.array, np.broadcast_arrays(*columns))], schema=arrow_schema)
+
+        return self._blocks.mapInArrow(run, schema)
+
     def label_patterns(self, fits: Mapping[tuple[str, int], Mapping[int, np.ndarray]]) -> DataFrame:
         """Per model, how many points get each combination of labels from its fits, without a join.
 

@@ -1,19 +1,20 @@
 """Score freshly trained fits and test their stability."""
 
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.operators.clustering import kernels
-from tillmark.operators.clustering.fits import Fit, centers_table, fits_table
+from tillmark.operators.clustering.blocks import PointBlocks
+from tillmark.operators.clustering.fits import Fit, fits_table
 from tillmark.operators.clustering.kmeans import KMeansTrainer
-from tillmark.operators.clustering.points import FIT, FIT_SCHEMA, assign_nearest
-from tillmark.operators.clustering.quality import cluster_geometry, davies_bouldin, variance_metrics
+from tillmark.operators.clustering.points import FIT, FIT_SCHEMA
+from tillmark.operators.clustering.quality import CLUSTER, davies_bouldin, variance_metrics
 from tillmark.operators.clustering.segments import with_balance
-from tillmark.operators.clustering.silhouette import approx_silhouette
+from tillmark.operators.clustering.silhouette import CELL_SUMS, cell_sums, silhouette_from_cell_sums
 from tillmark.operators.clustering.stability import RANDOM_STATES, agreement_matrix
 from tillmark.operators.relational import fetch_if_small
 from tillmark.operators.scaling import FEATURES
@@ -33,16 +34,51 @@ def _known_moments(spark: SparkSession, fits: Sequence[Fit]) -> DataFrame:
     return local_table(spark, rows, schema)
 
 
-def score_fits(points: DataFrame, fits: Sequence[Fit]) -> DataFrame:
+def _summed_in_tasks(blocks: PointBlocks, fits: Sequence[Fit], add_up: Callable[..., tuple], sums: str) -> DataFrame:
+    """Per block and fit, the labels and the columns `sums` that `add_up` gives.
+
+    It gets the fit, the points' labels and their offsets from the means of their clusters.
+    """
+
+    def summarize(candidate: str, points: np.ndarray) -> Iterator[tuple]:
+        for fit in (fit for fit in fits if fit.candidate == candidate):
+            labels, means = kernels.nearest(points, fit.centers)[0], kernels.moved_centers(fit.centers, fit.sums)
+            owners, *columns = add_up(fit, labels, points - means.T.take(labels, axis=1))
+            yield *fit.key, np.take(fit.cluster_ids, owners), *columns
+
+    return blocks.summaries(summarize, f"{FIT_SCHEMA}, cluster_id int, {sums}")
+
+
+def _geometry(blocks: PointBlocks, fits: Sequence[Fit]) -> DataFrame:
+    """The fits' `cluster_geometry`."""
+
+    def add_up(_: Fit, labels: np.ndarray, offsets: np.ndarray) -> tuple:
+        used = np.flatnonzero(np.bincount(labels))
+        return used, np.bincount(labels, np.sqrt(np.square(offsets).sum(axis=0)))[used]
+
+    distances = _summed_in_tasks(blocks, fits, add_up, "distance double").groupBy(*CLUSTER)
+    moments = distances.agg(F.sum("distance").alias("spread")).join(_known_moments(blocks.spark, fits), list(CLUSTER))
+    return fetch_if_small(moments.withColumn("spread", F.expr("spread / size")))
+
+
+def _silhouettes(blocks: PointBlocks, fits: Sequence[Fit], geometry: DataFrame) -> DataFrame:
+    """The fits' `approx_silhouette`."""
+    spreads = {row[:-1]: row.spread for row in geometry.select(*CLUSTER, "spread").collect()}
+
+    def add_up(fit: Fit, labels: np.ndarray, offsets: np.ndarray) -> tuple:
+        return cell_sums(labels, offsets, np.array([spreads.get((*fit.key, own), 0.0) for own in fit.cluster_ids]))
+
+    return silhouette_from_cell_sums(_summed_in_tasks(blocks, fits, add_up, CELL_SUMS), geometry)
+
+
+def score_fits(blocks: PointBlocks, fits: Sequence[Fit]) -> DataFrame:
     """One row per fit with its centres, sizes, balance and quality indices.
 
-    All fits share two passes over the points, and their labels are never stored or shuffled.
+    All fits share two passes over all points. Only sums per cluster and per cell leave the tasks, never labels.
     """
-    spark = points.sparkSession
-    labelled = assign_nearest(points.select("candidate", *FEATURES), centers_table(spark, fits), FIT)
-    geometry = cluster_geometry(labelled, _known_moments(spark, fits))
+    spark, geometry = blocks.spark, _geometry(blocks, fits)
     indices = {
-        "silhouette": approx_silhouette(labelled, geometry),
+        "silhouette": _silhouettes(blocks, fits, geometry),
         "davies_bouldin": davies_bouldin(geometry),
         "calinski_harabasz": variance_metrics(geometry),
     }

@@ -31,6 +31,8 @@ CELL_SIDE = 0.25
 # their variances added under the root.
 CELL_BLUR = 2 / 3
 
+CELL_SUMS = f"cell bigint, points bigint, squared double, {', '.join(f'{name} double' for name in FEATURES)}"
+
 _PLACE = ("cluster_id", *FEATURES)
 
 
@@ -81,8 +83,42 @@ def approx_silhouette(points: DataFrame, geometry: DataFrame) -> DataFrame:
         )
         .select(*CLUSTER, *FEATURES, "weight", "blur")
     )
+    return _silhouette_of_cells(cells)
+
+
+def cell_sums(labels: np.ndarray, offsets: np.ndarray, spreads: np.ndarray) -> tuple[np.ndarray, ...]:
+    """A task's points condensed onto the cells of `approx_silhouette`: each cell's label, and then its `CELL_SUMS`.
+
+    `offsets` are measured from the centre of each point's cluster, and `spreads` has an entry per label.
+    """
+    squared, spread = np.square(offsets).sum(axis=0), np.where(spreads > 0, spreads, np.inf)[labels]
+    rings = np.ceil(np.log2(np.maximum(1, np.sqrt(squared) / spread))).astype(np.int64)
+    codes, sides, reach = rings, CELL_SIDE * spread * (1 << rings), math.ceil(1 / CELL_SIDE) + 1
+    for offset in offsets:
+        codes = codes * (2 * reach) + reach + np.floor(offset / sides).astype(np.int64)
+    found = pa.array(codes * len(spreads) + labels).dictionary_encode()
+    (cells, owners), members = np.divmod(found.dictionary.to_numpy(), len(spreads)), np.array(found.indices, np.intp)
+    return owners, cells, *(np.bincount(members, values) for values in (None, squared, *offsets))
+
+
+def silhouette_from_cell_sums(sums: DataFrame, geometry: DataFrame) -> DataFrame:
+    """`approx_silhouette` from the `cell_sums` of all tasks."""
+    offsets = {name: f"sum({name}) / sum(points)" for name in FEATURES}
+    variance = f"sum(squared) / sum(points) - {' - '.join(f'pow({offset}, 2)' for offset in offsets.values())}"
+    return _silhouette_of_cells(
+        with_summary(sums, geometry, CLUSTER)
+        .groupBy(*CLUSTER, "cell")
+        .agg(
+            *(F.expr(f"first(center.{name}) + {offset} AS {name}") for name, offset in offsets.items()),
+            F.sum("points").alias("weight"),
+            F.expr(f"{CELL_BLUR}D * greatest({variance}, 0) AS blur"),
+        )
+    )
+
+
+def _silhouette_of_cells(cells: DataFrame) -> DataFrame:
     # The cells are few but costly, so their tasks must not be merged by size.
-    spread_out = cells.repartition(2 * points.sparkSession.sparkContext.defaultParallelism, *FIT)
+    spread_out = cells.repartition(2 * cells.sparkSession.sparkContext.defaultParallelism, *FIT)
     return spread_out.groupBy(*FIT).applyInPandas(
         _mean_over_cells, f"{FIT_SCHEMA}, points bigint, clusters int, silhouette double"
     )

@@ -101,7 +101,7 @@ def _select(
     run: JobRun, trainer: KMeansTrainer, grid: dict[tuple[str, int], Fit], search_id: int
 ) -> tuple[Row, DataFrame]:
     """Score the grid, refit its shortlist and write the evidence; gives the selected model and the stored metrics."""
-    scores = fetch_if_small(search.score_fits(trainer.points, list(grid.values()))).coalesce(1)
+    scores = fetch_if_small(search.score_fits(trainer.blocks, list(grid.values()))).coalesce(1)
     metrics = scores.withColumn("search_id", F.lit(search_id).cast("bigint"))
     stored_metrics = run.publish("kmeans_metrics.csv", metrics)
     run.publish("elbow_candidates.csv", lambda: selection.find_elbows(metrics))
@@ -113,7 +113,7 @@ def _select(
         lambda: segments.cluster_profiles(_members(trainer.points, [grid[model] for model in finalists])),
     )
     refits, agreement = search.refit_from_other_states(trainer, finalists, known=grid.values())
-    run.publish("shortlist_refits.csv", lambda: search.score_fits(trainer.points, refits))
+    run.publish("shortlist_refits.csv", lambda: search.score_fits(trainer.blocks, refits))
     run.publish("ari_matrix.csv", agreement)
 
     matrix = selection.select_models(ranked.join(stability_summary(agreement), list(MODEL), "left"))

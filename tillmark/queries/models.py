@@ -62,7 +62,7 @@ def kmeans_metric_grid(spark: SparkSession, data_dir: str, output_dir: str | Non
     points = materialize_on_all_cores(_points(spark, data_dir))
     with KMeansTrainer(points) as trainer:
         fits = trainer.fit_grid()
-    return write_report(search.score_fits(points, fits), "kmeans_metrics.parquet", output_dir).select(
+    return write_report(search.score_fits(trainer.blocks, fits), "kmeans_metrics.parquet", output_dir).select(
         *MODEL,
         "points",
         "centers",
