@@ -3,11 +3,13 @@
 import random
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import as_table, numbered, words_of
 from tests.llm.test_line_chunks import one_line, texts_by_id, without_repeats
+from tests.support import session_settings
 from tillmark.llm.line_chunks import Chunker, dedup_lines
 from tillmark.llm.passages import BLOCK_WORDS, Passages
 from tillmark.llm.words import hash_words
@@ -33,6 +35,17 @@ def test_overlapping_and_stuttering_quotes_equal_one_dictionary_of_all_windows(s
     assert found == without_repeats(texts, Chunker(), passage_words=51)
 
 
+@pytest.mark.parametrize("most", [3, 10**6])
+def test_groups_may_be_crowded_or_span_batches(spark, monkeypatch, most):
+    monkeypatch.setattr("tillmark.llm.passages.MAX_GROUP_CONTEXTS", most)
+    chance, sources = random.Random(4), [one_line(n, 120).split() for n in (1, 1, 1, 1, *range(2, 9))]
+    quotes = (chance.choice(sources)[chance.randrange(40) :][: chance.randrange(45, 80)] for _ in range(120))
+    texts = [f"{' '.join(quote)} {one_line(100 + n, 200)}" for n, quote in enumerate(quotes)]
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        found = texts_by_id(dedup_lines(as_table(spark, numbered(texts)), passages=Passages()))
+    assert found == without_repeats(texts, Chunker(), passage_words=51) != texts
+
+
 @settings(deadline=None)
 @given(st.lists(st.text("aaab é\x00\x08\t\n\x0b\x0c\r\x0e\x1c😀", max_size=40), max_size=6))
 def test_word_hashes_are_equal_exactly_where_the_words_are(texts):

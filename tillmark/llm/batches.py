@@ -71,3 +71,32 @@ def map_slices(
             yield record_batch(columns, schema)
 
     return frame.mapInArrow(run, ddl)
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Batches in order of the numeric `key`, cut anew so that no group is divided."""
+
+    def joined(parts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        return pa.Table.from_batches(parts).combine_chunks().to_batches() if any(map(len, parts)) else []
+
+    held = []
+    for batch in filter(len, batches):
+        keys = batch[key].to_numpy()
+        if held and held[-1][key][0].as_py() == keys[-1]:
+            held.append(batch)
+            continue
+        last = int(np.searchsorted(keys, keys[-1]))
+        yield from joined([*held, batch[:last]])
+        held = [batch[last:]]
+    yield from joined(held)
+
+
+def map_groups(frame: DataFrame, key: str, kernel: Callable[[pa.RecordBatch], Columns], ddl: str) -> DataFrame:
+    """The rows that `kernel` makes from the groups of a numeric `key`. It gets many small groups at a time, whole."""
+    schema = arrow_schema(ddl)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for groups in _whole_groups(batches, key):
+            yield record_batch(kernel(groups), schema)
+
+    return frame.repartition(key).sortWithinPartitions(key).mapInArrow(run, ddl)

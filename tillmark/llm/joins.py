@@ -9,6 +9,7 @@ from tillmark.sources.scratch import materialize
 
 MAX_BROADCAST_VALUES = 200_000
 PARTS_PER_PARTITION = 4
+BUCKETS_PER_PARTITION = 16
 
 
 def shuffle_partitions(frame: DataFrame) -> int:
@@ -37,18 +38,36 @@ def thinned_out(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return rows.join(hashes, F.xxhash64(key) == F.col("wanted_hash"), "left_semi")
 
 
+def _part_size(frame: DataFrame, rows: int) -> int:
+    return rows // (PARTS_PER_PARTITION * shuffle_partitions(frame)) + 1
+
+
 def _parts(counts: DataFrame, key: str) -> Column | None:
     """Into how many parts the rows of a key are dealt, as a function of its hash; None if no key needs several."""
     total, most = counts.agg(F.sum("uses"), F.max("uses")).first()
-    share = (total or 0) // (PARTS_PER_PARTITION * shuffle_partitions(counts)) + 1
-    if (most or 0) <= share:
-        return None
+    share = _part_size(counts, total or 0)
+    return _parts_of_size(counts, key, share) if (most or 0) > share else None
+
+
+def _parts_of_size(counts: DataFrame, key: str, share: int) -> Column:
     # Rounding up to powers of two leaves a few sets to look into, however many keys are hot.
     by_parts = defaultdict(list)
     for key_hash, uses in sorted(counts.filter(F.col("uses") > share).select(F.xxhash64(key), "uses").collect()):
         by_parts[1 << ((uses - 1) // share).bit_length()].append(f"{key_hash}L")
     cases = (f"WHEN xxhash64(`{key}`) IN ({', '.join(hashes)}) THEN {parts}" for parts, hashes in by_parts.items())
-    return F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
+    return F.expr(f"CASE {' '.join(cases)} ELSE 1 END") if by_parts else F.lit(1)
+
+
+def parts_needed(rows: DataFrame, key: str) -> Column:
+    """Into how many parts the stored rows of a key must be dealt, so that none fills much of a partition.
+
+    Rows are counted by bucket first. Keys are counted only in the buckets that are large enough to hold a hot one.
+    """
+    bucket = F.pmod(F.xxhash64(key), F.lit(BUCKETS_PER_PARTITION * shuffle_partitions(rows)))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    share = _part_size(rows, sum(sizes.values()))
+    suspects = rows.filter(bucket.isin([number for number, size in sizes.items() if size > share]))
+    return _parts_of_size(suspects.groupBy(key).agg(F.count("*").alias("uses")), key, share)
 
 
 def spread_join(

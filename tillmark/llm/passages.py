@@ -19,19 +19,22 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.hashing import scramble
-from tillmark.llm.batches import Columns, as_bytes, map_slices, slices
+from tillmark.llm.batches import Columns, as_bytes, map_groups, map_slices, slices
 from tillmark.llm.documents import KEY_TYPE, keyed_texts, with_text_bytes
-from tillmark.llm.joins import recurring_rows, spread_join, thinned_out
-from tillmark.llm.words import GOLDEN_GAMMA, hash_words
-from tillmark.sources.scratch import materialize, stashed
+from tillmark.llm.joins import parts_needed, spread_join, thinned_out
+from tillmark.llm.words import GOLDEN_GAMMA, dense_ids, hash_words, run_lengths
+from tillmark.sources.scratch import materialize
 
 # Earlier documents are quoted in fixed blocks of words, so each is copied out once however many others ask for it.
 BLOCK_WORDS = 64
-MARKS = f"key {KEY_TYPE}, position int, fingerprint bigint"
+PLACE = f"key {KEY_TYPE}, position int"
+MATCH = f"{PLACE}, first struct<key: {KEY_TYPE}, position: int>"
+# The windows of an anchor with this many different surroundings are matched in several groups.
+MAX_GROUP_CONTEXTS = 256
 # Texts are hashed in portions whose arrays fit the processor's cache.
 HASHED_BYTES = 256 << 10
 AGREEING = re.compile(b"\x01+")
@@ -160,13 +163,14 @@ class Passages:
         return repeated
 
 
-def _recurring(marks: DataFrame) -> DataFrame:
-    """The marks whose fingerprint occurs more than once, stored."""
-    return materialize(recurring_rows(marks, "fingerprint", spread_by="key"))
+def _as_lists(owners: np.ndarray, count: int, columns: Iterable[np.ndarray]) -> list[pa.Array]:
+    """Each column's values in `count` lists, by their ascending `owners`."""
+    offsets = np.searchsorted(owners, np.arange(count + 1))
+    return [pa.ListArray.from_arrays(offsets, values) for values in columns]
 
 
-def _recurring_anchors(docs: DataFrame, passages: Passages) -> DataFrame:
-    """`key`, `position`, `fingerprint` and `context` of the anchors that occur more than once, stored."""
+def _anchors(docs: DataFrame, passages: Passages) -> DataFrame:
+    """`key`, `position`, `fingerprint` and `context` of all anchors. They are stored, in one row per text."""
 
     def mark(texts: pa.Array, part: slice) -> Columns:
         hashed = passages.hashed(texts[part])
@@ -176,32 +180,110 @@ def _recurring_anchors(docs: DataFrame, passages: Passages) -> DataFrame:
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             rows, *columns = np.hstack([mark(batch["text"], part) for part in slices(batch["text"], HASHED_BYTES)])
-            yield batch["key"].take(rows), *columns
+            yield batch["key"], *_as_lists(rows, len(batch), columns)
+
+    schema = f"key {KEY_TYPE}, positions array<int>, fingerprints array<bigint>, contexts array<bigint>"
+    return (
+        materialize(map_slices(keyed_texts(docs), pick, schema))
+        .select("*", F.posexplode("fingerprints").alias("number", "fingerprint"))
+        .selectExpr("key", "positions[number] AS position", "fingerprint", "contexts[number] AS context")
+    )
+
+
+def _in_corpus_order(marks: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
+    """The marks by `key` and `position`, and for each a number that stands for its document."""
+    unnamed, doc_id, text_hash = marks["key"].flatten()
+    keys = np.array([text_hash, doc_id.fill_null(np.iinfo(np.int64).min), unnamed.cast(pa.int64())])
+    order = np.lexsort((marks["position"].to_numpy(), *keys))
+    return marks.take(order), np.cumsum(np.diff(keys[:, order], prepend=0).any(axis=0))
 
-    with stashed(map_slices(keyed_texts(docs), pick, f"{MARKS}, context bigint")) as anchors:
-        return _recurring(anchors)
 
+def _first_equal(values: np.ndarray) -> np.ndarray:
+    """For each entry, the index of the first that equals it."""
+    ids, firsts = dense_ids(values), np.full(len(values), len(values))
+    np.minimum.at(firsts, ids, np.arange(len(values)))
+    return firsts[ids]
 
-def _firsts(marks: DataFrame, *alike: str) -> DataFrame:
-    """The `first` place and the number of `uses` of the marks that agree in the columns `alike`."""
-    return marks.groupBy(*alike).agg(F.min(F.struct("key", "position")).alias("first"), F.count("*").alias("uses"))
+
+def _places(keys: pa.Array, positions: np.ndarray) -> pa.Array:
+    return pa.StructArray.from_arrays([keys, pa.array(positions)], ["key", "position"])
+
+
+def _matched_by_context(anchors: DataFrame) -> DataFrame:
+    """The stored anchors that another document may hold, each with the `first` place that has the same windows.
+
+    Occurrences of an anchor meet in one `group`, and those of a very common one in several. Where `first` is in the
+    anchor's own document, its windows are still to be matched. It is `crowded` if that takes more than one group.
+    """
+    most = MAX_GROUP_CONTEXTS
+
+    def match(marks: pa.RecordBatch) -> Columns:
+        sizes = run_lengths(marks["group"].to_numpy())
+        marks, documents = _in_corpus_order(marks.filter(np.repeat(sizes > 1, sizes) | np.array(marks["divided"])))
+        groups, divided, positions = (np.array(marks[name]) for name in ("group", "divided", "position"))
+        heads, firsts = _first_equal(groups), _first_equal(groups ^ marks["context"].to_numpy())
+        own = documents[firsts] == documents
+        disputed = np.isin(heads, heads[own & (documents[heads] != documents)])
+        parts = np.bincount(heads[own], minlength=len(heads))[heads] // most + 1
+        groups, crowded = groups + marks["key"].field("text_hash").to_numpy() % parts, divided | (parts > 1)
+        kept = np.flatnonzero(~own | disputed | divided)
+        first = _places(marks["key"].take(firsts[kept]), positions[firsts[kept]])
+        return marks["key"].take(kept), positions[kept], first, groups[kept], crowded[kept]
+
+    parts = parts_needed(anchors, "fingerprint")
+    group = F.xxhash64("fingerprint", F.pmod(F.xxhash64("key"), parts))
+    dealt = anchors.select("key", "position", "context", group.alias("group"), (parts > 1).alias("divided"))
+    return map_groups(dealt, "group", match, f"{MATCH}, group bigint, crowded boolean")
 
 
 def _windows(docs: DataFrame, anchors: DataFrame, passages: Passages) -> DataFrame:
-    """`key`, `position` and `fingerprint` of the windows that pick the given anchors."""
+    """The given anchors with the `starts` and the `fingerprints` of the windows that pick them."""
 
     def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            rows = np.repeat(np.arange(len(batch)), batch["positions"].value_lengths())
-            picked, *columns = passages.windows(batch["text"], rows, batch["positions"].flatten().to_numpy())
-            yield batch["key"].take(rows[picked]), *columns
+            rows = np.repeat(np.arange(len(batch)), batch["anchors"].value_lengths())
+            positions, *carried = batch["anchors"].flatten().flatten()
+            picked, *columns = passages.windows(batch["text"], rows, positions.to_numpy())
+            yield batch["key"].take(rows), positions, *carried, *_as_lists(picked, len(rows), columns)
 
-    by_document = materialize(anchors.groupBy("key").agg(F.collect_set("position").alias("positions")))
+    anchor = F.struct("position", "group", "crowded")
+    by_document = materialize(anchors.groupBy("key").agg(F.collect_set(anchor).alias("anchors")))
     texts = thinned_out(keyed_texts(docs), by_document, "key")
-    return map_slices(texts.join(by_document.hint("shuffle_hash"), "key"), unfold, MARKS, HASHED_BYTES)
+    schema = f"{PLACE}, group bigint, crowded boolean, starts array<int>, fingerprints array<bigint>"
+    return map_slices(texts.join(by_document.hint("shuffle_hash"), "key"), unfold, schema, HASHED_BYTES)
 
 
-def _blocks_around(matched: DataFrame, before: int, after: int) -> DataFrame:
+def _matched_in_groups(windows: DataFrame) -> DataFrame:
+    """Runs of `_windows` with the `first` place that holds them, and how much `further` on the last of a run starts.
+
+    Equal windows pick equal anchors, so they meet in their anchor's group and need no row of their own. Only the
+    group's first holder of a crowded anchor's window gets one, with its `fingerprint`: another group may precede it.
+    """
+
+    def match(marks: pa.RecordBatch) -> Columns:
+        marks, documents = _in_corpus_order(marks)
+        rows = np.repeat(np.arange(len(marks)), marks["starts"].value_lengths())
+        starts, fingerprints = (marks[name].flatten().to_numpy() for name in ("starts", "fingerprints"))
+        firsts = _first_equal(fingerprints)
+        own = documents[rows] == documents[rows[firsts]]
+        later, unsettled = np.flatnonzero(~own), np.flatnonzero(own & np.array(marks["crowded"])[rows])
+        alignments = [rows[later], rows[firsts[later]], starts[later] - starts[firsts[later]]]
+        borders = np.diff(alignments, prepend=-1), np.diff(alignments, append=-1)
+        heads, tails = (np.append(later[border.any(axis=0)], unsettled) for border in borders)
+        first = _places(marks["key"].take(rows[firsts[heads]]), starts[firsts[heads]])
+        return marks["key"].take(rows[heads]), starts[heads], first, starts[tails] - starts[heads], fingerprints[heads]
+
+    return map_groups(windows, "group", match, f"{MATCH}, further int, fingerprint bigint")
+
+
+def _matched_one_by_one(marks: DataFrame) -> DataFrame:
+    """Each of the stored marks whose `fingerprint` recurs, with the `first` place that has it."""
+    first = F.min(F.struct("key", "position")).alias("first")
+    firsts = materialize(marks.groupBy("fingerprint").agg(first, F.count("*").alias("uses")).filter("uses > 1"))
+    return spread_join(marks, firsts, "fingerprint", spread_by="key")
+
+
+def _blocks_around(matched: DataFrame, before: int, after: int | Column) -> DataFrame:
     """Requests for the words from `before` to `after` each mark's `first` place, if that is in another document."""
     there = F.col("first.position")
     reach = F.greatest(there - before, F.lit(0)), there + after
@@ -214,20 +296,15 @@ def _blocks_around(matched: DataFrame, before: int, after: int) -> DataFrame:
 
 def _requests(docs: DataFrame, passages: Passages) -> DataFrame:
     """Each `block` of an earlier document that a document must see, and by what `shift` it is laid over, stored."""
-    anchors = _recurring_anchors(docs, passages).withColumn("context", F.xxhash64("fingerprint", "context"))
-    contexts = materialize(_firsts(anchors, "fingerprint", "context"))
-    by_context = materialize(spread_join(anchors, contexts.drop("fingerprint"), "context", spread_by="key"))
-    disputed = materialize(
-        contexts.groupBy("fingerprint")
-        .agg(F.count("*").alias("uses"), (F.min("first.key") != F.max("first.key")).alias("disputed"))
-        .filter("disputed")
-    )
-    unsettled = spread_join(by_context.filter("key = first.key"), disputed, "fingerprint", spread_by="key")
-    with stashed(_windows(docs, unsettled, passages)) as windows:
-        shared = _recurring(windows)
-    by_window = spread_join(shared, materialize(_firsts(shared, "fingerprint")), "fingerprint", spread_by="key")
+    by_context = materialize(_matched_by_context(_anchors(docs, passages)))
+    by_run = materialize(_matched_in_groups(_windows(docs, by_context.filter("key = first.key"), passages)))
+    by_window = _matched_one_by_one(by_run.filter("key = first.key").drop("first"))
     width, anchor = passages.min_words, passages.anchor_words
-    requests = _blocks_around(by_context, width - anchor, width + anchor).union(_blocks_around(by_window, 0, width - 1))
+    requests = (
+        _blocks_around(by_context, width - anchor, width + anchor)
+        .union(_blocks_around(by_run, 0, F.col("further") + width - 1))
+        .union(_blocks_around(by_window, 0, width - 1))
+    )
     return materialize(requests.distinct())
 
 
@@ -259,5 +336,5 @@ def earlier_excerpts(docs: DataFrame, passages: Passages) -> DataFrame:
         (F.col("block.number") * BLOCK_WORDS + F.col("shift")).alias("offset"),
         "content",
     )
-    answered = spread_join(requests, _quoted(docs, wanted), "block", spread_by="key", counts=wanted)
+    answered = spread_join(requests.hint("shuffle_hash"), _quoted(docs, wanted), "block", "key", counts=wanted)
     return answered.groupBy("key").agg(F.collect_list(excerpt).alias("excerpts"))
