@@ -6,6 +6,7 @@ The regions are drawn from a bounded sample. They only decide where a point is k
 """
 
 from collections.abc import Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -85,3 +86,24 @@ def dealt_by_region(drawn: DataFrame, points_per_task: int) -> DataFrame:
 
     located = drawn.mapInArrow(locate, drawn.schema.toNullable().add("task", "integer"))
     return located.repartitionById(tasks, F.col("task")).drop("task")
+
+
+def with_region(rows: DataFrame, total: int, depth: int) -> DataFrame:
+    """The `total` stored, different rows, each with its `region`: one of up to 2 ** depth boxes with similar counts."""
+
+    def points_and_lots(drawn: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        return np.array([drawn[name].to_numpy() for name in FEATURES]), drawn["lot"].to_numpy()
+
+    drawn = rows.withColumn("lot", F.xxhash64(*rows.columns))
+    one_in = total // (4 * SAMPLE_PER_REGION << depth) + 1
+    sample = drawn.where(F.pmod("lot", F.lit(one_in)) == 0).toArrow()
+    halvings = list(islice(_halvings(*points_and_lots(sample)), depth))
+
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            (points, lots), regions = points_and_lots(pa.table(batch)), np.zeros(len(batch), np.intp)
+            for cuts in halvings:
+                regions = cuts.halves(regions, points, lots)
+            yield pa.record_batch([*batch.columns[:-1], regions.astype(np.int32)], [*batch.schema.names[:-1], "region"])
+
+    return drawn.mapInArrow(locate, rows.schema.toNullable().add("region", "integer"))

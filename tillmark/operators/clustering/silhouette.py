@@ -1,4 +1,4 @@
-"""The silhouette on unsquared Euclidean distances: exact per point, or estimated in linear time.
+"""The silhouette on unsquared Euclidean distances: in full per point, or estimated for many fits at once.
 
 A point's silhouette is (b - a) / max(a, b), where a is its mean distance to the rest of its cluster
 and b the lowest mean distance to another cluster. Spark's own evaluator squares the distances, which
@@ -7,22 +7,30 @@ gives a different number.
 
 import math
 from collections.abc import Iterator
-from itertools import combinations_with_replacement, product
+from functools import cache
+from itertools import batched, combinations_with_replacement, groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillmark.operators.clustering import kernels
+from tillmark.operators.clustering import kernels, multipoles
 from tillmark.operators.clustering.points import FIT, FIT_SCHEMA, squared_distance
 from tillmark.operators.clustering.quality import CLUSTER
+from tillmark.operators.clustering.regions import with_region
 from tillmark.operators.relational import with_summary
 from tillmark.operators.scaling import FEATURES
 from tillmark.sources.scratch import materialize
 
-MAX_BLOCK_POINTS = 40_000
+MAX_BLOCK_POINTS = 250_000
+CELLS_AT_ONCE = 256
+
+# With fewer points, taking all distances one by one is quicker than working out their series.
+MIN_POINTS_TO_DIVIDE = 50_000
 
 # A cell's side is this share of the radius of the ring that it lies in.
 CELL_SIDE = 0.25
@@ -34,6 +42,9 @@ CELL_BLUR = 2 / 3
 CELL_SUMS = f"cell bigint, points bigint, squared double, {', '.join(f'{name} double' for name in FEATURES)}"
 
 _PLACE = ("cluster_id", *FEATURES)
+_CELL_KEY = {"target": pa.int32(), "level": pa.int32(), "index": pa.list_(pa.int64())}
+_CORNER = pa.list_(pa.float64())
+_CELL = pa.schema({**_CELL_KEY, "low": _CORNER, "high": _CORNER, "places": pa.binary(), "moments": pa.binary()})
 
 
 def _items_by_cluster(items: pd.DataFrame) -> dict[int, np.ndarray]:
@@ -124,81 +135,106 @@ def _silhouette_of_cells(cells: DataFrame) -> DataFrame:
     )
 
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in batches for at in range(len(batch)) for row in batch.slice(at, 1).to_pylist())
+
+
 def _pack_block(places: pa.Table) -> pa.Table:
-    """A block as one row: a matrix with a column per point, in order of cluster."""
+    """A region as one row: its corners, and a matrix with a column per point, in order of cluster."""
     ordered = places.sort_by([(name, "ascending") for name in _PLACE])
     matrix = np.array([ordered[name].to_numpy() for name in (*_PLACE, "weight")], float)
-    return pa.table({"block": places["block"][:1], "places": [matrix.tobytes()]})
-
-
-def _unpack_block(packed: bytes) -> dict[int, np.ndarray]:
-    """Each cluster's points in the form that `kernels.distance_sums` takes."""
-    cluster_ids, *rows = np.frombuffer(packed).reshape(len(_PLACE) + 1, -1)
-    items = np.array([*rows, np.zeros(len(cluster_ids))])
-    return {int(cluster_id): items[:, cluster_ids == cluster_id] for cluster_id in np.unique(cluster_ids)}
-
-
-def _tile_sums(tile: pa.Table) -> pa.Table:
-    """For each of a tile's blocks and each `target` cluster of the other, its points' summed distances as one row."""
-    blocks = tile.to_pylist()
-    with_itself = blocks[0]["block"] == blocks[0]["partner"]
-    left, right = (_unpack_block(block["places"]) for block in (blocks[0], blocks[-1]))
-    forth, back = {}, {}
-    for one, other in combinations_with_replacement(left, 2) if with_itself else product(left, right):
-        forth[one, other], back[other, one] = kernels.distance_sums(left[one], right[other])
-    sides = [(left, left, back | forth)] if with_itself else [(left, right, forth), (right, left, back)]
-    rows = [
-        {"block": block["block"], "target": target, "sums": b"".join(sums[one, target].tobytes() for one in own)}
-        for block, (own, targets, sums) in zip(blocks, sides)
-        for target in targets
-    ]
-    return pa.Table.from_pylist(rows)
-
-
-def _add_up_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One block's sums for one target over all tiles, read as a stream."""
+    corners = {"low": [matrix[1:-1].min(axis=1)], "high": [matrix[1:-1].max(axis=1)]}
+    return pa.table({"tile": places["region"][:1], **corners, "places": [matrix.tobytes()]})
+
+
+def _unpack_block(row: dict) -> tuple[np.ndarray, np.ndarray]:
+    """A block's cluster ids, and its points with their weights below them."""
+    matrix = np.frombuffer(row["places"]).reshape(len(_PLACE) + 1, -1)
+    return matrix[0].astype(np.int32), matrix[1:]
+
+
+def _pack_cell(target: int, cell: multipoles.Cell) -> dict:
+    places, moments = (None if values is None else values.tobytes() for values in (cell.places, cell.moments))
+    values = (target, cell.level, cell.index, *cell.reach(), places, moments)
+    return dict(zip(_CELL.names, values))
+
+
+def _unpack_cell(row: dict) -> multipoles.Cell:
+    places = row["places"] and np.frombuffer(row["places"]).reshape(len(FEATURES) + 1, -1)
+    moments = row["moments"] and np.frombuffer(row["moments"])
+    return multipoles.Cell(row["level"], np.array(row["index"]), places, moments)
+
+
+def _add_up_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One cell's moments over all blocks that share it, read as a stream."""
     total = 0
-    for row in (row for batch in batches for row in batch.to_pylist()):
-        total += np.frombuffer(row["sums"])
-    yield pa.RecordBatch.from_pylist([row | {"sums": total.tobytes()}])
+    for row in _rows(batches):
+        total += np.frombuffer(row["moments"])
+    yield pa.RecordBatch.from_pylist([row | {"moments": total.tobytes()}], _CELL)
+
 
+def _cells(blocks: DataFrame, top_level: int, divide: bool) -> DataFrame:
+    """The nested cells of each `target` cluster, with the corners of what they reach."""
 
-def _unpack_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for row in (row for batch in batches for row in batch.to_pylist()):
-        cluster_ids, *features, _ = np.frombuffer(row["places"]).reshape(len(_PLACE) + 1, -1)
-        sums = np.frombuffer(row["sums"])
-        columns = [cluster_ids.astype(np.int32), *features, np.full(len(sums), row["target"], np.int32), sums]
-        yield pa.record_batch(columns, [*_PLACE, "target", "distance"])
+    def list_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cluster_ids, places in map(_unpack_block, _rows(batches)):
+            for target in np.unique(cluster_ids):
+                own = multipoles.nested_cells(places[:, cluster_ids == target], top_level, divide)
+                for cells in batched(own, CELLS_AT_ONCE):
+                    yield pa.RecordBatch.from_pylist([_pack_cell(target, cell) for cell in cells], _CELL)
+
+    cells = materialize(blocks.mapInArrow(list_cells, from_arrow_schema(_CELL)))
+    divided = cells.where("places IS NULL").groupBy(*_CELL_KEY).applyInArrow(_add_up_moments, cells.schema)
+    return cells.where("places IS NOT NULL").unionByName(divided)
+
+
+def _tile_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A tile is a block followed by the cells that reach it, which are read as a stream in order of their keys."""
+    series = cache(multipoles.distance_series)
+    for _, tile in groupby(_rows(batches), itemgetter("tile")):
+        cluster_ids, places = _unpack_block(next(tile))
+        for target, rows in groupby(tile, itemgetter("target")):
+            sums = sum(
+                multipoles.distance_sums(places[:-1], cells, series)
+                for _, level in groupby(rows, itemgetter("level"))
+                for cells in batched(map(_unpack_cell, level), CELLS_AT_ONCE)
+            )
+            columns = [cluster_ids, *places[:-1], np.full(len(sums), target, np.int32), sums]
+            yield pa.record_batch(columns, [*_PLACE, "target", "distance"])
 
 
 def _distance_sums(places: DataFrame, max_block_points: int) -> DataFrame:
     """Per weighted point and `target` cluster, the summed `distance` to all of that cluster's points."""
-    cores = places.sparkSession.sparkContext.defaultParallelism
-    count = max(math.ceil(places.count() / max_block_points), math.isqrt(4 * cores))
-    dealt = places.withColumn("block", F.pmod(F.xxhash64(*_PLACE), count))
-    blocks = materialize(dealt.groupBy("block").applyInArrow(_pack_block, "block bigint, places binary"))
-    higher, packed_sums = "greatest(block, partner)", "block bigint, target bigint, sums binary"
+    total, extent = places.agg(F.count("*"), F.max(F.greatest(*map(F.abs, FEATURES)))).first()
+    wanted = max(math.ceil(total / max_block_points), places.sparkSession.sparkContext.defaultParallelism)
+    depth = (wanted - 1).bit_length()
+    blocks = materialize(
+        with_region(places, total, depth)
+        .repartitionById(1 << depth, F.col("region"))
+        .groupBy("region")
+        .applyInArrow(_pack_block, "tile int, low array<double>, high array<double>, places binary")
+    )
+    cells = _cells(blocks, top_level=math.frexp(extent or 1)[1] - 1, divide=total >= MIN_POINTS_TO_DIVIDE)
+    boxes = blocks.agg(F.collect_list(F.struct("tile", "low", "high")).alias("boxes"))
+    reached = " AND ".join(f"box.low[{n}] <= high[{n}] AND box.high[{n}] >= low[{n}]" for n in range(len(FEATURES)))
     schema = f"cluster_id int, {', '.join(f'{name} double' for name in FEATURES)}, target int, distance double"
     return (
-        blocks.withColumn("partner", F.explode(blocks.agg(F.collect_list("block")).scalar()))
-        .withColumn("tile", F.expr(f"int({higher} * ({higher} + 1) div 2 + least(block, partner))"))
-        .repartitionById(count * (count + 1) // 2, F.col("tile"))
-        .groupBy("tile")
-        .applyInArrow(_tile_sums, packed_sums)
-        .groupBy("block", "target")
-        .applyInArrow(_add_up_tiles, packed_sums)
-        .join(blocks, "block")
-        .mapInArrow(_unpack_sums, schema)
+        with_summary(cells, boxes)
+        .selectExpr(f"explode(filter(boxes, box -> {reached}).tile) AS tile", *_CELL_KEY, "places", "moments")
+        .unionByName(blocks.select("tile", "places"), allowMissingColumns=True)
+        .repartitionById(1 << depth, F.col("tile"))
+        .sortWithinPartitions("tile", *map(F.asc_nulls_first, _CELL_KEY))
+        .mapInArrow(_tile_sums, schema)
     )
 
 
 def silhouette_by_customer(points: DataFrame, max_block_points: int = MAX_BLOCK_POINTS) -> DataFrame:
-    """The exact silhouette of every point of one fit. `points` should be a stored table.
+    """The silhouette of every point of one fit, against every other point. `points` should be a stored table.
 
-    The definition takes every distance, so the arithmetic is quadratic in the different points; use
-    `approx_silhouette` where that is too much. Pairs never become rows, though. Equal points are merged,
-    the rest is hashed into even blocks whatever the cluster sizes, and a task holds two blocks.
-    Blocks and their sums travel as packed arrays, one row each.
+    Equal points are merged, and the rest is packed by region into blocks of up to about `max_block_points`, whatever
+    the cluster sizes. A task holds one block. It takes the distances to nearby points one by one, and sums those to all
+    others through the moments of their cells (see `multipoles`), so work and shuffles grow linearly with the points.
+    That series keeps at least ten digits of any distance, and about thirteen of a mean over many points.
     """
     places = materialize(points.groupBy(*_PLACE).agg(F.count("*").alias("weight")))
     sizes = places.groupBy(F.col("cluster_id").alias("target")).agg(F.sum("weight").alias("size"))
